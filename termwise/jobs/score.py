@@ -22,7 +22,7 @@ def score_and_tier(features: DataFrame, model: RetentionModel, season: Season, r
 
     Rows with ``gateway_bridge`` 1 get Tier 1.
     """
-    tiered = with_tier(materialize(model.score(features, rescale)), season.policy, override="gateway_bridge")
+    tiered = with_tier(model.score(features, rescale), season.policy, override="gateway_bridge")
     return tiered.select(*scored_schema(season).names)
 
 

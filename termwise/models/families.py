@@ -35,7 +35,7 @@ class Family:
 FAMILIES = {
     "logistic": Family(
         LogisticRegression,
-        {"regParam": 0.001},
+        {"regParam": 0.001, "tol": 1e-4},
         {"regParam": (0.0001, 0.0003, 0.001, 0.003, 0.01, 0.03, 0.1), "elasticNetParam": (0.0, 0.25, 0.5, 1.0)},
     ),
     "linear_svm": Family(LinearSVC, {"regParam": 0.01, "maxIter": 15}, {"regParam": (0.001, 0.01, 0.1, 1.0)}),

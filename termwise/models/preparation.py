@@ -6,16 +6,14 @@ its ``Imputer`` fails on a column without values, so these steps are plain colum
 
 from __future__ import annotations
 
+import json
 import math
 from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
-from typing import Any
+from collections.abc import Iterable, Sequence
+from dataclasses import asdict, dataclass
+from typing import Self
 
-from pyspark.ml import Transformer
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.param import Param, Params
-from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,10 +25,12 @@ from termwise.operators.ranking import top_rows, with_position
 from termwise.operators.skew import lookup
 from termwise.seasons import Season
 from termwise.sources.scratch import materialize
+from termwise.sources.storage import Location
 from termwise.sources.tables import Sources
 from termwise.sources.workspace import Workspace
 
 FEATURES = "features"
+SCALER_FILE, PREPARER_FILE = "scaler.json", "preparer.json"
 
 # Columns that describe a row without being numeric inputs. The tests enter as their best z-score.
 NOT_INPUTS = (*KEY, "home_college", "gateway_bridge", *TESTS, *SCALED)
@@ -39,6 +39,8 @@ MEASURES = ("gpa_at_start", "gpa_cumulative", "count_tests", "first_reg", "age",
 # Colleges beyond the most frequent ones share one flag, which keeps stray remarks out of the model.
 MOST_COLLEGES = 10
 
+NO_VALUES = Moments(mean=0.0, std=0.0, filled_share=0.0)
+
 
 def input_columns(season: Season) -> list[str]:
     """The numeric inputs of a season's model, in order."""
@@ -50,79 +52,90 @@ def model_columns(season: Season) -> list[str]:
     return [name for name in panel_columns(season) if name != "gateway_bridge"]
 
 
-class _FittedStep(Transformer, DefaultParamsReadable, DefaultParamsWritable):
-    """A pipeline stage whose whole state is a small JSON document."""
+class _FittedValues:
+    """Lets a dataclass of a few fitted numbers and names be saved as one JSON file."""
 
-    state = Param(Params._dummy(), "state", "the fitted values")
+    def save(self, file: Location) -> None:
+        """Write the fitted values."""
+        file.write(json.dumps(asdict(self)))
 
-    def __init__(self, state: Mapping[str, Any] | None = None) -> None:
-        super().__init__()
-        self._set(state=dict(state or {}))
+    @classmethod
+    def load(cls, file: Location) -> Self:
+        """Read what :meth:`save` wrote."""
+        return cls(**json.loads(file.first_line()))
 
-    @property
-    def fitted(self) -> dict[str, Any]:
-        """The fitted values."""
-        return self.getOrDefault(self.state)
 
+@dataclass(frozen=True)
+class PlacementScaler(_FittedValues):
+    """The mean and population standard deviation of each test that had any score."""
 
-class PlacementScaler(_FittedStep):
-    """Adds a z-score per test and ``max_placement_score``, from fixed means and deviations."""
+    means: dict[str, float]
+    spreads: dict[str, float]
 
     @classmethod
     def fitted_to(cls, rows: DataFrame) -> PlacementScaler:
-        """Take each test's mean and population standard deviation from the rows."""
+        """Take the statistics from feature rows."""
         found = moments(rows, list(TESTS))
-        return cls({test: {"mean": value.mean, "std": value.std} for test, value in found.items()})
+        return cls({test: found[test].mean for test in found}, {test: found[test].std for test in found})
 
-    def _transform(self, dataset: DataFrame) -> DataFrame:
-        means, spreads = ([_number(self.fitted.get(test, {}).get(name)) for test in TESTS] for name in ("mean", "std"))
-        return with_z_scores(dataset, means, spreads)
+    def transform(self, rows: DataFrame) -> DataFrame:
+        """Add a z-score per test and ``max_placement_score``, the highest of them."""
+        means, spreads = ([_number(values.get(test)) for test in TESTS] for values in (self.means, self.spreads))
+        return with_z_scores(rows, means, spreads)
 
 
-class InputPreparer(_FittedStep):
-    """Adds the ``features`` vector: gaps filled, measures standardised and the college one-hot encoded.
+@dataclass(frozen=True)
+class InputPreparer(_FittedValues):
+    """What turns scaled feature rows into a classifier's ``features`` vector.
 
-    The last two happen only where the season asks for them.
+    Attributes:
+        fills: Each numeric input, in order, with its training mean, or 0 if it had no value.
+        scales: The standard deviations of the inputs to standardise. Where one is 0, so is the input.
+        colleges: The colleges that get a flag of their own, most frequent first; often none.
     """
 
+    fills: dict[str, float]
+    scales: dict[str, float]
+    colleges: list[str]
+
     @classmethod
     def fitted_to(cls, rows: DataFrame, season: Season) -> InputPreparer:
-        """Take fills, scales and the list of colleges from training rows."""
+        """Take the values that the season asks for from training rows."""
         return cls.fitted_per_subset(rows.withColumn("subset", F.lit(0)), season, subsets=1)[0]
 
     @classmethod
     def fitted_per_subset(cls, rows: DataFrame, season: Season, subsets: int) -> list[InputPreparer]:
         """One preparer for each value of the rows' ``subset`` column, from 0, all fitted in one pass."""
         names = input_columns(season)
-        found = moments_by(rows, names, F.col("subset"))
+        standardised = [name for name in names if season.standardise_inputs and name in MEASURES]
+        measured = moments_by(rows, names, F.col("subset"))
         colleges = _frequent_colleges(rows) if season.college_input else defaultdict(list)
-        standardised = MEASURES if season.standardise_inputs else ()
-        return [
-            cls(
-                {
-                    "inputs": [_input_rule(name, found[subset].get(name), name in standardised) for name in names],
-                    "colleges": colleges[subset],
-                }
-            )
-            for subset in range(subsets)
-        ]
+
+        def fitted(subset: int) -> InputPreparer:
+            found = {name: measured[subset].get(name, NO_VALUES) for name in names}
+            # Filled cells sit on the mean, so they shrink the variance by their share of the rows.
+            scales = {name: found[name].std * math.sqrt(found[name].filled_share) for name in standardised}
+            return cls({name: found[name].mean for name in names}, scales, colleges[subset])
+
+        return [fitted(subset) for subset in range(subsets)]
 
     @property
     def feature_names(self) -> list[str]:
         """What each place in the ``features`` vector stands for."""
-        colleges = [*self.fitted["colleges"], "other"] if self.fitted["colleges"] else []
-        return [*self.numeric_inputs(), *[f"home_college={college}" for college in colleges]]
+        colleges = [*self.colleges, "other"] if self.colleges else []
+        return [*self.fills, *[f"home_college={college}" for college in colleges]]
 
     def numeric_inputs(self) -> dict[str, str]:
         """SQL for each prepared numeric input, by name."""
 
-        def prepared(name: str, fill: float, scale: float | None) -> str:
-            filled = f"coalesce(CAST({name} AS DOUBLE), {_number(fill)})"
-            if scale is None:
+        def prepared(name: str) -> str:
+            fill = _number(self.fills[name])
+            filled = f"coalesce(CAST({name} AS DOUBLE), {fill})"
+            if name not in self.scales:
                 return filled
-            return f"({filled} - {_number(fill)}) / {_number(scale)}" if scale else "0D"
+            return f"({filled} - {fill}) / {_number(self.scales[name])}" if self.scales[name] else "0D"
 
-        return {rule["name"]: prepared(**rule) for rule in self.fitted["inputs"]}
+        return {name: prepared(name) for name in self.fills}
 
     def numeric_array(self) -> Column:
         """The prepared numeric inputs as one array."""
@@ -130,18 +143,19 @@ class InputPreparer(_FittedStep):
 
     def filled_college(self) -> Column:
         """The home college, or the most frequent one where it is missing."""
-        return F.coalesce("home_college", *map(F.lit, self.fitted["colleges"][:1]))
+        return F.coalesce("home_college", *map(F.lit, self.colleges[:1]))
 
     def vector(self, numbers: Column) -> Column:
         """The ``features`` vector from an array of numeric inputs and the row's college."""
-        if colleges := self.fitted["colleges"]:
+        if self.colleges:
             college = self.filled_college()
-            flags = [*[college == name for name in colleges], ~college.isin(colleges)]
+            flags = [*[college == name for name in self.colleges], ~college.isin(self.colleges)]
             numbers = F.concat(numbers, F.array(*flags).cast("array<double>"))
-        return array_to_vector(numbers).alias(FEATURES)
+        return array_to_vector(numbers).alias(FEATURES, metadata={"ml_attr": {"num_attrs": len(self.feature_names)}})
 
-    def _transform(self, dataset: DataFrame) -> DataFrame:
-        return dataset.select("*", self.vector(self.numeric_array()))
+    def transform(self, rows: DataFrame) -> DataFrame:
+        """Add the ``features`` vector."""
+        return rows.select("*", self.vector(self.numeric_array()))
 
 
 @dataclass(frozen=True)
@@ -200,12 +214,6 @@ def with_college_index(rows: DataFrame, colleges: DataFrame) -> DataFrame:
     return lookup(rows, colleges, ["home_college"], spread_by=KEY).fillna(colleges.count(), "college_index")
 
 
-def _input_rule(name: str, found: Moments | None, standardise: bool) -> dict[str, object]:
-    # Filled cells sit on the mean, so they shrink the variance by their share of the rows.
-    scale = found.std * math.sqrt(found.filled_share) if found else 0.0
-    return {"name": name, "fill": found.mean if found else 0.0, "scale": scale if standardise else None}
-
-
 def _frequent_colleges(rows: DataFrame) -> dict[int, list[str]]:
     counts = rows.where("home_college IS NOT NULL").groupBy("subset", "home_college").count()
     leaders = top_rows(counts, ["subset"], [F.desc("count"), "home_college"], MOST_COLLEGES, "place")

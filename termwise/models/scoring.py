@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import classification
 from pyspark.ml.classification import ClassificationModel, ProbabilisticClassificationModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termwise.functions.scores import SCORE_DECIMALS, predicted_label
-from termwise.models.preparation import FEATURES, InputPreparer, PlacementScaler
+from termwise.models.preparation import FEATURES, PREPARER_FILE, SCALER_FILE, InputPreparer, PlacementScaler
 from termwise.seasons import Season
 from termwise.sources.storage import Location
 from termwise.sources.workspace import Workspace
@@ -59,14 +59,17 @@ class RetentionModel:
         return scored.drop("_probability")
 
     def save(self, folder: Location) -> None:
-        """Save all three steps as one Spark ML pipeline, and mark the folder as complete."""
-        PipelineModel([self.scaler, self.preparer, self.classifier]).write().overwrite().save(folder.path)
-        (folder / SAVED_MARKER).create()
+        """Save all three steps in one folder. The marker comes last and names the classifier's type."""
+        self.classifier.write().overwrite().save(folder.path)
+        self.scaler.save(folder / SCALER_FILE)
+        self.preparer.save(folder / PREPARER_FILE)
+        (folder / SAVED_MARKER).create(type(self.classifier).__name__)
 
     @classmethod
     def load(cls, folder: Location) -> RetentionModel:
         """Load what :meth:`save` wrote."""
-        return cls(*PipelineModel.load(folder.path).stages)
+        classifier = getattr(classification, (folder / SAVED_MARKER).first_line()).load(folder.path)
+        return cls(PlacementScaler.load(folder / SCALER_FILE), InputPreparer.load(folder / PREPARER_FILE), classifier)
 
 
 def save_model(model: RetentionModel, workspace: Workspace, season: Season) -> RetentionModel:

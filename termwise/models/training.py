@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
 
@@ -19,6 +20,7 @@ from termwise.models.preparation import InputPreparer, PlacementScaler
 from termwise.models.scoring import RetentionModel
 from termwise.operators.sampling import SEED
 from termwise.seasons import Season
+from termwise.session import together
 from termwise.sources.scratch import materialize
 
 # Declaring both classes saves every fit a pass, and holds even when a fold has only one of them.
@@ -39,9 +41,21 @@ class TrainingSet:
     preparer: InputPreparer
     examples: DataFrame
 
+    @contextmanager
+    def cached(self) -> Iterator[DataFrame]:
+        """Keep the examples on the executors during a block. Lost ones are rebuilt from stored rows."""
+        if self.examples.is_cached:
+            yield self.examples
+            return
+        try:
+            yield self.examples.persist()
+        finally:
+            self.examples.unpersist()
+
     def fit(self, candidate: Candidate, seed: int = SEED) -> ClassificationModel:
         """Fit one classifier."""
-        return candidate.estimator(seed).fit(self.examples)
+        with self.cached() as examples:
+            return candidate.estimator(seed).fit(examples)
 
 
 def as_examples(rows: DataFrame, preparer: InputPreparer, search: int = 0) -> DataFrame:
@@ -63,10 +77,13 @@ def training_sets(rows: DataFrame, season: Season, subsets: Sequence[Column], se
     """
     memberships = F.array(*[F.when(condition, number) for number, condition in enumerate(subsets)])
     tagged = rows.withColumn("subset", F.explode(memberships)).where("subset IS NOT NULL")
-    sizes = dict(tagged.groupBy("subset").count().collect())
+    sizes, preparers = together(
+        rows.sparkSession,
+        lambda: dict(tagged.groupBy("subset").count().collect()),
+        lambda: InputPreparer.fitted_per_subset(tagged, season, len(subsets)),
+    )
     if len(sizes) < len(subsets):
         raise NoTrainingRows(f"too few training rows in {', '.join(season.training_terms) or 'no term'}")
-    preparers = InputPreparer.fitted_per_subset(tagged, season, len(subsets))
 
     real = [as_examples(rows.where(condition), preparers[number], number) for number, condition in enumerate(subsets)]
     examples = [part.withColumn("copy_number", F.lit(0)) for part in real]

@@ -54,6 +54,7 @@ class Tally:
 
     counts: DataFrame
     by: tuple[str, ...]
+    is_stored: bool = False
 
     @classmethod
     def of(cls, rows: DataFrame, by: Sequence[str], score: str = "score_1", outcome: str = "retained") -> Tally:
@@ -68,7 +69,7 @@ class Tally:
 
     def stored(self) -> Tally:
         """The same tally computed once, for deriving several reports from it."""
-        return Tally(materialize(self.counts), self.by)
+        return self if self.is_stored else Tally(materialize(self.counts), self.by, is_stored=True)
 
     def metrics(
         self, auc: bool = True, usual_rate: float = USUAL_RETURN_RATE, threshold: float = DECISION_THRESHOLD
@@ -116,8 +117,9 @@ class Tally:
             lowest_edge: List the scores at the very bottom, which are in no bin, as bin 0.
         """
         if observed_range:
-            bounds = self.counts.groupBy(*self.by).agg(F.min("score").alias("low"), F.max("score").alias("high"))
-            bounded = join_groups(self.counts, bounds, self.by)
+            counts = self.stored().counts
+            bounds = counts.groupBy(*self.by).agg(F.min("score").alias("low"), F.max("score").alias("high"))
+            bounded = join_groups(counts, bounds, self.by)
         else:
             bounded = self.counts.withColumns({"low": F.lit(0.0), "high": F.lit(1.0)})
         score, low, high = F.col("score"), F.col("low"), F.col("high")
@@ -151,4 +153,4 @@ class Tally:
         )
 
     def _running(self, measures: list[str]) -> DataFrame:
-        return running_totals(self.counts, self.by, ["score"], measures, unit_slices("score"))
+        return running_totals(self.stored().counts, self.by, ["score"], measures, unit_slices("score"))

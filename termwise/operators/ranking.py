@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from termwise.operators.skew import hot_key_test, join_groups, repeat_rows
+from termwise.operators.skew import hot_key_test, join_groups, lookup, repeat_rows
 from termwise.sources.scratch import materialize
 
 SLICES = 4_096
@@ -91,7 +91,7 @@ def average_percentile(lower: Column, tied: Column, size: Column) -> Column:
 def score_percentiles(rows: DataFrame, by: Sequence[str], score: str) -> DataFrame:
     """One row per group and distinct score in 0..1, with its ``students`` and its ``percentile``."""
     counts = rows.where(F.col(score).isNotNull()).groupBy(*by, score).agg(F.count("*").alias("students"))
-    totals = running_totals(counts, by, [score], ["students"], unit_slices(score))
+    totals = running_totals(materialize(counts), by, [score], ["students"], unit_slices(score))
     percentile = average_percentile(F.col("students_before"), F.col("students"), F.col("students_total"))
     return totals.select(*by, score, "students", percentile.alias("percentile"))
 
@@ -100,13 +100,15 @@ def with_percentile(rows: DataFrame, by: Sequence[str], score: str, name: str) -
     """Add each row's ascending rank in its group, ties averaged, as a share of the group's size.
 
     Rows with a null score are not ranked. They get null, as do rows with a null in ``by``.
+    The rows are read twice, so they should be stored. Scores with four decimals have at most 10,001
+    ranks per group, which is small enough to broadcast, and then the rows are never shuffled.
     """
-    ranks = score_percentiles(rows, by, score).select(*by, score, _if_grouped(by, F.col("percentile")).alias(name))
-    return join_groups(rows, ranks, [*by, score])
+    ranks = score_percentiles(rows, by, score).select(*by, score, F.col("percentile").alias(name))
+    return lookup(rows, materialize(ranks), [*by, score], spread_by=rows.columns)
 
 
 def with_running_percentiles(rows: DataFrame, by: Sequence[str], batch: str, score: str) -> DataFrame:
-    """Rank rows that arrived in batches, so that a later batch never changes an earlier row.
+    """Rank stored rows that arrived in batches, so that a later batch never changes an earlier row.
 
     Adds ``batch_percentile``, among the group's rows of the same batch, and ``cohort_percentile``,
     among those of that batch and all earlier ones.
@@ -115,7 +117,8 @@ def with_running_percentiles(rows: DataFrame, by: Sequence[str], batch: str, sco
     in *n*. A score is ranked against these few blocks rather than against every earlier batch, so
     the work grows with the logarithm of the number of batches.
     """
-    counts = rows.where(F.col(score).isNotNull()).groupBy(*by, batch, score).agg(F.count("*").alias("students"))
+    scored = rows.where(F.col(score).isNotNull())
+    counts = materialize(scored.groupBy(*by, batch, score).agg(F.count("*").alias("students")))
     group = Window.partitionBy(*by)
     batches = counts.groupBy(*by, batch).agg(F.sum("students").alias("batch_size"))
     batches = batches.withColumns(
@@ -149,14 +152,8 @@ def with_running_percentiles(rows: DataFrame, by: Sequence[str], batch: str, sco
     )
     in_batch = average_percentile(F.col("lower_in_batch"), F.col("students"), F.col("batch_size"))
     in_cohort = average_percentile(F.col("lower"), F.col("tied"), F.col("cohort_size"))
-    ranks = standings.select(
-        *by,
-        batch,
-        score,
-        _if_grouped(by, in_batch).alias("batch_percentile"),
-        _if_grouped(by, in_cohort).alias("cohort_percentile"),
-    )
-    return join_groups(rows, ranks, [*by, batch, score])
+    ranks = standings.select(*by, batch, score, in_batch.alias("batch_percentile"), in_cohort.alias("cohort_percentile"))
+    return lookup(rows, materialize(ranks), [*by, batch, score], spread_by=rows.columns)
 
 
 def top_rows(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], limit: int, name: str) -> DataFrame:
@@ -167,9 +164,3 @@ def top_rows(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str],
     """
     place = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
     return rows.withColumn(name, place).where(F.col(name) <= limit)
-
-
-def _if_grouped(by: Sequence[str], value: Column) -> Column:
-    for name in by:
-        value = F.when(F.col(name).isNotNull(), value)
-    return value

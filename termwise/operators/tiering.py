@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from termwise.functions.codes import tidy
 from termwise.functions.tiers import TIER_1, TierPolicy
 from termwise.operators.ranking import score_percentiles, with_percentile, with_running_percentiles
-from termwise.operators.skew import join_groups
+from termwise.operators.skew import lookup
+from termwise.sources.scratch import materialize
 
 COLLEGE_TERM = ("start_term", "home_college")
 
@@ -30,7 +31,7 @@ def first_scores(snapshots: DataFrame) -> DataFrame:
 
 def with_college_percentile(scores: DataFrame) -> DataFrame:
     """Add ``hc_percentile``: where ``score_1`` ranks within the student's college and term."""
-    return with_percentile(scores, COLLEGE_TERM, "score_1", "hc_percentile")
+    return with_percentile(materialize(scores), COLLEGE_TERM, "score_1", "hc_percentile")
 
 
 def policy_tier(policy: TierPolicy, percentile: str = "hc_percentile") -> Column:
@@ -54,9 +55,10 @@ def late_registrant_tiers(scores: DataFrame, policy: TierPolicy) -> DataFrame:
 
     A run of a few late registrants is too small to rank, since a lone student is always at the top.
     """
+    scores = materialize(scores)
     ranked = with_running_percentiles(scores, COLLEGE_TERM, "run_date", "score_1")
-    opening_runs = scores.groupBy("start_term").agg(F.min("run_date").alias("opening_run"))
-    late = join_groups(ranked, opening_runs, ["start_term"]).where("run_date > opening_run").drop("opening_run")
+    openings = materialize(scores.groupBy("start_term").agg(F.min("run_date").alias("opening")))
+    late = lookup(ranked, openings, ["start_term"], ["student_id"]).where("run_date > opening").drop("opening")
     return late.withColumns(
         {"batch_tier": policy_tier(policy, "batch_percentile"), "cohort_tier": policy_tier(policy, "cohort_percentile")}
     )

@@ -70,7 +70,7 @@ def calibration_fixed(spark: SparkSession, data_dir: str, *, bins: int = 10) ->
 
 def calibration_range(spark: SparkSession, data_dir: str, *, bins: int = OBSERVED_RANGE_BINS) -> DataFrame:
     """Each term's forecast and actual return rates in equal bins over its observed scores."""
-    return _term_tally(spark, data_dir).stored().calibration(bins, observed_range=True).select(*CALIBRATION_COLUMNS)
+    return _term_tally(spark, data_dir).calibration(bins, observed_range=True).select(*CALIBRATION_COLUMNS)
 
 
 def brier_skill(spark: SparkSession, data_dir: str, *, usual_rate: float = USUAL_RETURN_RATE) -> DataFrame:

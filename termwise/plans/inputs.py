@@ -13,6 +13,8 @@ from termwise.features.placement import BEST_SCORE, TESTS
 from termwise.jobs.snapshot import read_training_snapshot, write_training_snapshot
 from termwise.models import oversampling
 from termwise.models.preparation import (
+    PREPARER_FILE,
+    SCALER_FILE,
     InputPreparer,
     PlacementScaler,
     ScaledPanel,
@@ -81,8 +83,8 @@ def frozen_placement_scaling(
     """Each current student's best z-score under the saved training statistics, and under fresh ones."""
     scores = materialize(feature_panel(Sources(spark, data_dir), season, columns=[*KEY, *TESTS]))
     current = of_terms(scores, [season.current_term])
-    saved = (workspace or Workspace(spark)).dated("scalers", f"{season.current_term}_training_terms").path
-    PlacementScaler.fitted_to(of_terms(scores, season.training_terms)).write().overwrite().save(saved)
+    saved = (workspace or Workspace(spark)).dated("preparation", season.current_term) / "training_scaler.json"
+    PlacementScaler.fitted_to(of_terms(scores, season.training_terms)).save(saved)
 
     frozen = PlacementScaler.load(saved).transform(current).withColumnRenamed(BEST_SCORE, "frozen_score")
     both = PlacementScaler.fitted_to(current).transform(frozen)
@@ -108,7 +110,9 @@ def _prepared(panel: ScaledPanel, workspace: Workspace) -> DataFrame:
     """Fit and save the preparation on the training rows, then apply it to all terms."""
     training = panel.training_rows()
     preparer = InputPreparer.fitted_to(training, panel.season)
-    preparer.write().overwrite().save(workspace.dated("preparers", panel.season.current_term).path)
+    folder = workspace.dated("preparation", panel.season.current_term)
+    panel.scaler.save(folder / SCALER_FILE)
+    preparer.save(folder / PREPARER_FILE)
     inputs = [F.expr(f"{sql} AS {name}") for name, sql in preparer.numeric_inputs().items()]
     rows = training.union(panel.current_rows())
     return rows.select(*KEY, LABEL, *inputs, preparer.filled_college().alias("home_college"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import sys
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -22,6 +22,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Folds and trials repeat the same plans, so their generated code is worth keeping.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording a Python call site for every expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -49,6 +51,11 @@ def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: I
             pool.shutdown(cancel_futures=True)
 
 
+def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """Run independent steps at the same time and return their results in order."""
+    return concurrently(spark, lambda action: action(), actions)
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions along with each task, so executors need not install this package."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

@@ -57,12 +57,16 @@ class Location:
         with closing(self._java("java.io.BufferedReader")(text)) as reader:
             return reader.readLine() or ""
 
+    def write(self, line: str) -> None:
+        """Make one line of text this file's content."""
+        with closing(self._file_system.create(self._hadoop_path)) as stream:
+            stream.write(line.encode("utf-8"))
+
     def create(self, line: str = "") -> None:
         """Create this one-line file, which must not exist yet. It appears whole or not at all."""
-        draft = Location(self.spark, f"{self.path}.{uuid.uuid4().hex}")._hadoop_path
-        with closing(self._file_system.create(draft, False)) as stream:
-            stream.write(line.encode("utf-8"))
-        if self.exists() or not self._file_system.rename(draft, self._hadoop_path):
+        draft = Location(self.spark, f"{self.path}.{uuid.uuid4().hex}")
+        draft.write(line)
+        if self.exists() or not self._file_system.rename(draft._hadoop_path, self._hadoop_path):
             raise FileExistsError(self.path)
 
     def temporary_child(self, prefix: str) -> Location:
