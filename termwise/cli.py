@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import date
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from termwise.features.validation import validate_sources
 from termwise.functions.tiers import TierPolicy
-from termwise.jobs import evaluate, score, snapshot
+from termwise.jobs import evaluate, publish, score, snapshot
 from termwise.jobs.cycle import TermCycle
 from termwise.jobs.profile import profile
 from termwise.jobs.train import Search, train
@@ -23,6 +24,7 @@ from termwise.operators.tiering import first_scores
 from termwise.plans import evaluation, features, inputs, modelling, profiles, publishing, records, streams, tiers
 from termwise.seasons import SEASONS, Season
 from termwise.session import build_session
+from termwise.sources.database import Database, extract_records
 from termwise.sources.tables import Sources
 from termwise.sources.workspace import Workspace
 from termwise.streaming.runner import Pace
@@ -51,6 +53,12 @@ def ready_made_queries() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
+def _extract(sources: Sources, workspace: Workspace, options: Options) -> DataFrame:
+    """Copy the source tables from a database into a new data folder and check them."""
+    extract_records(_database(sources, options), sources.folder)
+    return _validate(sources, workspace, options)
+
+
 def _validate(sources: Sources, workspace: Workspace, options: Options) -> DataFrame:
     """Check the source tables and count their problem rows."""
     return workspace.write_report("source_validation", validate_sources(sources))
@@ -79,6 +87,15 @@ def _score(sources: Sources, workspace: Workspace, options: Options) -> DataFram
     return scored.groupBy("home_college", "tier").count().orderBy("home_college", "tier")
 
 
+def _export(sources: Sources, workspace: Workspace, options: Options) -> DataFrame:
+    """Replace a table in the reporting database with the current term's published rows."""
+    rows = workspace.published.read([_season(options).current_term])
+    if rows.isEmpty():
+        raise SystemExit(f"nothing is published for that term, so {options.table} was left as it is")
+    publish.replace_database_table(rows, _database(sources, options), options.table, workspace)
+    return rows.groupBy("tier").count().orderBy("tier")
+
+
 def _evaluate(sources: Sources, workspace: Workspace, options: Options) -> DataFrame:
     """After the term, judge the scores in the workspace's snapshots against actual outcomes."""
     season = _season(options)
@@ -102,8 +119,13 @@ def _query(sources: Sources, workspace: Workspace, options: Options) -> DataFram
 def _season(options: Options) -> Season:
     preset = next(season for season in SEASONS if season.name == options.season)
     policy = TierPolicy.from_json(options.policy.read_text(encoding="utf-8")) if options.policy else preset.policy
-    season = preset.with_terms(options.training_terms, options.current_term)
-    return replace(season, policy=policy, hindsight=not options.no_hindsight)
+    season = replace(preset.with_terms(options.training_terms, options.current_term), policy=policy)
+    return season.without_hindsight() if options.no_hindsight else season
+
+
+def _database(sources: Sources, options: Options) -> Database:
+    properties = json.loads(options.properties.read_text(encoding="utf-8")) if options.properties else {}
+    return Database(sources.spark, options.url, properties, options.connections)
 
 
 def _search(options: Options) -> Search:
@@ -133,6 +155,11 @@ def _parser() -> argparse.ArgumentParser:
     search.add_argument("--draws", type=int, default=defaults.draws, help="random settings to try")
     search.add_argument("--seed", type=int, default=defaults.seed)
 
+    database = argparse.ArgumentParser(add_help=False)
+    database.add_argument("--url", required=True, help="JDBC URL")
+    database.add_argument("--properties", type=Path, help="JSON file with JDBC properties, such as the login")
+    database.add_argument("--connections", type=int, default=Database.connections)
+
     parser = argparse.ArgumentParser(prog="termwise", description="Score students' risk of leaving and assign tiers.")
     subcommands = parser.add_subparsers(required=True, dest="command")
 
@@ -141,6 +168,7 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(run=run)
         return command
 
+    add(_extract, database)
     add(_validate)
     add(_profile, season)
     add(_train, season, search).add_argument(
@@ -149,6 +177,7 @@ def _parser() -> argparse.ArgumentParser:
     scope = add(_score, season).add_mutually_exclusive_group()
     scope.add_argument("--replace", action="store_true", help="score everyone and replace the term's table")
     scope.add_argument("--against-cohort", action="store_true", help="rank new students among the whole term")
+    add(_export, season, database).add_argument("--table", required=True, help="the table to replace")
     add(_evaluate, season).add_argument("--usual-rate", type=float, default=USUAL_RETURN_RATE, help="forecast to beat")
     add(_cycle, season, search).add_argument("--search", action="store_true", help="compare and tune classifiers")
     query = add(_query)

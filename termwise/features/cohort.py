@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termwise.functions.codes import code, is_any, tidy
+from termwise.functions.codes import code, flag, is_any, tidy
 from termwise.functions.terms import in_terms
 from termwise.seasons import Season
 
@@ -49,12 +51,20 @@ def cohort(records: DataFrame, student_degrees: DataFrame, seasons: Sequence[Sea
     Conflicting records are left out, since nobody can tell which version is right.
     """
     members = records.where("version = other_version").select(*KEY, "version.*")
-    eligible = (F.col("early_college") == "NO") & (F.col("declared_degree") != NO_DEGREE)
-    for season in seasons:
-        if season.excluded_plans:
-            eligible &= ~is_any("start_term", season.terms) | ~is_any("academic_plan", season.excluded_plans)
-    awards = student_degrees.select("student_id", "term_order").distinct()
-    return members.where(eligible).join(awards, ["student_id", "term_order"], "left_anti").select(*members.columns)
+    eligible = members.where(reduce(operator.and_, _eligibility_rules(seasons).values()))
+    return eligible.join(_awards(student_degrees), ["student_id", "term_order"], "left_anti").select(*members.columns)
+
+
+def cohort_funnel(records: DataFrame, student_degrees: DataFrame, seasons: Sequence[Season]) -> DataFrame:
+    """Each term's credit students by the first rule that keeps them out of the cohort, or as ``in_cohort``."""
+    awards = _awards(student_degrees).withColumn("graduated", F.lit(True))
+    rows = records.selectExpr(*KEY, "version.*", "version = other_version AS consistent")
+    status = F.when(~F.col("consistent"), "conflicting_rows")
+    for reason, passes in _eligibility_rules(seasons).items():
+        status = status.when(flag(passes) == 0, reason)
+    status = status.when(F.col("graduated"), "graduated").otherwise("in_cohort")
+    judged = rows.join(awards, ["student_id", "term_order"], "left")
+    return judged.groupBy("start_term", status.alias("status")).agg(F.count("*").alias("students"))
 
 
 def conflict_counts(student_terms: DataFrame) -> DataFrame:
@@ -72,3 +82,20 @@ def conflicting_rows(student_terms: DataFrame, conflicts: DataFrame) -> DataFram
     keys = conflicts.selectExpr("student_id AS _student_id", "term AS _term")
     in_conflict = (F.col("student_id") == F.col("_student_id")) & (code("term") == F.col("_term"))
     return student_terms.where(is_credit_row()).join(keys, in_conflict, "left_semi")
+
+
+def _eligibility_rules(seasons: Sequence[Season]) -> dict[str, Column]:
+    """What a credit row must meet, keyed by the reason given when it doesn't. A null meets no rule."""
+    plan_allowed = F.lit(True)
+    for season in seasons:
+        if season.excluded_plans:
+            plan_allowed &= ~is_any("start_term", season.terms) | ~is_any("academic_plan", season.excluded_plans)
+    return {
+        "early_college": F.col("early_college") == "NO",
+        "no_degree_declared": F.col("declared_degree") != NO_DEGREE,
+        "excluded_plan": plan_allowed,
+    }
+
+
+def _awards(student_degrees: DataFrame) -> DataFrame:
+    return student_degrees.select("student_id", "term_order").distinct()

@@ -75,6 +75,7 @@ class TermCycle:
         """Replace the term's published rows, unless a stopped run already got that far."""
         term = self.season.current_term
         run = f"cycle {term} {self.workspace.run_date}"
+        self.workspace.published.start_from(self.sources["published_scores"])
         if not self.workspace.published.was_replaced_by(run):
             publish.replace_terms(self._stored("tiers"), [term], self.workspace, term, run=run)
 

@@ -40,6 +40,7 @@ class TrainingSet:
 
     preparer: InputPreparer
     examples: DataFrame
+    has_both_outcomes: bool
 
     @contextmanager
     def cached(self) -> Iterator[DataFrame]:
@@ -54,6 +55,9 @@ class TrainingSet:
 
     def fit(self, candidate: Candidate, seed: int = SEED) -> ClassificationModel:
         """Fit one classifier."""
+        if candidate.family == "naive_bayes" and not self.has_both_outcomes:
+            # It would forget which outcome it saw. A tree with one leaf gives the same constant forecast.
+            candidate = Candidate("decision_tree")
         with self.cached() as examples:
             return candidate.estimator(seed).fit(examples)
 
@@ -79,7 +83,7 @@ def training_sets(rows: DataFrame, season: Season, subsets: Sequence[Column], se
     tagged = rows.withColumn("subset", F.explode(memberships)).where("subset IS NOT NULL")
     sizes, preparers = together(
         rows.sparkSession,
-        lambda: dict(tagged.groupBy("subset").count().collect()),
+        lambda: sorted(tagged.groupBy("subset").agg(F.count("*"), F.sum(LABEL)).collect()),
         lambda: InputPreparer.fitted_per_subset(tagged, season, len(subsets)),
     )
     if len(sizes) < len(subsets):
@@ -91,8 +95,8 @@ def training_sets(rows: DataFrame, season: Season, subsets: Sequence[Column], se
         synthetic = materialize(synthetic_rows(reduce(DataFrame.union, real), seed=seed).select(*examples[0].columns))
         examples = [part.union(synthetic.where(F.col("search") == number)) for number, part in enumerate(examples)]
     return [
-        TrainingSet(preparer, _laid_out(examples[number], preparer, sizes[number]))
-        for number, preparer in enumerate(preparers)
+        TrainingSet(preparers[number], _laid_out(examples[number], preparers[number], size), 0 < positives < size)
+        for number, size, positives in sizes
     ]
 
 

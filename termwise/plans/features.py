@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from termwise.features import enrolment, placement, registration
+from termwise.features import cohort, enrolment, placement, registration
 from termwise.features.attributes import BACKGROUND, COLLEGE_FLAGS, PROGRAMME_FLAGS, with_flags
 from termwise.features.cohort import KEY
 from termwise.features.panel import LABEL, REGISTRATION_TABLES, cohort_rows, feature_panel, with_history
-from termwise.seasons import FALL, SPRING, Season
+from termwise.seasons import FALL, SEASONS, SPRING, Season
 from termwise.sources.scratch import materialize
 from termwise.sources.tables import Sources
 from termwise.sources.workspace import Workspace
@@ -28,6 +28,18 @@ def features_fall(
     return _ordered_panel(Sources(spark, data_dir), season, workspace or Workspace(spark))
 
 
+def features_without_hindsight(spark: SparkSession, data_dir: str, *, season: Season = FALL) -> DataFrame:
+    """A whole feature table from only what was known when each term began, for honest backtests."""
+    return feature_panel(Sources(spark, data_dir), season.without_hindsight())
+
+
+def cohort_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each term's cohort is smaller than its enrolment: the credit students that each rule leaves out."""
+    sources = Sources(spark, data_dir)
+    records = cohort.credit_records(sources["student_terms"], [term for season in SEASONS for term in season.terms])
+    return cohort.cohort_funnel(records, sources["student_degrees"], SEASONS)
+
+
 def cohort_members(spark: SparkSession, data_dir: str, *, workspace: Workspace | None = None) -> DataFrame:
     """The degree-seeking credit students of each modelled term, without that term's graduates."""
     members = cohort_rows(Sources(spark, data_dir), quarantine=workspace or Workspace(spark))

@@ -17,7 +17,9 @@ SELECT DISTINCT student_id, term AS start_term, term_order FROM ({CREDIT_ROWS})
 
 COHORT_ROWS = f"""
 SELECT c.* RENAME (term AS start_term)
-FROM (SELECT * FROM (SELECT DISTINCT * FROM ({CREDIT_ROWS})) QUALIFY count(*) OVER (PARTITION BY student_id, term) = 1) c
+FROM (
+    SELECT * FROM (SELECT DISTINCT * FROM ({CREDIT_ROWS})) QUALIFY count(*) OVER (PARTITION BY student_id, term) = 1
+) c
 WHERE early_college = 'NO' AND declared_degree <> 'NA'
   AND (term IN ('2018FA', '2019FA', '2020FA', '2021FA', '2022FA')
        OR term IN ('2020SP', '2021SP', '2022SP', '2023SP')
@@ -27,6 +29,25 @@ WHERE early_college = 'NO' AND declared_degree <> 'NA'
 
 COHORT_MEMBERS = f"SELECT student_id, start_term, term_order, home_college FROM ({COHORT_ROWS})"
 
+COHORT_FUNNEL = f"""
+SELECT start_term, status, count(DISTINCT student_id) AS students
+FROM (
+    SELECT student_id, term AS start_term, CASE
+        WHEN count(*) OVER (PARTITION BY student_id, term) > 1 THEN 'conflicting_rows'
+        WHEN early_college IS DISTINCT FROM 'NO' THEN 'early_college'
+        WHEN coalesce(declared_degree, 'NA') = 'NA' THEN 'no_degree_declared'
+        WHEN term LIKE '%SP' AND coalesce(
+            academic_plan IN ('COMMUNICATIONS TECHNOLOGY-AAS', 'ELECTRIC CONSTRUCTION TECH-AAS'), true
+        ) THEN 'excluded_plan'
+        WHEN EXISTS (SELECT 1 FROM student_degrees d WHERE d.student_id = c.student_id AND d.term_order = c.term_order)
+            THEN 'graduated'
+        ELSE 'in_cohort' END AS status
+    FROM (SELECT DISTINCT * FROM ({CREDIT_ROWS})) c
+    WHERE term IN ('2018FA', '2019FA', '2020SP', '2020FA', '2021SP', '2021FA', '2022SP', '2022FA', '2023SP')
+)
+GROUP BY ALL
+"""
+
 ENCODED_ATTRIBUTES = f"""
 SELECT student_id, start_term, home_college,
        if(retention_status IN ('NEW', 'TRANSFER IN') OR starting_cohort_term = start_term, 1, 0) AS new_student,
@@ -189,6 +210,11 @@ SPRING_FEATURES = f"SELECT * EXCLUDE (gpa_cumulative) FROM ({ALL_FEATURES}) WHER
 
 FALL_FEATURES = f"SELECT * EXCLUDE (gpa_at_start, gateway_bridge) FROM ({ALL_FEATURES}) WHERE start_term LIKE '%FA'"
 
+FALL_FEATURES_WITHOUT_HINDSIGHT = f"""
+SELECT f.* EXCLUDE (gpa_cumulative, gateway_bridge) REPLACE (early_college_to_date AS ever_early_college)
+FROM ({ALL_FEATURES}) f JOIN ({FEATURES_AS_OF_TERM}) USING (student_id, start_term) WHERE start_term LIKE '%FA'
+"""
+
 PERSISTENCE_CURVE = f"""
 WITH RECURSIVE main_terms AS (SELECT * FROM ({CREDIT_TERMS}) WHERE term_order > 0 AND term_order % 100 IN (2, 3)),
 reached AS (

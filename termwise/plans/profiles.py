@@ -27,6 +27,11 @@ def profile_job(
     return profile(Sources(spark, data_dir), season, workspace or Workspace(spark))
 
 
+def profile_job_fall(spark: SparkSession, data_dir: str, *, workspace: Workspace | None = None) -> DataFrame:
+    """The same profiles and set sizes for the fall data."""
+    return profile_job(spark, data_dir, season=FALL, workspace=workspace)
+
+
 def describe_numeric(spark: SparkSession, data_dir: str, *, season: Season = SPRING) -> DataFrame:
     """Count, mean, spread, extremes and exact quartiles of every numeric training column."""
     return profiling.describe(_training_rows(spark, data_dir, season))

@@ -1,7 +1,7 @@
 """The profiles in plain DuckDB SQL."""
 
 from termwise.plans.features_sql import SPRING_FEATURES
-from termwise.plans.inputs_sql import SCALED_SPRING_FEATURES, TRAINING_SNAPSHOT
+from termwise.plans.inputs_sql import SCALED_FALL_FEATURES, SCALED_SPRING_FEATURES, TRAINING_SNAPSHOT
 
 
 def _cells(rows: str, columns: str, kind: str) -> str:
@@ -13,19 +13,25 @@ def _cells(rows: str, columns: str, kind: str) -> str:
     """
 
 
+def _set_sizes(rows: str) -> str:
+    return f"""
+    SELECT if(term IN ('2022FA', '2023SP'), 'current', 'train') AS dataset,
+           count(*) FILTER (column_name = 'student_id') AS row_count,
+           count(DISTINCT column_name)::INT AS column_count,
+           count(*) FILTER (column_name = 'retained' AND cell = '1') AS retained_count,
+           count(*) FILTER (column_name = 'ptest_exists' AND cell = '1') AS tested_count,
+           count(*) - count(cell) AS null_cells
+    FROM ({_cells(rows, "*", "VARCHAR")}) GROUP BY ALL
+    """
+
+
 NUMERIC_TRAINING_CELLS = _cells(TRAINING_SNAPSHOT, "* EXCLUDE (student_id, start_term, home_college)", "DOUBLE")
 
 TRAINING_CELLS = _cells(TRAINING_SNAPSHOT, "*", "VARCHAR")
 
-SET_SIZES = f"""
-SELECT if(term = '2023SP', 'current', 'train') AS dataset,
-       count(*) FILTER (column_name = 'student_id') AS row_count,
-       count(DISTINCT column_name)::INT AS column_count,
-       count(*) FILTER (column_name = 'retained' AND cell = '1') AS retained_count,
-       count(*) FILTER (column_name = 'ptest_exists' AND cell = '1') AS tested_count,
-       count(*) - count(cell) AS null_cells
-FROM ({_cells(SCALED_SPRING_FEATURES, "*", "VARCHAR")}) GROUP BY ALL
-"""
+SPRING_SET_SIZES = _set_sizes(SCALED_SPRING_FEATURES)
+
+FALL_SET_SIZES = _set_sizes(SCALED_FALL_FEATURES)
 
 NUMERIC_SUMMARY = f"""
 SELECT column_name, count(cell) AS value_count, avg(cell) AS mean, stddev_samp(cell) AS std, min(cell) AS minimum,

@@ -25,6 +25,18 @@ UNSCORED_STUDENTS = unpublished(
     f"SELECT student_id, start_term, home_college FROM ({COHORT_MEMBERS}) WHERE start_term IN ('2022FA', '2023SP')"
 )
 
+PUBLISHED_COVERAGE = f"""
+SELECT start_term, home_college, count(*) AS students, count(*) FILTER (listings = 0) AS unpublished,
+       count(*) FILTER (listings > 1) AS listed_repeatedly, count(*) FILTER (tiers > 1) AS contradicting_tiers
+FROM (
+    SELECT c.*, count(p.student_id) AS listings, count(DISTINCT upper(rtrim(tier, ' '))) AS tiers
+    FROM ({COHORT_MEMBERS}) c
+    LEFT JOIN published_scores p ON p.student_id = c.student_id AND upper(rtrim(p.term, ' ')) = c.start_term
+    WHERE start_term IN ('2022FA', '2023SP') GROUP BY ALL
+)
+GROUP BY ALL
+"""
+
 REPLACED_TERMS = _dashboard_rows(OVERRIDDEN_TIERS)
 
 MERGED_TERMS = f"""

@@ -31,7 +31,7 @@ class Season:
         balance_classes: Whether training adds synthetic students of the rarer outcome.
         tuned_family: The family to tune, or ``None`` for the leaderboard's winner.
         hindsight: Whether early college counts in later terms too and the current term's
-            programme markers apply to earlier terms. Turn it off for leak-free backtests.
+            programme markers apply to earlier terms.
     """
 
     name: str
@@ -68,6 +68,10 @@ class Season:
             current_term=self.current_term if current_term is None else current_term,
         )
 
+    def without_hindsight(self) -> Season:
+        """The same routine with features that use only what was known when each term began."""
+        return replace(self, hindsight=False, gpa_column="gpa_at_start")
+
 
 SPRING = Season(
     name="spring",

@@ -10,6 +10,7 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,18 +23,26 @@ from termwise.sources.storage import Location
 RUN_DATE = "run_date"
 DATE_IN_NAME = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
-# Standard CSV quoting. A fixed line separator keeps carriage returns inside values intact.
-DIALECT = {"header": True, "escape": '"', "lineSep": "\n"}
+# Standard CSV quoting, in which a doubled quote is the only escape.
+DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
 
 # A file with line breaks inside values is read by one task, so no file may grow without bound.
 WRITE_OPTIONS = {
     **DIALECT,
+    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "maxRecordsPerFile": 500_000,
 }
 
 
+class _Layout(NamedTuple):
+    """How a file was written. Stating its line end keeps carriage returns inside values intact."""
+
+    indexed: bool
+    line_end: str
+
+
 @dataclass(frozen=True)
 class SnapshotArchive:
     """A folder of snapshots with a header, each named by its run date as ``YYYY-MM-DD``.
@@ -68,27 +77,28 @@ class SnapshotArchive:
         paths_by_layout = defaultdict(list)
         for run_date, snapshot in self._snapshots():
             if (wanted is None or run_date in wanted) and (file := snapshot.any_file()):
-                paths_by_layout[_has_index_column(file, schema)].append(snapshot.path)
+                paths_by_layout[_layout_of(file, schema)].append(snapshot.path)
         if not paths_by_layout:
             return small_table(self.folder.spark, [], f"{schema.toDDL()}, {RUN_DATE} date")
-        return reduce(DataFrame.union, [self._load(paths, schema, indexed) for indexed, paths in paths_by_layout.items()])
+        return reduce(DataFrame.union, [self._load(paths, schema, layout) for layout, paths in paths_by_layout.items()])
 
     def _snapshots(self) -> list[tuple[date, Location]]:
         named = [(re.findall(DATE_IN_NAME, child.name), child) for child in self.folder.children()]
         return [(date.fromisoformat(found[-1]), child) for found, child in named if found]
 
-    def _load(self, paths: list[str], schema: StructType, indexed: bool) -> DataFrame:
-        stored = StructType([StructField("_index", TEXT), *schema]) if indexed else schema
+    def _load(self, paths: list[str], schema: StructType, layout: _Layout) -> DataFrame:
+        stored = StructType([StructField("_index", TEXT), *schema]) if layout.indexed else schema
         # By default "" reads as null. With a null marker that no file contains, only empty fields do.
         reader = self.folder.spark.read.schema(stored).options(
             **DIALECT, multiLine=True, nullValue=uuid.uuid4().hex, mode="FAILFAST", recursiveFileLookup=True
         )
         run_date = F.regexp_extract("_metadata.file_path", f".*({DATE_IN_NAME})", 1).cast("date")
-        return reader.csv(paths).select(*schema.names, run_date.alias(RUN_DATE))
+        return reader.csv(paths, lineSep=layout.line_end).select(*schema.names, run_date.alias(RUN_DATE))
 
 
-def _has_index_column(file: Location, schema: StructType) -> bool:
-    header = next(csv.reader([file.first_line().removeprefix("\ufeff")]))
+def _layout_of(file: Location, schema: StructType) -> _Layout:
+    line = file.first_line().removeprefix("\ufeff")
+    header = next(csv.reader([line]))
     if header not in (schema.names, ["", *schema.names]):
         raise SchemaMismatch(f"{file.path}: the header is {header}, expected {schema.names}")
-    return len(header) > len(schema)
+    return _Layout(indexed=len(header) > len(schema), line_end="\r\n" if line.endswith("\r") else "\n")

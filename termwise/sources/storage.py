@@ -52,10 +52,9 @@ class Location:
         return None
 
     def first_line(self) -> str:
-        """The first line of this UTF-8 file."""
-        text = self._java("java.io.InputStreamReader")(self._file_system.open(self._hadoop_path), "UTF-8")
-        with closing(self._java("java.io.BufferedReader")(text)) as reader:
-            return reader.readLine() or ""
+        """This UTF-8 file's text up to the first line feed."""
+        with closing(self._java("java.util.Scanner")(self._file_system.open(self._hadoop_path), "UTF-8")) as text:
+            return text.findWithinHorizon(r"[^\n]*", 0) or ""
 
     def write(self, line: str) -> None:
         """Make one line of text this file's content."""

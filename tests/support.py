@@ -16,11 +16,22 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from termwise import Season
+from termwise.models.preparation import input_columns
 from termwise.sources.schemas import SCHEMAS
 
 SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "BIGINT": "bigint", "DOUBLE": "double", "DATE": "date"}
 
 
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+def stop(*_: object, **__: object) -> None:
+    """Put this in a function's place to kill a job when it gets there."""
+    raise Stopped
+
+
 def order_of(term: str) -> int:
     """The term order of a well-formed term."""
     year, season = int(term[:4]), term[4:6].upper()
@@ -85,6 +96,12 @@ def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def sql_frame(sql: str, data_dir: str) -> pd.DataFrame:
+    """The result of a DuckDB query over a data folder."""
+    with duckdb_over(data_dir) as connection:
+        return connection.sql(sql).df()
+
+
 def assert_same_rows(found: Iterable[Sequence] | DataFrame, expected: Iterable[Sequence] | DataFrame) -> None:
     """Compare rows in any order, allowing for rounding noise in floats."""
 
@@ -146,3 +163,11 @@ def fit_logistic(inputs: np.ndarray, outcomes: np.ndarray) -> np.ndarray:
         curvature = design.T @ (design * (chances * (1 - chances))[:, None]) + penalty
         weights -= np.linalg.solve(curvature, design.T @ (chances - outcomes) + penalty @ weights)
     return weights
+
+
+def assert_learned(training: pd.DataFrame, held_out: pd.DataFrame, season: Season, score: str = "score_1") -> None:
+    """Check that scores rank held-out students about as well as a logistic regression on the same inputs."""
+    inputs = input_columns(season)
+    weights = fit_logistic(training[inputs].to_numpy(), training.retained.to_numpy())
+    assert held_out[score].between(0, 1).all()
+    assert auc(held_out.retained, held_out[score]) > auc(held_out.retained, held_out[inputs] @ weights[:-1]) - 0.06
