@@ -100,7 +100,8 @@ def _evaluate(sources: Sources, workspace: Workspace, options: Options) -> DataF
     """After the term, judge the scores in the workspace's snapshots against actual outcomes."""
     season = _season(options)
     stored = snapshot.scored_snapshots(workspace, season).read(snapshot.scored_schema(season))
-    return evaluate.evaluate_stored_scores(first_scores(stored), sources, season, workspace, options.usual_rate)
+    given = first_scores(stored, keep=["tier", "retained"])
+    return evaluate.evaluate_stored_scores(given, sources, season, workspace, options.usual_rate)
 
 
 def _cycle(sources: Sources, workspace: Workspace, options: Options) -> DataFrame:

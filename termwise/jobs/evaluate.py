@@ -13,6 +13,7 @@ from termwise.functions.scores import predicted_label
 from termwise.jobs.train import model_and_current_features
 from termwise.models.preparation import model_columns
 from termwise.operators.metrics import USUAL_RETURN_RATE, Tally
+from termwise.operators.tiering import tier_outcomes
 from termwise.seasons import SEASONS, Season
 from termwise.sources.schemas import DOUBLE, INT, TEXT, declare
 from termwise.sources.tables import Sources
@@ -77,6 +78,8 @@ def evaluate_stored_scores(
         "confusion": tally.confusion_matrix(),
         "calibration": tally.calibration(),
     }
+    if "tier" in scores.columns:
+        reports["tiers"] = tier_outcomes(reconciled)
     return workspace.write_reports(topic, reports)["summary"]
 
 

@@ -26,7 +26,7 @@ from termwise.sources.scratch import materialize
 # Declaring both classes saves every fit a pass, and holds even when a fold has only one of them.
 TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
-SMALLEST_PARTITION_ROWS = 5_000
+SMALLEST_PARTITION_ROWS = 20_000
 LARGEST_PARTITION_ROWS = 500_000
 
 
@@ -55,8 +55,8 @@ class TrainingSet:
 
     def fit(self, candidate: Candidate, seed: int = SEED) -> ClassificationModel:
         """Fit one classifier."""
-        if candidate.family == "naive_bayes" and not self.has_both_outcomes:
-            # It would forget which outcome it saw. A tree with one leaf gives the same constant forecast.
+        if candidate.family in ("logistic", "naive_bayes") and not self.has_both_outcomes:
+            # These forget which single outcome they saw. A tree with one leaf gives the constant forecast.
             candidate = Candidate("decision_tree")
         with self.cached() as examples:
             return candidate.estimator(seed).fit(examples)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from termwise.functions.codes import quoted
 from termwise.functions.scores import DECISION_THRESHOLD, predicted_label, right_closed_bin
-from termwise.operators.ranking import running_totals, unit_slices
+from termwise.operators.ranking import running_totals
 from termwise.operators.skew import join_groups
 from termwise.sources.scratch import materialize
 
@@ -153,4 +153,4 @@ class Tally:
         )
 
     def _running(self, measures: list[str]) -> DataFrame:
-        return running_totals(self.stored().counts, self.by, ["score"], measures, unit_slices("score"))
+        return running_totals(self.counts, self.by, ["score"], measures)

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType, NumericType
 
 from termwise.functions.codes import quoted
 from termwise.operators.moments import mean_of, spread_of, stacked
 from termwise.operators.ranking import running_totals
+from termwise.operators.skew import repeat_rows
 from termwise.sources.scratch import small_table
 
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
@@ -102,16 +103,23 @@ def histogram(rows: DataFrame, by: Sequence[str], value: Column, width: int) ->
     """Each group's ``students`` per ``bin`` of a whole number with few distinct values.
 
     Bins start at the group's minimum and hold ``lo <= value < hi``; the last also holds its ``hi``.
-    Empty bins are listed too.
+    Empty bins are listed too, on many tasks if one outlier makes them many.
     """
     counts = rows.groupBy(*by, value.cast("long").alias("value")).count().where("value IS NOT NULL")
-    group = Window.partitionBy(*by)
-    bounded = counts.withColumns({"lowest": F.min("value").over(group), "highest": F.max("value").over(group)})
-    occupied_bin = F.expr(f"greatest(least(value, highest - 1) - lowest, 0) DIV {width:d} + 1 AS occupied")
-    occupied = bounded.groupBy(*by, "lowest", occupied_bin).agg(F.sum("count").alias("count"))
+    groups = counts.groupBy(*by).agg(F.expr("sort_array(collect_list(struct(value, count))) AS counts"))
+
+    def bin_of(number: str) -> str:
+        return f"greatest(least({number}, element_at(counts, -1).value - 1) - counts[0].value, 0) DIV {width:d} + 1"
+
+    values = groups.select("*", F.posexplode("counts").alias("place", "entry"))
+    occupied = values.groupBy(*by, F.expr("counts[0].value AS lowest"), F.expr(f"{bin_of('entry.value')} AS occupied"))
     # The first and last bin are never empty, so each occupied bin can list the empty ones before it.
-    gaps = occupied.withColumn("previous", F.lag("occupied", default=0).over(group.orderBy("occupied")))
-    return gaps.withColumn("bin", F.expr("explode(sequence(previous + 1, occupied))")).selectExpr(
+    runs = occupied.agg(
+        F.sum("entry.count").alias("count"),
+        F.expr(f"min(IF(place = 0, 0, {bin_of('get(counts, place - 1).value')})) AS previous"),
+    )
+    listed = repeat_rows(runs.withColumn("bins", F.expr("occupied - previous")), "bins", "step")
+    return listed.withColumn("bin", F.expr("previous + step")).selectExpr(
         *map(quoted, by),
         "CAST(bin AS INT) AS bin",
         f"lowest + (bin - 1) * {width:d} AS lo",

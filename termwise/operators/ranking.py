@@ -15,15 +15,9 @@ from pyspark.sql import functions as F
 from termwise.operators.skew import hot_key_test, join_groups, lookup, repeat_rows
 from termwise.sources.scratch import materialize
 
-SLICES = 4_096
 SLICE = "_slice"
 
 
-def unit_slices(value: Column | str) -> Column:
-    """Slices for a value in 0..1, such as a probability or a uniform draw."""
-    return F.floor((F.col(value) if isinstance(value, str) else value) * SLICES)
-
-
 def running_totals(
     rows: DataFrame, by: Sequence[str], order: Sequence[str], measures: Sequence[str], slices: Column | None = None
 ) -> DataFrame:
@@ -34,8 +28,8 @@ def running_totals(
         by: The group's columns. Null is a group, and no columns make the whole table one.
         order: The columns to sort by, ascending with nulls first.
         measures: The non-null numeric columns to add up.
-        slices: An expression that never falls as ``order`` rises. Without one, the rows are
-            range-partitioned and stored, which gives even slices for any distribution.
+        slices: By default the rows are range-partitioned and stored, which gives even slices for any
+            distribution. An even expression that never falls as ``order`` rises saves that step.
     """
     if slices is None:
         sliced = materialize(rows.repartitionByRange(*by, *order).withColumn(SLICE, F.spark_partition_id()))
@@ -89,9 +83,9 @@ def average_percentile(lower: Column, tied: Column, size: Column) -> Column:
 
 
 def score_percentiles(rows: DataFrame, by: Sequence[str], score: str) -> DataFrame:
-    """One row per group and distinct score in 0..1, with its ``students`` and its ``percentile``."""
+    """One row per group and distinct score, with its ``students`` and its ``percentile``."""
     counts = rows.where(F.col(score).isNotNull()).groupBy(*by, score).agg(F.count("*").alias("students"))
-    totals = running_totals(materialize(counts), by, [score], ["students"], unit_slices(score))
+    totals = running_totals(counts, by, [score], ["students"])
     percentile = average_percentile(F.col("students_before"), F.col("students"), F.col("students_total"))
     return totals.select(*by, score, "students", percentile.alias("percentile"))
 
@@ -136,9 +130,9 @@ def with_running_percentiles(rows: DataFrame, by: Sequence[str], batch: str, sco
         "IF(level = 0, true, bit_get(number, level - 1) = 1) AS asks",
         "IF(level = 0, students, students * (1 - bit_get(number, level - 1))) AS rivals",
     )
-    met = running_totals(
-        meetings, [*by, "level", "block"], [score, "number"], ["rivals"], unit_slices(score)
-    ).withColumn("tied", F.sum("rivals").over(Window.partitionBy(*by, "level", "block", score)))
+    block = [*by, "level", "block"]
+    met = running_totals(meetings, block, [score, "number"], ["rivals"])
+    met = met.withColumn("tied", F.sum("rivals").over(Window.partitionBy(*block, score)))
     # Tied rivals of earlier batches sort before the asking row, so they are in its running total.
     lower = F.col("rivals_before") + F.col("rivals") - F.col("tied")
     standings = (
@@ -152,8 +146,9 @@ def with_running_percentiles(rows: DataFrame, by: Sequence[str], batch: str, sco
     )
     in_batch = average_percentile(F.col("lower_in_batch"), F.col("students"), F.col("batch_size"))
     in_cohort = average_percentile(F.col("lower"), F.col("tied"), F.col("cohort_size"))
-    ranks = standings.select(*by, batch, score, in_batch.alias("batch_percentile"), in_cohort.alias("cohort_percentile"))
-    return lookup(rows, materialize(ranks), [*by, batch, score], spread_by=rows.columns)
+    keys = [*by, batch, score]
+    ranks = standings.select(*keys, in_batch.alias("batch_percentile"), in_cohort.alias("cohort_percentile"))
+    return lookup(rows, materialize(ranks), keys, spread_by=rows.columns)
 
 
 def top_rows(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], limit: int, name: str) -> DataFrame:

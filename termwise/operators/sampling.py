@@ -11,9 +11,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termwise.operators.ranking import unit_slices, with_position
+from termwise.operators.ranking import with_position
 
 SEED = 1
+DRAW_SLICES = 4_096
 TRAIN, HOLDOUT = "train", "holdout"
 
 
@@ -39,7 +40,7 @@ def with_random_position(
 ) -> DataFrame:
     """Shuffle each group and number its rows from 0."""
     drawn = rows.withColumn("_draw", uniform(keys, seed, name))
-    return with_position(drawn, by, ["_draw", *keys], name, unit_slices("_draw")).drop("_draw")
+    return with_position(drawn, by, ["_draw", *keys], name, F.floor(F.col("_draw") * DRAW_SLICES)).drop("_draw")
 
 
 def with_fold(rows: DataFrame, keys: Sequence[str], label: str, folds: int = 10, seed: int = SEED) -> DataFrame:

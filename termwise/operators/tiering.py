@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,14 +21,16 @@ def valid_scores(snapshots: DataFrame) -> DataFrame:
     return tidy(snapshots.where(F.col("score_1").between(0, 1)))
 
 
-def first_scores(snapshots: DataFrame) -> DataFrame:
+def first_scores(snapshots: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The score that counts for each student and term: that of the earliest run.
 
-    Within a run, the lowest score wins, then the lowest college with null last.
+    Within a run, the lowest score wins, then the lowest college with null last. ``keep`` names
+    further columns to take from the winning row.
     """
-    earliest = F.expr("min(struct(run_date, score_1, home_college IS NULL AS unplaced, home_college)) AS first")
-    chosen = valid_scores(snapshots).groupBy("student_id", "start_term").agg(earliest)
-    return chosen.select("student_id", "start_term", "first.run_date", "first.home_college", "first.score_1")
+    ranked = F.struct("run_date", "score_1", F.isnull("home_college").alias("unplaced"), "home_college", *keep)
+    chosen = valid_scores(snapshots).groupBy("student_id", "start_term").agg(F.min(ranked).alias("first"))
+    columns = [f"first.{name}" for name in ("run_date", "home_college", "score_1", *keep)]
+    return chosen.select("student_id", "start_term", *columns)
 
 
 def with_college_percentile(scores: DataFrame) -> DataFrame:
@@ -64,13 +68,25 @@ def late_registrant_tiers(scores: DataFrame, policy: TierPolicy) -> DataFrame:
     )
 
 
+def tier_outcomes(judged: DataFrame) -> DataFrame:
+    """Per term, college and tier: who was served, who left, and the tier's share of the college's leavers."""
+    tiers = judged.groupBy(*COLLEGE_TERM, "tier").agg(
+        F.count("*").alias("students"),
+        F.count_if(F.col("retained") == 0).alias("leavers"),
+        F.avg("retained").alias("retained_rate"),
+        F.avg("score_1").alias("mean_score"),
+    )
+    college_leavers = F.sum("leavers").over(Window.partitionBy(*COLLEGE_TERM))
+    return tiers.withColumn("leaver_share", F.try_divide("leavers", college_leavers))
+
+
 def cutoff_sweep(scores: DataFrame) -> DataFrame:
     """For each college, term and cutoff from 1% to 99%: who would be strictly below it.
 
     Each distinct score is counted once, at the first cutoff that it is below, and the counts are
     then added up along the cutoffs.
     """
-    ranked = score_percentiles(scores, COLLEGE_TERM, "score_1")
+    ranked = score_percentiles(scores.where("home_college IS NOT NULL"), COLLEGE_TERM, "score_1")
     entries = ranked.withColumns(
         {"percentile_entry": _first_cutoff_above("percentile"), "score_entry": _first_cutoff_above("score_1")}
     ).selectExpr(
@@ -78,30 +94,22 @@ def cutoff_sweep(scores: DataFrame) -> DataFrame:
         "stack(2, percentile_entry, students, score_1, 0L, score_entry, 0L, NULL, students)"
         " AS (entry, by_percentile, score_1, by_score)",
     )
-    steps = entries.groupBy(*COLLEGE_TERM, "entry").agg(
+    steps = entries.where("entry < 100").groupBy(*COLLEGE_TERM, "entry").agg(
         F.sum("by_percentile").alias("by_percentile"),
         F.max("score_1").alias("highest_score"),
-        F.expr("coalesce(sum(by_percentile * (1 - score_1)), 0D) AS expected_leavers"),
+        F.expr("sum(by_percentile * (1 - score_1)) AS expected_leavers"),
         F.sum("by_score").alias("by_score"),
     )
+    every_cutoff = ranked.select(*COLLEGE_TERM).distinct().withColumn("entry", F.expr("explode(sequence(1, 99))"))
+    grid = every_cutoff.join(steps, [*COLLEGE_TERM, "entry"], "left")
     so_far = Window.partitionBy(*COLLEGE_TERM).orderBy("entry")
-    # A step stands for the cutoffs up to the next one. The first also lists those before it, as empty.
-    first_cutoff = F.when(F.row_number().over(so_far) == 1, 1).otherwise(F.col("entry"))
-    last_cutoff = F.lead("entry", default=102).over(so_far) - 1
-    totals = steps.select(
+    return grid.fillna(0, ["by_percentile", "expected_leavers", "by_score"]).select(
         *COLLEGE_TERM,
-        "entry",
-        F.sequence(first_cutoff, last_cutoff).alias("cutoffs"),
+        F.col("entry").alias("cutoff"),
+        F.sum("by_percentile").over(so_far).alias("by_percentile"),
         F.max("highest_score").over(so_far).alias("highest_score"),
-        *[F.sum(name).over(so_far).alias(name) for name in ("by_percentile", "expected_leavers", "by_score")],
-    )
-    return totals.withColumn("cutoff", F.explode("cutoffs")).where("cutoff < 100").selectExpr(
-        *COLLEGE_TERM,
-        "cutoff",
-        "IF(cutoff < entry, 0L, by_percentile) AS by_percentile",
-        "IF(cutoff < entry, NULL, highest_score) AS highest_score",
-        "IF(cutoff < entry, 0D, expected_leavers) AS expected_leavers",
-        "IF(cutoff < entry, 0L, by_score) AS by_score",
+        F.sum("expected_leavers").over(so_far).alias("expected_leavers"),
+        F.sum("by_score").over(so_far).alias("by_score"),
     )
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termwise.features.cohort import KEY
@@ -11,7 +11,7 @@ from termwise.functions.tiers import PERCENTILE_POLICY, TierPolicy
 from termwise.jobs import evaluate
 from termwise.jobs.evaluate import BRIER_COLUMNS, OBSERVED_RANGE_BINS, actual_outcomes, with_actuals
 from termwise.operators.metrics import USUAL_RETURN_RATE, Tally
-from termwise.operators.tiering import COLLEGE_TERM, first_scores
+from termwise.operators.tiering import first_scores, tier_outcomes
 from termwise.plans.tiers import tiered_with_override
 from termwise.seasons import FALL, SPRING, Season
 from termwise.sources.tables import Sources
@@ -91,15 +91,7 @@ def metrics_by_subgroup(spark: SparkSession, data_dir: str) -> DataFrame:
 def outcomes_by_tier(spark: SparkSession, data_dir: str, *, policy: TierPolicy = PERCENTILE_POLICY) -> DataFrame:
     """Whether each college's tiers reached the students who actually left."""
     sources, scores = _stored_scores(spark, data_dir)
-    judged = with_actuals(tiered_with_override(scores, sources, policy), actual_outcomes(sources))
-    tiers = judged.groupBy(*COLLEGE_TERM, "tier").agg(
-        F.count("*").alias("students"),
-        F.count_if(F.col(LABEL) == 0).alias("leavers"),
-        F.avg(LABEL).alias("retained_rate"),
-        F.avg("score_1").alias("mean_score"),
-    )
-    college_leavers = F.sum("leavers").over(Window.partitionBy(*COLLEGE_TERM))
-    return tiers.withColumn("leaver_share", F.try_divide("leavers", college_leavers))
+    return tier_outcomes(with_actuals(tiered_with_override(scores, sources, policy), actual_outcomes(sources)))
 
 
 def _stored_scores(spark: SparkSession, data_dir: str) -> tuple[Sources, DataFrame]:

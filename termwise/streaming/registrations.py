@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from termwise.features.cohort import KEY
 from termwise.features.registration import credit_registrations, first_registrations, registration_offsets
-from termwise.jobs.publish import unpublished
+from termwise.jobs.publish import published_rows, unpublished
 from termwise.jobs.train import model_and_current_features
 from termwise.models.preparation import model_columns
 from termwise.seasons import Season
@@ -33,7 +33,7 @@ def queue_unscored_registrants(sources: Sources, terms: Sequence[str], workspace
     """Append each registrant of the terms who has no published score to a queue, exactly once."""
     entries = credit_registrations(sources.stream("registrations", pace.files_per_batch), terms)
     registrants = entries.withColumnRenamed("term", "start_term").groupBy(*KEY).count()
-    published = sources["published_scores"].select(*QUEUE_SCHEMA.names)
+    published = published_rows(sources, workspace).select(*QUEUE_SCHEMA.names)
     queue = workspace.table("unscored_registrants", QUEUE_SCHEMA, QUEUE_SCHEMA.names)
 
     def enqueue(rows: DataFrame) -> None:

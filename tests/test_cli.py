@@ -40,6 +40,11 @@ def test_train_score_export_and_evaluate_other_terms(run, workspace, tmp_path, c
     run("evaluate", *season)
     summary = workspace.report("evaluation/2022SP/summary").first()
     assert (summary.start_term, summary.students, summary.unmatched) == ("2022SP", published.count(), 0)
+    assert_same_rows(
+        workspace.report("evaluation/2022SP/tiers").select("home_college", "tier", "students"),
+        published.groupBy("hc", "tier").count(),
+    )
+    assert workspace.report("evaluation/2022SP/reconciled").where("retained != retained_old").isEmpty()
 
 
 def test_extracting_the_sources_from_a_database(spark, run, tiny_dir, workspace, tmp_path):
