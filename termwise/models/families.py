@@ -52,8 +52,8 @@ FAMILIES = {
     ),
     "boosted_trees": Family(
         GBTClassifier,
-        {"maxIter": 20, "maxDepth": 2, "stepSize": 0.3, "minInstancesPerNode": 10},
-        {"maxDepth": (2, 3), "stepSize": (0.15, 0.2, 0.3, 0.4), "minInstancesPerNode": (5, 20, 50)},
+        {"maxIter": 15, "maxDepth": 2, "stepSize": 0.4, "maxBins": 16, "minInstancesPerNode": 10},
+        {"maxDepth": (2, 3), "stepSize": (0.2, 0.3, 0.4, 0.5), "minInstancesPerNode": (5, 20, 50)},
     ),
 }
 

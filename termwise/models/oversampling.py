@@ -2,6 +2,7 @@
 
 The functions take examples with the columns ``search``, ``id``, ``label`` and ``vector``. ``search``
 tells a few independent sets apart, so that all folds of a cross-validation share the same Spark jobs.
+The minority of a set is its rarer label, 0 on a tie.
 """
 
 from __future__ import annotations
@@ -19,29 +20,15 @@ from termwise.sources.scratch import materialize, small_table
 NEIGHBOURS = 5
 
 
-def minority_rows(examples: DataFrame) -> DataFrame:
-    """Store the examples of the rarer label, 0 on a tie, with that class's ``size`` and ``shortfall``."""
-    counts: dict[int, list[int]] = defaultdict(lambda: [0, 0])
-    for search, label, count in examples.groupBy("search", "label").count().collect():
-        counts[search][label] = count
-    one_per_search = small_table(
-        examples.sparkSession,
-        [(search, sizes.index(min(sizes)), min(sizes), max(sizes) - min(sizes)) for search, sizes in counts.items()],
-        "search int, label int, size bigint, shortfall bigint",
-    )
-    return materialize(examples.join(F.broadcast(one_per_search), ["search", "label"]))
-
-
 def minority_neighbours(examples: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
     """Each minority example's ``k`` nearest others as ``neighbour``, with ``distance`` and ``neighbour_rank``."""
-    minority = minority_rows(examples)
-    pairs = _with_neighbour_vector(nearest_neighbours(minority, k), minority)
+    minority = _numbered_minority(examples, _minority_classes(examples), SEED)
+    pairs = nearest_neighbours(minority, k).select(*POINT, F.explode("neighbours").alias("other"))
     gaps = "zip_with(vector, neighbour_vector, (own, other) -> (own - other) * (own - other))"
-    measured = pairs.join(minority, list(POINT)).selectExpr(
-        *POINT, "neighbour", f"sqrt(aggregate({gaps}, 0D, (total, gap) -> total + gap)) AS distance"
-    )
+    distance = F.expr(f"sqrt(aggregate({gaps}, 0D, (total, gap) -> total + gap)) AS distance")
+    measured = _with_both_ends(pairs, minority).select(*POINT, "id", "neighbour", distance)
     by_distance = Window.partitionBy(*POINT).orderBy("distance", "neighbour")
-    return measured.withColumn("neighbour_rank", F.row_number().over(by_distance))
+    return measured.withColumn("neighbour_rank", F.row_number().over(by_distance)).drop("point")
 
 
 def synthetic_rows(examples: DataFrame, k: int = NEIGHBOURS, seed: int = SEED) -> DataFrame:
@@ -51,26 +38,38 @@ def synthetic_rows(examples: DataFrame, k: int = NEIGHBOURS, seed: int = SEED) -
     parent's ``k`` nearest, and keeps the parent's other columns. Parents are used evenly, and
     ``copy_number`` counts each one's rows from 1. A lone parent is its own neighbour.
     """
-    minority = minority_rows(examples)
-    quotas = with_random_position(minority.select(*POINT, "size", "shortfall"), ["search"], ["id"], "turn", seed)
-    quotas = quotas.selectExpr(*POINT, "shortfall DIV size + IF(turn < shortfall % size, 1, 0) AS copies")
-    near = nearest_neighbours(minority, k).groupBy(*POINT).agg(F.sort_array(F.collect_list("neighbour")).alias("near"))
-    copies = repeat_rows(quotas.join(near, list(POINT), "left"), "copies", "copy_number")
-
-    copy = ["id", "copy_number"]
-    chosen = F.get("near", F.floor(uniform(copy, seed, "neighbour") * F.size("near")).cast("int"))
-    planned = copies.select(
-        *POINT,
-        "copy_number",
-        F.coalesce(chosen, "id").alias("neighbour"),
-        uniform(copy, seed, "weight").alias("weight"),
+    classes = _minority_classes(examples)
+    minority = _numbered_minority(examples, classes, seed)
+    # Points are numbered at random, so giving the remainder to the first ones is a fair draw.
+    quotas = nearest_neighbours(minority, k).join(classes, "search").selectExpr(
+        *POINT, "neighbours", "shortfall DIV size + IF(point < shortfall % size, 1, 0) AS copies"
+    )
+    copy = ["point", "copy_number"]
+    chosen = F.get("neighbours", F.floor(uniform(copy, seed, "neighbour") * F.size("neighbours")).cast("int"))
+    pairs = repeat_rows(quotas, "copies", "copy_number").select(
+        "search", *copy, F.coalesce(chosen, "point").alias("other"), uniform(copy, seed, "weight").alias("weight")
     )
     between = F.expr("zip_with(vector, neighbour_vector, (own, other) -> own + weight * (other - own))")
-    placed = _with_neighbour_vector(planned, minority).join(minority, list(POINT)).withColumn("vector", between)
+    placed = _with_both_ends(pairs, minority).withColumn("vector", between)
     return placed.select(*examples.columns, "copy_number", "neighbour", "weight")
 
 
-def _with_neighbour_vector(pairs: DataFrame, minority: DataFrame) -> DataFrame:
-    """Look up each neighbour's vector. A crowd of identical examples makes a few neighbours hot."""
-    vectors = minority.selectExpr("search", "id AS neighbour", "vector AS neighbour_vector")
-    return lookup(materialize(pairs), vectors, ["search", "neighbour"], spread_by=pairs.columns)
+def _minority_classes(examples: DataFrame) -> DataFrame:
+    """One row per search, and so safe to broadcast: the minority's ``label``, ``size`` and ``shortfall``."""
+    counts: dict[int, list[int]] = defaultdict(lambda: [0, 0])
+    for search, label, count in examples.groupBy("search", "label").count().collect():
+        counts[search][label] = count
+    rows = [(search, sizes.index(min(sizes)), min(sizes), max(sizes) - min(sizes)) for search, sizes in counts.items()]
+    return F.broadcast(small_table(examples.sparkSession, rows, "search int, label int, size bigint, shortfall bigint"))
+
+
+def _numbered_minority(examples: DataFrame, classes: DataFrame, seed: int) -> DataFrame:
+    """Store the minority with a ``point`` number, which is far cheaper to shuffle and sort than an id."""
+    minority = examples.join(classes, ["search", "label"], "left_semi")
+    return materialize(with_random_position(minority, ["search"], ["id"], "point", seed))
+
+
+def _with_both_ends(pairs: DataFrame, minority: DataFrame) -> DataFrame:
+    """Look up each pair's ``point`` and ``other``. A crowd of identical examples makes a few others hot."""
+    others = minority.selectExpr("search", "point AS other", "id AS neighbour", "vector AS neighbour_vector")
+    return lookup(materialize(pairs), others, ["search", "other"], pairs.columns).join(minority, list(POINT))

@@ -33,7 +33,7 @@ SAMPLE_PER_CELL = 64
 POINTS_PER_SHARD = 100_000
 ASKERS_PER_BLOCK = 128
 
-POINT = ("search", "id")
+POINT = ("search", "point")
 TWINS = ("search", "digest", "second_digest")
 
 
@@ -44,30 +44,35 @@ def nearest_neighbours(
 
     Args:
         points: A stored table with ``search``, a whole number that tells a few independent point
-            sets apart; ``id``, unique within a search; and ``vector``, an array of finite numbers.
+            sets apart; ``point``, a number unique within a search; and ``vector``, which is finite.
         k: How many neighbours to find.
         cell_points: About how many points a cell holds at most.
         cells_per_tree: About how many cells one level cuts a cell into at most.
 
     Returns:
-        One row per point and neighbour: ``search``, ``id`` and the ``neighbour``'s id.
+        One row per ``search`` and ``point``, with the numbers of its ``neighbours``, nearest first.
     """
-    points = points.select(*POINT, F.col("vector").cast("array<float>").alias("vector"))
+    points = points.selectExpr("search", "bigint(point) AS point", "CAST(vector AS ARRAY<FLOAT>) AS vector")
     points = points.withColumns({"digest": F.xxhash64("vector"), "second_digest": F.hash("vector")})
     # No cut can separate identical points, and k + 1 of them are all that anyone can need.
-    pool = materialize(top_rows(points, TWINS, ["id"], k + 1, "twin"))
+    pool = materialize(top_rows(points, TWINS, ["point"], k + 1, "twin"))
     sizes = pool.groupBy("search").agg(F.count("*"), F.max("twin"), F.max(F.size("vector"))).collect()
     largest, most_twins, dimensions = (max((row[column] for row in sizes), default=0) for column in (1, 2, 3))
 
     cell_sizes = _cell_sizes(largest, cell_points, cells_per_tree)
-    placed = pool.select(F.col("search").cast("string").alias("cell"), "id", "vector")
-    placed = placed.withColumn("draw", uniform(["id"], 0, "cell"))
+    placed = pool.select(F.col("search").cast("string").alias("cell"), "point", "vector")
+    placed = placed.withColumn("draw", uniform(["point"], 0, "cell"))
     for parent_size, child_size in zip(cell_sizes, cell_sizes[1:], strict=False):
         placed = materialize(_split_cells(placed, parent_size, child_size, k))
 
-    search_of_cell = F.substring_index("cell", ".", 1).cast("int").alias("search")
-    found = _search_cells(placed, cell_sizes, dimensions, k).select(search_of_cell, "id", F.inline("found"))
-    nearest = top_rows(found, POINT, ["squared_distance", "neighbour"], k, "_rank").select(*POINT, "neighbour")
+    finds = _search_cells(placed, cell_sizes, dimensions, k).selectExpr(
+        "int(substring_index(cell, '.', 1)) AS search", "point", "found"
+    )
+    # The k nearest overall are among the finds of the k cells with the nearest first find.
+    best_cells = top_rows(finds, POINT, [F.array_min("found").asc_nulls_last()], k, "_place")
+    nearest = best_cells.groupBy(*POINT).agg(
+        F.expr(f"slice(sort_array(flatten(collect_list(found))), 1, {k:d}).neighbour AS neighbours")
+    )
     return nearest.union(_neighbours_of_spare_twins(points, pool, k)) if most_twins > k else nearest
 
 
@@ -90,8 +95,8 @@ def _split_cells(points: DataFrame, parent_size: float, child_size: float, k: in
 
 
 def _search_cells(points: DataFrame, cell_sizes: list[float], dimensions: int, k: int) -> DataFrame:
-    """Rows of ``cell``, ``id`` and the candidates ``found`` there, which include the true neighbours."""
-    found = f"found array<struct<squared_distance double, neighbour {points.schema['id'].dataType.simpleString()}>>"
+    """Rows of ``cell``, ``point`` and the candidates ``found`` there, which include the true neighbours."""
+    found = "found array<struct<squared_distance double, neighbour bigint>>"
     partitions = shuffle_partitions(points)
     # The work per byte is high, so the number of tasks is fixed rather than left to their size.
     cells = points.repartition(partitions, "cell")
@@ -103,7 +108,7 @@ def _search_cells(points: DataFrame, cell_sizes: list[float], dimensions: int, k
     visitors = at_home.selectExpr(
         "substring_index(cell, '.', 1) AS cell",
         "cell AS home",
-        "id",
+        "point",
         "draw",
         "vector",
         f"coalesce(get(found, {k - 1}).squared_distance, double('inf')) AS reach",
@@ -122,9 +127,9 @@ def _search_cells(points: DataFrame, cell_sizes: list[float], dimensions: int, k
     visits = visitors.where("cell != home").drop("home").repartition(partitions, "cell").groupBy("cell")
     elsewhere = visits.cogroup(cells.groupBy("cell")).applyInArrow(
         lambda askers, members: _search_other_cell(askers, members, k),
-        f"{_columns(points.select('cell', 'id'))}, {found}",
+        f"cell string, point bigint, {found}",
     )
-    return at_home.select("cell", "id", "found").union(elsewhere)
+    return at_home.select("cell", "point", "found").union(elsewhere)
 
 
 def _route(
@@ -155,10 +160,10 @@ def _route(
 
 def _neighbours_of_spare_twins(points: DataFrame, pool: DataFrame, k: int) -> DataFrame:
     """Give the identical points that stayed out of the search ``k`` of their twins."""
-    crowds = pool.groupBy(*TWINS).agg(F.sort_array(F.collect_list("id")).alias("twins")).where(F.size("twins") > k)
-    crowded = lookup(points.drop("vector"), materialize(crowds), TWINS, spread_by=["id"])
-    spare = crowded.where(~F.array_contains("twins", F.col("id")))
-    return spare.select(*POINT, F.explode(F.slice("twins", 1, k)).alias("neighbour"))
+    crowds = pool.groupBy(*TWINS).agg(F.sort_array(F.collect_list("point")).alias("twins")).where(F.size("twins") > k)
+    crowded = lookup(points.drop("vector"), materialize(crowds), TWINS, spread_by=["point"])
+    spare = crowded.where(~F.array_contains("twins", F.col("point")))
+    return spare.select(*POINT, F.slice("twins", 1, k).alias("neighbours"))
 
 
 def _columns(rows: DataFrame) -> str:
@@ -237,7 +242,8 @@ def _search_own_cell(members: pa.Table, k: int) -> pa.Table:
 def _search_other_cell(askers: pa.Table, members: pa.Table, k: int) -> pa.Table:
     askers = askers.sort_by("draw")
     found = _closest(askers, members.sort_by("draw"), askers["reach"].to_numpy(), k)
-    return askers.select(["cell", "id"]).append_column("found", found).filter(found.value_lengths().to_numpy() > 0)
+    finds = askers.select(["cell", "point"]).append_column("found", found)
+    return finds.filter(found.value_lengths().to_numpy() > 0)
 
 
 def _closest(askers: pa.Table, members: pa.Table, reach: np.ndarray, k: int) -> pa.ListArray:
@@ -263,6 +269,6 @@ def _closest(askers: pa.Table, members: pa.Table, reach: np.ndarray, k: int) ->
 
     near = distances < reach[:, None]
     entries = pa.StructArray.from_arrays(
-        [distances[near], members["id"].combine_chunks().take(chosen[near])], ["squared_distance", "neighbour"]
+        [distances[near], members["point"].combine_chunks().take(chosen[near])], ["squared_distance", "neighbour"]
     )
     return pa.ListArray.from_arrays(np.concatenate([[0], near.sum(axis=1).cumsum()]).astype(np.int32), entries)

@@ -1,6 +1,6 @@
 """The neighbour search against brute force, and the synthetic students built on it."""
 
-from collections import Counter, defaultdict
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -30,15 +30,15 @@ def test_the_search_is_exact_at_any_depth(spark, monkeypatch, cell_points, cells
     mixed[300:303, 0] = 5_000
     searches = [vectors.astype(np.float32).astype(float) for vectors in (mixed, mixed[-3:], mixed[:1])]
     rows = [(search, number, vector) for search, vectors in enumerate(searches) for number, vector in enumerate(vectors)]
-    points = small_table(spark, rows, "search int, id int, vector array<double>")
+    points = small_table(spark, rows, "search int, point int, vector array<double>")
 
-    found = defaultdict(set)
-    for search, number, neighbour in neighbours.nearest_neighbours(points, 5, cell_points, cells_per_tree).collect():
-        assert neighbour != number and neighbour not in found[search, number]
-        found[search, number].add(neighbour)
+    found = {}
+    for search, number, near in neighbours.nearest_neighbours(points, 5, cell_points, cells_per_tree).collect():
+        assert (search, number) not in found and len({number, *near}) == len(near) + 1
+        found[search, number] = near
     for search, vectors in enumerate(searches):
         distances = [
-            np.sort(np.linalg.norm(vectors[list(found[search, number])] - vector, axis=1))
+            np.sort(np.linalg.norm(vectors[found[search, number]] - vector, axis=1))
             for number, vector in enumerate(vectors)
         ]
         np.testing.assert_allclose(distances, nearest_distances(vectors), atol=1e-9)
