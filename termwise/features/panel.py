@@ -114,8 +114,9 @@ def feature_panel(
     panel = with_history(members.select(*filter(carried.__contains__, members.columns)), sources, columns, [season])
     if timed:
         entries = registration.credit_registrations(sources["registrations"], terms)
-        earliest = registration.first_registrations(registration.registration_offsets(entries, sources["class_sections"]))
-        panel = panel.join(earliest.withColumnRenamed("term", "start_term"), list(KEY), "left")
+        offsets = registration.registration_offsets(entries, sources["class_sections"])
+        earliest = registration.first_registrations(offsets).withColumnRenamed("term", "start_term")
+        panel = panel.join(earliest, list(KEY), "left")
     return panel.select(*columns)
 
 

@@ -48,8 +48,9 @@ def best_scores(counted: str = "qualifies") -> list[Column]:
 
 def numbered_tests(student_tests: DataFrame) -> DataFrame:
     """The qualifying tests, repeats included, numbered from 1 in the order that each student took them."""
-    tests = marked_tests(student_tests).where("qualifies").select("student_id", "test", "high_score", "term_taken_order")
-    numbered = with_row_number(tests, ["student_id"], ["term_taken_order", "test", "high_score"], "test_number")
+    order = ["term_taken_order", "test", "high_score"]
+    tests = marked_tests(student_tests).where("qualifies").select("student_id", *order)
+    numbered = with_row_number(tests, ["student_id"], order, "test_number")
     return numbered.select("student_id", F.col("test_number").cast("int"), "test", "high_score", "term_taken_order")
 
 

@@ -88,7 +88,7 @@ class TermCycle:
 
     @property
     def _folder(self) -> Location:
-        return self.workspace.dated("cycles", self.season.current_term)
+        return self.workspace.dated("cycles", f"{self.season.current_term}/progress")
 
     @property
     def _topic(self) -> str:
@@ -104,10 +104,10 @@ class TermCycle:
             raise ValueError(f"{self._folder.path} was started with other settings; use another run date or workspace")
 
     def _store(self, name: str, rows: DataFrame) -> None:
-        rows.write.parquet((self._folder / name).path, mode="overwrite")
+        self.workspace.store("cycles", f"{self.season.current_term}/{name}", rows)
 
     def _stored(self, name: str) -> DataFrame:
-        return self.workspace.spark.read.parquet((self._folder / name).path)
+        return self.workspace.stored("cycles", f"{self.season.current_term}/{name}")
 
 
 def _college_summary(tiered: DataFrame) -> DataFrame:

@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 from termwise.functions.scores import SCORE_DECIMALS, predicted_label
 from termwise.models.preparation import FEATURES, PREPARER_FILE, SCALER_FILE, InputPreparer, PlacementScaler
 from termwise.seasons import Season
+from termwise.sources.commits import CommitLog
 from termwise.sources.storage import Location
 from termwise.sources.workspace import Workspace
 
-SAVED_MARKER = "_SAVED"
+CLASSIFIER_TYPE_FILE = "classifier_type.txt"
 
 
 def with_probability(rows: DataFrame, classifier: ClassificationModel, name: str) -> DataFrame:
@@ -59,29 +60,33 @@ class RetentionModel:
         return scored.drop("_probability")
 
     def save(self, folder: Location) -> None:
-        """Save all three steps in one folder. The marker comes last and names the classifier's type."""
-        self.classifier.write().overwrite().save(folder.path)
+        """Save all three steps in a new folder."""
+        self.classifier.save(folder.path)
         self.scaler.save(folder / SCALER_FILE)
         self.preparer.save(folder / PREPARER_FILE)
-        (folder / SAVED_MARKER).create(type(self.classifier).__name__)
+        (folder / CLASSIFIER_TYPE_FILE).write(type(self.classifier).__name__)
 
     @classmethod
     def load(cls, folder: Location) -> RetentionModel:
         """Load what :meth:`save` wrote."""
-        classifier = getattr(classification, (folder / SAVED_MARKER).first_line()).load(folder.path)
+        classifier = getattr(classification, (folder / CLASSIFIER_TYPE_FILE).first_line()).load(folder.path)
         return cls(PlacementScaler.load(folder / SCALER_FILE), InputPreparer.load(folder / PREPARER_FILE), classifier)
 
 
 def save_model(model: RetentionModel, workspace: Workspace, season: Season) -> RetentionModel:
     """Save a model for the season's current term under the run date, and return the saved copy."""
-    folder = workspace.dated("models", season.current_term)
+    versions = CommitLog(workspace.dated("models", season.current_term))
+    folder = versions.next_folder()
     model.save(folder)
+    versions.seal(folder, {"training_terms": season.training_terms, "hindsight": season.hindsight})
     return RetentionModel.load(folder)
 
 
 def latest_model(workspace: Workspace, season: Season) -> RetentionModel | None:
     """The current term's newest completely saved model as of the run date, if there is one."""
-    for folder in reversed((workspace.folder / "models" / season.current_term).children()):
-        if folder.name <= workspace.run_date.isoformat() and (folder / SAVED_MARKER).exists():
-            return RetentionModel.load(folder)
+    for day in reversed((workspace.folder / "models" / season.current_term).children()):
+        if day.name <= workspace.run_date.isoformat() and (version := CommitLog(day).latest()):
+            if version.note["hindsight"] != season.hindsight:
+                raise ValueError(f"{version.folder.path} was trained with hindsight={version.note['hindsight']}")
+            return RetentionModel.load(version.folder)
     return None

@@ -6,7 +6,7 @@ which bounds how far its true neighbours can be. It then visits just those other
 bounding box lies within that reach. Cells decide only how much work is done, never the result.
 
 Distances are compared in single precision. That halves the shuffles and keeps noise in the last
-digits of the input from changing which of several equally near points is chosen.
+digits of the input from changing the result. Of equally near points, the lowest-numbered wins.
 """
 
 from __future__ import annotations
@@ -31,7 +31,8 @@ CELL_POINTS = 4_096
 CELLS_PER_TREE = 512
 SAMPLE_PER_CELL = 64
 POINTS_PER_SHARD = 100_000
-ASKERS_PER_BLOCK = 128
+ASKERS_PER_BLOCK = 32
+ROUNDING = 1e-12
 
 POINT = ("search", "point")
 TWINS = ("search", "digest", "second_digest")
@@ -87,7 +88,7 @@ def _cell_sizes(points: int, cell_points: int, cells_per_tree: int) -> list[floa
 def _split_cells(points: DataFrame, parent_size: float, child_size: float, k: int) -> DataFrame:
     """Move every point one level down. A cell's name is its path, such as ``0.17.4``."""
     sample_per_cell = min(max(SAMPLE_PER_CELL, 4 * (k + 1)), child_size)
-    sample = points.where(F.col("draw") < sample_per_cell / child_size).select("cell", "draw", "vector")
+    sample = points.where(F.col("draw") < sample_per_cell / child_size).select("cell", "point", "vector")
     trees = sample.groupBy("cell").applyInArrow(
         lambda rows: _grow_tree(rows, sample_per_cell, k + 1), "cell string, node int, axis int, cut float, right int"
     )
@@ -189,7 +190,8 @@ def _grow_tree(sample: pa.Table, leaf_points: float, fewest: int) -> pa.Table:
             node["right"] = len(nodes)
             grow(vectors[~goes_left])
 
-    grow(_matrix(sample.sort_by("draw")))
+    # A retried task must grow the same tree, whatever order its rows arrive in.
+    grow(_matrix(sample.sort_by("point")))
     types = {"cell": pa.string(), "node": pa.int32(), "axis": pa.int32(), "cut": pa.float32(), "right": pa.int32()}
     return pa.Table.from_pylist(nodes, pa.schema(types))
 
@@ -216,14 +218,14 @@ def _descend(points: pa.Table, tree: pa.Table) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _boxes_within_reach(points: pa.Table, boxes: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """Every point with each box that is nearer than its reach. Far runs of boxes are dismissed together."""
-    vectors, reach = _matrix(points), points["reach"].to_numpy()
+    """Every point with each box that lies within its reach. Far runs of boxes are dismissed together."""
+    vectors, reach = _matrix(points), points["reach"].to_numpy() * (1 + ROUNDING)
     low, high, nodes = _matrix(boxes, "low"), _matrix(boxes, "high"), boxes["node"].to_numpy()
 
     def visit(askers: np.ndarray, start: int, end: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         gap = vectors[askers]
         gap -= gap.clip(low[start:end].min(axis=0), high[start:end].max(axis=0))
-        askers = askers[np.einsum("ij,ij->i", gap, gap) < reach[askers]]
+        askers = askers[np.einsum("ij,ij->i", gap, gap) <= reach[askers]]
         if end - start == 1 or not len(askers):
             yield askers, np.full(len(askers), nodes[start])
         else:
@@ -235,40 +237,46 @@ def _boxes_within_reach(points: pa.Table, boxes: pa.Table) -> tuple[np.ndarray,
 
 
 def _search_own_cell(members: pa.Table, k: int) -> pa.Table:
-    members = members.sort_by("draw")
     return members.append_column("found", _closest(members, members, np.full(members.num_rows, np.inf), k))
 
 
 def _search_other_cell(askers: pa.Table, members: pa.Table, k: int) -> pa.Table:
-    askers = askers.sort_by("draw")
-    found = _closest(askers, members.sort_by("draw"), askers["reach"].to_numpy(), k)
+    found = _closest(askers, members, askers["reach"].to_numpy(), k)
     finds = askers.select(["cell", "point"]).append_column("found", found)
     return finds.filter(found.value_lengths().to_numpy() > 0)
 
 
 def _closest(askers: pa.Table, members: pa.Table, reach: np.ndarray, k: int) -> pa.ListArray:
-    """For each asker, up to ``k`` members other than itself whose squared distance is below its reach."""
-    chosen = np.zeros((askers.num_rows, k), dtype=np.int64)
-    distances = np.full((askers.num_rows, k), np.inf)
-    candidates = _matrix(members)
-    origin = candidates.mean(axis=0).round()
-    candidates -= origin
-    # Ordering by |m|^2 - 2 a.m is ordering by distance, and that is one matrix product.
-    factors = np.vstack([-2 * candidates.T, np.einsum("ij,ij->i", candidates, candidates)])
-    for start in range(0, askers.num_rows, ASKERS_PER_BLOCK):
-        vectors = _matrix(askers.slice(start, ASKERS_PER_BLOCK)) - origin
-        rows = np.arange(len(vectors))
-        order = np.column_stack([vectors, np.ones(len(vectors))]) @ factors
-        if askers is members:
-            order[rows, start + rows] = np.inf
-        for place in range(min(k, members.num_rows - (askers is members))):
-            best = order.argmin(axis=1)
-            order[rows, best] = np.inf
-            chosen[start + rows, place] = best
-            distances[start + rows, place] = np.square(vectors - candidates[best]).sum(axis=1)
-
-    near = distances < reach[:, None]
-    entries = pa.StructArray.from_arrays(
-        [distances[near], members["point"].combine_chunks().take(chosen[near])], ["squared_distance", "neighbour"]
-    )
-    return pa.ListArray.from_arrays(np.concatenate([[0], near.sum(axis=1).cumsum()]).astype(np.int32), entries)
+    """For each asker, the first ``k`` other members within its reach, by squared distance and then number."""
+    theirs = _matrix(members)
+    own = _matrix(askers) if askers.num_rows else theirs[:0]
+    asker, member = _shortlist(own, theirs, reach, k + 1)
+    distance, neighbour = np.square(own[asker] - theirs[member]).sum(axis=1), members["point"].to_numpy()[member]
+
+    kept = np.flatnonzero((distance <= reach[asker]) & (neighbour != askers["point"].to_numpy()[asker]))
+    kept = kept[np.lexsort((neighbour[kept], distance[kept], asker[kept]))]
+    place = np.arange(len(kept)) - np.searchsorted(asker[kept], asker[kept])
+    kept = kept[place < k]
+    entries = pa.StructArray.from_arrays([distance[kept], neighbour[kept]], ["squared_distance", "neighbour"])
+    return pa.ListArray.from_arrays(np.searchsorted(asker[kept], np.arange(len(own) + 1)).astype(np.int32), entries)
+
+
+def _shortlist(own: np.ndarray, theirs: np.ndarray, reach: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Row pairs that surely include each of ``own``'s ``count`` nearest in ``theirs`` within its reach.
+
+    One matrix product gives all squared distances, but only to within rounding, hence the slack.
+    """
+    origin = theirs.mean(axis=0)
+    own, theirs = own - origin, theirs - origin
+    own_norms, their_norms = np.square(own).sum(axis=1), np.square(theirs).sum(axis=1)
+    left = np.column_stack([own, own_norms, np.ones(len(own))])
+    right = np.vstack([-2 * theirs.T, np.ones(len(theirs)), their_norms])
+    slack, last = ROUNDING * (own_norms + their_norms.max()), min(count, len(theirs)) - 1
+
+    hits = [np.empty(0, dtype=np.int64)]
+    for start in range(0, len(own), ASKERS_PER_BLOCK):
+        block = slice(start, start + ASKERS_PER_BLOCK)
+        rough = left[block] @ right
+        limit = np.minimum(np.partition(rough, last, axis=1)[:, last], reach[block]) + slack[block]
+        hits.append(start * len(theirs) + np.flatnonzero(rough <= limit[:, None]))
+    return np.divmod(np.concatenate(hits), len(theirs))

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from termwise.functions.codes import tidy
+from termwise.functions.codes import code
 from termwise.functions.tiers import TIER_1, TierPolicy
 from termwise.operators.ranking import score_percentiles, with_percentile, with_running_percentiles
 from termwise.operators.skew import lookup
@@ -17,8 +17,8 @@ COLLEGE_TERM = ("start_term", "home_college")
 
 
 def valid_scores(snapshots: DataFrame) -> DataFrame:
-    """The stored rows whose score is a probability, with their codes tidied."""
-    return tidy(snapshots.where(F.col("score_1").between(0, 1)))
+    """The stored rows whose score is a probability, with term and college in canonical spelling."""
+    return snapshots.where(F.col("score_1").between(0, 1)).withColumns({name: code(name) for name in COLLEGE_TERM})
 
 
 def first_scores(snapshots: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

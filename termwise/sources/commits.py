@@ -45,6 +45,10 @@ class CommitLog:
             if note.exists():
                 yield Commit(number, folder, json.loads(note.first_line()))
 
+    def latest(self) -> Commit | None:
+        """The newest finished commit, if there is one."""
+        return next(self.newest_first(), None)
+
     def next_folder(self) -> Location:
         """An unused folder for the next commit."""
         return self.folder / f"{COMMIT}={max(self._attempts(), default=0) + 1}"
@@ -53,11 +57,12 @@ class CommitLog:
         """Make what was written to ``folder`` visible."""
         (folder / NOTE_FILE).create(json.dumps(note))
 
-    def write(self, rows: DataFrame, note: Mapping[str, Any], partition_by: Sequence[str] = ()) -> None:
-        """Add rows as the next commit."""
+    def write(self, rows: DataFrame, note: Mapping[str, Any], partition_by: Sequence[str] = ()) -> Location:
+        """Add rows as the next commit and return its folder."""
         folder = self.next_folder()
         rows.write.parquet(folder.path, partitionBy=list(partition_by) or None)
         self.seal(folder, note)
+        return folder
 
     def _attempts(self) -> dict[int, Location]:
         folders = [child for child in self.folder.children() if child.name.startswith(f"{COMMIT}=")]
@@ -85,7 +90,7 @@ class KeyedTable:
 
     def is_new(self) -> bool:
         """Whether nothing has been committed yet."""
-        return next(self._log.newest_first(), None) is None
+        return self._log.latest() is None
 
     def read(self) -> DataFrame:
         """The table as of now. Later upserts don't change the returned rows."""

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from termwise.session import concurrently
-from termwise.sources.commits import KeyedTable
+from termwise.sources.commits import CommitLog, KeyedTable
 from termwise.sources.published import PublishedScores
 from termwise.sources.scratch import shared_folder
 from termwise.sources.snapshots import SnapshotArchive
@@ -20,8 +20,8 @@ from termwise.sources.storage import Location
 class Workspace:
     """Snapshots, models, reports, quarantined rows and published scores, as seen on one run date.
 
-    Jobs write only to named entries below ``folder``. Without a folder, a new one is made in the
-    session's shared folder; without a run date, it is today.
+    A rerun adds new versions beside the old ones; only a date's snapshot is replaced in place. Without
+    a folder, a new one is made in the session's shared folder; without a run date, it is today.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None, run_date: date | None = None) -> None:
@@ -49,11 +49,21 @@ class Workspace:
         """Where this run date's output of some kind and name belongs."""
         return self.folder / kind / name / self.run_date.isoformat()
 
+    def store(self, kind: str, name: str, rows: DataFrame) -> DataFrame:
+        """Write the newest version of one of this run date's tables and return it as stored."""
+        version = CommitLog(self.dated(kind, name)).write(rows, note={})
+        return self.spark.read.schema(rows.schema).parquet(version.path)
+
+    def stored(self, kind: str, name: str) -> DataFrame:
+        """The newest complete version of one of this run date's tables."""
+        version = CommitLog(self.dated(kind, name)).latest()
+        if version is None:
+            raise FileNotFoundError(f"nothing has been written to {self.dated(kind, name).path}")
+        return self.spark.read.parquet(version.folder.path)
+
     def write_report(self, name: str, rows: DataFrame) -> DataFrame:
         """Write a report for this run date and return it as stored."""
-        path = self.dated("reports", name).path
-        rows.write.parquet(path, mode="overwrite")
-        return self.spark.read.schema(rows.schema).parquet(path)
+        return self.store("reports", name, rows)
 
     def write_reports(self, topic: str, reports: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Write several reports at once, as ``<topic>/<name>``, and return them as stored."""
@@ -62,12 +72,12 @@ class Workspace:
 
     def report(self, name: str) -> DataFrame:
         """A report that was written for this run date."""
-        return self.spark.read.parquet(self.dated("reports", name).path)
+        return self.stored("reports", name)
 
     def quarantine(self, name: str, rows: DataFrame) -> None:
         """Set rows aside for someone to correct at the source."""
-        rows.write.parquet(self.dated("quarantine", name).path, mode="overwrite")
+        self.store("quarantine", name, rows)
 
     def quarantined(self, name: str) -> DataFrame:
         """The rows that were set aside on this run date."""
-        return self.spark.read.parquet(self.dated("quarantine", name).path)
+        return self.stored("quarantine", name)

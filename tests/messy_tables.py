@@ -73,6 +73,10 @@ def write_messy_tables(folder: Path, students: int = 120, seed: int = 7) -> str:
         score = mostly(float(chance.randrange(10, 800, 10)), 99.0, 100.0, NAN, None)
         return pick(*known_or_not), test, category, score, mostly(order_of(pick(*TERMS)), 0, None, None)
 
+    def aid_record(student: str) -> tuple:
+        kind = spelled(mostly("Pell", "PELL2", None))
+        return student, kind, pick(*range(2019, 2025), None), spelled("Yes", "No", None)
+
     def stored_score() -> tuple:
         score = pick(chance.randrange(11) / 10, chance.randrange(10_001) / 10_000, chance.random())
         edges = (0.42, 0.71, 0.57, 0.5, 0.12345, 0.99995, -0.1, 1.5, NAN, None)
@@ -89,10 +93,7 @@ def write_messy_tables(folder: Path, students: int = 120, seed: int = 7) -> str:
             for section in sections + sections[::2]
         ],
         "student_tests": [test_result() for _ in ids * 6],
-        "financial_aid": [
-            (student, spelled(mostly("Pell", "PELL2", None)), pick(*range(2019, 2025), None), spelled("Yes", "No", None))
-            for student in known_or_not * 5
-        ],
+        "financial_aid": [aid_record(student) for student in known_or_not * 5],
         "service_indicators": [
             (student, any_term(None), spelled("Bridg", "Gw1", "Gwy", "Bridge", None)) for student in known_or_not * 6
         ],

@@ -5,7 +5,8 @@ import json
 import pytest
 
 from termwise import Sources
-from termwise.cli import main, ready_made_queries
+from termwise.cli import main
+from termwise.plans.tiers import first_scores
 from termwise.sources.database import Database
 from termwise.sources.schemas import RECORD_SCHEMAS
 from tests.support import assert_same_rows
@@ -62,4 +63,4 @@ def test_extracting_the_sources_from_a_database(spark, run, tiny_dir, workspace,
 
 def test_a_ready_made_query_is_saved(spark, run, tiny_dir, tmp_path):
     run("query", "first_scores", "--output", str(tmp_path / "result"))
-    assert_same_rows(spark.read.parquet(str(tmp_path / "result")), ready_made_queries()["first_scores"](spark, tiny_dir))
+    assert_same_rows(spark.read.parquet(str(tmp_path / "result")), first_scores(spark, tiny_dir))

@@ -56,7 +56,8 @@ def test_a_score_on_an_edge_stays_in_the_lower_bin(spark):
 
 
 def test_cutoffs_are_strict_and_other_colleges_get_the_last_tier(spark):
-    rows = [("OH", 0.9, 0.41), ("OH", 0.0, 0.42), ("OH", 0.0, 0.71), ("DA", 0.22, 0.0), ("ZZ", 0.0, 0.0), (None, 0.0, 0.0)]
+    rows = [("OH", 0.9, 0.41), ("OH", 0.0, 0.42), ("OH", 0.0, 0.71)]
+    rows += [("DA", 0.22, 0.0), ("ZZ", 0.0, 0.0), (None, 0.0, 0.0)]
     students = small_table(spark, rows, "college string, percentile double, score double")
     tiers = students.select(MIXED_POLICY.tier(F.col("college"), F.col("percentile"), F.col("score")))
     assert [tier[-1] for (tier,) in tiers.collect()] == list("123233")

@@ -64,7 +64,8 @@ def test_unpublished_students_are_scored_and_appended(spark, sample_dir, workspa
     earlier = [tuple(row.values()) for row in read_rows(sample_dir, "published_scores")]
     assert_same_rows(workspace.published.read(), earlier + added)
     stored = snapshot.scored_snapshots(workspace, season).read(snapshot.scored_schema(season), [workspace.run_date])
-    assert_same_rows(stored.select("student_id", "score_1", "tier"), batch[["student_id", "score_1", "tier"]].to_numpy())
+    columns = ["student_id", "score_1", "tier"]
+    assert_same_rows(stored.select(columns), batch[columns].to_numpy())
 
 
 def test_reruns_add_only_new_students_and_keep_every_snapshot(spark, messy_dir, tmp_path, workspace):

@@ -36,8 +36,8 @@ def test_one_outcome_gives_nulls_not_errors(spark):
 def test_counts_of_any_size_do_not_overflow(spark):
     many = 10**15
     counts = [("t", 0.9, 3 * many, many), ("t", 0.1, many, 3 * many)]
-    tally = Tally(small_table(spark, counts, "term string, score double, positives bigint, negatives bigint"), ("term",))
-    found = tally.metrics().first()
+    rows = small_table(spark, counts, "term string, score double, positives bigint, negatives bigint")
+    found = Tally(rows, ("term",)).metrics().first()
     assert (found.kappa, found.mcc, found.auc) == pytest.approx((0.5, 0.5, 0.75))
 
 

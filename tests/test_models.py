@@ -2,6 +2,7 @@
 
 import json
 import math
+from dataclasses import replace
 from datetime import timedelta
 
 import numpy as np
@@ -9,12 +10,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from termwise import FALL, SPRING, Sources, Workspace
+from termwise.jobs.snapshot import write_training_snapshot
+from termwise.jobs.train import Search, train
 from termwise.models.backtest import backtest
 from termwise.models.families import FAMILIES, Candidate, random_candidates
 from termwise.models.odds import odds_ratios
 from termwise.models.preparation import PlacementScaler, ScaledPanel, input_columns
 from termwise.models.scoring import RetentionModel, latest_model, save_model
 from termwise.models.training import NoTrainingRows, fit_model, training_sets
+from termwise.operators.sampling import with_side
 from termwise.plans import inputs, inputs_sql, modelling
 from termwise.session import concurrently
 from termwise.sources.scratch import small_table
@@ -82,7 +86,7 @@ class TestPreparation:
 
 
 class TestSavedModels:
-    def test_every_family_scores_odd_rows_the_same_after_saving_and_after_refitting(self, spark, messy_panel, workspace):
+    def test_every_family_scores_the_same_after_saving_and_after_refitting(self, spark, messy_panel, workspace):
         def check(family):
             def scores(model):
                 return model.score(messy_panel.current_features()).select(*KEY, "score_0", "score_1").collect()
@@ -103,9 +107,11 @@ class TestSavedModels:
             return Workspace(spark, workspace.folder.path, workspace.run_date + timedelta(days))
 
         saved = save_model(fit_model(messy_panel.training_rows(), messy_panel.scaler, SPRING), workspace, SPRING)
-        (days_later(1).dated("models", "2023SP") / "unfinished").write("")
+        (days_later(1).dated("models", "2023SP") / "commit=1" / "unfinished").write("")
         assert latest_model(days_later(-1), SPRING) is None
         assert latest_model(days_later(2), SPRING).preparer == saved.preparer
+        with pytest.raises(ValueError, match="hindsight=True"):
+            latest_model(workspace, SPRING.without_hindsight())
 
     def test_one_outcome_still_gives_scores_and_no_rows_give_an_error(self, spark, messy_panel):
         leavers = messy_panel.training_rows().where("retained = 0")
@@ -150,7 +156,7 @@ class TestSelection:
             assert_learned(frame[frame.fold != fold], frame[frame.fold == fold], FALL)
         report = workspace.report("cross_validation/2022FA").toPandas().set_index("fold").auc
         by_fold = [auc(rows.retained, rows.score_1) for _, rows in frame.groupby("fold")]
-        assert list(report[[*"01234", "mean", "spread"]]) == pytest.approx([*by_fold, np.mean(by_fold), np.std(by_fold)])
+        assert list(report.sort_index()) == pytest.approx([*by_fold, np.mean(by_fold), np.std(by_fold)])
 
 
 class TestTrainingJobs:
@@ -159,7 +165,7 @@ class TestTrainingJobs:
         holdout = frame.query("side == 'holdout'")
         assert_learned(frame.query("side == 'train'"), holdout, SPRING, "tuned_score")
         assert set(frame.model) == {workspace.report("training/2023SP/leaderboard").where("place = 1").first().model}
-        assert {row.students for row in workspace.report("training/2023SP/tuning").collect()} == {len(frame) - len(holdout)}
+        assert set(workspace.report("training/2023SP/tuning").toPandas().students) == {len(frame) - len(holdout)}
         reported = workspace.report("training/2023SP/holdout_metrics").first()
         assert reported.auc == pytest.approx(auc(holdout.retained, holdout.tuned_score))
 
@@ -172,6 +178,20 @@ class TestTrainingJobs:
         rescored = latest_model(workspace, FALL).score(rows)
         assert_same_rows(rescored.select(*KEY, "score_1"), result.select(*KEY, "final_score"))
 
+    def test_holdout_outcomes_reach_only_the_final_model(self, spark, tiny_dir):
+        panel = ScaledPanel.build(Sources(spark, tiny_dir), FALL)
+        flipped = with_side(panel.features, KEY).withColumn(
+            "retained", F.expr("IF(side = 'holdout', 1 - retained, retained)")
+        )
+
+        def scores(features):
+            workspace = Workspace(spark)
+            write_training_snapshot(replace(panel, features=features), workspace)
+            return train(workspace, FALL, Search(leaderboard_folds=2, tuning_folds=2, draws=1)).orderBy(KEY).toPandas()
+
+        before, after = concurrently(spark, scores, [panel.features, flipped])
+        assert before.tuned_score.equals(after.tuned_score) and not before.final_score.equals(after.final_score)
+
 
 class TestScoring:
     def test_the_current_term(self, spark, sample_dir, spring, spring_training):

@@ -29,19 +29,16 @@ def test_the_search_is_exact_at_any_depth(spark, monkeypatch, cell_points, cells
     mixed[:300] = mixed[0]
     mixed[300:303, 0] = 5_000
     searches = [vectors.astype(np.float32).astype(float) for vectors in (mixed, mixed[-3:], mixed[:1])]
-    rows = [(search, number, vector) for search, vectors in enumerate(searches) for number, vector in enumerate(vectors)]
+    rows = [(search, *point) for search, vectors in enumerate(searches) for point in enumerate(vectors)]
     points = small_table(spark, rows, "search int, point int, vector array<double>")
 
-    found = {}
-    for search, number, near in neighbours.nearest_neighbours(points, 5, cell_points, cells_per_tree).collect():
-        assert (search, number) not in found and len({number, *near}) == len(near) + 1
-        found[search, number] = near
+    result = neighbours.nearest_neighbours(points, 5, cell_points, cells_per_tree).collect()
+    found = {(search, number): near for search, number, near in result}
+    assert len(result) == len(rows)
     for search, vectors in enumerate(searches):
-        distances = [
-            np.sort(np.linalg.norm(vectors[found[search, number]] - vector, axis=1))
-            for number, vector in enumerate(vectors)
-        ]
-        np.testing.assert_allclose(distances, nearest_distances(vectors), atol=1e-9)
+        for number, vector in enumerate(vectors):
+            by_distance = np.argsort(np.square(vectors - vector).sum(axis=1), kind="stable")
+            assert found[search, number] == [other for other in by_distance if other != number][:5]
 
 
 def test_lone_tied_and_absent_minorities(spark):

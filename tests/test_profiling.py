@@ -19,7 +19,8 @@ def assert_estimates(values, estimate, share, error):
 
 
 def test_quartiles_interpolate_and_thin_columns_give_nulls(spark):
-    rows = small_table(spark, [(1, 5.0, None), (2, None, None), (3, None, None), (10, None, None)], "a int, b double, c int")
+    values = [(1, 5.0, None), (2, None, None), (3, None, None), (10, None, None)]
+    rows = small_table(spark, values, "a int, b double, c int")
     assert_same_rows(
         profiling.describe(rows),
         [
@@ -51,7 +52,7 @@ def test_a_histogram_lists_empty_bins_and_closes_the_last(spark):
 
 
 def test_roles_follow_the_parameters(spark):
-    rows = spark.range(30).selectExpr("id", "id % 2 AS y", "id % 20 AS few", "id % 3 AS forced", "1D AS x", "'k' AS key")
+    rows = spark.range(30).selectExpr("id", "id % 2 AS y", "id % 20 AS few", "id % 3 AS forced", "1D AS x", "'' AS key")
     found = profiling.roles(rows, target="y", ignored=["key"], forced_numeric=["forced"])
     roles = [("id", 30, "numeric"), ("y", 2, "target"), ("few", 20, "categorical"), ("forced", 3, "numeric")]
     assert_same_rows(found, [*roles, ("x", None, "numeric"), ("key", 1, "ignored")])
@@ -128,5 +129,5 @@ def test_the_plot_sample_is_drawn_evenly_from_the_scaled_training_rows(spark, sa
     assert len(drawn) == 1_000
     pd.testing.assert_frame_equal(sample, drawn[sample.columns], check_dtype=False, rtol=0, atol=1e-9)
     for column in ("start_term", "home_college"):
-        gaps = training[column].value_counts(normalize=True).sub(drawn[column].value_counts(normalize=True), fill_value=0)
-        assert gaps.abs().max() < 0.07
+        overall, in_sample = (rows[column].value_counts(normalize=True) for rows in (training, drawn))
+        assert overall.sub(in_sample, fill_value=0).abs().max() < 0.07

@@ -30,8 +30,8 @@ def test_tier_sizes_follow_the_policy(spark):
 
 def test_running_percentiles_match_reranking_after_every_batch(spark):
     chance = random.Random(1)
-    rows = [(group, chance.randrange(batches), chance.randrange(30) / 29) for group, batches in enumerate([1, 2, 37] * 150)]
-    frame = pd.DataFrame([(group % 3, batch, score) for group, batch, score in rows], columns=["g", "b", "s"])
+    rows = [(batches, chance.randrange(batches), chance.randrange(30) / 29) for batches in [1, 2, 37] * 150]
+    frame = pd.DataFrame(rows, columns=["g", "b", "s"])
     scores = small_table(spark, frame.itertuples(index=False), "g int, b int, s double")
     frame["in_batch"] = frame.groupby(["g", "b"]).s.rank(pct=True)
     for batch in frame.b.unique():

@@ -81,7 +81,8 @@ def test_the_feature_plan_stays_in_the_jvm_and_pushes_terms_to_the_scans(spark,
 
 def test_only_the_tables_behind_the_wanted_columns_are_read(spark, tiny_dir):
     files = feature_panel(Sources(spark, tiny_dir), SPRING, columns=["count_tests"]).inputFiles()
-    assert {re.search(r"(\w+)\.parquet", file)[1] for file in files} == {"student_terms", "student_degrees", "student_tests"}
+    tables = {re.search(r"(\w+)\.parquet", file)[1] for file in files}
+    assert tables == {"student_terms", "student_degrees", "student_tests"}
 
 
 def test_the_outreach_list_is_cut_before_the_shuffle(spark, tiny_dir):

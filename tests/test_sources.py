@@ -157,7 +157,8 @@ class TestDatabase:
 
     def test_a_failed_load_leaves_the_old_table(self, spark, database):
         def load(*values):
-            database.replace_table("tiers", small_table(spark, [(v,) for v in values], "hc string"), {"hc": "VARCHAR(3)"})
+            rows = small_table(spark, [(value,) for value in values], "hc string")
+            database.replace_table("tiers", rows, {"hc": "VARCHAR(3)"})
 
         load("old")
         load("new", None)
