@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import inspect
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import date
 from pathlib import Path
+from typing import NamedTuple
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from termwise import Workspace, build_session
 from tests.messy_tables import write_messy_tables
@@ -18,8 +21,10 @@ from tests.messy_tables import write_messy_tables
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
         "spark.driver.memory": "6g",
-        # The tests run thousands of tiny jobs, which end before optimised compilation pays off.
+        # The tests run thousands of tiny jobs, too short for optimised compilation and large buffers to pay off.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.buffer.pageSize": "1m",
+        "spark.broadcast.blockSize": "128k",
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -51,3 +56,35 @@ def messy_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture
 def workspace(spark: SparkSession, tmp_path: Path) -> Workspace:
     return Workspace(spark, str(tmp_path / "workspace"), date(2023, 2, 3))
+
+
+class Run(NamedTuple):
+    """A finished query: its rows, the tables it read and the workspace it wrote to."""
+
+    result: DataFrame
+    data_dir: str
+    workspace: Workspace
+
+
+@pytest.fixture(scope="module")
+def started_runs(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[dict[str, Future[Run]]]:
+    """Start the queries of all the module's selected tests. One at a time, they would leave most cores idle."""
+
+    def finish(query: Callable[..., DataFrame], data_dir: str) -> Run:
+        workspace = Workspace(spark)
+        options = {"workspace": workspace} if "workspace" in inspect.signature(query).parameters else {}
+        return Run(spark.createDataFrame(query(spark, data_dir, **options).toArrow()), data_dir, workspace)
+
+    with ThreadPoolExecutor(6) as pool:
+        yield {
+            test.nodeid: pool.submit(finish, mark.kwargs["query"], request.getfixturevalue(mark.kwargs["on"]))
+            for test in request.session.items
+            if test.module is request.module and (mark := test.get_closest_marker("runs"))
+        }
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def run(request: pytest.FixtureRequest, started_runs: dict[str, Future[Run]]) -> Run:
+    """The outcome of the query that the test's ``runs`` mark names."""
+    return started_runs[request.node.nodeid].result()

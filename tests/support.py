@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 import uuid
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -13,6 +13,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -32,6 +33,11 @@ def stop(*_: object, **__: object) -> None:
     raise Stopped
 
 
+def runs(query: Callable[..., DataFrame], on: str = "sample_dir") -> pytest.MarkDecorator:
+    """Mark a test as judging this query's outcome on some tables, which it gets from the ``run`` fixture."""
+    return pytest.mark.runs(query=query, on=on)
+
+
 def order_of(term: str) -> int:
     """The term order of a well-formed term."""
     year, season = int(term[:4]), term[4:6].upper()

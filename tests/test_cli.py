@@ -13,32 +13,32 @@ from tests.support import assert_same_rows
 
 
 @pytest.fixture
-def run(spark, tiny_dir, workspace):
+def command(spark, tiny_dir, workspace):
     def run_command(*arguments, data=tiny_dir):
         main([*arguments, "--data", data, "--workspace", workspace.folder.path, "--run-date", str(workspace.run_date)])
 
     return run_command
 
 
-def test_train_score_export_and_evaluate_other_terms(run, workspace, tmp_path, capsys):
+def test_train_score_export_and_evaluate_other_terms(command, workspace, tmp_path, capsys):
     policy = tmp_path / "policy.json"
     policy.write_text(json.dumps({"MX": {"first": 1, "second": 1, "basis": "score"}}))
     season = ["--season", "spring", "--training-terms", "2020sp", "2021sp", "--current-term", "2022sp"]
     database = Database.embedded(workspace.folder / "database")
     export = ["export", *season, "--url", database.url, "--table", "tiers"]
     with pytest.raises(SystemExit, match="nothing is published"):
-        run(*export)
+        command(*export)
 
-    run("train", *season, "--leaderboard-folds", "2", "--tuning-folds", "2", "--draws", "1")
+    command("train", *season, "--leaderboard-folds", "2", "--tuning-folds", "2", "--draws", "1")
     assert "holdout" in capsys.readouterr().out
-    run("score", *season, "--policy", str(policy))
+    command("score", *season, "--policy", str(policy))
     published = workspace.published.read(["2022SP"])
     assert {row.tier for row in published.where("hc = 'MX'").collect()} == {"Tier 1"}
     assert {row.tier for row in published.where("hc = 'HW'").collect()} == {"Tier 3"}
 
-    run(*export)
+    command(*export)
     assert_same_rows(database.read("SELECT * FROM tiers", "student_id"), published.drop("term"))
-    run("evaluate", *season)
+    command("evaluate", *season)
     summary = workspace.report("evaluation/2022SP/summary").first()
     assert (summary.start_term, summary.students, summary.unmatched) == ("2022SP", published.count(), 0)
     assert_same_rows(
@@ -48,19 +48,19 @@ def test_train_score_export_and_evaluate_other_terms(run, workspace, tmp_path, c
     assert workspace.report("evaluation/2022SP/reconciled").where("retained != retained_old").isEmpty()
 
 
-def test_extracting_the_sources_from_a_database(spark, run, tiny_dir, workspace, tmp_path):
+def test_extracting_the_sources_from_a_database(spark, command, tiny_dir, workspace, tmp_path):
     database, sources = Database.embedded(workspace.folder / "database"), Sources(spark, tiny_dir)
     sql_types = {"string": "VARCHAR(20000)", "timestamp_ntz": "TIMESTAMP"}
     stored = {name: sources[name].replace(float("nan"), None) for name in RECORD_SCHEMAS}
     for name, rows in stored.items():
         database.replace_table(name, rows, {column: sql_types.get(kind, kind) for column, kind in rows.dtypes})
 
-    run("extract", "--url", database.url, data=str(tmp_path / "extracted"))
+    command("extract", "--url", database.url, data=str(tmp_path / "extracted"))
     for name, rows in stored.items():
         assert_same_rows(Sources(spark, tmp_path / "extracted")[name], rows)
     assert workspace.report("source_validation").count() == 7
 
 
-def test_a_ready_made_query_is_saved(spark, run, tiny_dir, tmp_path):
-    run("query", "first_scores", "--output", str(tmp_path / "result"))
+def test_a_ready_made_query_is_saved(spark, command, tiny_dir, tmp_path):
+    command("query", "first_scores", "--output", str(tmp_path / "result"))
     assert_same_rows(spark.read.parquet(str(tmp_path / "result")), first_scores(spark, tiny_dir))

@@ -22,7 +22,7 @@ from termwise.operators.sampling import with_side
 from termwise.plans import inputs, inputs_sql, modelling
 from termwise.session import concurrently
 from termwise.sources.scratch import small_table
-from tests.support import assert_learned, assert_same_rows, auc, fit_logistic, sql_frame
+from tests.support import assert_learned, assert_same_rows, auc, fit_logistic, runs, sql_frame
 
 KEY = ["student_id", "start_term"]
 
@@ -131,8 +131,9 @@ class TestSelection:
         assert len(set(drawn)) == 10
         assert drawn == [candidate.settings_json for candidate in random_candidates("logistic", 10)]
 
-    def test_the_leaderboard_pools_every_student_once(self, spark, sample_dir, spring_training, workspace):
-        board = modelling.compare_models(spark, sample_dir, workspace=workspace).toPandas().sort_values("place")
+    @runs(modelling.compare_models)
+    def test_the_leaderboard_pools_every_student_once(self, run, spring_training):
+        board = run.result.toPandas().sort_values("place")
         assert set(board.model) == set(FAMILIES) and list(board.place) == [1, 2, 3, 4, 5, 6]
         assert board.accuracy.is_monotonic_decreasing
         assert (board.tp + board.fp + board.fn + board.tn == len(spring_training)).all()
@@ -143,40 +144,43 @@ class TestSelection:
         own = [auc(outcomes[out], values[out] @ fit_logistic(values[~out], outcomes[~out])[:-1]) for out in folds]
         assert board.set_index("model").auc["logistic"] == pytest.approx(np.mean(own), abs=0.03)
 
-    def test_tuning_saves_the_most_accurate_setting(self, spark, sample_dir, workspace):
-        trials = modelling.tune_model(spark, sample_dir, workspace=workspace).toPandas().sort_values("trial")
+    @runs(modelling.tune_model)
+    def test_tuning_saves_the_most_accurate_setting(self, run):
+        trials = run.result.toPandas().sort_values("trial")
         assert list(trials.trial) == list(range(1, 11))
         (chosen,) = trials.query("chosen == 1").itertuples()
         assert chosen.Index == trials.accuracy.idxmax()
-        assert latest_model(workspace, SPRING).classifier.getRegParam() == json.loads(chosen.settings)["regParam"]
+        assert latest_model(run.workspace, SPRING).classifier.getRegParam() == json.loads(chosen.settings)["regParam"]
 
-    def test_out_of_fold_boosted_scores(self, spark, sample_dir, fall_training, workspace):
-        frame = joined(modelling.cross_validate_boosted(spark, sample_dir, workspace=workspace), fall_training)
+    @runs(modelling.cross_validate_boosted)
+    def test_out_of_fold_boosted_scores(self, run, fall_training):
+        frame = joined(run.result, fall_training)
         for fold in range(5):
             assert_learned(frame[frame.fold != fold], frame[frame.fold == fold], FALL)
-        report = workspace.report("cross_validation/2022FA").toPandas().set_index("fold").auc
+        report = run.workspace.report("cross_validation/2022FA").toPandas().set_index("fold").auc
         by_fold = [auc(rows.retained, rows.score_1) for _, rows in frame.groupby("fold")]
         assert list(report.sort_index()) == pytest.approx([*by_fold, np.mean(by_fold), np.std(by_fold)])
 
 
 class TestTrainingJobs:
-    def test_spring(self, spark, sample_dir, spring_training, workspace):
-        frame = joined(modelling.train_job_spring(spark, sample_dir, workspace=workspace), spring_training)
+    @runs(modelling.train_job_spring)
+    def test_spring(self, run, spring_training):
+        frame = joined(run.result, spring_training)
         holdout = frame.query("side == 'holdout'")
         assert_learned(frame.query("side == 'train'"), holdout, SPRING, "tuned_score")
-        assert set(frame.model) == {workspace.report("training/2023SP/leaderboard").where("place = 1").first().model}
-        assert set(workspace.report("training/2023SP/tuning").toPandas().students) == {len(frame) - len(holdout)}
-        reported = workspace.report("training/2023SP/holdout_metrics").first()
+        assert set(frame.model) == {run.workspace.report("training/2023SP/leaderboard").where("place = 1").first().model}
+        assert set(run.workspace.report("training/2023SP/tuning").toPandas().students) == {len(frame) - len(holdout)}
+        reported = run.workspace.report("training/2023SP/holdout_metrics").first()
         assert reported.auc == pytest.approx(auc(holdout.retained, holdout.tuned_score))
 
-    def test_fall(self, spark, sample_dir, fall_training, workspace):
-        result = modelling.train_job_fall(spark, sample_dir, workspace=workspace)
-        frame = joined(result, fall_training)
+    @runs(modelling.train_job_fall)
+    def test_fall(self, run, spark, sample_dir, fall_training):
+        frame = joined(run.result, fall_training)
         assert_learned(frame.query("side == 'train'"), frame.query("side == 'holdout'"), FALL, "tuned_score")
-        assert {row.model for row in workspace.report("training/2022FA/leaderboard").collect()} == set(FALL.families)
+        assert {row.model for row in run.workspace.report("training/2022FA/leaderboard").collect()} == set(FALL.families)
         rows = ScaledPanel.build(Sources(spark, sample_dir), FALL).training_rows()
-        rescored = latest_model(workspace, FALL).score(rows)
-        assert_same_rows(rescored.select(*KEY, "score_1"), result.select(*KEY, "final_score"))
+        rescored = latest_model(run.workspace, FALL).score(rows)
+        assert_same_rows(rescored.select(*KEY, "score_1"), run.result.select(*KEY, "final_score"))
 
     def test_holdout_outcomes_reach_only_the_final_model(self, spark, tiny_dir):
         panel = ScaledPanel.build(Sources(spark, tiny_dir), FALL)
@@ -194,8 +198,9 @@ class TestTrainingJobs:
 
 
 class TestScoring:
-    def test_the_current_term(self, spark, sample_dir, spring, spring_training):
-        scores = modelling.predict_scores(spark, sample_dir).withColumn("start_term", F.lit("2023SP"))
+    @runs(modelling.predict_scores)
+    def test_the_current_term(self, run, spark, sample_dir, spring, spring_training):
+        scores = run.result.withColumn("start_term", F.lit("2023SP"))
         frame = joined(scores, spring.query("start_term == '2023SP'"))
         assert_learned(spring_training, frame, SPRING)
         assert (frame.score_1 == frame.score_1.round(4)).all() and (frame.label == (frame.score_1 > 0.5)).all()
@@ -204,13 +209,13 @@ class TestScoring:
         assert sets.students.to_dict() == {"train": len(spring_training), "production": len(frame)}
         assert sets.brier["production"] == pytest.approx(((frame.score_1 - frame.retained) ** 2).mean(), abs=1e-5)
 
-    def test_a_backtest_trains_on_earlier_terms_only(self, spark, sample_dir, spring, workspace):
-        result = modelling.rolling_backtest(spark, sample_dir, workspace=workspace)
-        for term, rows in joined(result, spring.query("start_term != '2020SP'")).groupby("start_term"):
+    @runs(modelling.rolling_backtest)
+    def test_a_backtest_trains_on_earlier_terms_only(self, run, spring):
+        for term, rows in joined(run.result, spring.query("start_term != '2020SP'")).groupby("start_term"):
             earlier = spring[spring.start_term < term]
             assert set(rows.train_rows) == {len(earlier)}
             assert_learned(earlier, rows, SPRING)
-        assert workspace.report("backtest/2023SP/metrics").count() == 3
+        assert run.workspace.report("backtest/2023SP/metrics").count() == 3
 
     def test_a_backtest_without_earlier_rows_gives_no_score(self, messy_panel):
         scores = backtest(messy_panel.features.where("start_term != '2020SP'"), SPRING).toPandas()
@@ -218,11 +223,12 @@ class TestScoring:
 
 
 class TestInspection:
-    def test_odds_ratios_are_the_exact_optimum(self, spark, sample_dir, spring_training):
+    @runs(modelling.logistic_odds_ratios)
+    def test_odds_ratios_are_the_exact_optimum(self, run, spring_training):
         names = input_columns(SPRING)
         weights = fit_logistic(spring_training[names].to_numpy(), spring_training.retained.to_numpy())
         expected = zip([*names, "intercept"], np.exp(weights).tolist(), strict=True)
-        assert_same_rows(modelling.logistic_odds_ratios(spark, sample_dir), expected)
+        assert_same_rows(run.result, expected)
 
     def test_odds_ratios_of_constant_and_separating_inputs(self, spark):
         values = np.array([[1.0, 50.0], [1.0, 60.0], [1.0, -40.0]])
@@ -231,15 +237,17 @@ class TestInspection:
         assert list(found.values()) == pytest.approx([1, *np.exp(fit_logistic(values, np.array([1, 1, 0])))[1:]])
         assert odds_ratios(rows.where("y = 1"), ["x"], "y").isEmpty()
 
-    def test_the_loss_falls_below_the_baseline(self, spark, sample_dir, spring_training):
-        curve = modelling.training_loss_curve(spark, sample_dir).toPandas()
+    @runs(modelling.training_loss_curve)
+    def test_the_loss_falls_below_the_baseline(self, run, spring_training):
+        curve = run.result.toPandas()
         rate = spring_training.retained.mean()
         assert list(curve.iteration) == list(range(len(curve))) and len(curve) > 20
         assert curve.baseline_loss[0] == pytest.approx(-rate * math.log(rate) - (1 - rate) * math.log(1 - rate))
         assert 0.5 < curve.log_loss.iloc[-1] < curve.log_loss[0] < curve.baseline_loss[0]
 
-    def test_the_strongest_input_ranks_high(self, spark, sample_dir, spring_training):
-        ranking = modelling.feature_importance(spark, sample_dir).toPandas().sort_values("place")
+    @runs(modelling.feature_importance)
+    def test_the_strongest_input_ranks_high(self, run, spring_training):
+        ranking = run.result.toPandas().sort_values("place")
         assert sorted(ranking.feature) == sorted(input_columns(SPRING))
         assert ranking.importance.is_monotonic_decreasing and ranking.importance.sum() == pytest.approx(1)
         strongest = spring_training[input_columns(SPRING)].corrwith(spring_training.retained).abs().idxmax()
