@@ -168,7 +168,8 @@ class TestTrainingJobs:
         frame = joined(run.result, spring_training)
         holdout = frame.query("side == 'holdout'")
         assert_learned(frame.query("side == 'train'"), holdout, SPRING, "tuned_score")
-        assert set(frame.model) == {run.workspace.report("training/2023SP/leaderboard").where("place = 1").first().model}
+        leaderboard = run.workspace.report("training/2023SP/leaderboard")
+        assert set(frame.model) == {leaderboard.where("place = 1").first().model}
         assert set(run.workspace.report("training/2023SP/tuning").toPandas().students) == {len(frame) - len(holdout)}
         reported = run.workspace.report("training/2023SP/holdout_metrics").first()
         assert reported.auc == pytest.approx(auc(holdout.retained, holdout.tuned_score))
@@ -177,7 +178,7 @@ class TestTrainingJobs:
     def test_fall(self, run, spark, sample_dir, fall_training):
         frame = joined(run.result, fall_training)
         assert_learned(frame.query("side == 'train'"), frame.query("side == 'holdout'"), FALL, "tuned_score")
-        assert {row.model for row in run.workspace.report("training/2022FA/leaderboard").collect()} == set(FALL.families)
+        assert set(run.workspace.report("training/2022FA/leaderboard").toPandas().model) == set(FALL.families)
         rows = ScaledPanel.build(Sources(spark, sample_dir), FALL).training_rows()
         rescored = latest_model(run.workspace, FALL).score(rows)
         assert_same_rows(rescored.select(*KEY, "score_1"), run.result.select(*KEY, "final_score"))
