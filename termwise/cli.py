@@ -20,7 +20,6 @@ from termwise.jobs.profile import profile
 from termwise.jobs.train import Search, train
 from termwise.models.preparation import ScaledPanel
 from termwise.operators.metrics import USUAL_RETURN_RATE
-from termwise.operators.tiering import first_scores
 from termwise.plans import evaluation, features, inputs, modelling, profiles, publishing, records, streams, tiers
 from termwise.seasons import SEASONS, Season
 from termwise.session import build_session
@@ -98,10 +97,7 @@ def _export(sources: Sources, workspace: Workspace, options: Options) -> DataFra
 
 def _evaluate(sources: Sources, workspace: Workspace, options: Options) -> DataFrame:
     """After the term, judge the scores in the workspace's snapshots against actual outcomes."""
-    season = _season(options)
-    stored = snapshot.scored_snapshots(workspace, season).read(snapshot.scored_schema(season))
-    given = first_scores(stored, keep=["tier", "retained"])
-    return evaluate.evaluate_stored_scores(given, sources, season, workspace, options.usual_rate)
+    return evaluate.evaluate_snapshots(sources, _season(options), workspace, options.usual_rate)
 
 
 def _cycle(sources: Sources, workspace: Workspace, options: Options) -> DataFrame:

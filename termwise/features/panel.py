@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from termwise.features import enrolment, placement, registration, support
 from termwise.features.attributes import BACKGROUND, COLLEGE_FLAGS, PROGRAMME_FLAGS, with_flags
 from termwise.features.cohort import KEY, cohort, conflicting_records, credit_records
+from termwise.functions.terms import in_aid_years, in_terms
 from termwise.operators.timeline import along_timeline, own
 from termwise.seasons import SEASONS, Season
 from termwise.sources.tables import Sources
@@ -23,12 +24,20 @@ REGISTRATION_TABLES = ("registrations", "class_sections")
 
 @dataclass(frozen=True)
 class _History:
-    """One source's part of the timeline: how it is reduced to facts and which features read them."""
+    """One source's part of the timeline: how it is reduced to facts and which features read them.
+
+    ``bears_on`` picks the source rows that can matter to some terms, where that is known in advance.
+    """
 
     name: str
     table: str
     facts: Callable[[DataFrame], DataFrame]
     features: Mapping[str, Callable[[], Column]]
+    bears_on: Callable[[Sequence[str]], Column] | None = None
+
+    def facts_for(self, sources: Sources, terms: Sequence[str] | None) -> DataFrame:
+        rows = sources[self.table]
+        return self.facts(rows.where(self.bears_on(terms)) if self.bears_on and terms is not None else rows)
 
 
 def panel_columns(season: Season) -> list[str]:
@@ -75,14 +84,21 @@ def cohort_rows(
 
 
 def with_history(
-    rows: DataFrame, sources: Sources, names: Collection[str], seasons: Sequence[Season] = SEASONS
+    rows: DataFrame,
+    sources: Sources,
+    names: Collection[str],
+    seasons: Sequence[Season] = SEASONS,
+    terms: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Add those of the named features that come from a student's history, reading only their sources."""
+    """Add those of the named features that come from a student's history, reading only their sources.
+
+    Naming the ``terms`` that the rows belong to lets some scans skip other years.
+    """
     histories = _histories_for(names, seasons)
     if not histories:
         return rows
     sources.check(history.table for history in histories)
-    facts = {history.name: history.facts(sources[history.table]) for history in histories}
+    facts = {history.name: history.facts_for(sources, terms) for history in histories}
     builders = {name: build for history in histories for name, build in history.features.items()}
     return along_timeline(rows, facts, {name: builders[name]() for name in names if name in builders})
 
@@ -111,7 +127,8 @@ def feature_panel(
 
     members = with_flags(cohort_rows(sources, [season], terms, quarantine))
     carried = {*KEY, "term_order", "home_college", "new_student", *columns}
-    panel = with_history(members.select(*filter(carried.__contains__, members.columns)), sources, columns, [season])
+    needed = members.select(*[name for name in members.columns if name in carried])
+    panel = with_history(needed, sources, columns, [season], terms)
     if timed:
         entries = registration.credit_registrations(sources["registrations"], terms)
         offsets = registration.registration_offsets(entries, sources["class_sections"])
@@ -129,6 +146,9 @@ def _histories_for(names: Collection[str], seasons: Sequence[Season]) -> list[_H
     def gateway_bridge_now() -> Column:
         return support.gateway_bridge_in(support.current_term_of(seasons))
 
+    def in_own_or_current_term(terms: Sequence[str]) -> Column:
+        return in_terms("term", [*terms, *[season.current_term for season in seasons]])
+
     from_terms = {
         LABEL: enrolment.retained,
         "gpa_at_start": enrolment.gpa_at_start,
@@ -141,6 +161,7 @@ def _histories_for(names: Collection[str], seasons: Sequence[Season]) -> list[_H
         "count_tests": placement.sittings_to_date,
         "test_waiver": placement.waived_to_date,
     }
+    from_aid = {"pell_eligible": support.pell_eligible}
     from_markers = {
         "gateway_bridge_in_term": gateway_bridge_in_term,
         "gateway_bridge": gateway_bridge_now if hindsight else gateway_bridge_in_term,
@@ -148,7 +169,7 @@ def _histories_for(names: Collection[str], seasons: Sequence[Season]) -> list[_H
     histories = [
         _History("enrolment", "student_terms", enrolment.enrolment_facts, from_terms),
         _History("placement", "student_tests", placement.placement_facts, from_tests),
-        _History("aid", "financial_aid", support.aid_facts, {"pell_eligible": support.pell_eligible}),
-        _History("programme", "service_indicators", support.programme_facts, from_markers),
+        _History("aid", "financial_aid", support.aid_facts, from_aid, partial(in_aid_years, "aid_year")),
+        _History("programme", "service_indicators", support.programme_facts, from_markers, in_own_or_current_term),
     ]
     return [history for history in histories if any(name in history.features for name in names)]

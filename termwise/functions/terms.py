@@ -64,6 +64,12 @@ def aid_year(term: Column) -> Column:
     return by_season(term, spring=year, fall=year + 1)
 
 
+def in_aid_years(name: str, terms: Iterable[str]) -> Column:
+    """Whether an aid year could be that of one of the terms."""
+    years = {int(term[:4]) for term in terms if re.match(r"[0-9]{4}", term)}
+    return F.col(name).isin(sorted(years | {year + 1 for year in years}))
+
+
 def next_main_term(term: Column) -> Column:
     """The code of the fall after a spring or the spring after a fall; null for any other term."""
     year = term_year(term)

@@ -10,12 +10,15 @@ from pyspark.sql import functions as F
 from termwise.features.cohort import KEY
 from termwise.features.panel import LABEL, cohort_rows, with_history
 from termwise.functions.scores import predicted_label
+from termwise.jobs import snapshot
 from termwise.jobs.train import model_and_current_features
 from termwise.models.preparation import model_columns
+from termwise.models.scoring import RetentionModel, latest_model
 from termwise.operators.metrics import USUAL_RETURN_RATE, Tally
-from termwise.operators.tiering import tier_outcomes
+from termwise.operators.tiering import first_scores, tier_outcomes
 from termwise.seasons import SEASONS, Season
 from termwise.sources.schemas import DOUBLE, INT, TEXT, declare
+from termwise.sources.scratch import small_table
 from termwise.sources.tables import Sources
 from termwise.sources.workspace import Workspace
 
@@ -83,6 +86,42 @@ def evaluate_stored_scores(
     return workspace.write_reports(topic, reports)["summary"]
 
 
+def training_beside_production(
+    model: RetentionModel, features: DataFrame, season: Season, usual_rate: float = USUAL_RETURN_RATE
+) -> DataFrame:
+    """One model's metrics on the training terms, which flatter it, and on the finished current term."""
+    dataset = F.when(F.col("start_term") == season.current_term, "production").otherwise("train")
+    scored = model.with_probability(features, "score_1").withColumn("dataset", dataset)
+    metrics = Tally.of(scored, ["dataset"]).metrics(usual_rate=usual_rate)
+    both = small_table(features.sparkSession, [("train",), ("production",)], "dataset string")
+    return both.join(metrics, "dataset", "left").fillna(0, "students").select(
+        "dataset", "students", "retained_rate", "accuracy", "precision", "recall", "auc", *BRIER_COLUMNS
+    )
+
+
+def evaluate_snapshots(
+    sources: Sources, season: Season, workspace: Workspace, usual_rate: float = USUAL_RETURN_RATE
+) -> DataFrame:
+    """Judge a workspace's own scoring runs as :func:`evaluate_stored_scores` does.
+
+    If there is a training snapshot, the saved model also scores that and the scored snapshots again,
+    which compares the two on the features as they stood then, not as the sources show them now.
+    """
+    columns = model_columns(season)
+    stored = snapshot.scored_snapshots(workspace, season).read(snapshot.scored_schema(season))
+    given = first_scores(stored, keep=["tier", *[name for name in columns if name not in STORED_SCORE]])
+    summary = evaluate_stored_scores(given, sources, season, workspace, usual_rate)
+
+    model, snapshot_dates = latest_model(workspace, season), snapshot.training_snapshots(workspace, season).dates()
+    if model and snapshot_dates:
+        topic = f"evaluation/{season.current_term}"
+        training = snapshot.read_training_snapshot(workspace, season, snapshot_dates[-1])
+        features = training.select(*columns).union(workspace.report(f"{topic}/reconciled").select(*columns))
+        comparison = training_beside_production(model, features, season, usual_rate)
+        workspace.write_report(f"{topic}/train_vs_production", comparison)
+    return summary
+
+
 def evaluate_saved_model(sources: Sources, season: Season, workspace: Workspace) -> DataFrame:
     """Score the finished term again with the saved model, write the reports and return its calibration.
 

@@ -76,7 +76,8 @@ def test_the_feature_plan_stays_in_the_jvm_and_pushes_terms_to_the_scans(spark,
     assert plan.count("Window [") == 1
     scans = [line for line in plan.splitlines() if "FileScan" in line]
     assert len(scans) == 8
-    assert sum("StringStartsWith(term,2023)" in scan for scan in scans) == 2
+    assert sum("StringStartsWith(term,2023)" in scan for scan in scans) == 3
+    assert any("In(aid_year, [2020," in scan for scan in scans)
 
 
 def test_only_the_tables_behind_the_wanted_columns_are_read(spark, tiny_dir):
