@@ -24,6 +24,7 @@ from termwise.plans import evaluation, features, inputs, modelling, profiles, pu
 from termwise.seasons import SEASONS, Season
 from termwise.session import build_session
 from termwise.sources.database import Database, extract_records
+from termwise.sources.sql_files import run_sql_file, term_slots
 from termwise.sources.tables import Sources
 from termwise.sources.workspace import Workspace
 from termwise.streaming.runner import Pace
@@ -105,6 +106,11 @@ def _cycle(sources: Sources, workspace: Workspace, options: Options) -> DataFram
     return TermCycle(sources, _season(options), workspace, _search(options) if options.search else None).run()
 
 
+def _sql(sources: Sources, workspace: Workspace, options: Options) -> DataFrame:
+    """Run a Spark SQL file that names tables as {table} and up to four terms as :term1 to :term4."""
+    return run_sql_file(sources, options.file, term_slots(options.terms))
+
+
 def _query(sources: Sources, workspace: Workspace, options: Options) -> DataFrame:
     """Run one of the ready-made queries or streams."""
     query = ready_made_queries()[options.name]
@@ -177,6 +183,9 @@ def _parser() -> argparse.ArgumentParser:
     add(_export, season, database).add_argument("--table", required=True, help="the table to replace")
     add(_evaluate, season).add_argument("--usual-rate", type=float, default=USUAL_RETURN_RATE, help="forecast to beat")
     add(_cycle, season, search).add_argument("--search", action="store_true", help="compare and tune classifiers")
+    sql = add(_sql)
+    sql.add_argument("file", type=Path)
+    sql.add_argument("--terms", nargs="+", default=[], metavar="TERM")
     query = add(_query)
     query.add_argument("name", choices=sorted(ready_made_queries()), metavar="NAME", help="one of: %(choices)s")
     query.add_argument("--every", help="keep a stream running and look for files this often, such as '5 minutes'")

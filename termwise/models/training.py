@@ -40,6 +40,7 @@ class TrainingSet:
 
     preparer: InputPreparer
     examples: DataFrame
+    partitions: int
     has_both_outcomes: bool
 
     @contextmanager
@@ -94,10 +95,7 @@ def training_sets(rows: DataFrame, season: Season, subsets: Sequence[Column], se
     if season.balance_classes:
         synthetic = materialize(synthetic_rows(reduce(DataFrame.union, real), seed=seed).select(*examples[0].columns))
         examples = [part.union(synthetic.where(F.col("search") == number)) for number, part in enumerate(examples)]
-    return [
-        TrainingSet(preparers[number], _laid_out(examples[number], preparers[number], size), 0 < positives < size)
-        for number, size, positives in sizes
-    ]
+    return [_laid_out(examples[number], preparers[number], size, positives) for number, size, positives in sizes]
 
 
 def training_set(rows: DataFrame, season: Season, seed: int = SEED) -> TrainingSet:
@@ -113,7 +111,7 @@ def fit_model(
     return RetentionModel(scaler, whole.preparer, whole.fit(candidate or Candidate(season.families[0]), seed))
 
 
-def _laid_out(examples: DataFrame, preparer: InputPreparer, rows: int) -> DataFrame:
+def _laid_out(examples: DataFrame, preparer: InputPreparer, rows: int, positives: int) -> TrainingSet:
     """Arrange examples by key alone, because tree learners sample by partition and position.
 
     The same rows then give the same model on any cluster. Learners make many short passes, so small
@@ -121,6 +119,7 @@ def _laid_out(examples: DataFrame, preparer: InputPreparer, rows: int) -> DataFr
     """
     partitions = math.ceil(max(math.sqrt(rows / SMALLEST_PARTITION_ROWS), rows / LARGEST_PARTITION_ROWS))
     spread = examples.repartition(partitions, "id", "copy_number")
-    arranged = spread.sortWithinPartitions(F.xxhash64("id"), "id", "copy_number")
-    label = F.col("label").cast("double").alias("label", metadata=TWO_CLASSES)
-    return arranged.select(preparer.vector(F.col("vector")), label)
+    arranged = spread.sortWithinPartitions(F.xxhash64("id"), "id", "copy_number").select(
+        preparer.vector(F.col("vector")), F.col("label").cast("double").alias("label", metadata=TWO_CLASSES)
+    )
+    return TrainingSet(preparer, arranged, partitions, has_both_outcomes=0 < positives < rows)

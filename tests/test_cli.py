@@ -1,6 +1,7 @@
 """A term's routine from the command line."""
 
 import json
+import re
 
 import pytest
 
@@ -63,6 +64,13 @@ def test_extracting_the_sources_from_a_database(spark, command, tiny_dir, worksp
     assert workspace.report("source_validation").count() == 7
 
 
+def test_a_sql_file_runs_with_its_terms(command, tmp_path, capsys):
+    file = tmp_path / "orders.sql"
+    file.write_text("SELECT DISTINCT term_order FROM {student_terms} WHERE term IN (:term1, :term2)")
+    command("sql", str(file), "--terms", "2022FA")
+    assert re.findall("[0-9]+", capsys.readouterr().out) == ["202302"]
+
+
 def test_a_ready_made_query_is_saved(spark, command, tiny_dir, tmp_path):
     command("query", "first_scores", "--output", str(tmp_path / "result"))
     assert_same_rows(spark.read.parquet(str(tmp_path / "result")), first_scores(spark, tiny_dir))

@@ -17,8 +17,9 @@ from termwise.models.families import FAMILIES, Candidate, random_candidates
 from termwise.models.odds import odds_ratios
 from termwise.models.preparation import PlacementScaler, ScaledPanel, input_columns
 from termwise.models.scoring import RetentionModel, latest_model, save_model
+from termwise.models.selection import all_but_each_fold, cross_validate
 from termwise.models.training import NoTrainingRows, fit_model, training_sets
-from termwise.operators.sampling import with_side
+from termwise.operators.sampling import with_fold, with_side
 from termwise.plans import inputs, inputs_sql, modelling
 from termwise.session import concurrently
 from termwise.sources.scratch import small_table
@@ -131,6 +132,17 @@ class TestSelection:
         assert len(set(drawn)) == 10
         assert drawn == [candidate.settings_json for candidate in random_candidates("logistic", 10)]
 
+    def test_fitting_folds_one_by_one_changes_no_score_and_leaves_no_cache(self, messy_panel):
+        rows = with_fold(messy_panel.training_rows(), KEY, "retained", folds=3)
+        folds, candidates = training_sets(rows, SPRING, all_but_each_fold(3)), [Candidate("decision_tree")]
+        one_by_one = cross_validate(rows, folds, candidates, at_once=1).scores
+        assert_same_rows(one_by_one, cross_validate(rows, folds, candidates).scores)
+        assert not any(fold.examples.is_cached for fold in folds)
+
+        alone = fit_model(rows.where("fold != 1"), messy_panel.scaler, SPRING, candidates[0])
+        expected = alone.score(rows.where("fold = 1")).select(*KEY, "score_1")
+        assert_same_rows(one_by_one.where("fold = 1").select(*KEY, "score_1"), expected)
+
     @runs(modelling.compare_models)
     def test_the_leaderboard_pools_every_student_once(self, run, spring_training):
         board = run.result.toPandas().sort_values("place")
