@@ -16,13 +16,15 @@ from pyspark.sql import DataFrame, SparkSession
 from termwise import Workspace, build_session
 from tests.messy_tables import write_messy_tables
 
+JVM_OPTIONS = "-Xms4g -XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
         "spark.driver.memory": "6g",
-        # The tests run thousands of tiny jobs, too short for optimised compilation and large buffers to pay off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.driver.extraJavaOptions": JVM_OPTIONS,
+        # The tests run thousands of tiny jobs, for which large buffers cost more than they save.
         "spark.buffer.pageSize": "1m",
         "spark.broadcast.blockSize": "128k",
         "spark.sql.shuffle.partitions": "8",
