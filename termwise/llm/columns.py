@@ -36,3 +36,23 @@ def held_out(key: Column | str, folds: int, fold: int) -> Column:
     """Whether the CRC-32 of the key's decimal text puts it into ``fold``; false for a null key."""
     column = F.col(key) if isinstance(key, str) else key
     return F.coalesce(F.crc32(column.cast("string")) % folds == fold, F.lit(False))
+
+
+def running_before(values: Column, combine: Callable[[Column, Column], Column], block: int = 128) -> Column:
+    """For each integer of an array, all earlier ones and 0 folded together by an associative ``combine``.
+
+    Appending to an array copies it, so a long one is scanned in blocks, and then over the blocks' totals.
+    """
+
+    def scan(items: Column, first: Column) -> Column:
+        return F.aggregate(items, F.array(first), lambda seen, item: F.array_append(seen, combine(F.element_at(seen, -1), item)))
+
+    def cut(items: Column) -> Column:
+        return F.transform(F.sequence(F.lit(0), F.size(items), F.lit(block)), lambda at: F.slice(items, at + 1, block))
+
+    def scan_blocks(blocks: Column) -> Column:
+        totals = F.transform(blocks, lambda items: F.aggregate(items, F.lit(0), combine))
+        firsts = F.slice(scan(totals, F.lit(0)), 1, F.size(blocks))
+        return F.flatten(F.zip_with(blocks, firsts, lambda items, first: F.slice(scan(items, first), 1, F.size(items))))
+
+    return let(let(values, cut), scan_blocks)

@@ -7,10 +7,18 @@ from pyspark.sql import functions as F
 
 from termwise.llm import warc
 from termwise.llm.archive import Archive
+from termwise.llm.columns import held_out
+from termwise.llm.decontamination import with_leaks
+from termwise.llm.jaccard import jaccard_join
+from termwise.llm.language import LanguageModel
 from termwise.llm.licence_templates import BASE_PHRASES, TEMPLATES
 from termwise.llm.licences import scan_licences
 from termwise.llm.mixing import Mix, cyclic_weights, document_sizes
+from termwise.llm.pii import Detector
+from termwise.llm.pii_candidates import BASE_KINDS
+from termwise.llm.pii_surrogates import surrogate_examples
 from termwise.llm.tables import read_table
+from termwise.llm.toxicity import ToxicityModel
 from termwise.llm.urls import ALLOW, BLOCK, Rule, is_junk_page, judge_urls
 from termwise.sources.scratch import shared_folder
 
@@ -22,6 +30,7 @@ URL_RULES = (
     Rule(BLOCK, "net", "/fr/"),
 )
 SOURCE_WEIGHTS = (1, 2, 3)
+TOXIC_FROM = 0.3
 
 
 def archived_pages(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
@@ -34,6 +43,22 @@ def archived_pages(spark: SparkSession, data_dir: str, folder: str | None = None
     return warc.page_index(archive.records())
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's personal data as ``kind:start:end``, with counts and a SHA-256 of the base spans alone."""
+    detector = Detector.fit(surrogate_examples(spark))
+    found = read_table(spark, data_dir, "documents").select("doc_id", detector.spans("text").alias("found"))
+    base = F.filter("found", lambda span: span["is_base"])
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(base, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def listed(spans: Column | str) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    digest = F.sha2(listed(base), 256).alias("base_sha256")
+    return found.select("doc_id", *map(count, BASE_KINDS), digest, listed("found").alias("spans"))
+
+
 def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licences that each document names or quotes, with the places of the base phrases apart.
 
@@ -65,7 +90,46 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_urls(pages.select("page_id", "url"), outcomes, URL_RULES).drop("url")
 
 
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies and number of links, at 75% similarity of five-word shingles."""
+    return jaccard_join(read_table(spark, data_dir, "documents"))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a mix as large as the corpus takes from each document, in three epochs at most."""
     sizes = document_sizes(read_table(spark, data_dir, "documents"))
     return Mix.plan(sizes, cyclic_weights(sizes, SOURCE_WEIGHTS)).repetitions(sizes)
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's predicted language. A third of them are ``held_out`` of the training, to measure it by."""
+    documents = read_table(spark, data_dir, "documents")
+    is_held_out = held_out("doc_id", folds=3, fold=1)
+    guess = LanguageModel.fit(documents.where(~is_held_out)).predict("text")
+    guessed = documents.select("doc_id", is_held_out.alias("held_out"), guess.alias("guess"))
+    return guessed.select("doc_id", "held_out", F.col("guess.lang").alias("lang_pred"), "guess.score")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds benchmark items, how many, and the one that it holds most of."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    leaks = with_leaks(documents, read_table(spark, data_dir, "benchmark"))
+    highest = F.array_max("leaks.containment")
+    best = F.get("leaks", F.array_position("leaks.containment", highest).cast("int") - 1)
+    return leaks.select(
+        "doc_id",
+        (F.size("leaks") > 0).alias("contaminated"),
+        F.size("leaks").cast("long").alias("n_items"),
+        F.coalesce(highest, F.lit(0.0)).alias("containment"),
+        best["item_id"].alias("item_id"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity. The labels of a quarter of them are ``held_out`` of the training."""
+    documents = read_table(spark, data_dir, "documents")
+    is_held_out = held_out("doc_id", folds=4, fold=2)
+    labels = read_table(spark, data_dir, "labels").where(~is_held_out).select("doc_id", F.col("toxic").alias("label"))
+    score = ToxicityModel.fit(documents, labels).score("text")
+    scored = documents.select("doc_id", is_held_out.alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
