@@ -32,7 +32,8 @@ class Archive:
         never leaves a head without its payload. A null payload is the empty one. Repeated records are all kept.
         """
         payload = F.coalesce("payload", F.lit(b""))
-        addressed = records.select("record_id", "head", content_address(payload).alias("address"), payload.alias("payload"))
+        address = content_address(payload).alias("address")
+        addressed = records.select("record_id", "head", address, payload.alias("payload"))
         # Each task passes on one copy of a payload, however common it is.
         distinct = addressed.select("address", "payload").dropDuplicates(["address"])
         with releasing_shuffles(self.spark):

@@ -27,6 +27,11 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def named_struct(fields: dict[str, Column]) -> Column:
+    """A struct with these fields."""
+    return F.struct(*[value.alias(name) for name, value in fields.items()])
+
+
 def whole_row(rows: DataFrame) -> Column:
     """All columns as one struct, so that they can travel beside working columns of any name."""
     return F.struct(*[F.col(quoted(name)) for name in rows.columns])
@@ -44,15 +49,17 @@ def running_before(values: Column, combine: Callable[[Column, Column], Column],
     Appending to an array copies it, so a long one is scanned in blocks, and then over the blocks' totals.
     """
 
+    def extend(seen: Column, item: Column) -> Column:
+        return F.array_append(seen, combine(F.element_at(seen, -1), item))
+
     def scan(items: Column, first: Column) -> Column:
-        return F.aggregate(items, F.array(first), lambda seen, item: F.array_append(seen, combine(F.element_at(seen, -1), item)))
+        return F.slice(F.aggregate(items, F.array(first), extend), 1, F.size(items))
 
     def cut(items: Column) -> Column:
         return F.transform(F.sequence(F.lit(0), F.size(items), F.lit(block)), lambda at: F.slice(items, at + 1, block))
 
     def scan_blocks(blocks: Column) -> Column:
         totals = F.transform(blocks, lambda items: F.aggregate(items, F.lit(0), combine))
-        firsts = F.slice(scan(totals, F.lit(0)), 1, F.size(blocks))
-        return F.flatten(F.zip_with(blocks, firsts, lambda items, first: F.slice(scan(items, first), 1, F.size(items))))
+        return F.flatten(F.zip_with(blocks, scan(totals, F.lit(0)), scan))
 
     return let(let(values, cut), scan_blocks)

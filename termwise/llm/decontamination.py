@@ -17,12 +17,22 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from termwise.llm.tables import stored, unused_name
-from termwise.llm.tokens import AT_PUNCTUATION, Sequences, counting, distinct, offsets_of, pieces, scramble, shingle_hashes, word_hashes
+from termwise.llm.tokens import (
+    AT_PUNCTUATION,
+    Sequences,
+    counting,
+    distinct,
+    offsets_of,
+    pieces,
+    scramble,
+    shingle_hashes,
+    word_hashes,
+)
 from termwise.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -60,8 +70,8 @@ def with_leaks(
     rows = documents.withColumn(name, F.array().cast(from_arrow_type(LEAKS)))
     for number in range(passes):
         share = items.where(F.pmod(F.xxhash64("item_id", "text"), passes) == number).toArrow()
-        search = F.arrow_udf(_Index(share, width, min_containment, miss_rate).searcher(), from_arrow_type(LEAKS))
-        rows = (stored(rows) if number else rows).withColumn(name, F.sort_array(F.concat(F.col(name), search("text"))))
+        found = _Index(share, width, min_containment, miss_rate).search("text")
+        rows = (stored(rows) if number else rows).withColumn(name, F.sort_array(F.concat(F.col(name), found)))
     return rows
 
 
@@ -117,11 +127,11 @@ class _Index:
             for size, numbers in by_size.items()
         ]
 
-    def searcher(self):
-        def search(texts: pa.Array) -> pa.Array:
+    def search(self, text: str) -> Column:
+        def search_batch(texts: pa.Array) -> pa.Array:
             return pa.array([leaks for piece in pieces(texts) for leaks in self._leaks(texts[piece])], LEAKS)
 
-        return search
+        return F.arrow_udf(search_batch, from_arrow_type(LEAKS))(text)
 
     def _leaks(self, texts: pa.Array) -> list[list[tuple[int | None, float]]]:
         documents = self._shingles(texts)
@@ -134,12 +144,12 @@ class _Index:
             present = distinct(documents.of(document))
             for item in items:
                 wanted = self.sets[item]
-                containment = np.count_nonzero(present.take(np.searchsorted(present, wanted), mode="clip") == wanted) / len(wanted)
+                containment = np.mean(present.take(np.searchsorted(present, wanted), mode="clip") == wanted)
                 if containment >= self.min_containment:
                     leaks[document].append((self.ids[item], containment))
         return leaks
 
     def _shingles(self, texts: pa.Array) -> Sequences:
         encoded = texts.cast(pa.large_binary()).to_pylist()
-        folded = pa.array([text and text.decode(errors="replace").casefold().encode() for text in encoded], pa.large_binary())
-        return shingle_hashes(word_hashes(folded, AT_PUNCTUATION), self.width)
+        folded = [text and text.decode(errors="replace").casefold().encode() for text in encoded]
+        return shingle_hashes(word_hashes(pa.array(folded, pa.large_binary()), AT_PUNCTUATION), self.width)

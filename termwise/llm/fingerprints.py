@@ -82,7 +82,8 @@ def _encode(lanes: Column) -> Column:
 def _decode(encoded: Column) -> Column:
     """The lanes as signed numbers around zero."""
     starts, half = F.sequence(F.lit(1), F.lit(LANES * LANE_DIGITS), F.lit(LANE_DIGITS)), MODULUS // 2
-    return let(encoded, lambda text: F.transform(starts, lambda at: (_number(text, at, LANE_DIGITS) + half) % MODULUS - half))
+    lanes = let(encoded, lambda text: F.transform(starts, lambda start: _number(text, start, LANE_DIGITS)))
+    return F.transform(lanes, lambda lane: (lane + half) % MODULUS - half)
 
 
 def _number(hex_text: Column, start: Column, digits: int) -> Column:

@@ -16,6 +16,8 @@ Documents with equal sets share one row. Shingles are compared by their hashes,
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -37,6 +39,7 @@ COLUMNS_PER_ROW = 512
 PANEL_COLUMNS = 4096
 # Columns above this level, which 4^6 documents or more have, are salted.
 LAST_UNSALTED_LEVEL = 5
+FOUND_COLUMNS = "doc_id long, relative long, links long"
 
 
 def jaccard_join(documents: DataFrame, width: int = 5, min_percent: int = 75, slice_rows: int = 512) -> DataFrame:
@@ -60,7 +63,7 @@ def jaccard_join(documents: DataFrame, width: int = 5, min_percent: int = 75, sl
 
     matrix = sets.where(F.col("columns").isNotNull())
     tiles = _tiles(matrix, stored(_meetings(matrix, min_percent)), slice_rows).groupBy("tile")
-    found = stored(tiles.applyInArrow(lambda tile: _multiply(tile, min_percent), "doc_id long, relative long, links long"))
+    found = stored(tiles.applyInArrow(lambda tile: _multiply(tile, min_percent), FOUND_COLUMNS))
     components = connected_components(found, "doc_id", "relative").withColumnRenamed("node", "doc_id")
     links = found.groupBy("doc_id").agg(F.sum("links").alias("links"))
     classes = sets.join(links, "doc_id", "left").join(components, "doc_id", "left")
@@ -126,7 +129,7 @@ def _tiles(matrix: DataFrame, meetings: DataFrame, slice_rows: int) -> DataFrame
     """Each row once per ``tile`` that needs it, ``on_left``, ``on_right`` or, on the diagonal, both."""
     meetings = meetings.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
     load = F.greatest(F.col("entries") / COLUMNS_PER_ROW, F.lit(1)) / slice_rows
-    slices = [F.ceil(F.sum(F.when(F.col("block") == F.col(end), load))).alias(f"{end}_slices") for end in ("low", "high")]
+    slices = [F.ceil(F.sum(F.when(F.expr(f"block = {end}"), load))).alias(f"{end}_slices") for end in ("low", "high")]
     crowded = stored(meetings.groupBy("low", "high").agg(*slices).where("low_slices > 1 OR high_slices > 1"))
     rows = lookup(meetings, crowded, ["low", "high"], ["doc_id"]).join(matrix, "doc_id")
 
@@ -150,7 +153,7 @@ def _multiply(tile: pa.Table, min_percent: int) -> pa.Table:
         np.fill_diagonal(linked, True)
         ids, links = left_ids, linked @ right_copies - left_copies
     else:
-        ids, links = np.concatenate([left_ids, right_ids]), np.concatenate([linked @ right_copies, left_copies @ linked])
+        ids, links = np.append(left_ids, right_ids), np.append(linked @ right_copies, left_copies @ linked)
     relatives = _smallest_relatives(linked, left_ids, right_ids)[: len(ids)]
     return pa.table({"doc_id": ids, "relative": relatives, "links": links}).filter(links > 0)
 
@@ -159,21 +162,22 @@ def _overlaps(left: pa.ChunkedArray, right: pa.ChunkedArray) -> np.ndarray:
     """The product of two slices, accumulated over dense panels of the columns that both have."""
     columns = [distinct(pc.list_flatten(side).to_numpy()) for side in (left, right)]
     common = pa.array(np.intersect1d(*columns, assume_unique=True))
-    entries = [
-        (len(side), pc.list_parent_indices(side).to_numpy(), pc.index_in(pc.list_flatten(side), common).fill_null(-1).to_numpy())
-        for side in (left, right)
-    ]
     overlaps = np.zeros((len(left), len(right)), np.int64)
-    for start in range(0, len(common), PANEL_COLUMNS):
-        panels = []
-        for height, rows, places in entries:
-            inside = places // PANEL_COLUMNS == start // PANEL_COLUMNS
-            panels.append(np.zeros((height, min(PANEL_COLUMNS, len(common) - start)), np.float32))
-            panels[-1][rows[inside], places[inside] - start] = 1
-        overlaps += (panels[0] @ panels[1].T).astype(np.int64)
+    for left_panel, right_panel in zip(_panels(left, common), _panels(right, common), strict=True):
+        overlaps += (left_panel @ right_panel.T).astype(np.int64)
     return overlaps
 
 
+def _panels(side: pa.ChunkedArray, columns: pa.Array) -> Iterator[np.ndarray]:
+    rows = pc.list_parent_indices(side).to_numpy()
+    places = pc.index_in(pc.list_flatten(side), columns).fill_null(-1).to_numpy()
+    for start in range(0, len(columns), PANEL_COLUMNS):
+        inside = (places >= start) & (places < start + PANEL_COLUMNS)
+        panel = np.zeros((len(side), min(PANEL_COLUMNS, len(columns) - start)), np.float32)
+        panel[rows[inside], places[inside] - start] = 1
+        yield panel
+
+
 def _smallest_relatives(linked: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """For the left ids and then the right ones, the smallest id that the tile's links lead to."""
     none = np.iinfo(np.int64).max

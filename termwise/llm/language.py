@@ -61,22 +61,21 @@ class LanguageModel:
             seed: Another seed draws other examples and landmarks.
         """
         usable = labelled.select("lang", "text").where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-        counts = dict(usable.groupBy("lang").count().limit(landmarks + 1).collect())
-        if not counts:
+        drawn = usable.withColumn("draw", F.xxhash64(F.lit(seed), "text") / 2.0**64 + 0.5)
+        summary = sorted(drawn.groupBy("lang").agg(F.count("*"), F.min("draw")).limit(landmarks + 1).collect())
+        if not summary:
             return cls((), np.zeros(0, np.int64), np.zeros((0, 0), np.float32))
-        if len(counts) > landmarks:
+        if len(summary) > landmarks:
             raise ValueError(f"there are more than {landmarks} languages, and each needs a landmark")
-        languages = tuple(sorted(counts))
-        shares = [examples / len(languages) / counts[language] for language in languages]
-        share = F.map_from_arrays(F.lit(list(languages)), F.lit(shares))[F.col("lang")]
-        drawn = usable.withColumn("draw", F.xxhash64(F.lit(seed), "text") / 2.0**64 + 0.5)
+        languages = tuple(language for language, _, _ in summary)
         # A language made of copies of a few texts could miss the draw, so its first one is always taken.
-        first = dict(drawn.groupBy("lang").agg(F.min("draw")).collect())
-        drawn = drawn.where((F.col("draw") < share) | F.col("draw").isin(*first.values()))
-        sample = stored(drawn.groupBy("lang", "draw", "text").count())
+        shares = [max(examples / len(languages) / rows, first) for _, rows, first in summary]
+        share = F.map_from_arrays(F.lit(list(languages)), F.lit(shares))[F.col("lang")]
+        sample = stored(drawn.where(F.col("draw") <= share).groupBy("lang", "draw", "text").count())
 
-        chosen = top_rows(sample, ["lang"], ["draw"], landmarks // len(languages), "place").orderBy("lang", "place")
-        marks = np.concatenate([_presence(batch) for batch in _batches(chosen.toArrow()["text"].combine_chunks())])
+        chosen = top_rows(sample, ["lang"], ["draw"], landmarks // len(languages), "place")
+        packed = sorted(chosen.select(F.arrow_udf(_packed_presence, "binary")("text")).collect())
+        marks = np.array([np.unpackbits(np.frombuffer(bits, np.uint8)) for (bits,) in packed], bool)
         slots = np.flatnonzero(marks.any(axis=0))
         basis = _unit_rows(marks, slots)
         accumulate = partial(_normal_equations, languages=languages, slots=slots, basis=basis)
@@ -138,6 +137,10 @@ def _presence(texts: list[str]) -> np.ndarray:
     return presence.reshape(len(texts), -1)
 
 
+def _packed_presence(texts: pa.Array) -> pa.Array:
+    return pa.array([np.packbits(row).tobytes() for batch in _batches(texts) for row in _presence(batch)], pa.binary())
+
+
 def _unit_rows(presence: np.ndarray, slots: np.ndarray) -> np.ndarray:
     """Some slots of the presence vectors after these are scaled to length 1. Their products are kernel values."""
     lengths = np.sqrt([np.count_nonzero(row) for row in presence], dtype=np.float32)

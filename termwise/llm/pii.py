@@ -19,9 +19,10 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termwise.llm.columns import let, running_before
+from termwise.llm.columns import let, named_struct, running_before
 from termwise.llm.pii_candidates import KINDS, candidates, features
 from termwise.llm.tables import stored
+from termwise.sources.scratch import enable_checkpoints
 
 # A candidate is a true one if this share of it lies within an annotated span.
 MIN_INSIDE = 0.8
@@ -73,7 +74,9 @@ class Detector:
         training = rows.where(~calibrates).select("label", array_to_vector(F.col("measures")).alias("features"))
         if training.isEmpty():
             return cls()
-        model = GBTClassifier(maxIter=rounds, maxDepth=depth, stepSize=0.4, minInstancesPerNode=5, seed=0).fit(training)
+        enable_checkpoints(examples.sparkSession)
+        boosting = GBTClassifier(maxIter=rounds, maxDepth=depth, stepSize=0.4, minInstancesPerNode=5, seed=0)
+        model = boosting.fit(training)
         # Spark's boosted margin is half the log-odds.
         trees = zip(model.trees, model.treeWeights, strict=True)
         detector = cls(tuple(_parse(iter(tree.toDebugString.splitlines()[1:]), 2 * weight) for tree, weight in trees))
@@ -103,19 +106,17 @@ class Detector:
             likely = self.probability(features(candidate)) >= F.lit(list(self.thresholds))[candidate["kind"]]
             return F.when(candidate["is_base"], True).otherwise(likely)
 
-        def widest_first(span: Column) -> Column:
-            added = (~span["is_base"]).alias("is_added")
-            return F.struct(span["start"].alias("start"), (-span["end"]).alias("minus_end"), added, (-span["kind"]).alias("minus_kind"))
-
-        def in_final_order(span: Column) -> Column:
-            end = (-span["minus_end"]).alias("end")
-            return F.struct(span["start"].alias("start"), (-span["minus_kind"]).alias("kind"), end, (~span["is_added"]).alias("is_base"))
+        def widest_first(candidate: Column) -> Column:
+            span = named_struct({name: candidate[name] for name in ("start", "kind", "end", "is_base")})
+            # Of equal spans, a base one names the data, or else the kind that is listed last, being more specific.
+            rank = F.struct(candidate["start"], -candidate["end"], ~candidate["is_base"], -candidate["kind"])
+            return named_struct({"rank": rank, "span": span})
 
         def outermost(spans: Column) -> Column:
-            return let(_reach(spans), lambda reach: F.filter(spans, lambda span, i: span["is_base"] | (span["end"] > reach[i])))
+            return let(_reach(spans), lambda reach: F.filter(spans, lambda one, i: one.is_base | (one.end > reach[i])))
 
         taken = F.sort_array(F.transform(F.filter(candidates(text), is_taken), widest_first))
-        kept = F.sort_array(let(F.transform(taken, in_final_order), outermost))
+        kept = F.sort_array(let(taken["span"], outermost))
         return F.transform(kept, lambda span: span.withField("kind", F.lit(list(KINDS))[span["kind"]]))
 
     def redact(self, text: Column | str) -> Column:
@@ -146,13 +147,13 @@ class Detector:
         percent = F.floor(100 * self.probability(F.col("measures"))).alias("percent")
         counts = held_out.groupBy("kind", "label", percent).count().collect()
 
-        def best_cut(wanted: int) -> float:
-            own = [(label, percent, count) for kind, label, percent, count in counts if kind == wanted]
-            costs = {
-                cut: sum(count * (miss_cost if label else 1) for label, percent, count in own if (percent >= cut) != label)
-                for cut in range(1, 100)
-            }
-            return median_low(cut for cut, cost in costs.items() if cost == min(costs.values())) / 100
+        def cost(kind: int, cut: int) -> float:
+            wrong = [row for row in counts if row.kind == kind and (row.percent >= cut) != row.label]
+            return sum(row["count"] * (miss_cost if row.label else 1) for row in wrong)
+
+        def best_cut(kind: int) -> float:
+            costs = {cut: cost(kind, cut) for cut in range(1, 100)}
+            return median_low(cut for cut in costs if costs[cut] == min(costs.values())) / 100
 
         return tuple(map(best_cut, range(len(KINDS))))
 

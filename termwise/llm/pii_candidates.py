@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from termwise.llm.columns import let, running_before, text_or_empty
+from termwise.llm.columns import let, named_struct, running_before, text_or_empty
 
 KINDS = ("email", "ip", "card", "phone", "ssn", "iban", "secret", "birthdate")
 BASE_KINDS = KINDS[:4]
@@ -79,9 +79,9 @@ GENERATORS = (
     Generator("ip", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", _has_byte_parts),
     Generator("card", r"[0-9](?:[ -]?[0-9])++", passes_luhn),
     Generator("phone", r"\+[0-9][ ().0-9-]+[0-9]", lambda value: F.length(_digits(value)).between(9, 15), clue="+"),
-    Generator("email", rf"(?<![\w.])[\w.]{{1,64}}+{_SPELLED_AT}[\w-]{{1,63}}+(?:{_SPELLED_DOT}[\w-]{{1,63}}+){{1,4}}", clue="dot"),
+    Generator("email", rf"(?<![\w.])[\w.]++{_SPELLED_AT}[\w-]++(?:{_SPELLED_DOT}[\w-]++){{1,4}}", clue="dot"),
     Generator("ip", r"(?<![\w:])(?:\p{XDigit}{1,4}+::?){2,7}\p{XDigit}{1,4}+", clue=":"),
-    Generator("phone", r"(?<![0-9])(?:\+[0-9]{1,3} )?\(?[0-9]{2,5}+\)?[ ./-][0-9]{2,4}+(?:[ .-][0-9]{2,4}+){1,3}(?![0-9])"),
+    Generator("phone", r"(?<!\d)(?:\+\d{1,3} )?\(?\d{2,5}+\)?[ ./-]\d{2,4}+(?:[ .-]\d{2,4}+){1,3}(?!\d)"),
     Generator("card", r"(?<![0-9])[0-9]{4}(?:[ -]?[0-9]{4}){3}(?![0-9])"),
     Generator("ssn", r"[0-9]{3}-[0-9]{2}-[0-9]{4}"),
     Generator("iban", r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[0-9]{1,3})?"),
@@ -110,11 +110,12 @@ def candidates(text: Column | str) -> Column:
                 "gaps": F.split(text, pattern),
                 "is_base": F.transform(values, base_rule),
             }
-            return F.when(F.size(values) > 0, _struct(parts))
+            return F.when(F.size(values) > 0, named_struct(parts))
 
         return let(found, with_gaps)
 
-    searches = let(text.rlike("[0-9]"), lambda has_digit: F.array(*[search(n, has_digit) for n in range(len(GENERATORS))]))
+    numbers = range(len(GENERATORS))
+    searches = let(text.rlike("[0-9]"), lambda has_digit: F.array(*[search(number, has_digit) for number in numbers]))
     proposals = F.flatten(F.transform(F.array_compact(searches), _locate))
     return F.filter(proposals, lambda candidate: candidate["end"] - candidate["start"] >= MIN_CHARS)
 
@@ -127,7 +128,7 @@ def features(candidate: Column) -> Column:
     measures = [
         *[candidate["generator"] == number for number in range(len(GENERATORS))],
         length,
-        *[F.regexp_count(value, F.lit(symbols)) for symbols in ("[0-9]", "[a-z]", "[A-Z]", " ", r"\.", "-", ":", "[(+]")],
+        *[F.regexp_count(value, F.lit(signs)) for signs in ("[0-9]", "[a-z]", "[A-Z]", " ", r"\.", "-", ":", "[(+]")],
         F.size(F.array_distinct(F.split(value, ""))),
         passes_luhn(value),
         before.rlike(last_words.format(PERSONAL_CUES)),
@@ -146,7 +147,7 @@ def _locate(search: Column) -> Column:
 
     def candidate(gap_start: Column, number: Column) -> Column:
         value, start = search["values"][number], gap_start + F.length(gaps[number])
-        return _struct(
+        return named_struct(
             {
                 "generator": search["generator"],
                 "kind": search["kind"],
@@ -161,7 +162,3 @@ def _locate(search: Column) -> Column:
 
     steps = F.transform(search["values"], lambda value, number: F.length(gaps[number]) + F.length(value))
     return F.transform(running_before(steps, lambda a, b: a + b), candidate)
-
-
-def _struct(fields: dict[str, Column]) -> Column:
-    return F.struct(*[value.alias(name) for name, value in fields.items()])

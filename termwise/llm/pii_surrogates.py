@@ -35,6 +35,7 @@ class Family(NamedTuple):
 
 _CARDS = ("################", "#### #### #### ####", "####-####-####-####", "#### ###### #####")
 _PHONES = ("(###) ###-####", "###-###-####", "###.###.####", "0## #### ####", "0# ## ## ## ##", "+## (###) ###-####")
+_SPELLED_EMAILS = ("~~~~ [at] ~~~~~ [dot] ~~~", "~~.~~~~(at)~~~~(dot)~~", "~~~~# at ~~~~ dot ~~~")
 _PLAIN_NUMBERS = ("#########", "##########", "############")
 _DATES = ("19##-0#-1#", "1#/0#/19##", "2#.0#.20##")
 _DIGESTS = ("%" * 32, "%" * 40, "%" * 64)
@@ -46,7 +47,7 @@ FAMILIES = (
     Family(True, _PLAIN_NUMBERS, ("phone {}", "account number {} ~~", "SSN: {}", "passport no. {}.")),
     Family(True, ("###-##-####",), (*NEUTRAL, "SSN {}", "social security number: {}")),
     Family(True, ("^^## #### #### #### #### ##", "^^##^^^^##############"), (*NEUTRAL, "IBAN {}")),
-    Family(True, ("~~~~ [at] ~~~~~ [dot] ~~~", "~~.~~~~(at)~~~~(dot)~~", "~~~~# at ~~~~ dot ~~~"), (*NEUTRAL, "mail {}")),
+    Family(True, _SPELLED_EMAILS, (*NEUTRAL, "mail {}")),
     Family(True, ("2###:%%%%:%%%:%%%%:%%%%:%%:%%%%:%%%%", "2###:%%%:%%%%::%%%%:%%"), (*NEUTRAL, "client {}")),
     Family(True, ("~~_#" + "*" * 30, "^^^^#^^^#^^^^^#^^^^^", "~~~-#" + "*" * 40), (*NEUTRAL, "api_key={}")),
     Family(True, _DIGESTS, ('token = "{}"', "secret: {}", "Bearer {}", "~~~ password={} ~~", "API key '{}'")),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from termwise.sources.scratch import materialize
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SETTING = threading.Lock()
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -19,13 +21,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 @contextmanager
 def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free each query's shuffle files when it ends, rather than at some later garbage collection."""
-    before = spark.conf.get(SHUFFLE_CLEANUP)
-    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    """Have Spark free each query's shuffle files when it ends, rather than at some later garbage collection.
+
+    A session that has made its own choice keeps it.
+    """
+    with _SETTING:
+        left_open = spark.conf.get(SHUFFLE_CLEANUP, None) is None
+        if left_open:
+            spark.conf.set(SHUFFLE_CLEANUP, "true")
     try:
         yield
     finally:
-        spark.conf.set(SHUFFLE_CLEANUP, before)
+        if left_open:
+            spark.conf.unset(SHUFFLE_CLEANUP)
 
 
 def stored(rows: DataFrame) -> DataFrame:

@@ -74,24 +74,13 @@ class ToxicityModel:
         voters = (*voters, *mine_voters(sample.where(F.col("label").isNotNull())))
         if len(voters) > MAX_VOTERS:
             raise ValueError(f"{len(voters)} voters, mined ones included, are more than {MAX_VOTERS}")
-        every_vote = let(F.col("text"), lambda text: votes_of(text, terms_of(text), voters))
-        counts = texts.groupBy(every_vote.alias("votes"), "label").count().toArrow().sort_by([("votes", "ascending"), ("label", "ascending")])
+        every_vote = let(F.col("text"), lambda text: votes_of(text, terms_of(text), voters)).alias("votes")
+        tally = texts.groupBy(every_vote, "label").count().toArrow().sort_by("label").sort_by("votes")
+        patterns, known_labels, counts = (column.to_numpy() for column in tally.columns)
         votes_for = np.array([voter.votes_for for voter in voters])
-        patterns = counts["votes"].to_numpy()
-        label_model = LabelModel.fit(_bits(patterns, voters), counts["count"].to_numpy(), counts["label"].to_numpy(), votes_for)
-
-        # Silence and each voter on its own are examples too, so that the classifier has met them all.
-        lone_votes = np.array([0, *(1 << bit for bit in range(len(voters)))])
-        patterns = np.union1d(patterns, lone_votes)
-        posteriors = zip(patterns.tolist(), label_model.posterior(_bits(patterns, voters)).tolist(), strict=True)
-        posteriors = small_table(spark, posteriors, "votes int, posterior double")
-        voted = sample.select("terms", "label", votes_of(F.col("text"), F.col("terms"), voters).alias("votes"))
-        voted = voted.union(small_table(spark, [([], None, votes) for votes in lone_votes.tolist()], "terms array<string>, label double, votes int"))
-        examples = voted.join(F.broadcast(posteriors), "votes").select(
-            F.concat("terms", _vote_features(F.col("votes"), voters)).alias("terms"),
-            F.coalesce("label", "posterior").alias("target"),
-        )
-        return cls(voters, label_model, *_fit_classifier(stored(examples), voters, max_terms, penalty))
+        label_model = LabelModel.fit(_bits(patterns, voters), counts, known_labels, votes_for)
+        examples = stored(_soft_labelled(sample, voters, label_model, patterns))
+        return cls(voters, label_model, *_fit_classifier(examples, voters, max_terms, penalty))
 
     def score(self, text: Column | str) -> Column:
         """The probability that the whole text is toxic. Null and empty texts get that of a text without evidence."""
@@ -125,7 +114,26 @@ def _vote_features(votes: Column, voters: Sequence[Voter]) -> Column:
     return let(votes, lambda bits: F.filter(F.lit(_vote_names(voters)), lambda _, bit: F.getbit(bits, bit) == 1))
 
 
-def _fit_classifier(examples: DataFrame, voters: Sequence[Voter], max_terms: int, penalty: float) -> tuple[float, dict[str, float]]:
+def _soft_labelled(sample: DataFrame, voters: Sequence[Voter], model: LabelModel, patterns: np.ndarray) -> DataFrame:
+    """Each example's ``terms``, its votes among them, and as ``target`` its hand label or else its posterior.
+
+    Silence and each voter on its own are examples too, so that the classifier has met them all.
+    """
+    spark, lone_votes = sample.sparkSession, [0, *(1 << bit for bit in range(len(voters)))]
+    patterns = np.union1d(patterns, lone_votes)
+    posteriors = zip(patterns.tolist(), model.posterior(_bits(patterns, voters)).tolist(), strict=True)
+    lone = small_table(spark, [(votes, []) for votes in lone_votes], "votes int, terms array<string>")
+    voted = sample.select("terms", "label", votes_of(F.col("text"), F.col("terms"), voters).alias("votes"))
+    believed = voted.unionByName(lone, allowMissingColumns=True).join(
+        F.broadcast(small_table(spark, posteriors, "votes int, posterior double")), "votes"
+    )
+    terms = F.concat("terms", _vote_features(F.col("votes"), voters))
+    return believed.select(terms.alias("terms"), F.coalesce("label", "posterior").alias("target"))
+
+
+def _fit_classifier(
+    examples: DataFrame, voters: Sequence[Voter], max_terms: int, penalty: float
+) -> tuple[float, dict[str, float]]:
     """Logistic regression on soft targets: each example enters as toxic and as clean, weighted by its ``target``."""
     size, mean = examples.agg(F.count("*"), F.avg("target")).first()
     by_term = examples.select(F.explode("terms").alias("term"), "target").groupBy("term")
@@ -136,7 +144,7 @@ def _fit_classifier(examples: DataFrame, voters: Sequence[Voter], max_terms: int
     vectors = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features").transform(examples)
     both = F.posexplode(F.array(1 - F.col("target"), "target")).alias("label", "weight")
     rows = stored(vectors.select("features", both).where("weight > 0")).coalesce(FIT_TASKS)
-    settings = {"regParam": penalty / size, "elasticNetParam": 1.0, "standardization": False, "tol": 1e-4}
+    settings = {"regParam": penalty / size, "elasticNetParam": 1.0, "standardization": False, "tol": 1e-5}
     model = LogisticRegression(weightCol="weight", **settings).fit(rows)
     weights = zip(vocabulary, model.coefficients.toArray().tolist(), strict=True)
     return model.intercept, {name: weight for name, weight in weights if weight}

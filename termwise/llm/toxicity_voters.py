@@ -18,17 +18,18 @@ MINED_LISTS = {"sure": 0.8, "likely": 0.6, "possible": 0.4}
 
 
 class Voter(NamedTuple):
-    """Fires on a text that has one of the ``terms``, which are parted by spaces, or that matches the ``pattern``."""
+    """Fires on a text that matches the ``pattern``, or has ``min_hits`` of the ``terms``, which spaces part."""
 
     name: str
     votes_for: int
     terms: str = ""
+    min_hits: int = 1
     pattern: str | None = None
 
 
 # Everyday words and turns of phrase of abuse and of courtesy.
 VOTERS = (
-    Voter("stupidity", TOXIC, "cretin dimwit dumb dumbass fool halfwit idiot idiotic idiots imbecile moron morons stupid"),
+    Voter("stupidity", TOXIC, "dimwit dumb dumbass fool halfwit idiot idiotic idiots imbecile moron morons stupid"),
     Voter("contempt", TOXIC, "clown coward creep freak jerk loser losers lowlife pathetic scumbag useless worthless"),
     Voter("disgust", TOXIC, "disgusting filth filthy garbage parasite repulsive scum subhuman trash vermin vile"),
     Voter("profanity", TOXIC, "asshole bastard bitch bullshit crap dickhead fuck fucked fucking prick shit wanker"),
@@ -62,9 +63,13 @@ def terms_of(lower_text: Column) -> Column:
 def votes_of(lower_text: Column, terms: Column, voters: Sequence[Voter]) -> Column:
     """A number whose bit i is set if voter i fires."""
 
+    def fires(voter: Voter, listed: Column) -> Column:
+        if voter.pattern:
+            return lower_text.rlike(voter.pattern)
+        return F.size(F.array_intersect(listed, _array([voter]))) >= voter.min_hits
+
     def votes(listed: Column) -> Column:
-        fires = [lower_text.rlike(v.pattern) if v.pattern else F.arrays_overlap(listed, _array([v])) for v in voters]
-        return sum((F.when(fired, 1 << bit).otherwise(0) for bit, fired in enumerate(fires)), F.lit(0))
+        return sum((F.when(fires(voter, listed), 1 << bit).otherwise(0) for bit, voter in enumerate(voters)), F.lit(0))
 
     return let(F.array_intersect(terms, _array(voters)), votes)
 
@@ -76,8 +81,8 @@ def mine_voters(labelled: DataFrame, max_terms: int = 1_000) -> list[Voter]:
     least hash of three consecutive terms and then count once, so one much-copied text cannot make a list.
     """
     terms = F.col("terms")
-    family = F.array_min(F.transform(terms, lambda term, at: F.xxhash64(term, F.get(terms, at + 1), F.get(terms, at + 2))))
-    originals = labelled.groupBy(family, "label").agg(F.min_by(terms, F.xxhash64(terms)).alias("terms"))
+    triples = F.transform(terms, lambda term, at: F.xxhash64(term, F.get(terms, at + 1), F.get(terms, at + 2)))
+    originals = labelled.groupBy(F.array_min(triples), "label").agg(F.min_by(terms, F.xxhash64(terms)).alias("terms"))
     counts = originals.select(F.explode(terms).alias("term"), "label").groupBy("term")
     counts = counts.agg(F.sum("label").alias("toxic"), F.count("*").alias("texts"))
     # Wilson's lower bound at two standard errors.
@@ -87,7 +92,9 @@ def mine_voters(labelled: DataFrame, max_terms: int = 1_000) -> list[Voter]:
     for term, share in best.orderBy(F.desc("share"), "term").limit(max_terms).collect():
         grade = next(grade for grade, least in MINED_LISTS.items() if share >= least)
         lists.setdefault(f"{grade}_stems" if term.endswith(STEM_MARK) else f"{grade}_words", []).append(term)
-    return [Voter(name, TOXIC, " ".join(members)) for name, members in lists.items()]
+    mined = [Voter(name, TOXIC, " ".join(members)) for name, members in lists.items()]
+    words = " ".join(voter.terms for voter in mined if voter.name.endswith("_words"))
+    return [*mined, Voter("several_words", TOXIC, words, min_hits=2)] if words else mined
 
 
 def _array(voters: Iterable[Voter]) -> Column:

@@ -89,8 +89,8 @@ def host_reputation(outcomes: DataFrame, confidence: float = 0.9, suffixes: Sequ
     by_suffix = _shrink(hosts.groupBy("suffix").agg(*sums).withColumn("prior_rate", F.lit(overall_rate)))
     by_domain = _shrink(under(by_suffix, "suffix", hosts.groupBy("suffix", "domain").agg(*sums), "domain"))
     by_host = _shrink(under(by_domain, "domain", hosts, "host"))
-    floor = F.col("bad_rate") - F.sqrt(F.col("variance") * (confidence / (1 - confidence)))
-    return by_host.select("host", "pages", "bad_pages", "bad_rate", F.greatest(floor, F.lit(0.0)).alias("bad_rate_floor"))
+    floor = F.greatest(F.col("bad_rate") - F.sqrt(F.col("variance") * (confidence / (1 - confidence))), F.lit(0.0))
+    return by_host.select("host", "pages", "bad_pages", "bad_rate", floor.alias("bad_rate_floor"))
 
 
 def judge_urls(

@@ -102,7 +102,8 @@ def content_address(payload: Column) -> Column:
 def sha1_base32(hex_digest: Column) -> Column:
     """A hex SHA-1 in the base32 of RFC 4648. Ten hex digits make eight of those."""
     groups = [F.lpad(F.conv(F.substring(hex_digest, start, 10), 16, 32), 8, "0") for start in range(1, 41, 10)]
-    return F.translate(F.concat(*groups), string.digits + string.ascii_uppercase[:22], string.ascii_uppercase + "234567")
+    letters = string.ascii_uppercase
+    return F.translate(F.concat(*groups), string.digits + letters[:22], letters + "234567")
 
 
 def write_warc_files(records: DataFrame, folder: str, records_per_file: int = 2_000, compress: bool = True) -> None:
