@@ -35,6 +35,13 @@ def shared_folder(spark: SparkSession) -> Location:
     return Location(spark, folder)
 
 
+def enable_checkpoints(spark: SparkSession) -> None:
+    """Let Spark ML's iterative learners cut their lineage in the shared folder."""
+    folder = shared_folder(spark)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(folder.path)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into the shared folder and return them with their lineage cut.
 
