@@ -60,7 +60,8 @@ class Detector:
             depth: The depth of each.
             miss_cost: How many needless redactions one missed span is worth.
         """
-        proposed = examples.select("spans", F.xxhash64("text").alias("draw"), F.explode(candidates("text")).alias("one"))
+        each = F.explode(candidates("text")).alias("one")
+        proposed = examples.select("spans", F.xxhash64("text").alias("draw"), each)
         start, end = F.col("one.start"), F.col("one.end")
 
         def holds_it(span: Column) -> Column:

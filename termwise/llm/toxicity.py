@@ -58,7 +58,7 @@ class ToxicityModel:
             voters: The voters that need no labels.
             max_examples: The most labelled documents to learn from, and the most others, chosen by hash.
             max_terms: The number of terms, those that vary most with the posterior, that the classifier may use.
-            penalty: The L1 penalty on a weight, in units of one document's log loss.
+            penalty: The elastic-net penalty on a weight, in units of one document's log loss.
         """
         spark = documents.sparkSession
         texts = documents.select("doc_id", lowered("text").alias("text"))
@@ -144,7 +144,7 @@ def _fit_classifier(
     vectors = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features").transform(examples)
     both = F.posexplode(F.array(1 - F.col("target"), "target")).alias("label", "weight")
     rows = stored(vectors.select("features", both).where("weight > 0")).coalesce(FIT_TASKS)
-    settings = {"regParam": penalty / size, "elasticNetParam": 1.0, "standardization": False, "tol": 1e-5}
+    settings = {"regParam": penalty / size, "elasticNetParam": 0.5, "standardization": False, "tol": 1e-5}
     model = LogisticRegression(weightCol="weight", **settings).fit(rows)
     weights = zip(vocabulary, model.coefficients.toArray().tolist(), strict=True)
     return model.intercept, {name: weight for name, weight in weights if weight}

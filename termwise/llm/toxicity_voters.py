@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from termwise.llm.columns import let, text_or_empty
 
 TOXIC, CLEAN = 1, 0
-STEM_LETTERS = 4
+STEM_LETTERS = (4, 6)
 STEM_MARK = "-"
 # A mined term joins the first list for which the share of toxic texts among its own is surely this high.
 MINED_LISTS = {"sure": 0.8, "likely": 0.6, "possible": 0.4}
@@ -52,10 +52,12 @@ def lowered(text: Column | str) -> Column:
 def terms_of(lower_text: Column) -> Column:
     """The distinct words of a lowered text, in order, and then the stems of the longer ones."""
 
+    def stems(words: Column, letters: int) -> Column:
+        longer = F.filter(words, lambda word: F.length(word) > letters)
+        return F.array_distinct(F.transform(longer, lambda word: F.concat(word.substr(1, letters), F.lit(STEM_MARK))))
+
     def with_stems(words: Column) -> Column:
-        longer = F.filter(words, lambda word: F.length(word) > STEM_LETTERS)
-        stems = F.transform(longer, lambda word: F.concat(F.substring(word, 1, STEM_LETTERS), F.lit(STEM_MARK)))
-        return F.concat(words, F.array_distinct(stems))
+        return F.concat(words, *[stems(words, letters) for letters in STEM_LETTERS])
 
     return let(F.array_distinct(F.regexp_extract_all(lower_text, F.lit(r"[\p{L}\p{M}]+"), 0)), with_stems)
 
