@@ -80,13 +80,15 @@ def host_reputation(outcomes: DataFrame, confidence: float = 0.9, suffixes: Sequ
     )
     hosts = stored(counts.withColumns(_ancestors(F.col("host"), suffixes)))
     sums = F.sum("pages").alias("pages"), F.sum("bad_pages").alias("bad_pages")
-    overall = hosts.agg(*sums).first()
-    overall_rate = ((overall.bad_pages or 0) + 1) / ((overall.pages or 0) + 2)
+    pages, bad_pages = (total or 0 for total in hosts.agg(*sums).first())
+    rate = (bad_pages + 1) / (pages + 2)
+    overall = {"prior_rate": F.lit(rate), "prior_variance": F.lit(rate * (1 - rate) / (pages + 3))}
 
     def under(parents: DataFrame, key: str, members: DataFrame, name: str) -> DataFrame:
-        return lookup(members, parents.select(key, F.col("bad_rate").alias("prior_rate")), [key], [name])
+        priors = parents.selectExpr(key, "bad_rate AS prior_rate", "variance AS prior_variance")
+        return lookup(members, priors, [key], [name])
 
-    by_suffix = _shrink(hosts.groupBy("suffix").agg(*sums).withColumn("prior_rate", F.lit(overall_rate)))
+    by_suffix = _shrink(hosts.groupBy("suffix").agg(*sums).withColumns(overall))
     by_domain = _shrink(under(by_suffix, "suffix", hosts.groupBy("suffix", "domain").agg(*sums), "domain"))
     by_host = _shrink(under(by_domain, "domain", hosts, "host"))
     floor = F.greatest(F.col("bad_rate") - F.sqrt(F.col("variance") * (confidence / (1 - confidence))), F.lit(0.0))
@@ -153,7 +155,8 @@ def _shrink(members: DataFrame) -> DataFrame:
     """Add the posterior ``bad_rate`` and ``variance`` to one level's ``pages``, ``bad_pages`` and ``prior_rate``.
 
     A beta-binomial count of n pages varies 1 + (n - 1) * r times as much as a binomial one, where the prior's
-    strength is 1 / r - 1. The level's r is estimated by the method of moments.
+    strength is 1 / r - 1. The level's r is estimated by the method of moments. The prior's centre is itself
+    an estimate, so a member inherits its ``prior_variance`` as far as it leans on it.
     """
     members = stored(members)
     pages, bad, prior = F.col("pages").cast("double"), F.col("bad_pages"), F.col("prior_rate")
@@ -164,4 +167,5 @@ def _shrink(members: DataFrame) -> DataFrame:
     if correlation is not None:
         strength = max(1 / max(correlation, 1 / (STRONGEST_PRIOR + 1)) - 1, WEAKEST_PRIOR)
     rate = (bad + strength * prior) / (pages + strength)
-    return members.withColumns({"bad_rate": rate, "variance": rate * (1 - rate) / (pages + strength + 1)})
+    inherited = F.col("prior_variance") * (strength / (pages + strength)) ** 2
+    return members.withColumns({"bad_rate": rate, "variance": rate * (1 - rate) / (pages + strength + 1) + inherited})
