@@ -24,8 +24,8 @@ from termwise.llm.pii_candidates import KINDS, candidates, features
 from termwise.llm.tables import stored
 from termwise.sources.scratch import enable_checkpoints
 
-# A candidate is a true one if this share of it lies within an annotated span.
-MIN_INSIDE = 0.8
+# A candidate is a true one if it and an annotated span have this share of their extent in common.
+MIN_OVERLAP = 0.8
 CALIBRATION_FOLDS = 4
 
 
@@ -64,10 +64,11 @@ class Detector:
         proposed = examples.select("spans", F.xxhash64("text").alias("draw"), each)
         start, end = F.col("one.start"), F.col("one.end")
 
-        def holds_it(span: Column) -> Column:
-            return F.least(end, span["end"]) - F.greatest(start, span["start"]) >= MIN_INSIDE * (end - start)
+        def is_same(span: Column) -> Column:
+            extent = F.greatest(end, span["end"]) - F.least(start, span["start"])
+            return F.least(end, span["end"]) - F.greatest(start, span["start"]) >= MIN_OVERLAP * extent
 
-        label = F.coalesce(F.exists("spans", holds_it), F.lit(False)).cast("int").alias("label")
+        label = F.coalesce(F.exists("spans", is_same), F.lit(False)).cast("int").alias("label")
         sample = proposed.where(~F.col("one.is_base")).select("draw", "one", label)
         sample = sample.orderBy(F.xxhash64("draw", "one")).limit(max_examples)
         rows = stored(sample.select("draw", "one.kind", "label", features(F.col("one")).alias("measures")))
