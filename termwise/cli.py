@@ -14,12 +14,11 @@ from pyspark.sql import DataFrame
 
 from termwise.features.validation import validate_sources
 from termwise.functions.tiers import TierPolicy
-from termwise.jobs import evaluate, publish, score, snapshot
+from termwise.jobs import publish, rescore, score, snapshot
 from termwise.jobs.cycle import TermCycle
 from termwise.jobs.profile import profile
 from termwise.jobs.train import Search, train
 from termwise.models.preparation import ScaledPanel
-from termwise.operators.metrics import USUAL_RETURN_RATE
 from termwise.plans import evaluation, features, inputs, modelling, profiles, publishing, records, streams, tiers
 from termwise.seasons import SEASONS, Season
 from termwise.session import build_session
@@ -96,9 +95,15 @@ def _export(sources: Sources, workspace: Workspace, options: Options) -> DataFra
     return rows.groupBy("tier").count().orderBy("tier")
 
 
+def _top_up(sources: Sources, workspace: Workspace, options: Options) -> DataFrame:
+    """Tier the stored scores that a table in the reporting database lacks, and add them there."""
+    rows = publishing.top_up_database(sources, _season(options), _database(sources, options), options.table, workspace)
+    return rows.groupBy("tier").count().orderBy("tier")
+
+
 def _evaluate(sources: Sources, workspace: Workspace, options: Options) -> DataFrame:
     """After the term, judge the scores in the workspace's snapshots against actual outcomes."""
-    return evaluate.evaluate_snapshots(sources, _season(options), workspace, options.usual_rate)
+    return rescore.evaluate_snapshots(sources, _season(options), workspace, options.usual_rate)
 
 
 def _cycle(sources: Sources, workspace: Workspace, options: Options) -> DataFrame:
@@ -149,7 +154,7 @@ def _parser() -> argparse.ArgumentParser:
     season.add_argument("--training-terms", nargs="+", metavar="TERM", help="finished terms, such as 2021SP 2022SP")
     season.add_argument("--current-term", metavar="TERM", help="the term to score")
     season.add_argument("--policy", type=Path, help="JSON file with each college's tier cutoffs")
-    season.add_argument("--no-hindsight", action="store_true", help="use only what was known in each term")
+    season.add_argument("--no-hindsight", action="store_true", help="use only what each term's eve knew")
 
     search, defaults = argparse.ArgumentParser(add_help=False), Search()
     search.add_argument("--train-share", type=float, default=defaults.train_share)
@@ -167,7 +172,8 @@ def _parser() -> argparse.ArgumentParser:
     subcommands = parser.add_subparsers(required=True, dest="command")
 
     def add(run: Callable[..., DataFrame], *groups: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        command = subcommands.add_parser(run.__name__.lstrip("_"), parents=[common, *groups], help=run.__doc__)
+        name = run.__name__.lstrip("_").replace("_", "-")
+        command = subcommands.add_parser(name, parents=[common, *groups], help=run.__doc__)
         command.set_defaults(run=run)
         return command
 
@@ -181,7 +187,10 @@ def _parser() -> argparse.ArgumentParser:
     scope.add_argument("--replace", action="store_true", help="score everyone and replace the term's table")
     scope.add_argument("--against-cohort", action="store_true", help="rank new students among the whole term")
     add(_export, season, database).add_argument("--table", required=True, help="the table to replace")
-    add(_evaluate, season).add_argument("--usual-rate", type=float, default=USUAL_RETURN_RATE, help="forecast to beat")
+    add(_top_up, season, database).add_argument("--table", required=True, help="the table to add to")
+    add(_evaluate, season).add_argument(
+        "--usual-rate", type=float, help="the forecast to beat; by default the training snapshot's return rate"
+    )
     add(_cycle, season, search).add_argument("--search", action="store_true", help="compare and tune classifiers")
     sql = add(_sql)
     sql.add_argument("file", type=Path)

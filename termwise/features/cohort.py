@@ -11,15 +11,17 @@ from pyspark.sql import functions as F
 
 from termwise.functions.codes import code, flag, is_any, tidy
 from termwise.functions.terms import in_terms
+from termwise.operators.timeline import term_range
 from termwise.seasons import Season
 
 KEY = ("student_id", "start_term")
 NO_DEGREE = "NA"
+CREDIT_AREA = "SEMESTER CREDIT"
 
 
 def is_credit_row() -> Column:
     """Whether a ``student_terms`` row is an enrolment for semester credit."""
-    return (code("enrolled") == "YES") & (code("instructional_area") == "SEMESTER CREDIT")
+    return (code("enrolled") == "YES") & (code("instructional_area") == CREDIT_AREA)
 
 
 def credit_rows(student_terms: DataFrame) -> DataFrame:
@@ -45,25 +47,40 @@ def conflicting_records(records: DataFrame) -> DataFrame:
     return records.where("version != other_version")
 
 
-def cohort(records: DataFrame, student_degrees: DataFrame, seasons: Sequence[Season]) -> DataFrame:
-    """The cohort's rows from :func:`credit_records`, with every column of the credit row.
+def eligible_rows(records: DataFrame, seasons: Sequence[Season]) -> DataFrame:
+    """The :func:`credit_records` that are in the cohort unless they graduate, with every column of the credit row.
 
     Conflicting records are left out, since nobody can tell which version is right.
     """
     members = records.where("version = other_version").select(*KEY, "version.*")
-    eligible = members.where(reduce(operator.and_, _eligibility_rules(seasons).values()))
-    return eligible.join(_awards(student_degrees), ["student_id", "term_order"], "left_anti").select(*members.columns)
+    return members.where(reduce(operator.and_, _eligibility_rules(seasons).values()))
+
+
+def cohort(records: DataFrame, student_degrees: DataFrame, seasons: Sequence[Season]) -> DataFrame:
+    """The :func:`eligible_rows` without each term's graduates."""
+    eligible = eligible_rows(records, seasons)
+    staying = eligible.join(award_facts(student_degrees), ["student_id", "term_order"], "left_anti")
+    return staying.select(*eligible.columns)
+
+
+def award_facts(student_degrees: DataFrame) -> DataFrame:
+    """Every student and term in which they ``graduated``, once."""
+    return student_degrees.select("student_id", "term_order", F.lit(True).alias("graduated")).distinct()
+
+
+def graduated() -> Column:
+    """Whether the student earns a degree in this very term."""
+    return F.count("award.graduated").over(term_range(0, 0)) > 0
 
 
 def cohort_funnel(records: DataFrame, student_degrees: DataFrame, seasons: Sequence[Season]) -> DataFrame:
     """Each term's credit students by the first rule that keeps them out of the cohort, or as ``in_cohort``."""
-    awards = _awards(student_degrees).withColumn("graduated", F.lit(True))
     rows = records.selectExpr(*KEY, "version.*", "version = other_version AS consistent")
     status = F.when(~F.col("consistent"), "conflicting_rows")
     for reason, passes in _eligibility_rules(seasons).items():
         status = status.when(flag(passes) == 0, reason)
     status = status.when(F.col("graduated"), "graduated").otherwise("in_cohort")
-    judged = rows.join(awards, ["student_id", "term_order"], "left")
+    judged = rows.join(award_facts(student_degrees), ["student_id", "term_order"], "left")
     return judged.groupBy("start_term", status.alias("status")).agg(F.count("*").alias("students"))
 
 
@@ -95,7 +112,3 @@ def _eligibility_rules(seasons: Sequence[Season]) -> dict[str, Column]:
         "no_degree_declared": F.col("declared_degree") != NO_DEGREE,
         "excluded_plan": plan_allowed,
     }
-
-
-def _awards(student_degrees: DataFrame) -> DataFrame:
-    return student_degrees.select("student_id", "term_order").distinct()

@@ -7,13 +7,24 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from termwise.features import enrolment, placement, registration, support
 from termwise.features.attributes import BACKGROUND, COLLEGE_FLAGS, PROGRAMME_FLAGS, with_flags
-from termwise.features.cohort import KEY, cohort, conflicting_records, credit_records
-from termwise.functions.terms import in_aid_years, in_terms
+from termwise.features.cohort import (
+    KEY,
+    award_facts,
+    cohort,
+    conflicting_records,
+    credit_records,
+    eligible_rows,
+    graduated,
+)
+from termwise.functions.terms import in_aid_years, in_terms, term_codes
 from termwise.operators.timeline import along_timeline, own
 from termwise.seasons import SEASONS, Season
+from termwise.sources.history import PastSources
+from termwise.sources.scratch import materialize
 from termwise.sources.tables import Sources
 from termwise.sources.workspace import Workspace
 
@@ -27,17 +38,20 @@ class _History:
     """One source's part of the timeline: how it is reduced to facts and which features read them.
 
     ``bears_on`` picks the source rows that can matter to some terms, where that is known in advance.
+    ``facts`` is given those rows and then the ``side_tables``.
     """
 
     name: str
     table: str
-    facts: Callable[[DataFrame], DataFrame]
+    facts: Callable[..., DataFrame]
     features: Mapping[str, Callable[[], Column]]
     bears_on: Callable[[Sequence[str]], Column] | None = None
+    side_tables: tuple[str, ...] = ()
 
     def facts_for(self, sources: Sources, terms: Sequence[str] | None) -> DataFrame:
         rows = sources[self.table]
-        return self.facts(rows.where(self.bears_on(terms)) if self.bears_on and terms is not None else rows)
+        rows = rows.where(self.bears_on(terms)) if self.bears_on and terms is not None else rows
+        return self.facts(rows, *[sources[name] for name in self.side_tables])
 
 
 def panel_columns(season: Season) -> list[str]:
@@ -76,11 +90,7 @@ def cohort_rows(
     """
     sources.check(COHORT_TABLES)
     terms = [term for season in seasons for term in season.terms] if terms is None else terms
-    records = credit_records(sources["student_terms"], terms)
-    if quarantine:
-        name = "_".join(season.name for season in seasons)
-        quarantine.quarantine(f"conflicts/{name}", conflicting_records(records))
-    return cohort(records, sources["student_degrees"], seasons)
+    return cohort(_records(sources, seasons, terms, quarantine), sources["student_degrees"], seasons)
 
 
 def with_history(
@@ -97,7 +107,7 @@ def with_history(
     histories = _histories_for(names, seasons)
     if not histories:
         return rows
-    sources.check(history.table for history in histories)
+    sources.check(name for history in histories for name in (history.table, *history.side_tables))
     facts = {history.name: history.facts_for(sources, terms) for history in histories}
     builders = {name: build for history in histories for name, build in history.features.items()}
     return along_timeline(rows, facts, {name: builders[name]() for name in names if name in builders})
@@ -114,27 +124,48 @@ def feature_panel(
 
     Args:
         sources: The student records. Only the tables behind the wanted columns are read.
-        season: Its terms and settings.
+        season: Its terms and settings. Without hindsight, each term's cohort and features come from the
+            records as they stood on its eve, so its graduates stay. Only the outcome is today's.
         terms: Some of the season's terms; all by default. History outside them still counts.
         columns: The columns to return; :func:`panel_columns` by default.
         quarantine: Where to set conflicting student-terms aside, if anywhere.
     """
-    terms = season.terms if terms is None else tuple(terms)
+    terms = season.terms if terms is None else term_codes(terms)
     columns = columns or panel_columns(season)
-    timed = "first_reg" in columns
-    history_tables = [history.table for history in _histories_for(columns, [season])]
-    sources.check([*COHORT_TABLES, *history_tables, *(REGISTRATION_TABLES if timed else ())])
+    if season.hindsight:
+        return _panel(sources, season, terms, columns, quarantine)
+
+    def known_on_each_eve(rows: DataFrame, student: str, came: Column) -> DataFrame:
+        """Every term sees its own copy of a student, whose id starts with the term."""
+        copies = [F.when(came <= season.eve_of(term), F.concat(F.lit(term), student)) for term in terms]
+        return rows.withColumn(student, F.explode(F.array_compact(F.array(*copies).cast("array<string>"))))
 
-    members = with_flags(cohort_rows(sources, [season], terms, quarantine))
+    features = list(dict.fromkeys(name for name in (*KEY, "term_order", *columns) if name != LABEL))
+    copies = _panel(PastSources(sources, known_on_each_eve), season, terms, features, quarantine)
+    own_copies = copies.where(F.col("student_id").startswith(F.col("start_term")))
+    rows = own_copies.withColumn("student_id", F.expr("substring(student_id, length(start_term) + 1)"))
+    return with_history(rows, sources, {LABEL} & set(columns), [season]).select(*columns)
+
+
+def _panel(
+    sources: Sources, season: Season, terms: Sequence[str], columns: Sequence[str], quarantine: Workspace | None
+) -> DataFrame:
+    """Everything but the credit row itself comes from the timeline, so the wide rows are shuffled only for that."""
+    members = with_flags(eligible_rows(_records(sources, [season], terms, quarantine), [season]))
     carried = {*KEY, "term_order", "home_college", "new_student", *columns}
     needed = members.select(*[name for name in members.columns if name in carried])
-    panel = with_history(needed, sources, columns, [season], terms)
-    if timed:
-        entries = registration.credit_registrations(sources["registrations"], terms)
-        offsets = registration.registration_offsets(entries, sources["class_sections"])
-        earliest = registration.first_registrations(offsets).withColumnRenamed("term", "start_term")
-        panel = panel.join(earliest, list(KEY), "left")
-    return panel.select(*columns)
+    described = with_history(needed, sources, [*columns, "graduated"], [season], terms)
+    return described.where("NOT graduated").select(*columns)
+
+
+def _records(
+    sources: Sources, seasons: Sequence[Season], terms: Iterable[str], quarantine: Workspace | None
+) -> DataFrame:
+    records = credit_records(sources["student_terms"], terms)
+    if quarantine:
+        records, name = materialize(records), "_".join(season.name for season in seasons)
+        quarantine.quarantine(f"conflicts/{name}", conflicting_records(records))
+    return records
 
 
 def _histories_for(names: Collection[str], seasons: Sequence[Season]) -> list[_History]:
@@ -149,6 +180,10 @@ def _histories_for(names: Collection[str], seasons: Sequence[Season]) -> list[_H
     def in_own_or_current_term(terms: Sequence[str]) -> Column:
         return in_terms("term", [*terms, *[season.current_term for season in seasons]])
 
+    def earliest(log: DataFrame, sections: DataFrame) -> DataFrame:
+        offsets = registration.registration_offsets(registration.credit_registrations(log), sections)
+        return registration.first_registrations(offsets)
+
     from_terms = {
         LABEL: enrolment.retained,
         "gpa_at_start": enrolment.gpa_at_start,
@@ -166,7 +201,10 @@ def _histories_for(names: Collection[str], seasons: Sequence[Season]) -> list[_H
         "gateway_bridge_in_term": gateway_bridge_in_term,
         "gateway_bridge": gateway_bridge_now if hindsight else gateway_bridge_in_term,
     }
+    from_log = {"first_reg": registration.first_registration_in_term}
     histories = [
+        _History("award", "student_degrees", award_facts, {"graduated": graduated}),
+        _History("registration", "registrations", earliest, from_log, partial(in_terms, "term"), ("class_sections",)),
         _History("enrolment", "student_terms", enrolment.enrolment_facts, from_terms),
         _History("placement", "student_tests", placement.placement_facts, from_tests),
         _History("aid", "financial_aid", support.aid_facts, from_aid, partial(in_aid_years, "aid_year")),

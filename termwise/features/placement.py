@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from termwise.functions.codes import code_of, flag, is_any, tidy
 from termwise.operators.moments import mean_of, spread_of
 from termwise.operators.ranking import with_row_number
-from termwise.operators.skew import join_groups
+from termwise.operators.skew import lookup
 from termwise.operators.timeline import terms_to_date
+from termwise.sources.scratch import materialize
 
 # The score columns and the tests whose results they hold.
 TESTS = {
@@ -100,10 +101,11 @@ def with_z_scores(rows: DataFrame, means: Sequence[str], spreads: Sequence[str])
 
 
 def scale_within(rows: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Put the tests on one scale within each group and keep each row's best."""
+    """Put the tests on one scale within each non-null group of stored rows, and keep each row's best."""
     means, spreads = [f"_{test}_mean" for test in TESTS], [f"_{test}_spread" for test in TESTS]
     statistics = rows.groupBy(*by).agg(
         *[mean_of(test).alias(name) for test, name in zip(TESTS, means, strict=True)],
         *[spread_of(test).alias(name) for test, name in zip(TESTS, spreads, strict=True)],
     )
-    return with_z_scores(join_groups(rows, statistics, by), means, spreads).drop(*means, *spreads)
+    measured = lookup(rows, materialize(statistics), by, spread_by=rows.columns)
+    return with_z_scores(measured, means, spreads).drop(*means, *spreads)

@@ -11,6 +11,7 @@ from termwise.functions.codes import tidy
 from termwise.functions.terms import in_terms
 from termwise.operators.profiling import sketched_quartiles
 from termwise.operators.skew import lookup
+from termwise.operators.timeline import all_terms, own
 
 
 def credit_registrations(registrations: DataFrame, terms: Iterable[str] | None = None) -> DataFrame:
@@ -38,6 +39,12 @@ def first_registrations(offsets: DataFrame) -> DataFrame:
     return offsets.groupBy("student_id", "term").agg(F.min("days").alias("first_reg"))
 
 
+def first_registration_in_term() -> Column:
+    """The ``first_reg`` of the row's own term, from a timeline that holds :func:`first_registrations` of few terms."""
+    in_term = F.filter(F.collect_list("registration").over(all_terms()), lambda fact: fact["term"] == own("start_term"))
+    return F.get(in_term, 0)["first_reg"]
+
+
 def registration_timing(offsets: DataFrame) -> DataFrame:
     """Per term: exact entry counts, and sketches of the number of students and of the offsets' quartiles."""
     return offsets.groupBy("term").agg(

@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from termwise.features.panel import LABEL
 from termwise.functions.tiers import TIER_1, TIER_2, TIER_3
 from termwise.jobs import publish, snapshot
+from termwise.jobs.evaluate import WAITING, actual_outcomes, outcome_status, with_actuals
 from termwise.jobs.score import score_and_tier
-from termwise.jobs.train import Search, train, train_starter_model
+from termwise.jobs.train import Search, train, train_starter_from_snapshot
 from termwise.models.preparation import ScaledPanel
-from termwise.models.scoring import latest_model
+from termwise.models.scoring import RetentionModel, latest_version
 from termwise.operators.metrics import Tally
 from termwise.seasons import Season
 from termwise.sources.schemas import RECORD_SCHEMAS
@@ -30,6 +31,7 @@ class TermCycle:
 
     A stage reads only what earlier stages stored in the workspace and leaves a marker when it is
     done. Running again after a stop skips the marked stages and ends as an unbroken run would have.
+    Evaluation stays open while the next term has no enrolments, so a later run takes it up again.
     Without a ``search``, the season's first classifier family is fitted once.
     """
 
@@ -46,7 +48,8 @@ class TermCycle:
             done = self._folder / f"_{stage.__name__}.done"
             if not done.exists():
                 stage()
-                done.create()
+                if stage != self.evaluate or not self._is_waiting():
+                    done.create()
         return self.workspace.report(f"{self._topic}/colleges")
 
     def build_features(self) -> None:
@@ -57,17 +60,18 @@ class TermCycle:
         self._store("features", panel.current_features())
 
     def train_model(self) -> None:
-        """Train from the snapshot and save the model."""
+        """Train from the snapshot, save the model and note which version is this run's."""
         if self.search:
             train(self.workspace, self.season, self.search)
         else:
-            rows = materialize(snapshot.read_training_snapshot(self.workspace, self.season))
-            scaler = snapshot.read_snapshot_scaler(self.workspace, self.season)
-            train_starter_model(rows, scaler, self.season, self.workspace)
+            train_starter_from_snapshot(self.workspace, self.season)
+        version = latest_version(self.workspace, self.season)
+        self._model_note.write(version.path.removeprefix(self.workspace.folder.path).lstrip("/"))
 
     def score_students(self) -> None:
-        """Score and tier the current term with the saved model, and write the scored snapshot."""
-        model, rescale = latest_model(self.workspace, self.season), not self.season.scale_with_current_term
+        """Score and tier the current term with this run's own model, and write the scored snapshot."""
+        model = RetentionModel.load(self.workspace.folder / self._model_note.first_line())
+        rescale = not self.season.scale_with_current_term
         self._store("tiers", score_and_tier(self._stored("features"), model, self.season, rescale))
         snapshot.scored_snapshots(self.workspace, self.season).write(self._stored("tiers"), self.workspace.run_date)
 
@@ -80,11 +84,20 @@ class TermCycle:
             publish.replace_terms(self._stored("tiers"), [term], self.workspace, term, run=run)
 
     def evaluate(self) -> None:
-        """Report against the outcomes known on the run date."""
-        tiered = self._stored("tiers")
-        tally = Tally.of(tiered, ["start_term"])
-        reports = {"colleges": _college_summary(tiered), "metrics": tally.metrics(), "calibration": tally.calibration()}
+        """Report against the outcomes that the sources show now. A waiting term gets no metrics."""
+        tiered = materialize(with_actuals(self._stored("tiers"), actual_outcomes(self.sources, [self.season])))
+        reports = {"colleges": _college_summary(tiered), "status": outcome_status(tiered, self.sources)}
         self.workspace.write_reports(self._topic, reports)
+        if not self._is_waiting():
+            tally = Tally.of(tiered, ["start_term"])
+            self.workspace.write_reports(self._topic, {"metrics": tally.metrics(), "calibration": tally.calibration()})
+
+    def _is_waiting(self) -> bool:
+        return any(term.status == WAITING for term in self.workspace.report(f"{self._topic}/status").collect())
+
+    @property
+    def _model_note(self) -> Location:
+        return self._folder / "_model.txt"
 
     @property
     def _folder(self) -> Location:

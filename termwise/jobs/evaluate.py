@@ -7,16 +7,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termwise.features.cohort import KEY
+from termwise.features.cohort import KEY, credit_rows
 from termwise.features.panel import LABEL, cohort_rows, with_history
 from termwise.functions.scores import predicted_label
-from termwise.jobs import snapshot
+from termwise.functions.terms import next_main_term
 from termwise.jobs.train import model_and_current_features
 from termwise.models.preparation import model_columns
-from termwise.models.scoring import RetentionModel, latest_model
+from termwise.models.scoring import RetentionModel
 from termwise.operators.metrics import USUAL_RETURN_RATE, Tally
-from termwise.operators.tiering import first_scores, tier_outcomes
+from termwise.operators.tiering import tier_outcomes
 from termwise.seasons import SEASONS, Season
+from termwise.sources.history import PastSources
 from termwise.sources.schemas import DOUBLE, INT, TEXT, declare
 from termwise.sources.scratch import small_table
 from termwise.sources.tables import Sources
@@ -29,6 +30,7 @@ STORED_SCORE = (*KEY, "home_college", "score_1")
 BRIER_COLUMNS = ("brier", "brier_reference", "brier_skill")
 SUMMARY_COLUMNS = ("students", "unmatched", "tp", "fp", "fn", "tn", "accuracy", "precision", "recall", "auc")
 OBSERVED_RANGE_BINS = 9
+WAITING, POSTING = "waiting", "posting"
 
 
 def actual_outcomes(sources: Sources, seasons: Sequence[Season] = SEASONS, attributes: Sequence[str] = ()) -> DataFrame:
@@ -37,6 +39,18 @@ def actual_outcomes(sources: Sources, seasons: Sequence[Season] = SEASONS, attri
     return with_history(members, sources, [LABEL], seasons).drop("term_order")
 
 
+def outcome_status(rows: DataFrame, sources: Sources) -> DataFrame:
+    """Per ``start_term`` of the rows: the ``next_term_students`` with a credit row so far, and a ``status``.
+
+    While there are none, the term is ``waiting``, and its outcomes read as if everyone had left.
+    """
+    terms = rows.select("start_term").distinct().withColumn("term", next_main_term(F.col("start_term")))
+    enrolled = credit_rows(sources["student_terms"]).groupBy("term").agg(F.count_distinct("student_id").alias("posted"))
+    posted = F.coalesce("posted", F.lit(0))
+    status = F.when(posted > 0, POSTING).otherwise(WAITING).alias("status")
+    return terms.join(enrolled, "term", "left").select("start_term", status, posted.alias("next_term_students"))
+
+
 def with_actuals(scores: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Add the predicted ``label``, ``in_cohort`` and the actual ``retained`` to one score per student and term.
 
@@ -80,6 +94,7 @@ def evaluate_stored_scores(
         "summary": metrics.select("start_term", *SUMMARY_COLUMNS, *briers),
         "confusion": tally.confusion_matrix(),
         "calibration": tally.calibration(),
+        "status": outcome_status(tally.counts, sources),
     }
     if "tier" in scores.columns:
         reports["tiers"] = tier_outcomes(reconciled)
@@ -99,27 +114,29 @@ def training_beside_production(
     )
 
 
-def evaluate_snapshots(
-    sources: Sources, season: Season, workspace: Workspace, usual_rate: float = USUAL_RETURN_RATE
-) -> DataFrame:
-    """Judge a workspace's own scoring runs as :func:`evaluate_stored_scores` does.
+def evaluate_posted_outcomes(scores: DataFrame, sources: Sources, workspace: Workspace) -> DataFrame:
+    """Judge each main term's stored first scores by the enrolments loaded by the run date, and write that report.
 
-    If there is a training snapshot, the saved model also scores that and the scored snapshots again,
-    which compares the two on the features as they stood then, not as the sources show them now.
+    A term that is still waiting has no figures.
     """
-    columns = model_columns(season)
-    stored = snapshot.scored_snapshots(workspace, season).read(snapshot.scored_schema(season))
-    given = first_scores(stored, keep=["tier", *[name for name in columns if name not in STORED_SCORE]])
-    summary = evaluate_stored_scores(given, sources, season, workspace, usual_rate)
-
-    model, snapshot_dates = latest_model(workspace, season), snapshot.training_snapshots(workspace, season).dates()
-    if model and snapshot_dates:
-        topic = f"evaluation/{season.current_term}"
-        training = snapshot.read_training_snapshot(workspace, season, snapshot_dates[-1])
-        features = training.select(*columns).union(workspace.report(f"{topic}/reconciled").select(*columns))
-        comparison = training_beside_production(model, features, season, usual_rate)
-        workspace.write_report(f"{topic}/train_vs_production", comparison)
-    return summary
+    known = PastSources.on(sources, workspace.run_date, with_degrees=True)
+    seen = scores.where((F.col("run_date") <= workspace.run_date) & next_main_term(F.col("start_term")).isNotNull())
+    figures = {
+        "unmatched": F.count_if(F.col("in_cohort") == 0),
+        "retained_count": F.count_if(F.col(LABEL) == 1),
+        "brier": F.avg((F.col("score_1") - F.col(LABEL)) ** 2),
+    }
+    judged = with_actuals(seen, actual_outcomes(known)).groupBy("start_term")
+    terms = judged.agg(F.count("*").alias("students"), *[figure.alias(name) for name, figure in figures.items()])
+    report = outcome_status(seen, known).join(terms, "start_term").select(
+        F.lit(workspace.run_date).alias("as_of"),
+        "start_term",
+        "status",
+        "students",
+        "next_term_students",
+        *[F.when(F.col("status") == POSTING, F.col(name)).alias(name) for name in figures],
+    )
+    return workspace.write_report("posted_outcomes", report)
 
 
 def evaluate_saved_model(sources: Sources, season: Season, workspace: Workspace) -> DataFrame:
@@ -135,5 +152,6 @@ def evaluate_saved_model(sources: Sources, season: Season, workspace: Workspace)
         "metrics": tally.metrics(),
         "confusion": tally.confusion_matrix(),
         "calibration": tally.calibration(OBSERVED_RANGE_BINS, observed_range=True, lowest_edge=True),
+        "status": outcome_status(tally.counts, sources),
     }
     return workspace.write_reports(topic, reports)["calibration"]

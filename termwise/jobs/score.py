@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from termwise.functions.codes import code
 from termwise.jobs import publish
 from termwise.jobs.snapshot import scored_schema, scored_snapshots, scoring_columns
 from termwise.jobs.train import model_and_current_features
@@ -75,7 +76,8 @@ def score_whole_term(
 
 
 def _report_tiers(workspace: Workspace, season: Season, by: list[str]) -> None:
-    """Write how many students the term's published table now holds in each tier."""
-    published = workspace.published.read([season.current_term])
+    """Write how many students the term's published table now holds in each tier, however rows spell it."""
+    canonical = {"hc": code("hc"), "tier": F.initcap(code("tier"))}
+    published = workspace.published.read([season.current_term]).withColumns(canonical)
     counts = published.groupBy(*by).agg(F.count_distinct("student_id").alias("students"))
     workspace.write_report(f"tier_counts/{season.current_term}", counts)

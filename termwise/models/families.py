@@ -30,15 +30,20 @@ class Family:
     search_space: Mapping[str, Sequence[object]]
 
 
-# Every level of every boosted tree is a pass over the data, so those trees are few and shallow and
-# take long steps. A forest grows all its trees in the same passes and can afford to go deeper.
+# The iterative learners stop on a tolerance. This only guards against one that never would.
+MOST_ROUNDS = 1_000
+
+# Every level of every boosted tree is a pass over the data, so those trees are shallow and take
+# long steps. A forest grows all its trees in the same passes and can afford to go deeper.
 FAMILIES = {
     "logistic": Family(
         LogisticRegression,
-        {"regParam": 0.001, "tol": 1e-4},
+        {"regParam": 0.001, "tol": 1e-4, "maxIter": MOST_ROUNDS},
         {"regParam": (0.0001, 0.0003, 0.001, 0.003, 0.01, 0.03, 0.1), "elasticNetParam": (0.0, 0.25, 0.5, 1.0)},
     ),
-    "linear_svm": Family(LinearSVC, {"regParam": 0.01, "maxIter": 15}, {"regParam": (0.001, 0.01, 0.1, 1.0)}),
+    "linear_svm": Family(
+        LinearSVC, {"regParam": 0.01, "tol": 1e-3, "maxIter": MOST_ROUNDS}, {"regParam": (0.001, 0.01, 0.1, 1.0)}
+    ),
     "naive_bayes": Family(NaiveBayes, {"modelType": "gaussian"}, {}),
     "decision_tree": Family(
         DecisionTreeClassifier,
@@ -52,7 +57,7 @@ FAMILIES = {
     ),
     "boosted_trees": Family(
         GBTClassifier,
-        {"maxIter": 15, "maxDepth": 2, "stepSize": 0.4, "maxBins": 16, "minInstancesPerNode": 10},
+        {"maxIter": MOST_ROUNDS, "maxDepth": 2, "stepSize": 0.4, "maxBins": 16, "minInstancesPerNode": 10},
         {"maxDepth": (2, 3), "stepSize": (0.2, 0.3, 0.4, 0.5), "minInstancesPerNode": (5, 20, 50)},
     ),
 }

@@ -1,77 +1,80 @@
-"""Odds ratios from a logistic regression that is fitted to full precision.
-
-Coefficients that people will quote need more digits than scoring does. Spark ML's L-BFGS is slow
-to pin down those of rare flags; with a few dozen inputs, Newton's method needs about six passes.
-In each, every task sums its rows' loss, gradient and curvature, and Spark adds the sums up.
-"""
+"""What a logistic regression says about each input and each student."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+import math
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termwise.functions.codes import quoted
-from termwise.session import ship_with_tasks
+from termwise.operators.moments import moments
 from termwise.sources.scratch import small_table
 
-ship_with_tasks(__name__)
-
-MOST_PASSES = 100
-# Newton's method doubles the correct digits with each step, so one this short leaves about twelve.
-FINAL_STEP = 1e-6
+INTERCEPT = "intercept"
 
 
-def odds_ratios(rows: DataFrame, inputs: Sequence[str], label: str, penalty: float = 1.0) -> DataFrame:
-    """How one unit of each input multiplies the odds of a 1, and the odds at zero as ``intercept``.
+def coefficients(rows: DataFrame, inputs: Sequence[str], label: str, penalty: float = 1.0) -> dict[str, float]:
+    """The coefficient of each input, and the ``intercept``, to full precision.
 
     Minimises the summed log loss plus ``penalty`` times half the squared coefficients, leaving the
-    intercept free. Unless both labels occur there is no optimum, and no rows are returned.
+    intercept free. A constant input gets 0. Unless both labels occur there is no optimum, and no entries.
     """
-    names, ratios = [*inputs, "intercept"], []
-    if rows.select(label).distinct().count() == 2:
-        design = rows.selectExpr(*[f"CAST({name} AS DOUBLE)" for name in (*map(quoted, inputs), "1", quoted(label))])
-        coefficients = _minimise(design, np.append(np.full(len(inputs), penalty), 0.0))
-        ratios = list(zip(names, np.exp(coefficients).tolist(), strict=True))
+    measured = moments(rows, [*inputs, label])
+    if label not in measured or measured[label].std == 0:
+        return {}
+    rate = measured[label].mean
+    fitted = {**dict.fromkeys(inputs, 0.0), INTERCEPT: math.log(rate / (1 - rate))}
+    if varying := [name for name in inputs if measured[name].std > 0]:
+        vector = array_to_vector(F.array(*map(quoted, varying)).cast("array<double>"))
+        examples = rows.select(vector.alias("features"), F.col(quoted(label)).alias("label")).persist()
+        try:
+            fitted.update(zip([*varying, INTERCEPT], _fit(examples, penalty), strict=True))
+        finally:
+            examples.unpersist()
+    return fitted
+
+
+def odds_ratios(rows: DataFrame, inputs: Sequence[str], label: str, penalty: float = 1.0) -> DataFrame:
+    """How one unit of each input multiplies the odds of a 1, and the odds at zero as ``intercept``."""
+    ratios = [(name, math.exp(value)) for name, value in coefficients(rows, inputs, label, penalty).items()]
     return small_table(rows.sparkSession, ratios, "feature string, odds_ratio double")
 
 
-def _minimise(design: DataFrame, penalties: np.ndarray) -> np.ndarray:
-    size = len(penalties)
-    accepted, step, lowest_loss = np.zeros(size), np.zeros(size), np.inf
-    for _ in range(MOST_PASSES):
-        trial = accepted + step
-        sums = _sums_at(design, trial)
-        loss = sums[0] + penalties @ trial**2 / 2
-        if loss > lowest_loss * (1 + 1e-12):
-            step /= 2
-            continue
-        gradient = sums[1 : size + 1] + penalties * trial
-        curvature = sums[size + 1 :].reshape(size, size) + np.diag(penalties)
-        accepted, step, lowest_loss = trial, -np.linalg.solve(curvature, gradient), loss
-        if np.abs(step).max() < FINAL_STEP:
-            return accepted + step
-    raise RuntimeError(f"the logistic regression did not converge in {MOST_PASSES} passes")
-
-
-def _sums_at(design: DataFrame, coefficients: np.ndarray) -> np.ndarray:
-    """The loss, the gradient and the flattened curvature, summed over all rows."""
-
-    def sum_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros(1 + len(coefficients) + len(coefficients) ** 2)
-        for batch in batches:
-            *columns, labels = (column.to_numpy() for column in batch.columns)
-            values = np.stack(columns)
-            margins = coefficients @ values
-            softplus = np.logaddexp(0, margins)
-            chances = np.exp(margins - softplus)
-            loss = np.sum(softplus - labels * margins)
-            curvature = (values * (chances * (1 - chances))) @ values.T
-            sums += np.concatenate([[loss], values @ (chances - labels), curvature.ravel()])
-        yield pa.RecordBatch.from_pydict({"entry": np.arange(len(sums)), "value": sums})
-
-    totals = design.mapInArrow(sum_task, "entry bigint, value double").groupBy("entry").agg(F.sum("value"))
-    return np.array([value for _, value in sorted(totals.collect())])
+def lowest_effects(training: DataFrame, rows: DataFrame, inputs: Sequence[str], label: str, count: int) -> DataFrame:
+    """Each row ``count`` times, with the ``feature`` in each ``place`` by ascending effect, and its ``score_1``.
+
+    An effect is the input's coefficient times its distance from the training mean, and ``odds_factor``
+    is what that does to the odds. Without :func:`coefficients` there are no rows.
+    """
+    fitted, measured = coefficients(training, inputs, label), moments(training, inputs)
+    if not fitted:
+        rows, inputs = rows.limit(0), []
+    weights, means = [fitted[name] for name in inputs], [measured[name].mean for name in inputs]
+    average_margin = fitted.get(INTERCEPT, 0.0) + math.sumprod(weights, means)
+    parts = zip(inputs, weights, means, strict=True)
+    effects = F.array(*[F.struct(weight * (F.col(quoted(name)) - mean), F.lit(name)) for name, weight, mean in parts])
+    ranked = rows.withColumn("_effects", F.sort_array(effects.cast("array<struct<effect: double, feature: string>>")))
+    margin = F.aggregate("_effects.effect", F.lit(average_margin), lambda total, effect: total + effect)
+    scored = ranked.withColumn("score_1", 1 / (1 + F.exp(-margin)))
+    reasons = scored.select("*", F.posexplode(F.slice("_effects", 1, count)).alias("place", "_reason"))
+    named = {"place": F.col("place") + 1, "feature": F.col("_reason.feature"), "odds_factor": F.exp("_reason.effect")}
+    return reasons.withColumns(named).drop("_effects", "_reason")
+
+
+def _fit(examples: DataFrame, penalty: float) -> list[float]:
+    """The coefficients and then the intercept.
+
+    L-BFGS leaves those of rare flags uncertain in the seventh digit, which reweighted least squares does not.
+    But that scales its penalty by the summed variance of the forecasts, so it needs the first fit's.
+    """
+    rough = LogisticRegression(regParam=penalty / examples.count(), standardization=False, tol=1e-14, maxIter=300)
+    chance = vector_to_array("probability")[1]
+    variance = rough.fit(examples).transform(examples).agg(F.sum(chance * (1 - chance))).first()[0]
+    exact = GeneralizedLinearRegression(family="binomial", regParam=penalty / variance, tol=1e-11, maxIter=100)
+    model = exact.fit(examples)
+    return [*model.coefficients.toArray().tolist(), model.intercept]

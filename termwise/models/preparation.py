@@ -21,7 +21,7 @@ from termwise.features.cohort import KEY
 from termwise.features.panel import LABEL, feature_panel, panel_columns
 from termwise.features.placement import BEST_SCORE, SCALED, TESTS, with_z_scores
 from termwise.operators.moments import Moments, moments, moments_by
-from termwise.operators.ranking import top_rows, with_position
+from termwise.operators.ranking import running_totals, top_rows
 from termwise.operators.skew import lookup
 from termwise.seasons import Season
 from termwise.sources.scratch import materialize
@@ -36,8 +36,6 @@ SCALER_FILE, PREPARER_FILE = "scaler.json", "preparer.json"
 NOT_INPUTS = (*KEY, "home_college", "gateway_bridge", *TESTS, *SCALED)
 # The inputs that are not 0/1 flags.
 MEASURES = ("gpa_at_start", "gpa_cumulative", "count_tests", "first_reg", "age", BEST_SCORE)
-# Colleges beyond the most frequent ones share one flag, which keeps stray remarks out of the model.
-MOST_COLLEGES = 10
 
 NO_VALUES = Moments(mean=0.0, std=0.0, filled_share=0.0)
 
@@ -91,25 +89,32 @@ class InputPreparer(_FittedValues):
     Attributes:
         fills: Each numeric input, in order, with its training mean, or 0 if it had no value.
         scales: The standard deviations of the inputs to standardise. Where one is 0, so is the input.
-        colleges: The colleges that get a flag of their own, most frequent first; often none.
+        colleges: The entries of the :func:`college_list` that get a flag of their own, in its order, each
+            with its number of training rows. Rare and unseen colleges share a last flag. Often empty.
     """
 
     fills: dict[str, float]
     scales: dict[str, float]
-    colleges: list[str]
+    colleges: dict[str, int]
 
     @classmethod
-    def fitted_to(cls, rows: DataFrame, season: Season) -> InputPreparer:
-        """Take the values that the season asks for from training rows."""
-        return cls.fitted_per_subset(rows.withColumn("subset", F.lit(0)), season, subsets=1)[0]
+    def fitted_to(cls, rows: DataFrame, season: Season, colleges: DataFrame | None = None) -> InputPreparer:
+        """Take the values that the season asks for from training rows and, if it is at hand, their college list."""
+        listed = None if colleges is None else colleges.withColumn("subset", F.lit(0))
+        return cls.fitted_per_subset(rows.withColumn("subset", F.lit(0)), season, 1, listed)[0]
 
     @classmethod
-    def fitted_per_subset(cls, rows: DataFrame, season: Season, subsets: int) -> list[InputPreparer]:
+    def fitted_per_subset(
+        cls, rows: DataFrame, season: Season, subsets: int, listed: DataFrame | None = None
+    ) -> list[InputPreparer]:
         """One preparer for each value of the rows' ``subset`` column, from 0, all fitted in one pass."""
         names = input_columns(season)
         standardised = [name for name in names if season.standardise_inputs and name in MEASURES]
         measured = moments_by(rows, names, F.col("subset"))
-        colleges = _frequent_colleges(rows) if season.college_input else defaultdict(list)
+        colleges = defaultdict(dict)
+        if season.college_input:
+            listed = college_list(rows, ["subset"]) if listed is None else listed
+            colleges = _flagged_colleges(listed, season.rare_college_share)
 
         def fitted(subset: int) -> InputPreparer:
             found = {name: measured[subset].get(name, NO_VALUES) for name in names}
@@ -143,13 +148,13 @@ class InputPreparer(_FittedValues):
 
     def filled_college(self) -> Column:
         """The home college, or the most frequent one where it is missing."""
-        return F.coalesce("home_college", *map(F.lit, self.colleges[:1]))
+        return F.coalesce("home_college", F.lit(max(self.colleges, key=self.colleges.get, default=None)))
 
     def vector(self, numbers: Column) -> Column:
         """The ``features`` vector from an array of numeric inputs and the row's college."""
         if self.colleges:
             college = self.filled_college()
-            flags = [*[college == name for name in self.colleges], ~college.isin(self.colleges)]
+            flags = [*[college == name for name in self.colleges], ~college.isin(*self.colleges)]
             numbers = F.concat(numbers, F.array(*flags).cast("array<double>"))
         return array_to_vector(numbers).alias(FEATURES, metadata={"ml_attr": {"num_attrs": len(self.feature_names)}})
 
@@ -199,27 +204,31 @@ def of_terms(rows: DataFrame, terms: Iterable[str]) -> DataFrame:
     return rows.where(F.col("start_term").isin(*terms))
 
 
-def college_list(training_rows: DataFrame) -> DataFrame:
-    """Every distinct college with its ``college_index``, from 0 in code point order.
+def college_list(training_rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Every college with its ``college_index``, from 0 in code point order, its ``students`` and their ``share``.
 
     Remarks pasted into the college column make this list grow with the data, so it stays a table.
     """
-    colleges = training_rows.select("home_college").where("home_college IS NOT NULL").distinct()
-    numbered = with_position(colleges, [], ["home_college"], "college_index")
-    return numbered.withColumn("college_index", F.col("college_index").cast("int"))
+    named = training_rows.where("home_college IS NOT NULL").groupBy(*by, "home_college")
+    counts = named.agg(F.count("*").alias("students"), F.lit(1).alias("colleges"))
+    return running_totals(counts, by, ["home_college"], ["students", "colleges"]).selectExpr(
+        *by, "home_college", "int(colleges_before) AS college_index", "students", "students / students_total AS share"
+    )
 
 
 def with_college_index(rows: DataFrame, colleges: DataFrame) -> DataFrame:
     """Add each row's place in a :func:`college_list`. Any other college gets the next free one."""
-    return lookup(rows, colleges, ["home_college"], spread_by=KEY).fillna(colleges.count(), "college_index")
+    places = colleges.select("home_college", "college_index")
+    return lookup(rows, places, ["home_college"], spread_by=KEY).fillna(colleges.count(), "college_index")
 
 
-def _frequent_colleges(rows: DataFrame) -> dict[int, list[str]]:
-    counts = rows.where("home_college IS NOT NULL").groupBy("subset", "home_college").count()
-    leaders = top_rows(counts, ["subset"], [F.desc("count"), "home_college"], MOST_COLLEGES, "place")
-    colleges = defaultdict(list)
-    for row in sorted(leaders.collect(), key=lambda row: row.place):
-        colleges[row.subset].append(row.home_college)
+def _flagged_colleges(listed: DataFrame, rare_share: float) -> dict[int, dict[str, int]]:
+    """Per subset, the at most 1 / ``rare_share`` colleges that are not rare, and the most frequent in any case."""
+    most_frequent = top_rows(listed, ["subset"], [F.desc("students"), "college_index"], 1, "place").drop("place")
+    flagged = listed.where(F.col("share") >= rare_share).union(most_frequent)
+    colleges = defaultdict(dict)
+    for row in sorted(flagged.collect(), key=lambda row: row.college_index):
+        colleges[row.subset][row.home_college] = row.students
     return colleges
 
 

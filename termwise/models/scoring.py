@@ -47,14 +47,16 @@ class RetentionModel:
         With ``rescale``, test scores are standardised afresh over these rows instead of with the
         saved statistics, so a student's score also depends on who else is in the batch.
         """
-        scaler = PlacementScaler.fitted_to(rows) if rescale else self.scaler
-        prepared = self.preparer.transform(scaler.transform(rows))
-        return with_probability(prepared, self.classifier, name).drop(FEATURES)
+        return self._with_probability(self._scaled(rows, rescale), name)
 
     def score(self, rows: DataFrame, rescale: bool = False) -> DataFrame:
         """Add ``score_1``, the probability to four decimals, its complement ``score_0`` and ``label``."""
+        return self.score_scaled(self._scaled(rows, rescale))
+
+    def score_scaled(self, rows: DataFrame) -> DataFrame:
+        """Like :meth:`score`, for rows that bring their own z-scores, as those of a snapshot do."""
         score = F.round("_probability", SCORE_DECIMALS)
-        scored = self.with_probability(rows, "_probability", rescale).withColumns(
+        scored = self._with_probability(rows, "_probability").withColumns(
             {"label": predicted_label(score), "score_0": F.round(1 - score, SCORE_DECIMALS), "score_1": score}
         )
         return scored.drop("_probability")
@@ -72,21 +74,41 @@ class RetentionModel:
         classifier = getattr(classification, (folder / CLASSIFIER_TYPE_FILE).first_line()).load(folder.path)
         return cls(PlacementScaler.load(folder / SCALER_FILE), InputPreparer.load(folder / PREPARER_FILE), classifier)
 
+    def _scaled(self, rows: DataFrame, rescale: bool) -> DataFrame:
+        return (PlacementScaler.fitted_to(rows) if rescale else self.scaler).transform(rows)
+
+    def _with_probability(self, scaled: DataFrame, name: str) -> DataFrame:
+        return with_probability(self.preparer.transform(scaled), self.classifier, name).drop(FEATURES)
+
 
-def save_model(model: RetentionModel, workspace: Workspace, season: Season) -> RetentionModel:
-    """Save a model for the season's current term under the run date, and return the saved copy."""
-    versions = CommitLog(workspace.dated("models", season.current_term))
+def save_model(model: RetentionModel, workspace: Workspace, season: Season, trial: str | None = None) -> RetentionModel:
+    """Save a model for the season's current term under the run date, and return the saved copy.
+
+    A model with a ``trial`` name is kept apart, where no scoring job looks for it.
+    """
+    versions = CommitLog(_model_folder(workspace, season, trial) / workspace.run_date.isoformat())
     folder = versions.next_folder()
     model.save(folder)
     versions.seal(folder, {"training_terms": season.training_terms, "hindsight": season.hindsight})
     return RetentionModel.load(folder)
 
 
-def latest_model(workspace: Workspace, season: Season) -> RetentionModel | None:
-    """The current term's newest completely saved model as of the run date, if there is one."""
-    for day in reversed((workspace.folder / "models" / season.current_term).children()):
-        if day.name <= workspace.run_date.isoformat() and (version := CommitLog(day).latest()):
-            if version.note["hindsight"] != season.hindsight:
-                raise ValueError(f"{version.folder.path} was trained with hindsight={version.note['hindsight']}")
-            return RetentionModel.load(version.folder)
+def latest_version(workspace: Workspace, season: Season, trial: str | None = None) -> Location | None:
+    """The folder of the newest complete model, as of the run date, that was trained on the season's terms."""
+    for day in reversed(_model_folder(workspace, season, trial).children()):
+        for version in CommitLog(day).newest_first() if day.name <= workspace.run_date.isoformat() else ():
+            if set(version.note["training_terms"]) == set(season.training_terms):
+                if version.note["hindsight"] != season.hindsight:
+                    raise ValueError(f"{version.folder.path} was trained with hindsight={version.note['hindsight']}")
+                return version.folder
     return None
+
+
+def latest_model(workspace: Workspace, season: Season, trial: str | None = None) -> RetentionModel | None:
+    """The model in the :func:`latest_version`, if there is one."""
+    folder = latest_version(workspace, season, trial)
+    return folder and RetentionModel.load(folder)
+
+
+def _model_folder(workspace: Workspace, season: Season, trial: str | None) -> Location:
+    return workspace.folder / (f"trial_models/{trial}" if trial else "models") / season.current_term

@@ -8,7 +8,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.ml.classification import ClassificationModel
+from pyspark.ml.classification import ClassificationModel, GBTClassificationModel, GBTClassifier
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,13 +21,14 @@ from termwise.models.scoring import RetentionModel
 from termwise.operators.sampling import SEED
 from termwise.seasons import Season
 from termwise.session import together
-from termwise.sources.scratch import materialize
+from termwise.sources.scratch import enable_checkpoints, materialize
 
 # Declaring both classes saves every fit a pass, and holds even when a fold has only one of them.
 TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
-SMALLEST_PARTITION_ROWS = 20_000
-LARGEST_PARTITION_ROWS = 500_000
+PARTITION_ROWS = 25_000
+# However many rows there are, a tree that lowers the loss by a smaller share ends boosting.
+LEAST_RELATIVE_GAIN = 1e-4
 
 
 class NoTrainingRows(ValueError):
@@ -55,12 +56,15 @@ class TrainingSet:
             self.examples.unpersist()
 
     def fit(self, candidate: Candidate, seed: int = SEED) -> ClassificationModel:
-        """Fit one classifier."""
+        """Fit one classifier. Boosting stops on a tolerance unless the candidate fixes ``maxIter``."""
         if candidate.family in ("logistic", "naive_bayes") and not self.has_both_outcomes:
             # These forget which single outcome they saw. A tree with one leaf gives the constant forecast.
             candidate = Candidate("decision_tree")
+        estimator = candidate.estimator(seed)
         with self.cached() as examples:
-            return candidate.estimator(seed).fit(examples)
+            if isinstance(estimator, GBTClassifier) and "maxIter" not in candidate.settings:
+                return _boost_to_tolerance(estimator, examples)
+            return estimator.fit(examples)
 
 
 def as_examples(rows: DataFrame, preparer: InputPreparer, search: int = 0) -> DataFrame:
@@ -111,13 +115,26 @@ def fit_model(
     return RetentionModel(scaler, whole.preparer, whole.fit(candidate or Candidate(season.families[0]), seed))
 
 
+def _boost_to_tolerance(trees: GBTClassifier, examples: DataFrame) -> GBTClassificationModel:
+    """Add trees until one lowers the examples' summed log loss by under 2 per leaf, as it could by chance.
+
+    Spark stops at the first round that its validation rows don't reward. Held-out rows would make that
+    a matter of luck, so it watches the fit's own, and the tolerance stands in for holding rows out.
+    """
+    enable_checkpoints(examples.sparkSession)
+    by_chance = 2 * 2 ** trees.getMaxDepth() / (examples.count() * math.log(2))
+    watched = examples.withColumn("watched", F.explode(F.lit([False, True])))
+    return trees.fit(
+        watched, {trees.validationIndicatorCol: "watched", trees.validationTol: max(by_chance, LEAST_RELATIVE_GAIN)}
+    )
+
+
 def _laid_out(examples: DataFrame, preparer: InputPreparer, rows: int, positives: int) -> TrainingSet:
     """Arrange examples by key alone, because tree learners sample by partition and position.
 
-    The same rows then give the same model on any cluster. Learners make many short passes, so small
-    sets get few partitions: their number grows with the root of the size until they are full.
+    The same rows then give the same model on any cluster.
     """
-    partitions = math.ceil(max(math.sqrt(rows / SMALLEST_PARTITION_ROWS), rows / LARGEST_PARTITION_ROWS))
+    partitions = math.ceil(rows / PARTITION_ROWS)
     spread = examples.repartition(partitions, "id", "copy_number")
     arranged = spread.sortWithinPartitions(F.xxhash64("id"), "id", "copy_number").select(
         preparer.vector(F.col("vector")), F.col("label").cast("double").alias("label", metadata=TWO_CLASSES)

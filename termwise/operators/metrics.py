@@ -72,7 +72,7 @@ class Tally:
         return self if self.is_stored else Tally(materialize(self.counts), self.by, is_stored=True)
 
     def metrics(
-        self, auc: bool = True, usual_rate: float = USUAL_RETURN_RATE, threshold: float = DECISION_THRESHOLD
+        self, auc: bool = True, usual_rate: float | Column = USUAL_RETURN_RATE, threshold: float = DECISION_THRESHOLD
     ) -> DataFrame:
         """One row per group with its confusion counts, the ratios built on them and Brier scores.
 
@@ -108,13 +108,16 @@ class Tally:
             "try_divide(tp, tp + fp) AS `precision`",
         )
 
-    def calibration(self, bins: int = 10, observed_range: bool = False, lowest_edge: bool = False) -> DataFrame:
+    def calibration(
+        self, bins: int = 10, observed_range: bool = False, lowest_edge: bool = False, confusion: bool = False
+    ) -> DataFrame:
         """Forecast and actual return rates in equal bins that hold ``lo < score <= hi``.
 
         Args:
             bins: The number of bins, counted from 1. Empty ones stay, with null means.
             observed_range: Span each group's lowest to highest score instead of 0 to 1.
             lowest_edge: List the scores at the very bottom, which are in no bin, as bin 0.
+            confusion: Add each bin's ``tp``, ``fp``, ``fn`` and ``tn``.
         """
         if observed_range:
             counts = self.stored().counts
@@ -129,6 +132,7 @@ class Tally:
                 F.sum(students).alias("students"),
                 F.sum("positives").alias("retained"),
                 F.sum(students * predicted_label(score)).alias("predicted"),
+                F.sum(F.col("positives") * predicted_label(score)).alias("hits"),
                 F.sum(students * score).alias("scores"),
             ).alias("sums")
         )
@@ -140,7 +144,7 @@ class Tally:
         def edge(number: Column) -> Column:
             return F.when(number >= bins, high).otherwise(low + F.greatest(number, F.lit(0)) * (high - low) / bins)
 
-        return every_bin.select(
+        table = every_bin.select(
             *self.by,
             "bin",
             edge(F.col("bin") - 1).alias("lo"),
@@ -150,6 +154,12 @@ class Tally:
             F.expr("coalesce(sums[bin].predicted, 0) AS predicted_count"),
             F.expr("sums[bin].scores / sums[bin].students AS mean_score"),
             F.expr("sums[bin].retained / sums[bin].students AS retained_rate"),
+            F.expr("coalesce(sums[bin].hits, 0) AS tp"),
+        )
+        if not confusion:
+            return table.drop("tp")
+        return table.selectExpr("*", "predicted_count - tp AS fp", "retained_count - tp AS fn").withColumn(
+            "tn", F.expr("students - tp - fp - fn")
         )
 
     def _running(self, measures: list[str]) -> DataFrame:

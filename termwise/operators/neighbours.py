@@ -16,7 +16,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from termwise.operators.ranking import top_rows
@@ -125,8 +125,17 @@ def _search_cells(points: DataFrame, cell_sizes: list[float], dimensions: int, k
         )
         visitors = _route(visitors, boxes, parent_size, _boxes_within_reach)
 
-    visits = visitors.where("cell != home").drop("home").repartition(partitions, "cell").groupBy("cell")
-    elsewhere = visits.cogroup(cells.groupBy("cell")).applyInArrow(
+    visits = materialize(visitors.where("cell != home").drop("home"))
+    crowded = visits.groupBy("cell").agg(F.ceil(F.count("*") / POINTS_PER_SHARD).cast("int").alias("shards"))
+    crowded, shards = materialize(crowded.where("shards > 1")), F.coalesce("shards", F.lit(1))
+
+    def sharded(rows: DataFrame, shard: Column) -> GroupedData:
+        """A much-visited cell receives its visitors in shards, each with its own copy of the members."""
+        spread = lookup(rows, crowded, ["cell"], ["point"]).withColumn("shard", shard).drop("shards")
+        return spread.repartition(partitions, "cell", "shard").groupBy("cell", "shard")
+
+    guests = sharded(visits, F.floor(F.col("draw") * shards).cast("int"))
+    elsewhere = guests.cogroup(sharded(points, F.explode(F.sequence(F.lit(0), shards - 1)))).applyInArrow(
         lambda askers, members: _search_other_cell(askers, members, k),
         f"cell string, point bigint, {found}",
     )
@@ -146,7 +155,7 @@ def _route(
     shards = math.ceil(cell_size / POINTS_PER_SHARD)
     partitions = shuffle_partitions(points)
 
-    def sharded(rows: DataFrame) -> DataFrame:
+    def sharded(rows: DataFrame) -> GroupedData:
         return rows.repartition(partitions, "cell", "shard").groupBy("cell", "shard")
 
     def send(rows: pa.Table, guide: pa.Table) -> pa.Table:

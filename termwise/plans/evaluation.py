@@ -2,23 +2,32 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import date
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termwise.features.cohort import KEY
 from termwise.features.panel import COHORT_TABLES, LABEL
 from termwise.functions.tiers import PERCENTILE_POLICY, TierPolicy
-from termwise.jobs import evaluate
+from termwise.jobs import evaluate, rescore
 from termwise.jobs.evaluate import BRIER_COLUMNS, OBSERVED_RANGE_BINS, actual_outcomes, with_actuals
+from termwise.models.calibration import CALIBRATED, recalibrate
 from termwise.operators.metrics import USUAL_RETURN_RATE, Tally
 from termwise.operators.tiering import first_scores, tier_outcomes
 from termwise.plans.tiers import tiered_with_override
 from termwise.seasons import FALL, SPRING, Season
+from termwise.session import concurrently
+from termwise.sources.scratch import materialize
 from termwise.sources.tables import Sources
 from termwise.sources.workspace import Workspace
 
 SUBGROUP_DIMENSIONS = ("home_college", "gender", "ethnicity", "full_or_part_time")
 CALIBRATION_COLUMNS = ("start_term", "bin", "lo", "hi", "students", "mean_score", "retained_rate")
+# Scoring day of the spring, midsummer, and a day after the fall's enrolments are in.
+EVALUATION_DAYS = (date(2023, 2, 3), date(2023, 7, 1), date(2023, 10, 1))
 
 
 def join_actuals(spark: SparkSession, data_dir: str, *, workspace: Workspace | None = None) -> DataFrame:
@@ -42,6 +51,46 @@ def evaluate_job_fall(
     return calibration.drop("start_term", "retained_rate")
 
 
+def evaluate_snapshots_job(
+    spark: SparkSession, data_dir: str, *, season: Season = SPRING, workspace: Workspace | None = None
+) -> DataFrame:
+    """Score the stored training and production snapshots again, and set their calibration and metrics side by side.
+
+    A workspace that lacks the model or a snapshot gets it first. What is there stays as it is.
+    """
+    sources, workspace = Sources(spark, data_dir), workspace or Workspace(spark)
+    return rescore.compare_snapshots(rescore.complete_workspace(sources, season, workspace), sources, season, workspace)
+
+
+def evaluate_as_outcomes_post(
+    spark: SparkSession, data_dir: str, *, days: Sequence[date] = EVALUATION_DAYS, workspace: Workspace | None = None
+) -> DataFrame:
+    """Each scored term as some days saw it: still waiting for next-term enrolments, or judged by those posted."""
+    sources, scores = _stored_scores(spark, data_dir)
+    scores, workspace = materialize(scores), workspace or Workspace(spark)
+
+    def report_on(day: date) -> DataFrame:
+        return evaluate.evaluate_posted_outcomes(scores, sources, workspace.on(day))
+
+    return reduce(DataFrame.union, concurrently(spark, report_on, sorted(set(days))))
+
+
+def rescore_past_runs(
+    spark: SparkSession, data_dir: str, *, season: Season = SPRING, workspace: Workspace | None = None
+) -> DataFrame:
+    """The saved model's score beside each stored one, from the student's records as their run date knew them."""
+    rescored = rescore.rescore_runs(Sources(spark, data_dir), season, workspace or Workspace(spark))
+    shown = (season.gpa_column, "first_reg", "count_tests", "ft", "pell_eligible")
+    return rescored.select("student_id", "run_date", "stored_score", LABEL, "rebuilt", *shown, "new_score")
+
+
+def recalibrate_scores(spark: SparkSession, data_dir: str, *, workspace: Workspace | None = None) -> DataFrame:
+    """Each stored score, corrected by how often similar ones came true in earlier years of the same season."""
+    sources, scores = _stored_scores(spark, data_dir)
+    judged = with_actuals(scores, actual_outcomes(sources)).select(*KEY, "score_1", LABEL)
+    return recalibrate(judged, workspace or Workspace(spark)).select(*KEY, "score_1", "history_rows", CALIBRATED)
+
+
 def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy, precision, recall, F1, kappa and MCC of each term's yes-or-no predictions."""
     metrics = _term_tally(spark, data_dir).metrics(auc=False)

@@ -1,6 +1,13 @@
 """The evaluation queries in plain DuckDB SQL, from the textbook formulas over single students."""
 
-from termwise.plans.features_sql import COHORT_MEMBERS, COHORT_ROWS, NEXT_TERM_LABEL
+from termwise.plans.features_sql import (
+    COHORT_MEMBERS,
+    COHORT_ROWS,
+    CREDIT_ROWS,
+    NEXT_TERM_LABEL,
+    SPRING_FEATURES,
+    as_known,
+)
 from termwise.plans.tiers_sql import FIRST_SCORES, OVERRIDDEN_TIERS
 
 SCORES_WITH_ACTUALS = f"""
@@ -105,3 +112,35 @@ SELECT start_term, t.home_college, tier, count(*) AS students, count(*) FILTER (
 FROM ({OVERRIDDEN_TIERS}) t JOIN ({SCORES_WITH_ACTUALS}) USING (student_id, start_term)
 GROUP BY start_term, t.home_college, tier
 """
+
+
+def _posted_outcomes(day: str) -> str:
+    terms = f"""
+    SELECT start_term, count(*) AS students, count(*) FILTER (in_cohort = 0) AS unmatched,
+           count(*) FILTER (retained = 1) AS retained_count, avg((score_1 - retained) ** 2) AS brier,
+           (SELECT count(DISTINCT student_id) FROM ({CREDIT_ROWS}) c WHERE c.term = if(
+               start_term LIKE '%SP', left(start_term, 4) || 'FA', printf('%04dSP', left(start_term, 4)::INT + 1)
+           )) AS posted
+    FROM ({SCORES_WITH_ACTUALS}) JOIN (SELECT student_id, start_term, run_date FROM ({FIRST_SCORES}))
+    USING (student_id, start_term)
+    WHERE run_date <= {day} AND start_term SIMILAR TO '[0-9]{{4}}(SP|FA)' GROUP BY start_term
+    """
+    return f"""
+    SELECT {day} AS as_of, start_term, if(posted > 0, 'posting', 'waiting') AS status, students,
+           posted AS next_term_students, if(posted > 0, COLUMNS('unmatched|retained_count|brier'), NULL)
+    FROM ({as_known(terms, day, with_degrees=True)})
+    """
+
+
+POSTED_OUTCOMES = " UNION ALL ".join(_posted_outcomes(f"DATE '2023-{day}'") for day in ("02-03", "07-01", "10-01"))
+
+_SPRING_RUNS = f"SELECT student_id, run_date FROM ({FIRST_SCORES}) WHERE start_term = '2023SP'"
+_OWN_RUN_DATE = f"(SELECT run_date FROM ({_SPRING_RUNS}) r WHERE r.student_id = student)"
+
+INPUTS_ON_RUN_DATES = f"""
+SELECT student_id, run_date, score_1 AS stored_score, s.retained, (ft IS NOT NULL)::INT AS rebuilt,
+       gpa_at_start, first_reg, count_tests, ft, pell_eligible
+FROM (SELECT * FROM ({SCORES_WITH_ACTUALS}) WHERE start_term = '2023SP') s
+JOIN ({_SPRING_RUNS}) USING (student_id)
+LEFT JOIN ({as_known(SPRING_FEATURES, _OWN_RUN_DATE)}) USING (student_id, start_term)
+"""

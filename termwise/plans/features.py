@@ -29,7 +29,11 @@ def features_fall(
 
 
 def features_without_hindsight(spark: SparkSession, data_dir: str, *, season: Season = FALL) -> DataFrame:
-    """A whole feature table from only what was known when each term began, for honest backtests."""
+    """A whole feature table from only what was known when each term began, for honest backtests.
+
+    Records, tests and aid count if they were loaded by the term's eve, and registrations if they were entered by
+    then. The term's graduates stay. Section start dates and programme markers have no load time and are today's.
+    """
     return feature_panel(Sources(spark, data_dir), season.without_hindsight())
 
 

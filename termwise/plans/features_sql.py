@@ -191,8 +191,8 @@ SELECT student_id, term_order, COLUMNS('_scaled$'), max_placement_score
 FROM ({with_z_scores(BEST_SCORES_TO_DATE, "PARTITION BY term_order")})
 """
 
-ALL_FEATURES = f"""
-SELECT student_id, start_term, gpa_at_start, gpa_cumulative, retained, new_student, ptest_exists,
+ALL_FEATURES_BY_ORDER = f"""
+SELECT student_id, start_term, term_order, gpa_at_start, gpa_cumulative, retained, new_student, ptest_exists,
        aleks, sat_english, sat_math, act_composite, cccrtw, count_tests, test_waiver,
        home_college, COLUMNS('^hc_'), first_reg, gender_male, gender_unknown, age, COLUMNS('^eth_'),
        star_status, deg_cert, deg_terminal, ft, ever_early_college, athletic_indicator, pell_eligible, gateway_bridge
@@ -206,13 +206,50 @@ JOIN ({BEST_SCORES_TO_DATE}) USING (student_id, term_order)
 LEFT JOIN (SELECT * RENAME (term AS start_term) FROM ({FIRST_REGISTRATION})) USING (student_id, start_term)
 """
 
+ALL_FEATURES = f"SELECT * EXCLUDE (term_order) FROM ({ALL_FEATURES_BY_ORDER})"
+
 SPRING_FEATURES = f"SELECT * EXCLUDE (gpa_cumulative) FROM ({ALL_FEATURES}) WHERE start_term LIKE '%SP'"
 
 FALL_FEATURES = f"SELECT * EXCLUDE (gpa_at_start, gateway_bridge) FROM ({ALL_FEATURES}) WHERE start_term LIKE '%FA'"
 
+
+def as_known(query: str, day: str, with_degrees: bool = False) -> str:
+    """A query over the records as a day knew them. ``day`` is SQL and may refer to the row's ``student``."""
+
+    def known(table: str, student: str = "student_id", came: str = "loaded_at") -> str:
+        rows = f"SELECT *, {student} AS student FROM {table}"
+        return f"SELECT * EXCLUDE (student) FROM ({rows}) WHERE {came}::DATE <= {day}"
+
+    return f"""
+    WITH student_terms AS (
+        SELECT * EXCLUDE (loaded_at) FROM ({known("student_term_loads")})
+        QUALIFY loaded_at = max(loaded_at) OVER (
+            PARTITION BY student_id, upper(rtrim(term, ' ')), upper(rtrim(instructional_area, ' '))
+        )
+    ),
+    student_tests AS ({known("student_test_loads")}),
+    financial_aid AS ({known("financial_aid_loads")}),
+    registrations AS ({known("main.registrations", "colleague_id", "status_date")}),
+    student_degrees AS (SELECT * FROM main.student_degrees WHERE {with_degrees})
+    SELECT * FROM ({query})
+    """
+
+
+_FEATURES_TO_DATE = f"""
+SELECT f.* REPLACE (early_college_to_date AS ever_early_college)
+FROM ({ALL_FEATURES_BY_ORDER}) f JOIN ({FEATURES_AS_OF_TERM}) USING (student_id, start_term)
+"""
+
+_FALLS_ON_THEIR_EVES = " UNION ALL ".join(
+    f"""SELECT * FROM ({as_known(_FEATURES_TO_DATE, f"DATE '{year}-08-19'")}) WHERE start_term = '{year}FA'"""
+    for year in range(2018, 2023)
+)
+
 FALL_FEATURES_WITHOUT_HINDSIGHT = f"""
-SELECT f.* EXCLUDE (gpa_cumulative, gateway_bridge) REPLACE (early_college_to_date AS ever_early_college)
-FROM ({ALL_FEATURES}) f JOIN ({FEATURES_AS_OF_TERM}) USING (student_id, start_term) WHERE start_term LIKE '%FA'
+SELECT * EXCLUDE (term_order, gpa_cumulative, gateway_bridge) REPLACE (EXISTS (
+    SELECT 1 FROM ({CREDIT_TERMS}) n WHERE n.student_id = f.student_id AND n.term_order = f.term_order::BIGINT + 1
+)::INT AS retained)
+FROM ({_FALLS_ON_THEIR_EVES}) f
 """
 
 PERSISTENCE_CURVE = f"""

@@ -72,8 +72,8 @@ def prepared_features_fall(spark: SparkSession, data_dir: str, *, workspace: Wor
     """The fall model's inputs for all terms: gaps filled, and the college's place among the training colleges."""
     workspace = workspace or Workspace(spark)
     panel = ScaledPanel.build(Sources(spark, data_dir), FALL, model_columns(FALL))
-    prepared = _prepared(panel, workspace)
     colleges = workspace.write_report(f"colleges/{FALL.current_term}", college_list(panel.training_rows()))
+    prepared = _prepared(panel, workspace, colleges)
     return with_college_index(prepared, colleges).select(*prepared.columns, "college_index")
 
 
@@ -106,10 +106,10 @@ def smote_oversample(spark: SparkSession, data_dir: str, *, season: Season = FAL
     )
 
 
-def _prepared(panel: ScaledPanel, workspace: Workspace) -> DataFrame:
+def _prepared(panel: ScaledPanel, workspace: Workspace, colleges: DataFrame | None = None) -> DataFrame:
     """Fit and save the preparation on the training rows, then apply it to all terms."""
     training = panel.training_rows()
-    preparer = InputPreparer.fitted_to(training, panel.season)
+    preparer = InputPreparer.fitted_to(training, panel.season, colleges)
     folder = workspace.dated("preparation", panel.season.current_term)
     panel.scaler.save(folder / SCALER_FILE)
     preparer.save(folder / PREPARER_FILE)

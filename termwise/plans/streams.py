@@ -11,7 +11,7 @@ from termwise.plans.tiers import tier_by_percentile
 from termwise.seasons import SEASONS, SPRING, Season
 from termwise.sources.tables import Sources
 from termwise.sources.workspace import Workspace
-from termwise.streaming import placement, registrations, scores
+from termwise.streaming import cohort, placement, registrations, scores
 from termwise.streaming.runner import Pace
 
 CATCH_UP = Pace()
@@ -64,3 +64,10 @@ def stream_outcome_monitor(
     """Forecast and actual returns per college and tier, kept current as next-term enrolments are posted."""
     tiered = tier_by_percentile(spark, data_dir)
     return scores.monitor_outcomes(Sources(spark, data_dir), tiered, workspace or Workspace(spark), pace)
+
+
+def stream_cohort_roster(
+    spark: SparkSession, data_dir: str, *, pace: Pace = CATCH_UP, workspace: Workspace | None = None
+) -> DataFrame:
+    """Each term's cohort, kept current as student records are opened, edited and corrected."""
+    return cohort.track_roster(Sources(spark, data_dir), SEASONS, workspace or Workspace(spark), pace)

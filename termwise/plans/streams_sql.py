@@ -1,6 +1,13 @@
 """The streams' final tables in plain DuckDB SQL, computed in one batch."""
 
-from termwise.plans.features_sql import BEST_SCORE_COLUMNS, CREDIT_ROWS, FIRST_REGISTRATION, TESTS
+from termwise.plans.features_sql import (
+    BEST_SCORE_COLUMNS,
+    COHORT_MEMBERS,
+    CREDIT_ROWS,
+    FIRST_REGISTRATION,
+    TESTS,
+    as_known,
+)
 from termwise.plans.publishing_sql import unpublished
 from termwise.plans.tiers_sql import PERCENTILE_TIERS, VALID_SCORES
 
@@ -31,3 +38,12 @@ SELECT start_term, home_college, tier, count(*) AS students, sum(score_1) AS exp
        )) AS returned
 FROM ({PERCENTILE_TIERS}) t GROUP BY start_term, home_college, tier
 """
+
+CURRENT_ROSTER = f"""
+SELECT *, (
+    SELECT max(loaded_at)::DATE FROM student_term_loads l
+    WHERE l.student_id = m.student_id AND upper(rtrim(l.term, ' ')) = m.start_term
+      AND upper(rtrim(l.instructional_area, ' ')) = 'SEMESTER CREDIT'
+) AS loaded_on
+FROM ({as_known(COHORT_MEMBERS, "'infinity'::DATE", with_degrees=True)}) m
+"""

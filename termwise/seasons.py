@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from dataclasses import dataclass, replace
+from datetime import date
 
 from termwise.functions.codes import code_of
 from termwise.functions.terms import term_codes
@@ -22,16 +23,20 @@ class Season:
             ``gpa_cumulative`` for the term's own, which is final only once the term has ended.
         families: Classifier families on the leaderboard. The first is the default one.
         policy: Each college's tier cutoffs.
+        eve: The month and day, in a term's year, by which no class of the term has begun.
         excluded_plans: Academic plans left out of the cohort. If any is given, so is a null plan.
         gateway_bridge_feature: Whether the feature table carries the programme flag.
         scale_with_current_term: Whether test scores are put on one scale over all terms together.
             Otherwise the training terms and the current term are each scaled on their own.
         standardise_inputs: Whether the model sees its measures as z-scores.
         college_input: Whether the model also sees the home college as a category.
+        rare_college_share: Colleges with less than this share of the training rows, which are mostly
+            stray remarks, share one flag. Every other college has its own.
         balance_classes: Whether training adds synthetic students of the rarer outcome.
         tuned_family: The family to tune, or ``None`` for the leaderboard's winner.
-        hindsight: Whether early college counts in later terms too and the current term's
-            programme markers apply to earlier terms.
+        tuning_folds: The folds on which that family's settings are compared.
+        hindsight: Whether features come from the records as they stand today, rather than as they
+            stood on each term's eve.
     """
 
     name: str
@@ -40,13 +45,16 @@ class Season:
     gpa_column: str
     families: tuple[str, ...]
     policy: TierPolicy
+    eve: tuple[int, int]
     excluded_plans: tuple[str, ...] = ()
     gateway_bridge_feature: bool = False
     scale_with_current_term: bool = False
     standardise_inputs: bool = False
     college_input: bool = False
+    rare_college_share: float = 0.001
     balance_classes: bool = False
     tuned_family: str | None = None
+    tuning_folds: int = 10
     hindsight: bool = True
 
     def __post_init__(self) -> None:
@@ -60,6 +68,10 @@ class Season:
         """The training terms and the current term."""
         return term_codes([*self.training_terms, self.current_term])
 
+    def eve_of(self, term: str) -> date:
+        """The last day whose records count as known when a term of this season begins."""
+        return date(int(term[:4]), *self.eve)
+
     def with_terms(self, training_terms: Iterable[str] | None = None, current_term: str | None = None) -> Season:
         """The same routine for other terms, such as next year's."""
         return replace(
@@ -80,6 +92,7 @@ SPRING = Season(
     gpa_column="gpa_at_start",
     families=("logistic", "naive_bayes", "decision_tree", "random_forest", "boosted_trees"),
     policy=PERCENTILE_POLICY,
+    eve=(1, 10),
     excluded_plans=("Communications Technology-AAS", "Electric Construction Tech-AAS"),
     gateway_bridge_feature=True,
     scale_with_current_term=True,
@@ -93,9 +106,11 @@ FALL = Season(
     gpa_column="gpa_cumulative",
     families=("boosted_trees", "random_forest"),
     policy=MIXED_POLICY,
+    eve=(8, 19),
     college_input=True,
     balance_classes=True,
     tuned_family="boosted_trees",
+    tuning_folds=5,
 )
 
 SEASONS = (SPRING, FALL)

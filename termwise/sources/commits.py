@@ -8,11 +8,12 @@ the table as it was. Nothing is ever deleted. Each table expects one writer at a
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import islice
 from typing import Any
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -21,6 +22,7 @@ from termwise.sources.storage import Location
 
 COMMIT = "commit"
 NOTE_FILE = "_commit.json"
+DELETED = "_deleted"
 
 
 @dataclass(frozen=True)
@@ -49,6 +51,10 @@ class CommitLog:
         """The newest finished commit, if there is one."""
         return next(self.newest_first(), None)
 
+    def unfinished(self) -> list[Location]:
+        """The folders of writers that have stopped, or have not finished yet."""
+        return [folder for folder in self._attempts().values() if not (folder / NOTE_FILE).exists()]
+
     def next_folder(self) -> Location:
         """An unused folder for the next commit."""
         return self.folder / f"{COMMIT}={max(self._attempts(), default=0) + 1}"
@@ -82,9 +88,9 @@ class KeyedTable:
         self._keys = list(keys)
         self._compact_after = compact_after
 
-    def upsert(self, rows: DataFrame) -> None:
-        """Insert or replace rows, of which there must be at most one per key."""
-        self._log.write(rows.select(*self._schema.names), {"whole_table": False})
+    def upsert(self, rows: DataFrame, deleted: Column | bool = False) -> None:
+        """Insert or replace rows, at most one per key. Where ``deleted`` holds, remove the row's key instead."""
+        self._log.write(rows.select(*self._schema.names, F.lit(deleted).alias(DELETED)), {"whole_table": False})
         if len(self._live_commits()) >= self._compact_after:
             self._log.write(self.read(), {"whole_table": True})
 
@@ -97,12 +103,12 @@ class KeyedTable:
         spark, commits = self._log.folder.spark, self._live_commits()
         if not commits:
             return small_table(spark, [], self._schema.toDDL())
-        reader = spark.read.schema(self._schema).option("basePath", self._log.folder.path)
-        rows = reader.parquet(*[commit.folder.path for commit in commits])
+        reader = spark.read.schema(f"{self._schema.toDDL()}, {DELETED} boolean")
+        rows = reader.option("basePath", self._log.folder.path).parquet(*[commit.folder.path for commit in commits])
         if len(commits) > 1:
             age = F.row_number().over(Window.partitionBy(*self._keys).orderBy(F.desc(COMMIT)))
             rows = rows.withColumn("_age", age).where("_age = 1")
-        return rows.select(*self._schema.names)
+        return rows.where(f"{DELETED} IS NOT TRUE").select(*self._schema.names)
 
     def _live_commits(self) -> list[Commit]:
         live = []
@@ -111,3 +117,29 @@ class KeyedTable:
             if commit.note["whole_table"]:
                 break
         return live
+
+
+class BatchLog:
+    """What each micro-batch of one stream wrote. A batch that is replayed after a stop is not written again."""
+
+    def __init__(self, folder: Location, schema: StructType) -> None:
+        self._log = CommitLog(folder)
+        self._schema = schema
+
+    def add(self, rows: DataFrame, batch: int) -> None:
+        """Write one batch's rows. Earlier rows are not read."""
+        latest = self._log.latest()
+        if latest is None or latest.note["batch"] < batch:
+            self._log.write(rows.select(*self._schema.names), {"batch": batch})
+
+    def read(self) -> DataFrame:
+        """The rows of all batches so far."""
+        return self._read(self._log.newest_first())
+
+    def read_last(self) -> DataFrame:
+        """The rows of the newest batch alone."""
+        return self._read(islice(self._log.newest_first(), 1))
+
+    def _read(self, commits: Iterable[Commit]) -> DataFrame:
+        reader = self._log.folder.spark.read.schema(self._schema).option("recursiveFileLookup", True)
+        return reader.parquet(*[commit.folder.path for commit in commits])

@@ -16,10 +16,16 @@ from termwise.sources.storage import Location
 
 SCHEMA = SCHEMAS["published_scores"]
 TERM_FOLDER = "term_key"
+# Text that is no term can take any number of values, so all of it shares one folder.
+MALFORMED = "malformed"
+MALFORMED_FOLDER = f"{TERM_FOLDER}={MALFORMED}"
 
 
 class PublishedScores:
-    """Published rows by term. Every append or replacement appears all at once or not at all."""
+    """Published rows by term. Every append or replacement appears all at once or not at all.
+
+    Terms are given in any spelling, as a few names or as a table of one column.
+    """
 
     def __init__(self, folder: Location) -> None:
         self._spark = folder.spark
@@ -43,13 +49,28 @@ class PublishedScores:
         """Add rows and leave all earlier ones as they are."""
         self._write(rows, {"replaces": []})
 
-    def replace(self, terms: Iterable[str], rows: DataFrame, run: str | None = None) -> None:
+    def replace(self, terms: Iterable[str] | DataFrame, rows: DataFrame, run: str | None = None) -> None:
         """Make ``rows`` the whole content of the given terms, even of those that get no row."""
-        self._write(rows, {"replaces": self._folder_names(terms), "run": run})
-
-    def read(self, terms: Iterable[str] | None = None) -> DataFrame:
+        terms = self._codes(terms)
+        replaced = _folder_names(terms)
+        if MALFORMED_FOLDER in replaced:
+            others = self._read_folders([MALFORMED_FOLDER]).join(terms, code("term") == F.col("code"), "left_anti")
+            rows = others.unionByName(rows, allowMissingColumns=True)
+        self._write(rows, {"replaces": replaced, "run": run})
+
+    def read(self, terms: Iterable[str] | DataFrame | None = None) -> DataFrame:
         """The rows of some or all terms as of now. Later changes don't affect the result."""
-        wanted = None if terms is None else self._folder_names(terms)
+        if terms is None:
+            return self._read_folders(None)
+        terms = self._codes(terms)
+        wanted = _folder_names(terms)
+        rows = self._read_folders([name for name in wanted if name != MALFORMED_FOLDER])
+        if MALFORMED_FOLDER not in wanted:
+            return rows
+        malformed = self._read_folders([MALFORMED_FOLDER])
+        return rows.union(malformed.join(terms, code("term") == F.col("code"), "left_semi"))
+
+    def _read_folders(self, wanted: list[str] | None) -> DataFrame:
         folders: list[Location] = []
         replaced: set[str] = set()
         for commit in self._log.newest_first():
@@ -61,14 +82,18 @@ class PublishedScores:
         return self._spark.read.schema(SCHEMA).parquet(*paths)
 
     def _write(self, rows: DataFrame, note: dict[str, object]) -> None:
-        self._log.write(rows.withColumn(TERM_FOLDER, _term_key()), note, partition_by=[TERM_FOLDER])
+        self._log.write(rows.withColumn(TERM_FOLDER, _term_key(code("term"))), note, partition_by=[TERM_FOLDER])
+
+    def _codes(self, terms: Iterable[str] | DataFrame) -> DataFrame:
+        if not isinstance(terms, DataFrame):
+            terms = small_table(self._spark, [(term,) for term in terms], "term string")
+        return terms.select(code(terms.columns[0]).alias("code")).distinct()
+
 
-    def _folder_names(self, terms: Iterable[str]) -> list[str]:
-        keys = small_table(self._spark, [(term,) for term in terms], "term string").select(_term_key())
-        return [f"{TERM_FOLDER}={key}" for (key,) in keys.collect()]
+def _folder_names(codes: DataFrame) -> list[str]:
+    """The folders that hold the terms: one per term of the calendar at most, and one for all the rest."""
+    return [f"{TERM_FOLDER}={key}" for (key,) in codes.select(_term_key(F.col("code"))).distinct().collect()]
 
 
-def _term_key() -> Column:
-    """The same folder name for all spellings of a term. Text that is no term gets a digest."""
-    term = code("term")
-    return F.when(is_well_formed(term), term).otherwise(F.md5(term))
+def _term_key(term: Column) -> Column:
+    return F.when(is_well_formed(term), term).otherwise(MALFORMED)

@@ -77,8 +77,19 @@ RECORD_SCHEMAS = {
     "service_indicators": declare(student_id=TEXT, term=TEXT, reason=TEXT),
 }
 
+# For some record tables, the log that says when each row reached the source database.
+LOAD_LOGS = {
+    "student_terms": "student_term_loads",
+    "student_tests": "student_test_loads",
+    "financial_aid": "financial_aid_loads",
+}
+
 SCHEMAS = {
     **RECORD_SCHEMAS,
+    **{
+        log: StructType([*RECORD_SCHEMAS[table], StructField("loaded_at", TimestampNTZType())])
+        for table, log in LOAD_LOGS.items()
+    },
     "score_snapshots": declare(student_id=TEXT, start_term=TEXT, run_date=DATE, home_college=TEXT, score_1=DOUBLE),
     "published_scores": declare(student_id=TEXT, term=TEXT, retention_score=TEXT, tier=TEXT, hc=TEXT),
 }

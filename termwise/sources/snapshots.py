@@ -10,12 +10,13 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date
 from functools import reduce
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from termwise.sources.commits import CommitLog
 from termwise.sources.schemas import TEXT, SchemaMismatch
 from termwise.sources.scratch import small_table
 from termwise.sources.storage import Location
@@ -36,6 +37,10 @@ WRITE_OPTIONS = {
 }
 
 
+class UnfinishedSnapshot(RuntimeError):
+    """A snapshot was begun for a date, but none was ever finished."""
+
+
 class _Layout(NamedTuple):
     """How a file was written. Stating its line end keeps carriage returns inside values intact."""
 
@@ -48,43 +53,70 @@ class SnapshotArchive:
     """A folder of snapshots with a header, each named by its run date as ``YYYY-MM-DD``.
 
     Text survives unchanged. Null is an empty field and the empty string is ``""``. Single files
-    saved by other tools, such as ``scores_2023-02-03.csv``, are read too.
+    saved by other tools, such as ``scores_2023-02-03.csv``, are read too. A rewrite goes beside
+    the old copy and takes its place only once it is complete, so a stop never loses a snapshot.
     """
 
     folder: Location
 
-    def write(self, rows: DataFrame, run_date: date, part: str | None = None) -> None:
-        """Write one date's snapshot, replacing only that date's, or only the named part of it."""
-        snapshot = self.folder / f"{RUN_DATE}={run_date.isoformat()}"
-        rows.write.mode("overwrite").options(**WRITE_OPTIONS).csv((snapshot / part if part else snapshot).path)
+    def write(self, rows: DataFrame, run_date: date, part: str | None = None, details: object = None) -> None:
+        """Write one date's snapshot, or a named part that lies beside it. It replaces only its namesake.
+
+        ``details`` are a few values that belong to the rows. They are kept as JSON and replaced with them.
+        """
+        version = self._log.next_folder()
+        rows.write.options(**WRITE_OPTIONS).csv((version / f"{RUN_DATE}={run_date.isoformat()}").path)
+        self._log.seal(version, {"part": part, "details": details})
 
     def write_runs(self, rows: DataFrame) -> None:
         """Write a snapshot for every ``run_date`` in the rows and leave other dates alone."""
-        writer = rows.write.mode("overwrite").options(**WRITE_OPTIONS, partitionOverwriteMode="dynamic")
-        writer.partitionBy(RUN_DATE).csv(self.folder.path)
+        version = self._log.next_folder()
+        rows.write.options(**WRITE_OPTIONS).partitionBy(RUN_DATE).csv(version.path)
+        self._log.seal(version, {"part": None, "details": None})
 
-    def dates(self) -> list[date]:
-        """The run dates that have a snapshot, oldest first."""
-        return sorted({run_date for run_date, _ in self._snapshots()})
+    def dates(self, until: date = date.max) -> list[date]:
+        """The run dates that have a finished snapshot, oldest first."""
+        return sorted({run_date for run_date, _ in self._snapshots() if run_date <= until})
+
+    def details(self, run_date: date) -> Any:
+        """The details that a date's newest snapshot was written with."""
+        for version in self._log.newest_first():
+            if run_date in dict(_dated_children(version.folder)):
+                return version.note["details"]
+        raise FileNotFoundError(f"{self.folder.path} has no snapshot of {run_date} with details")
 
     def read(self, schema: StructType, dates: Iterable[date] | None = None) -> DataFrame:
         """Some or all snapshots with the declared columns, plus ``run_date`` taken from their names.
 
         A leading unnamed index column is dropped. Any other header that differs from ``schema``
-        raises :class:`SchemaMismatch`, and a value of the wrong type fails the read.
+        raises :class:`SchemaMismatch`, and a value of the wrong type fails the read. A wanted date
+        whose only write failed raises :class:`UnfinishedSnapshot`.
         """
-        wanted = None if dates is None else set(dates)
+        snapshots = self._snapshots()
+        finished = {run_date for run_date, _ in snapshots}
+        begun = {run_date for version in self._log.unfinished() for run_date, _ in _dated_children(version)}
+        wanted = finished | begun if dates is None else set(dates)
+        if failed := wanted & (begun - finished):
+            raise UnfinishedSnapshot(f"the snapshot of {min(failed)} in {self.folder.path} was never finished")
         paths_by_layout = defaultdict(list)
-        for run_date, snapshot in self._snapshots():
-            if (wanted is None or run_date in wanted) and (file := snapshot.any_file()):
+        for run_date, snapshot in snapshots:
+            if run_date in wanted and (file := snapshot.any_file()):
                 paths_by_layout[_layout_of(file, schema)].append(snapshot.path)
         if not paths_by_layout:
             return small_table(self.folder.spark, [], f"{schema.toDDL()}, {RUN_DATE} date")
         return reduce(DataFrame.union, [self._load(paths, schema, layout) for layout, paths in paths_by_layout.items()])
 
+    @property
+    def _log(self) -> CommitLog:
+        return CommitLog(self.folder)
+
     def _snapshots(self) -> list[tuple[date, Location]]:
-        named = [(re.findall(DATE_IN_NAME, child.name), child) for child in self.folder.children()]
-        return [(date.fromisoformat(found[-1]), child) for found, child in named if found]
+        """Other tools' snapshots, and the newest finished version of each date and part."""
+        newest = {}
+        for version in self._log.newest_first():
+            for run_date, snapshot in _dated_children(version.folder):
+                newest.setdefault((run_date, version.note["part"]), (run_date, snapshot))
+        return [*_dated_children(self.folder), *newest.values()]
 
     def _load(self, paths: list[str], schema: StructType, layout: _Layout) -> DataFrame:
         stored = StructType([StructField("_index", TEXT), *schema]) if layout.indexed else schema
@@ -96,6 +128,11 @@ class SnapshotArchive:
         return reader.csv(paths, lineSep=layout.line_end).select(*schema.names, run_date.alias(RUN_DATE))
 
 
+def _dated_children(folder: Location) -> list[tuple[date, Location]]:
+    named = [(re.findall(DATE_IN_NAME, child.name), child) for child in folder.children()]
+    return [(date.fromisoformat(found[-1]), child) for found, child in named if found]
+
+
 def _layout_of(file: Location, schema: StructType) -> _Layout:
     line = file.first_line().removeprefix("\ufeff")
     header = next(csv.reader([line]))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from termwise.session import concurrently
-from termwise.sources.commits import CommitLog, KeyedTable
+from termwise.sources.commits import BatchLog, CommitLog, KeyedTable
 from termwise.sources.published import PublishedScores
 from termwise.sources.scratch import shared_folder
 from termwise.sources.snapshots import SnapshotArchive
@@ -20,8 +20,8 @@ from termwise.sources.storage import Location
 class Workspace:
     """Snapshots, models, reports, quarantined rows and published scores, as seen on one run date.
 
-    A rerun adds new versions beside the old ones; only a date's snapshot is replaced in place. Without
-    a folder, a new one is made in the session's shared folder; without a run date, it is today.
+    A rerun adds new versions beside the old ones. Without a folder, a new one is made in the session's
+    shared folder; without a run date, it is today.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None, run_date: date | None = None) -> None:
@@ -45,6 +45,14 @@ class Workspace:
         """The keyed table with this name."""
         return KeyedTable(self.folder / "tables" / name, schema, keys)
 
+    def batches(self, name: str, schema: StructType) -> BatchLog:
+        """The table with this name to which a stream adds its micro-batches."""
+        return BatchLog(self.folder / "tables" / name, schema)
+
+    def on(self, run_date: date) -> Workspace:
+        """The same folder as seen on another run date."""
+        return Workspace(self.spark, self.folder.path, run_date)
+
     def dated(self, kind: str, name: str) -> Location:
         """Where this run date's output of some kind and name belongs."""
         return self.folder / kind / name / self.run_date.isoformat()

@@ -5,17 +5,21 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from termwise.features.cohort import KEY
 from termwise.features.registration import credit_registrations, first_registrations, registration_offsets
-from termwise.jobs.publish import published_rows, unpublished
+from termwise.functions.codes import tidy
+from termwise.functions.terms import in_terms
+from termwise.jobs.publish import published_rows
 from termwise.jobs.train import model_and_current_features
 from termwise.models.preparation import model_columns
+from termwise.operators.skew import lookup
 from termwise.seasons import Season
 from termwise.sources.schemas import DOUBLE, INT, TEXT, declare
+from termwise.sources.scratch import materialize
 from termwise.sources.tables import Sources
 from termwise.sources.workspace import Workspace
-from termwise.streaming.runner import Pace, follow
+from termwise.streaming.runner import Pace, follow, follow_first_arrivals
 
 QUEUE_SCHEMA = declare(student_id=TEXT, term=TEXT)
 LIVE_SCORES_SCHEMA = declare(student_id=TEXT, first_reg=INT, score_1=DOUBLE)
@@ -31,15 +35,12 @@ def track_first_registrations(sources: Sources, workspace: Workspace, pace: Pace
 
 def queue_unscored_registrants(sources: Sources, terms: Sequence[str], workspace: Workspace, pace: Pace) -> DataFrame:
     """Append each registrant of the terms who has no published score to a queue, exactly once."""
-    entries = credit_registrations(sources.stream("registrations", pace.files_per_batch), terms)
-    registrants = entries.withColumnRenamed("term", "start_term").groupBy(*KEY).count()
-    published = published_rows(sources, workspace).select(*QUEUE_SCHEMA.names)
-    queue = workspace.table("unscored_registrants", QUEUE_SCHEMA, QUEUE_SCHEMA.names)
-
-    def enqueue(rows: DataFrame) -> None:
-        queue.upsert(unpublished(rows, published.union(queue.read())).withColumnRenamed("start_term", "term"))
-
-    follow(registrants, enqueue, "unscored_registrants", workspace, pace)
+    published = tidy(published_rows(sources, workspace).where(in_terms("term", terms)))
+    listed = materialize(published.select(*QUEUE_SCHEMA.names, F.lit(1).alias("listed")).distinct())
+    entries, so_far = _entries(sources, pace, terms)
+    unlisted = lookup(entries, listed, QUEUE_SCHEMA.names, entries.columns, so_far).where("listed IS NULL")
+    queue = workspace.batches("unscored_registrants", QUEUE_SCHEMA)
+    follow_first_arrivals(unlisted.select(*QUEUE_SCHEMA.names), queue.add, "unscored_registrants", workspace, pace)
     return queue.read()
 
 
@@ -60,6 +61,11 @@ def score_registrants(sources: Sources, season: Season, workspace: Workspace, pa
 
 
 def _earliest_offsets(sources: Sources, pace: Pace, terms: Sequence[str] | None = None) -> DataFrame:
-    entries = credit_registrations(sources.stream("registrations", pace.files_per_batch), terms)
-    so_far = credit_registrations(sources["registrations"], terms)
+    entries, so_far = _entries(sources, pace, terms)
     return first_registrations(registration_offsets(entries, sources["class_sections"], typical_entries=so_far))
+
+
+def _entries(sources: Sources, pace: Pace, terms: Sequence[str] | None) -> tuple[DataFrame, DataFrame]:
+    """The credit registrations as a stream, and those that have arrived so far, which show the hot keys."""
+    stream = sources.stream("registrations", pace.files_per_batch)
+    return credit_registrations(stream, terms), credit_registrations(sources["registrations"], terms)

@@ -8,7 +8,9 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from termwise.sources.scratch import materialize
 from termwise.sources.workspace import Workspace
 
 # No record is ever too late to count, so there is no watermark and state grows with the number of
@@ -43,11 +45,29 @@ def follow(
     """Run a streaming aggregate to its end, passing on the rows whose keys each micro-batch touched.
 
     Those rows are totals, not increments, so upserting them again after a stop changes nothing.
-    An aggregate also combines a hot student's records before the shuffle, which dropping
-    duplicates would not. Progress and state are kept in the workspace under ``name``.
+    Progress and state are kept in the workspace under ``name``.
     """
+    _run(totals, lambda rows, _: on_change(rows), name, workspace, pace)
+
+
+def follow_first_arrivals(
+    rows: DataFrame, on_arrival: Callable[[DataFrame, int], None], name: str, workspace: Workspace, pace: Pace
+) -> None:
+    """Run a stream to its end, passing on each distinct row once, with the number of its first micro-batch.
+
+    After a stop, a batch may come again with the same number and rows. Dropping duplicates would send all of
+    a hot student's records to one task, so this aggregates instead: a row is new if the earliest and the
+    latest batch that held it have the same timestamp.
+    """
+    seen = rows.withColumn("_seen", F.current_timestamp()).groupBy(*rows.columns)
+    new = seen.agg((F.min("_seen") == F.max("_seen")).alias("_is_new")).where("_is_new").drop("_is_new")
+    # Storing the batch advances the state, even if the receiver has no more use for the rows.
+    _run(new, lambda batch_rows, batch: on_arrival(materialize(batch_rows), batch), name, workspace, pace)
+
+
+def _run(rows: DataFrame, sink: Callable[[DataFrame, int], None], name: str, workspace: Workspace, pace: Pace) -> None:
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
-    writer = totals.writeStream.outputMode("update").trigger(**trigger).foreachBatch(lambda rows, _: on_change(rows))
+    writer = rows.writeStream.outputMode("update").trigger(**trigger).foreachBatch(sink)
     with _state_on_disk(workspace.spark):
         query = writer.start(checkpointLocation=(workspace.folder / "streams" / name).path)
     try:

@@ -7,13 +7,12 @@ from pyspark.sql import functions as F
 
 from termwise.features.cohort import KEY, credit_rows
 from termwise.functions.terms import next_main_term
-from termwise.operators.skew import join_groups
+from termwise.operators.skew import lookup
 from termwise.operators.tiering import COLLEGE_TERM, valid_scores
 from termwise.sources.schemas import DOUBLE, LONG, TEXT, declare
-from termwise.sources.scratch import materialize
 from termwise.sources.tables import Sources
 from termwise.sources.workspace import Workspace
-from termwise.streaming.runner import Pace, follow
+from termwise.streaming.runner import Pace, follow, follow_first_arrivals
 
 TIER_GROUP = (*COLLEGE_TERM, "tier")
 MONITOR_SCHEMA = declare(start_term=TEXT, home_college=TEXT, tier=TEXT, students=LONG, expected=DOUBLE, returned=LONG)
@@ -45,29 +44,26 @@ def monitor_outcomes(sources: Sources, tiered: DataFrame, workspace: Workspace,
     """Count per term, college and tier how many scored students have ``returned`` so far.
 
     ``expected`` is the sum of their scores. The tiers are frozen on the first run, because running
-    counts would not add up if students changed groups between restarts.
+    counts would not add up if students changed groups between restarts. Only watched students are kept
+    in the state, and a micro-batch adds its new returners to the counts of the one before.
     """
     scored = tiered.select("student_id", *TIER_GROUP, "score_1", next_main_term(F.col("start_term")).alias("term"))
     frozen = workspace.table("monitored_students", scored.schema, KEY)
     if frozen.is_new():
         frozen.upsert(scored)
     watched = frozen.read()
-    forecast = materialize(
-        watched.groupBy(*TIER_GROUP).agg(F.count("*").alias("students"), F.sum("score_1").alias("expected"))
-    )
-    returners = workspace.table("returned_students", scored.select("student_id", *TIER_GROUP).schema, KEY)
-    monitor = workspace.table("outcome_monitor", MONITOR_SCHEMA, TIER_GROUP)
-
-    def update_counts() -> None:
-        counts = returners.read().groupBy(*TIER_GROUP).agg(F.count("*").alias("returned"))
-        monitor.upsert(join_groups(forecast, counts, TIER_GROUP).fillna(0, "returned"))
+    sums = F.count("*").alias("students"), F.sum("score_1").alias("expected"), F.lit(0).cast("long").alias("returned")
+    monitor = workspace.batches("outcome_monitor", MONITOR_SCHEMA)
+    monitor.add(watched.groupBy(*TIER_GROUP).agg(*sums), batch=-1)
 
-    def note_returns(enrolments: DataFrame) -> None:
-        returners.upsert(enrolments.join(watched, ["student_id", "term"]))
-        update_counts()
+    def add_returns(returners: DataFrame, batch: int) -> None:
+        ones = returners.select(*TIER_GROUP, F.lit(1).alias("returned"))
+        counts = monitor.read_last().unionByName(ones, allowMissingColumns=True).groupBy(*TIER_GROUP)
+        monitor.add(counts.agg(*[F.sum(name).alias(name) for name in ("students", "expected", "returned")]), batch)
 
     posted = credit_rows(sources.stream("student_terms", pace.files_per_batch))
-    follow(posted.groupBy("student_id", "term").count(), note_returns, "outcome_monitor", workspace, pace)
-    if monitor.is_new():
-        update_counts()
-    return monitor.read()
+    enrolments = posted.select("student_id", "term", F.xxhash64(*posted.columns).alias("version"))
+    matched = lookup(enrolments, watched, ["student_id", "term"], ["version"], credit_rows(sources["student_terms"]))
+    returners = matched.where("tier IS NOT NULL").select("student_id", *TIER_GROUP)
+    follow_first_arrivals(returners, add_returns, "outcome_monitor", workspace, pace)
+    return monitor.read_last()

@@ -10,17 +10,19 @@ from datetime import date, datetime, timedelta
 from pathlib import Path
 
 from termwise.features.placement import TESTS
+from termwise.sources.schemas import LOAD_LOGS
 from tests.support import enrolment, order_of, write_tables
 
 NAN = float("nan")
 TERMS = [f"{year}{season}" for year in range(2018, 2024) for season in ("SP", "SU", "FA")]
 ODD_TERMS = ["", "20XXSP", "FA19", "2021 FA", "+202SP", " 2023SP", "2023SP\t", "2022FA\n", "٢٠٢٣SP", "a/b=c"]
 REMARK = 'Tr - moved, "urgent" \\ see\r\nform 課程 ' * 4
+LOAD_DAYS = [datetime(2018, 1, 1), datetime(2021, 8, 19), datetime(2023, 1, 2), datetime(2023, 7, 1)]
 COLLEGES = ["TR"] * 8 + ["OH"] * 4 + ["DA", "HW", "KK", "MX", "WR", "ZZ", " TR", "Académie", "", None, None, REMARK]
 
 
 def write_messy_tables(folder: Path, students: int = 120, seed: int = 7) -> str:
-    """Write the nine tables with nulls, NaNs, repeats, conflicts, odd spellings and values on every edge."""
+    """Write all tables with nulls, NaNs, repeats, conflicts, odd spellings and values on every edge."""
     chance = random.Random(seed)
     ids = [f"{number:05d}" for number in range(students)] + ["1", "00001 ", "a1", "A1", "9" * 101]
     known_or_not = [*ids, "stranger"]
@@ -103,4 +105,12 @@ def write_messy_tables(folder: Path, students: int = 120, seed: int = 7) -> str:
             for student in known_or_not * 2
         ],
     }
-    return write_tables(folder, **{name: rows + chance.sample(rows, len(rows) // 10) for name, rows in tables.items()})
+    tables = {name: rows + chance.sample(rows, len(rows) // 10) for name, rows in tables.items()}
+
+    def loaded(row: dict[str, object] | tuple) -> dict[str, object] | tuple:
+        moment = pick(*LOAD_DAYS) + timedelta(hours=pick(0, 12, 24))
+        return {**row, "loaded_at": moment} if isinstance(row, dict) else (*row, moment)
+
+    logs = {log: [loaded(row) for row in tables[name]] for name, log in LOAD_LOGS.items()}
+    logs["student_term_loads"] += [loaded(term_row(*key)) for key in chance.sample(attended, len(attended) // 2)]
+    return write_tables(folder, **tables, **logs)

@@ -6,6 +6,7 @@ import math
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from datetime import datetime
 from pathlib import Path
 
 import duckdb
@@ -63,6 +64,11 @@ def enrolment(student_id: str, term: str, **changes: object) -> dict[str, object
     }
 
 
+def loaded(row: Mapping | Sequence, moment: datetime) -> Mapping | Sequence:
+    """A source row as its load log holds it."""
+    return {**row, "loaded_at": moment} if isinstance(row, Mapping) else (*row, moment)
+
+
 def add_rows(folder: Path, name: str, rows: Iterable[Mapping | Sequence]) -> None:
     """Drop one more Parquet file into a table's folder."""
     schema = SCHEMAS[name]
@@ -173,7 +179,8 @@ def fit_logistic(inputs: np.ndarray, outcomes: np.ndarray) -> np.ndarray:
 
 def assert_learned(training: pd.DataFrame, held_out: pd.DataFrame, season: Season, score: str = "score_1") -> None:
     """Check that scores rank held-out students about as well as a logistic regression on the same inputs."""
+    gap = 0.03 if len(training) >= 10_000 else 0.06
     inputs = input_columns(season)
     weights = fit_logistic(training[inputs].to_numpy(), training.retained.to_numpy())
     assert held_out[score].between(0, 1).all()
-    assert auc(held_out.retained, held_out[score]) > auc(held_out.retained, held_out[inputs] @ weights[:-1]) - 0.06
+    assert auc(held_out.retained, held_out[score]) > auc(held_out.retained, held_out[inputs] @ weights[:-1]) - gap

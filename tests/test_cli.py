@@ -47,8 +47,9 @@ def test_train_score_export_and_evaluate_other_terms(command, workspace, tmp_pat
         published.groupBy("hc", "tier").count(),
     )
     assert workspace.report("evaluation/2022SP/reconciled").where("retained != retained_old").isEmpty()
-    rescored = workspace.report("evaluation/2022SP/train_vs_production").where("dataset = 'production'").first()
-    assert rescored.students == summary.students and rescored.auc == pytest.approx(summary.auc, abs=0.05)
+    rescored = workspace.report("snapshots/2022SP/metrics").where("dataset = 'production'").first()
+    assert rescored.students == summary.students and rescored.auc == pytest.approx(summary.auc)
+    assert summary.brier_reference == pytest.approx(rescored.brier_reference, abs=0.0005)
 
 
 def test_extracting_the_sources_from_a_database(spark, command, tiny_dir, workspace, tmp_path):

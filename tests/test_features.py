@@ -6,7 +6,7 @@ from termwise import FALL, SPRING, Sources
 from termwise.features.panel import feature_panel
 from termwise.features.placement import TESTS
 from termwise.plans import features, records
-from tests.support import add_rows, assert_same_rows, enrolment, write_tables
+from tests.support import add_rows, assert_same_rows, enrolment, loaded, write_tables
 
 
 def test_who_belongs_to_the_cohort(spark, tmp_path, workspace):
@@ -98,14 +98,37 @@ def test_one_student_in_full(spark, tmp_path):
 
 
 def test_later_terms_change_only_the_features_with_hindsight(spark, tmp_path):
-    data_dir = write_tables(tmp_path, student_terms=[enrolment("1", "2021SP", home_college="TR")])
-    add_rows(tmp_path, "student_terms", [enrolment("1", "2022FA", early_college="Yes")])
-    add_rows(tmp_path, "service_indicators", [("1", "2023SP", "BRIDG")])
+    rows = [enrolment("1", "2021SP", home_college="TR"), enrolment("1", "2022FA", early_college="Yes")]
+    loads = [loaded(row, datetime(2020, 12, 1)) for row in rows]
+    markers = [("1", "2023SP", "BRIDG")]
+    data_dir = write_tables(tmp_path, student_terms=rows, student_term_loads=loads, service_indicators=markers)
     sources, columns = Sources(spark, data_dir), ["ever_early_college", "gateway_bridge"]
     assert feature_panel(sources, SPRING, columns=columns).collect() == [(1, 1)]
     assert feature_panel(sources, SPRING.without_hindsight(), columns=columns).collect() == [(0, 0)]
 
 
+def test_nothing_after_a_terms_eve_changes_a_row_without_hindsight(spark, tmp_path):
+    eve, later = datetime(2022, 8, 19, 12), datetime(2022, 8, 20)
+    data_dir = write_tables(
+        tmp_path,
+        student_terms=[enrolment("1", "2023SP")],
+        student_term_loads=[loaded(enrolment("1", "2022FA"), eve)],
+        student_test_loads=[("1", TESTS["aleks"], "Placement", 40.0, 202302, eve)],
+        class_sections=[("section", date(2022, 8, 22))],
+    )
+    (before,) = features.features_without_hindsight(spark, data_dir).collect()
+    assert (before.aleks, before.first_reg, before.retained) == (40.0, None, 1)
+
+    same_term_results = [(TESTS["aleks"], "Placement", 90.0), ("Waiver", "Placement Test Waiver", None)]
+    add_rows(data_dir, "student_test_loads", [("1", *result, 202302, later) for result in same_term_results])
+    add_rows(data_dir, "registrations", [("1", "2022FA", "section", "E", datetime(2022, 10, 3), "CRED")])
+    add_rows(data_dir, "student_degrees", [("1", 202302)])
+    add_rows(data_dir, "financial_aid_loads", [("1", "PELL", 2023, "Yes", later)])
+    edits = [enrolment("1", "2022FA", enrolled="No"), enrolment("2", "2022FA")]
+    add_rows(data_dir, "student_term_loads", [loaded(row, later) for row in edits])
+    assert features.features_without_hindsight(spark, data_dir).collect() == [before]
+
+
 def test_terms_are_parameters_and_rows_come_in_order(spark, tiny_dir):
     rows = features.features_fall(spark, tiny_dir, season=FALL.with_terms(["2017fa", ""], "2021FA")).collect()
     keys = [(row.student_id, row.start_term) for row in rows]

@@ -1,6 +1,7 @@
 """Scoring, publishing and evaluating: what they return, what they leave behind, and reruns after a stop."""
 
 from dataclasses import replace
+from functools import wraps
 
 import pandas as pd
 import pytest
@@ -9,7 +10,11 @@ from termwise import FALL, SPRING, Sources, Workspace
 from termwise.functions.tiers import MIXED_POLICY, PERCENTILE_POLICY
 from termwise.jobs import snapshot
 from termwise.jobs.cycle import TermCycle
-from termwise.plans import evaluation, inputs_sql, modelling, publishing, publishing_sql
+from termwise.models.families import Candidate
+from termwise.models.preparation import ScaledPanel
+from termwise.models.scoring import save_model
+from termwise.models.training import TrainingSet, fit_model
+from termwise.plans import evaluation, features_sql, inputs_sql, modelling, publishing, publishing_sql
 from termwise.sources.commits import CommitLog
 from tests.support import (
     Stopped,
@@ -40,6 +45,11 @@ def assert_tiered(frame, policy):
         assert row.retention_score == f"{row.score_1 * 100:.2f}"
 
 
+def stop_at(monkeypatch, stage):
+    """Kill a cycle when it reaches this stage."""
+    monkeypatch.setattr(TermCycle, stage, wraps(getattr(TermCycle, stage))(lambda cycle: stop()))
+
+
 @pytest.mark.parametrize(
     ("query", "season", "prepared_sql"),
     [
@@ -67,6 +77,31 @@ def test_unpublished_students_are_scored_and_appended(spark, sample_dir, workspa
     columns = ["student_id", "score_1", "tier"]
     assert_same_rows(stored.select(columns), batch[columns].to_numpy())
 
+    tested = stored.toPandas().dropna(subset="aleks")
+    afresh = (tested.aleks - tested.aleks.mean()) / tested.aleks.std(ddof=0)
+    pd.testing.assert_series_equal(tested.aleks_scaled, afresh, check_names=False)
+
+
+def test_the_model_that_a_fall_job_trains_for_itself_is_balanced(spark, messy_dir, monkeypatch):
+    def check_and_stop(training, *_):
+        assert training.examples.groupBy().avg("label").first()[0] == 0.5
+        stop()
+
+    monkeypatch.setattr(TrainingSet, "fit", check_and_stop)
+    with pytest.raises(Stopped):
+        publishing.score_and_publish_fall(spark, messy_dir)
+
+
+def test_the_tier_report_counts_each_college_once_however_it_is_spelled(spark, tmp_path, workspace):
+    listed = [("1", "Tier 1", "MX"), ("2", "tier 1 ", "mx"), ("2", "Tier 1", "MX  "), ("3", "TIER 3", "hw ")]
+    data_dir = write_tables(
+        tmp_path / "data",
+        student_terms=[enrolment("old", "2022SP"), enrolment("new", "2023SP")],
+        published_scores=[(student, "2023sp", "50.00", tier, college) for student, tier, college in listed],
+    )
+    publishing.score_and_publish_spring(spark, data_dir, workspace=workspace)
+    assert_same_rows(workspace.report("tier_counts/2023SP"), [("MX", "Tier 1", 2), ("HW", "Tier 3", 2)])
+
 
 def test_reruns_add_only_new_students_and_keep_every_snapshot(spark, messy_dir, tmp_path, workspace):
     data_dir = rearranged_copy(messy_dir, tmp_path / "data")
@@ -155,9 +190,23 @@ def test_newer_enrolments_update_outcomes_and_keep_scores(spark, tmp_path, works
     assert_same_rows(after, [("1", "2022FA", "HW", 0.8, 1, 1, 1), ("2", "2022FA", "HW", 0.3, 0, 1, 0), gone])
 
 
-@pytest.mark.parametrize("query", [publishing.term_cycle_job, publishing.term_cycle_job_fall], ids=["spring", "fall"])
-def test_a_term_cycle_puts_likely_leavers_in_the_first_tier(spark, sample_dir, query):
-    colleges = query(spark, sample_dir).toPandas()
+@pytest.mark.parametrize(
+    ("query", "season"),
+    [(publishing.term_cycle_job, SPRING), (publishing.term_cycle_job_fall, FALL)],
+    ids=["spring", "fall"],
+)
+def test_a_term_cycle_puts_likely_leavers_in_the_first_tier(spark, sample_dir, workspace, query, season):
+    colleges = query(spark, sample_dir, workspace=workspace).toPandas()
+    cohort = sql_frame(features_sql.ALL_FEATURES, sample_dir).query("start_term == @season.current_term")
+    sums = cohort.assign(students=1).fillna({"home_college": "none"}).groupby("home_college")
+    assert_same_rows(
+        colleges.fillna("none")[["home_college", "students", "forced", "retained_count"]].itertuples(index=False),
+        sums[["students", "gateway_bridge", "retained"]].sum().itertuples(),
+    )
+    scored = snapshot.scored_snapshots(workspace, season).read(snapshot.scored_schema(season)).toPandas()
+    assert_tiered(scored.assign(retention_score=(scored.score_1 * 100).map("{:.2f}".format)), season.policy)
+    in_first_tier = scored.query("tier == 'Tier 1'").home_college.value_counts().to_dict()
+    assert colleges.query("tier_1 > 0").set_index("home_college").tier_1.to_dict() == in_first_tier
     assert (colleges.tier_1 + colleges.tier_2 + colleges.tier_3 == colleges.students).all()
     assert (colleges.tier_1 >= colleges.forced).all()
     unlisted = colleges[~colleges.home_college.isin(PERCENTILE_POLICY.colleges)]
@@ -196,6 +245,33 @@ def test_a_term_cycle_resumes_without_redoing_or_republishing(spark, messy_dir,
         TermCycle(sources, replace(SPRING, policy=MIXED_POLICY), workspace).run()
 
 
+def test_a_resumed_cycle_scores_with_its_own_model(spark, messy_dir, workspace, monkeypatch):
+    sources = Sources(spark, messy_dir)
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        stop_at(patch, "score_students")
+        TermCycle(sources, SPRING, workspace).run()
+    own = publishing.score_against_cohort(spark, messy_dir, workspace=workspace).select("student_id", "retention_score")
+
+    panel = ScaledPanel.build(sources, SPRING)
+    save_model(fit_model(panel.training_rows(), panel.scaler, SPRING, Candidate("decision_tree")), workspace, SPRING)
+    TermCycle(sources, SPRING, workspace).run()
+    published = dict(workspace.published.read(["2023SP"]).select(own.columns).collect())
+    compared = [published[student] == score for student, score in own.collect() if student in published]
+    assert compared and all(compared)
+
+
+def test_a_cycle_keeps_its_evaluation_open_until_outcomes_post(spark, tmp_path, workspace):
+    data_dir = write_tables(tmp_path / "data", student_terms=[enrolment("1", "2022SP"), enrolment("2", "2023SP")])
+    assert publishing.term_cycle_job(spark, data_dir, workspace=workspace).first().retained_count == 0
+    assert workspace.report("cycle/2023SP/status").first().status == "waiting"
+    with pytest.raises(FileNotFoundError):
+        workspace.report("cycle/2023SP/metrics")
+
+    add_rows(data_dir, "student_terms", [enrolment("2", "2023FA")])
+    assert publishing.term_cycle_job(spark, data_dir, workspace=workspace).first().retained_count == 1
+    assert workspace.report("cycle/2023SP/metrics").first().positives == 1
+
+
 def test_replacing_one_term_first_does_not_hide_the_earlier_rows_of_another(spark, tiny_dir, workspace):
     publishing.term_cycle_job(spark, tiny_dir, workspace=workspace)
     falls = Sources(spark, tiny_dir)["published_scores"].where("upper(rtrim(term)) = '2022FA'")

@@ -4,6 +4,7 @@ import json
 import math
 from dataclasses import replace
 from datetime import timedelta
+from functools import partial
 
 import numpy as np
 import pytest
@@ -13,9 +14,9 @@ from termwise import FALL, SPRING, Sources, Workspace
 from termwise.jobs.snapshot import write_training_snapshot
 from termwise.jobs.train import Search, train
 from termwise.models.backtest import backtest
-from termwise.models.families import FAMILIES, Candidate, random_candidates
-from termwise.models.odds import odds_ratios
-from termwise.models.preparation import PlacementScaler, ScaledPanel, input_columns
+from termwise.models.families import FAMILIES, MOST_ROUNDS, Candidate, random_candidates
+from termwise.models.odds import lowest_effects, odds_ratios
+from termwise.models.preparation import InputPreparer, PlacementScaler, ScaledPanel, college_list, input_columns
 from termwise.models.scoring import RetentionModel, latest_model, save_model
 from termwise.models.selection import all_but_each_fold, cross_validate
 from termwise.models.training import NoTrainingRows, fit_model, training_sets
@@ -77,6 +78,17 @@ class TestPreparation:
         assert_same_rows(after, before)
         assert np.mean([row[0] for row in before]) == 0.5
 
+    def test_every_college_that_is_not_rare_has_a_flag_in_the_order_of_the_college_list(self, spark):
+        large = [f"C{number:02d}" for number in range(15)]
+        named = [(college,) for college in [*large * 100, "C07", "A STRAY REMARK", None]]
+        zeros = dict.fromkeys(input_columns(FALL), F.lit(0))
+        rows = small_table(spark, named, "home_college string").withColumns(zeros)
+        preparer = InputPreparer.fitted_to(rows, FALL)
+        assert preparer == InputPreparer.fitted_to(rows, FALL, college_list(rows))
+        encoded = preparer.transform(rows.distinct()).collect()
+        places = {row.home_college: row.features.toArray()[len(preparer.fills) :].argmax() for row in encoded}
+        assert places == {**{college: place for place, college in enumerate(large)}, "A STRAY REMARK": 15, None: 7}
+
     def test_split_and_folds_cover_the_training_students(self, spark, sample_dir, spring_training):
         sides = inputs.train_test_split(spark, sample_dir).toPandas().merge(spring_training, validate="one_to_one")
         assert len(sides) == len(spring_training)
@@ -111,6 +123,7 @@ class TestSavedModels:
         (days_later(1).dated("models", "2023SP") / "commit=1" / "unfinished").write("")
         assert latest_model(days_later(-1), SPRING) is None
         assert latest_model(days_later(2), SPRING).preparer == saved.preparer
+        assert latest_model(workspace, SPRING.with_terms(["2021SP"])) is None
         with pytest.raises(ValueError, match="hindsight=True"):
             latest_model(workspace, SPRING.without_hindsight())
 
@@ -162,7 +175,13 @@ class TestSelection:
         assert list(trials.trial) == list(range(1, 11))
         (chosen,) = trials.query("chosen == 1").itertuples()
         assert chosen.Index == trials.accuracy.idxmax()
-        assert latest_model(run.workspace, SPRING).classifier.getRegParam() == json.loads(chosen.settings)["regParam"]
+        saved = latest_model(run.workspace, SPRING, trial="tuned")
+        assert saved.classifier.getRegParam() == json.loads(chosen.settings)["regParam"]
+        assert latest_model(run.workspace, SPRING) is None
+
+    def test_the_seed_of_a_search_reaches_its_final_fit(self, spark, messy_dir, workspace):
+        modelling.tune_model(spark, messy_dir, family="decision_tree", draws=1, folds=2, seed=77, workspace=workspace)
+        assert latest_model(workspace, SPRING, trial="tuned").classifier.getSeed() == 77
 
     @runs(modelling.cross_validate_boosted)
     def test_out_of_fold_boosted_scores(self, run, fall_training):
@@ -175,6 +194,14 @@ class TestSelection:
 
 
 class TestTrainingJobs:
+    @runs(partial(modelling.predict_scores, season=FALL), on="large_dir")
+    def test_boosting_on_many_rows_stops_by_itself_and_keeps_up_with_a_regression(self, run, large_dir):
+        rows = sql_frame(inputs_sql.PREPARED_FALL_INPUTS, large_dir)
+        training, current = rows.query("start_term != '2022FA'"), rows.query("start_term == '2022FA'")
+        assert len(training) >= 10_000
+        assert_learned(training, run.result.toPandas().merge(current), FALL)
+        assert 15 < latest_model(run.workspace, FALL, trial="predicted").classifier.getNumTrees < MOST_ROUNDS
+
     @runs(modelling.train_job_spring)
     def test_spring(self, run, spring_training):
         frame = joined(run.result, spring_training)
@@ -250,6 +277,23 @@ class TestInspection:
         assert list(found.values()) == pytest.approx([1, *np.exp(fit_logistic(values, np.array([1, 1, 0])))[1:]])
         assert odds_ratios(rows.where("y = 1"), ["x"], "y").isEmpty()
 
+    @runs(modelling.risk_reasons)
+    def test_reasons_are_each_students_lowest_effects(self, run, spring, spring_training):
+        names = input_columns(SPRING)
+        weights = fit_logistic(spring_training[names].to_numpy(), spring_training.retained.to_numpy())
+        current = spring.query("start_term == '2023SP'").set_index("student_id")[names]
+        scores = 1 / (1 + np.exp(-(current @ weights[:-1] + weights[-1])))
+        expected = [
+            (student, place, name, math.exp(effect), float(scores[student]))
+            for student, effects in ((current - spring_training[names].mean()) * weights[:-1]).iterrows()
+            for place, (name, effect) in enumerate(effects.nsmallest(3).items(), start=1)
+        ]
+        assert_same_rows(run.result, expected)
+
+    def test_one_outcome_gives_no_reasons(self, spark):
+        rows = small_table(spark, [(1.0, 1), (2.0, 1)], "x double, y int")
+        assert lowest_effects(rows, rows, ["x"], "y", 3).select("place", "feature", "odds_factor", "score_1").isEmpty()
+
     @runs(modelling.training_loss_curve)
     def test_the_loss_falls_below_the_baseline(self, run, spring_training):
         curve = run.result.toPandas()

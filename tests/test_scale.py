@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from termwise import SPRING, Sources
 from termwise.features.panel import feature_panel
 from termwise.operators import ranking, skew
-from termwise.plans import tiers
+from termwise.plans import features, tiers
 from termwise.sources.scratch import materialize, small_table
 from tests.support import executed_plan, settings
 
@@ -73,7 +73,7 @@ def test_the_feature_plan_stays_in_the_jvm_and_pushes_terms_to_the_scans(spark,
     with settings(spark, AS_IF_LARGE | {"spark.sql.maxMetadataStringLength": "2000"}):
         plan = executed_plan(feature_panel(Sources(spark, tiny_dir), SPRING))
     assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop|Broadcast|SinglePartition", plan)
-    assert plan.count("Window [") == 1
+    assert plan.count("Window [") == 1 and plan.count("Join [") == 1
     scans = [line for line in plan.splitlines() if "FileScan" in line]
     assert len(scans) == 8
     assert sum("StringStartsWith(term,2023)" in scan for scan in scans) == 3
@@ -88,3 +88,9 @@ def test_only_the_tables_behind_the_wanted_columns_are_read(spark, tiny_dir):
 
 def test_the_outreach_list_is_cut_before_the_shuffle(spark, tiny_dir):
     assert re.search(r"WindowGroupLimit .* 100, Partial", executed_plan(tiers.highest_risk_students(spark, tiny_dir)))
+
+
+def test_scaling_within_terms_does_not_shuffle_the_enrolments(spark, sample_dir):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
+        scaled = features.best_placement_score(spark, sample_dir)
+        assert "Exchange hashpartitioning" not in scaled._jdf.queryExecution().executedPlan().toString()

@@ -12,13 +12,14 @@ from hypothesis import settings as hypothesis_settings
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
-from termwise import Sources, Workspace
-from termwise.plans import records
+from termwise import SPRING, Sources, Workspace
+from termwise.plans import publishing, records
 from termwise.sources.commits import CommitLog, KeyedTable
 from termwise.sources.database import Database, extract_credit_terms
 from termwise.sources.schemas import DOUBLE, INT, SCHEMAS, TEXT, SchemaMismatch, declare
 from termwise.sources.scratch import materialize, shared_folder, small_table
-from tests.support import Stopped, assert_same_rows, enrolment, executed_plan, stop, write_tables
+from termwise.sources.snapshots import UnfinishedSnapshot
+from tests.support import Stopped, add_rows, assert_same_rows, enrolment, executed_plan, stop, write_tables
 
 NOTES = declare(note=TEXT, score=DOUBLE, remark=TEXT)
 JANUARY, FEBRUARY = date(2023, 1, 13), date(2023, 2, 3)
@@ -86,6 +87,25 @@ class TestSnapshots:
         assert_same_rows(archive.read(NOTES, [JANUARY]), [("d", 4.0, "", JANUARY)])
         assert archive.dates() == [JANUARY, FEBRUARY]
 
+    def test_a_failed_rewrite_keeps_the_old_rows_and_a_failed_first_write_raises(self, spark, workspace):
+        archive, old = workspace.snapshots("notes"), small_table(spark, [("a", 1.0, "x")], NOTES.toDDL())
+        archive.write(old, JANUARY, details="old")
+        failing = spark.range(1).selectExpr("string(raise_error('lost')) AS note", "1D AS score", "'' AS remark")
+        for day in (JANUARY, FEBRUARY):
+            with pytest.raises(Exception, match="lost"):
+                archive.write(failing, day, details="new")
+        assert_same_rows(archive.read(NOTES, [JANUARY]), [("a", 1.0, "x", JANUARY)])
+        assert archive.dates() == [JANUARY] and archive.details(JANUARY) == "old"
+        for days in ([FEBRUARY], None):
+            with pytest.raises(UnfinishedSnapshot, match="2023-02-03"):
+                archive.read(NOTES, days)
+
+    def test_replacing_a_date_keeps_its_earlier_batches(self, spark, workspace):
+        archive = workspace.snapshots("notes")
+        for note, part in (("batch", "first"), ("replaced", None), ("whole", None)):
+            archive.write(small_table(spark, [(note, 1.0, "")], NOTES.toDDL()), JANUARY, part)
+        assert_same_rows(archive.read(NOTES).select("note"), [("batch",), ("whole",)])
+
     def test_a_leading_index_column_is_dropped_and_other_headers_are_refused(self, spark, workspace):
         archive = workspace.snapshots("notes")
         archive.write(small_table(spark, [("a", 1.0, "x")], NOTES.toDDL()), JANUARY)
@@ -110,8 +130,23 @@ class TestKeyedTable:
             expected |= dict.fromkeys(keys, value)
             assert_same_rows(table.read(), expected.items())
 
+    def test_a_deleted_key_stays_away_across_compaction(self, spark, workspace):
+        table = KeyedTable(workspace.folder / "table", declare(key=TEXT), ["key"], compact_after=3)
+        for keys, deleted, left in (("ab", False, "ab"), ("az", True, "b"), ("c", False, "bc"), ("a", False, "abc")):
+            table.upsert(small_table(spark, keys, "key string"), deleted)
+            assert_same_rows(table.read(), left)
+
 
 class TestPublishedScores:
+    def test_malformed_terms_share_one_folder_and_are_still_replaced_one_by_one(self, spark, workspace):
+        published, odd = workspace.published, [(str(number), f"term {number}") for number in range(200)]
+        published.append(published_rows(spark, *odd, ("x", None), ("y", "2023SP")))
+        published.replace(small_table(spark, [("TERM 0 ",)], "term string"), published_rows(spark, ("new", "Term 0")))
+        assert len(list(Path(workspace.folder.path).glob("published/*/term_key=*"))) == 3
+        expected = [("new", "Term 0"), *odd[1:], ("x", None), ("y", "2023SP")]
+        assert_same_rows(published.read().select("student_id", "term"), expected)
+        assert_same_rows(published.read(["term 0", "term 1"]).select("student_id", "term"), expected[:2])
+
     def test_replacing_a_term_removes_all_its_spellings_and_nothing_else(self, spark, workspace):
         published = workspace.published
         published.append(published_rows(spark, ("1", "2023sp "), ("2", "2022fa"), ("3", "a/b"), ("4", "2021FA")))
@@ -133,10 +168,30 @@ class TestPublishedScores:
         assert_same_rows(workspace.published.read(), new)
 
 
+@pytest.fixture(scope="module")
+def database(spark):
+    return Database.embedded(Workspace(spark).folder / "database")
+
+
 class TestDatabase:
-    @pytest.fixture(scope="class")
-    def database(self, spark):
-        return Database.embedded(Workspace(spark).folder / "database")
+    def test_a_top_up_creates_the_table_and_later_adds_only_absent_students(self, spark, database, tmp_path, workspace):
+        def top_up(*scores):
+            add_rows(tmp_path, "score_snapshots", [(student, "2023SP", *rest) for student, *rest in scores])
+            return publishing.top_up_database(Sources(spark, tmp_path), SPRING, database, "listed", workspace)
+
+        write_tables(tmp_path)
+        first = [("01", "50.00", "Tier 3", "HW")]
+        assert_same_rows(top_up(("01", FEBRUARY, "hw", 0.5)), first)
+        later = top_up(("01", JANUARY, "DA", 0.1), ("1", JANUARY, None, 0.2), ("long", JANUARY, "x" * 101, 0.3))
+        assert_same_rows(later, [*first, ("1", "20.00", "Tier 3", None)])
+        assert top_up().count() == 2
+        assert workspace.quarantined("oversize/database_additions").first().student_id == "long"
+
+    def test_a_failed_append_adds_nothing(self, spark, database):
+        database.append_rows("added", small_table(spark, [("old",)], "hc string"), {"hc": "VARCHAR(3)"})
+        with pytest.raises(Py4JJavaError, match="truncation"):
+            database.append_rows("added", small_table(spark, [("ok",), ("long",)], "hc string"), {"hc": "VARCHAR(3)"})
+        assert_same_rows(database.read("SELECT * FROM added", split_on="hc"), [("old",)])
 
     def test_any_number_of_readers_extract_the_same_rows(self, spark, database):
         ids = [*[f"{number:03d}" for number in range(120)], "007", "", "x", "12 "]

@@ -1,13 +1,27 @@
 """Streams end with the batch result, however their files arrive and wherever they are stopped."""
 
+from datetime import date, datetime
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from termwise import SPRING
+from termwise.models.scoring import latest_model, save_model
 from termwise.plans import features_sql, modelling, streams, streams_sql
-from termwise.sources.commits import KeyedTable
+from termwise.sources.commits import BatchLog, CommitLog
 from termwise.sources.schemas import SCHEMAS
 from termwise.streaming.runner import Pace
-from tests.support import Stopped, add_rows, assert_matches_sql, assert_same_rows, read_rows, sql_frame
+from tests.support import (
+    Stopped,
+    add_rows,
+    assert_matches_sql,
+    assert_same_rows,
+    enrolment,
+    loaded,
+    read_rows,
+    sql_frame,
+    write_tables,
+)
 
 
 @pytest.fixture
@@ -23,14 +37,14 @@ def run_with_a_stop(spark, messy_dir, tmp_path, workspace, monkeypatch):
 
         add_rows(data_dir, streamed, rows[1::3])
         add_rows(data_dir, streamed, rows[2::3])
-        upsert = KeyedTable.upsert
+        write = CommitLog.write
 
-        def upsert_then_stop(table, changes):
-            upsert(table, changes)
+        def write_then_stop(*arguments):
+            write(*arguments)
             raise Stopped
 
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Stopped"):
-            patch.setattr(KeyedTable, "upsert", upsert_then_stop)
+            patch.setattr(CommitLog, "write", write_then_stop)
             query(spark, data_dir, **options)
         return query(spark, data_dir, **options)
 
@@ -45,8 +59,9 @@ def run_with_a_stop(spark, messy_dir, tmp_path, workspace, monkeypatch):
         (streams.stream_best_test_scores, "student_tests", streams_sql.BEST_TEST_SCORES),
         (streams.stream_first_scores, "score_snapshots", streams_sql.FIRST_AND_LAST_SCORES),
         (streams.stream_outcome_monitor, "student_terms", streams_sql.RETURNS_BY_TIER),
+        (streams.stream_cohort_roster, "student_term_loads", streams_sql.CURRENT_ROSTER),
     ],
-    ids=["first_registration", "unscored_registrants", "best_test_scores", "first_scores", "outcome_monitor"],
+    ids=["first_registration", "unscored_registrants", "best_test_scores", "first_scores", "outcome_monitor", "roster"],
 )
 def test_a_resumed_stream_ends_with_the_batch_result(run_with_a_stop, messy_dir, query, streamed, sql):
     assert_matches_sql(run_with_a_stop(query, streamed), sql, messy_dir)
@@ -55,6 +70,7 @@ def test_a_resumed_stream_ends_with_the_batch_result(run_with_a_stop, messy_dir,
 def test_streamed_scores_equal_those_of_one_batch(spark, run_with_a_stop, messy_dir, workspace):
     registered = sql_frame(features_sql.FIRST_REGISTRATION, messy_dir).query("term == '2023SP'")
     batch = registered.merge(modelling.predict_scores(spark, messy_dir, workspace=workspace).toPandas())
+    save_model(latest_model(workspace, SPRING, trial="predicted"), workspace, SPRING)
     expected = batch[["student_id", "first_reg", "score_1"]].to_numpy(na_value=None)
     assert_same_rows(run_with_a_stop(streams.stream_score_registrants, "registrations"), expected)
 
@@ -63,3 +79,37 @@ def test_a_stream_leaves_the_session_as_it_found_it(spark, tiny_dir):
     before = spark.conf.getAll
     streams.stream_first_scores(spark, tiny_dir)
     assert spark.conf.getAll == before and not spark.streams.active
+
+
+def test_a_micro_batch_of_the_monitor_reads_only_new_returners_and_the_last_counts(
+    spark, tmp_path, workspace, monkeypatch
+):
+    students = [str(number) for number in range(30)]
+    scores = [(student, "2022FA", workspace.run_date, None, 0.5) for student in students]
+    data_dir, rows_read, add = write_tables(tmp_path / "data", score_snapshots=scores), {}, BatchLog.add
+
+    def counting(log, rows, batch):
+        rows_read[batch] = sum(spark.read.parquet(file).count() for file in rows.inputFiles())
+        add(log, rows, batch)
+
+    monkeypatch.setattr(BatchLog, "add", counting)
+    for returned in (20, 23):
+        add_rows(data_dir, "student_terms", [enrolment(one, "2023SP") for one in ["other", *students[:returned]]])
+        assert streams.stream_outcome_monitor(spark, data_dir, workspace=workspace).first().returned == returned
+    assert rows_read[1] == 3 + 1
+
+
+def test_versions_add_move_and_remove_students_and_late_ones_change_nothing(spark, tmp_path, workspace):
+    data_dir = write_tables(tmp_path / "data")
+
+    def roster_after(*versions):
+        rows = [loaded(enrolment(who, "2023SP", **edits), datetime(2023, 1, day)) for who, day, edits in versions]
+        add_rows(data_dir, "student_term_loads", rows)
+        roster = streams.stream_cohort_roster(spark, data_dir, workspace=workspace)
+        return {row.student_id: (row.home_college, row.loaded_on) for row in roster.collect()}
+
+    assert len(roster_after(("moves", 5, {}), ("leaves", 5, {}), ("conflicts", 5, {}))) == 3
+    changed = roster_after(("moves", 9, {"home_college": "da"}), ("leaves", 9, {"enrolled": "No"}))
+    assert changed == {"moves": ("DA", date(2023, 1, 9)), "conflicts": ("HW", date(2023, 1, 5))}
+    late = roster_after(("moves", 7, {}), ("leaves", 7, {}), ("conflicts", 5, {"gender": "Male"}))
+    assert late == {"moves": changed["moves"]}
