@@ -7,6 +7,7 @@ import zlib
 import pytest
 
 from termwise.llm import queries, queries_sql
+from termwise.llm.__main__ import main
 from tests.llm import brute_force
 from tests.llm.corpus import assert_matches_sql
 from tests.support import auc, read_rows, runs
@@ -112,3 +113,8 @@ def test_leaks_equal_brute_force(run, corpus):
     for row, _ in rows_by_document(run):
         shares = [share for _, share in expected[row.doc_id]]
         assert (row.contaminated, row.n_items, row.containment) == (bool(shares), len(shares), max(shares, default=0))
+
+
+def test_a_query_runs_from_the_command_line(spark, odd_corpus, tmp_path):
+    main(["document_licences", "--data", odd_corpus, "--output", str(tmp_path / "result")])
+    assert_matches_sql(spark.read.parquet(str(tmp_path / "result")), queries_sql.BASE_LICENCE_PHRASES, odd_corpus)
