@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,7 @@ from pyspark.sql.types import StructType
 from termwise.sources.storage import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SCRATCH_PREFIX = "termwise-scratch"
 
 
 def runs_on_one_machine(spark: SparkSession) -> bool:
@@ -48,10 +50,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a cache, the table outlives any executor, and unlike a row checkpoint it is compressed,
     can be read column by column and tells the planner its true size.
     """
-    spark = rows.sparkSession
-    table = shared_folder(spark).temporary_child("termwise-scratch") / "rows"
-    rows.write.parquet(table.path)
-    return spark.read.schema(rows.schema).parquet(table.path)
+    return _written(rows, shared_folder(rows.sparkSession).temporary_child(SCRATCH_PREFIX))
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like :func:`materialize` for the length of a block, so that a stream's batches leave nothing behind."""
+    with shared_folder(rows.sparkSession).passing_child(SCRATCH_PREFIX) as folder:
+        yield _written(rows, folder)
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence[object]], columns: str) -> DataFrame:
@@ -59,3 +65,9 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence[object]], columns:
     schema = StructType.fromDDL(columns)
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def _written(rows: DataFrame, folder: Location) -> DataFrame:
+    table = folder / "rows"
+    rows.write.parquet(table.path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(table.path)

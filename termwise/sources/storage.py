@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import uuid
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -75,6 +76,16 @@ class Location:
         self._file_system.deleteOnExit(folder._hadoop_path)
         return folder
 
+    @contextmanager
+    def passing_child(self, prefix: str) -> Iterator[Location]:
+        """Make a new, uniquely named folder in this one that goes away at the end of a block."""
+        folder = self.temporary_child(prefix)
+        try:
+            yield folder
+        finally:
+            self._file_system.delete(folder._hadoop_path, True)
+            self._file_system.cancelDeleteOnExit(folder._hadoop_path)
+
     def _java(self, class_name: str) -> JavaObject:
         return getattr(self.spark._jvm, class_name)
 

@@ -12,7 +12,7 @@ from termwise.functions.codes import tidy
 from termwise.functions.terms import in_terms
 from termwise.seasons import Season
 from termwise.sources.schemas import DATE, INT, TEXT, declare
-from termwise.sources.scratch import materialize
+from termwise.sources.scratch import materialized
 from termwise.sources.tables import Sources
 from termwise.sources.workspace import Workspace
 from termwise.streaming.runner import Pace, follow
@@ -38,13 +38,13 @@ def track_roster(sources: Sources, seasons: Sequence[Season], workspace: Workspa
     )
     roster = workspace.table("cohort_roster", ROSTER_SCHEMA, KEY)
 
-    def apply_changes(changed: DataFrame) -> None:
-        changed = materialize(changed)
-        enrolled = changed.where("highest.loaded_at = loaded_at")
-        current = enrolled.selectExpr(*KEY, "lowest.version", "highest.version AS other_version")
-        members = cohort(current, sources["student_degrees"], seasons)
-        rows = changed.select(*KEY, F.to_date("loaded_at").alias("loaded_on")).join(members, list(KEY), "left")
-        roster.upsert(rows, deleted=F.col("enrolled").isNull())
+    def apply_changes(touched: DataFrame) -> None:
+        with materialized(touched) as changed:
+            enrolled = changed.where("highest.loaded_at = loaded_at")
+            current = enrolled.selectExpr(*KEY, "lowest.version", "highest.version AS other_version")
+            members = cohort(current, sources["student_degrees"], seasons)
+            rows = changed.select(*KEY, F.to_date("loaded_at").alias("loaded_on")).join(members, list(KEY), "left")
+            roster.upsert(rows, deleted=F.col("enrolled").isNull())
 
     follow(extremes, apply_changes, "cohort_roster", workspace, pace)
     return roster.read()

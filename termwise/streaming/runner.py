@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termwise.sources.scratch import materialize
+from termwise.sources.scratch import materialized
 from termwise.sources.workspace import Workspace
 
 # No record is ever too late to count, so there is no watermark and state grows with the number of
@@ -61,8 +61,13 @@ def follow_first_arrivals(
     """
     seen = rows.withColumn("_seen", F.current_timestamp()).groupBy(*rows.columns)
     new = seen.agg((F.min("_seen") == F.max("_seen")).alias("_is_new")).where("_is_new").drop("_is_new")
-    # Storing the batch advances the state, even if the receiver has no more use for the rows.
-    _run(new, lambda batch_rows, batch: on_arrival(materialize(batch_rows), batch), name, workspace, pace)
+
+    def pass_on(arrivals: DataFrame, batch: int) -> None:
+        # Storing the batch advances the state, even if the receiver has no more use for the rows.
+        with materialized(arrivals) as stored:
+            on_arrival(stored, batch)
+
+    _run(new, pass_on, name, workspace, pace)
 
 
 def _run(rows: DataFrame, sink: Callable[[DataFrame, int], None], name: str, workspace: Workspace, pace: Pace) -> None:
