@@ -1,9 +1,12 @@
 """A generative model of noisy, correlated voters, fitted without needing the true labels.
 
 Given an item's hidden class, each voter fires with a probability that may depend on one other voter. These
-dependencies form the tree of greatest conditional mutual information (Chow and Liu, 1968), so two voters that
-repeat each other count once. Expectation-maximisation fits the tree and the probabilities together. It needs
+dependencies form the forest of greatest conditional mutual information (Chow and Liu, 1968), so two voters that
+repeat each other count once. Expectation-maximisation fits the forest and the probabilities together. It needs
 only how often each pattern of votes occurs, which Spark counts over the whole corpus.
+
+Without any hand labels, accuracy can be told only from agreement. A voter that never fires beside more than one
+other looks like that one's echo, and may be judged wrong although it is right.
 """
 
 from __future__ import annotations
@@ -24,7 +27,7 @@ class LabelModel:
 
     Attributes:
         prevalence: The share of class 1.
-        parents: Per voter, the voter that it depends on; -1 for the root of the tree.
+        parents: Per voter, the voter that it depends on; -1 if there is none.
         fire_rates: The probability of firing, by class, voter and whether the voter's parent fired.
         accuracies: Per voter, the probability that the class is the one it votes for when it fires.
         correlations: Per pair of voters, the correlation that is left once the class is known.
@@ -74,7 +77,10 @@ class LabelModel:
         joint = np.einsum("cp,api,bpj->cabij", masses, states, states, optimize=True)
         single, sizes = np.einsum("cp,api->cai", masses, states), masses.sum(axis=1)
         independent = np.einsum("cai,cbj,c->cabij", single, single, 1 / np.maximum(sizes, 1e-12))
-        parents = _spanning_tree((joint * np.log((joint + 1e-12) / (independent + 1e-12))).sum(axis=(0, 1, 2)))
+        covariances = (joint - independent)[:, 1, 1].sum(axis=0)
+        information = (joint * np.log((joint + 1e-12) / (independent + 1e-12))).sum(axis=(0, 1, 2))
+        # Only redundancy counts as a dependency, and only if it pays for its two parameters.
+        parents = _spanning_forest(np.where(covariances > 0, information, 0) - np.log1p(sizes.sum()))
 
         prior = np.where(np.arange(2)[:, None] == votes_for, PRIOR_RIGHT, PRIOR_WRONG)
         overall = (single[:, 1] + prior) / (sizes[:, None] + prior + PRIOR_SILENT)
@@ -82,7 +88,6 @@ class LabelModel:
         given = np.array([1 - parent_fired, parent_fired], float)
         fired, seen = np.einsum("cp,api,pi->cia", masses, given, votes), np.einsum("cp,api->cia", masses, given)
         fires = single[:, 1] + prior
-        covariances = (joint - independent)[:, 1, 1].sum(axis=0)
         spreads = np.sqrt(np.maximum(covariances.diagonal(), 1e-12))
         return cls(
             prevalence=(sizes[1] + 0.1) / (sizes.sum() + 1),
@@ -97,10 +102,10 @@ def _parent_votes(votes: np.ndarray, parents: np.ndarray) -> np.ndarray:
     return np.where(parents >= 0, votes[:, parents], 0)
 
 
-def _spanning_tree(gains: np.ndarray) -> np.ndarray:
-    """Each node's parent in the tree of greatest total gain that is rooted at node 0, by Prim's method."""
+def _spanning_forest(gains: np.ndarray) -> np.ndarray:
+    """Each node's parent in the forest of greatest total gain, by Prim's method."""
     parents, inside = np.full(len(gains), -1), np.arange(len(gains)) == 0
     while not inside.all():
         parent, child = np.unravel_index(np.where(np.outer(inside, ~inside), gains, -np.inf).argmax(), gains.shape)
-        parents[child], inside[child] = parent, True
+        parents[child], inside[child] = parent if gains[parent, child] > 0 else -1, True
     return parents

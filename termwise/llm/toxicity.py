@@ -117,7 +117,8 @@ def _vote_features(votes: Column, voters: Sequence[Voter]) -> Column:
 def _soft_labelled(sample: DataFrame, voters: Sequence[Voter], model: LabelModel, patterns: np.ndarray) -> DataFrame:
     """Each example's ``terms``, its votes among them, and as ``target`` its hand label or else its posterior.
 
-    Silence and each voter on its own are examples too, so that the classifier has met them all.
+    Silence and each voter on its own are examples too, so that the classifier has met them all. A posterior
+    follows from the votes alone, so half of those examples hide theirs and have to be explained by their words.
     """
     spark, lone_votes = sample.sparkSession, [0, *(1 << bit for bit in range(len(voters)))]
     patterns = np.union1d(patterns, lone_votes)
@@ -127,7 +128,8 @@ def _soft_labelled(sample: DataFrame, voters: Sequence[Voter], model: LabelModel
     believed = voted.unionByName(lone, allowMissingColumns=True).join(
         F.broadcast(small_table(spark, posteriors, "votes int, posterior double")), "votes"
     )
-    terms = F.concat("terms", _vote_features(F.col("votes"), voters))
+    hides_votes = F.expr("label IS NULL AND size(terms) > 0 AND xxhash64(terms) < 0")
+    terms = F.concat("terms", _vote_features(F.when(hides_votes, 0).otherwise(F.col("votes")), voters))
     return believed.select(terms.alias("terms"), F.coalesce("label", "posterior").alias("target"))
 
 

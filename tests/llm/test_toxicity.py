@@ -1,5 +1,7 @@
 """The label model on simulated voters, and the classifier on texts whose insults are made up for the test."""
 
+from itertools import combinations
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -28,7 +30,7 @@ def test_accuracies_and_a_copying_voter_are_found_without_labels():
 
 
 def test_the_classifier_learns_a_word_that_no_voter_lists_from_votes_or_from_labels(spark):
-    abuse = ["stupid loser", "pathetic trash", "shut up, idiot", "vile bastard"]
+    abuse = [", ".join(words) for words in combinations(["idiot", "loser", "trash", "bastard", "shut up"], 3)]
     clean = [prose(number, 12) for number in range(300)]
 
     def scores(toxic, labels):
@@ -37,7 +39,7 @@ def test_the_classifier_learns_a_word_that_no_voter_lists_from_votes_or_from_lab
         probes = documents(spark, enumerate(["What a GRONK!", prose("new"), "", None]))
         return [score for _, score in sorted(probes.select("doc_id", model.score("text")).collect())]
 
-    voted = [f"{prose(-number, 12)} gronk {abuse[number % 4]}" for number in range(1, 81)]
+    voted = [f"{prose(-number, 12)} gronk {abuse[number % len(abuse)]}" for number in range(1, 81)]
     unvoted = [f"{prose(-number, 12)} gronk" for number in range(1, 41)]
     labels = [*[(number, int(number < 40)) for number in range(0, 340, 2)], (1, None), (3, 0), (3, 1), (None, 1)]
     labels = small_table(spark, labels, "doc_id long, label int")
