@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from termwise.llm.columns import let, named_struct, running_before
 from termwise.llm.pii_candidates import KINDS, candidates, features
-from termwise.llm.tables import stored
+from termwise.llm.tables import bounded_sample, stored
 from termwise.sources.scratch import enable_checkpoints
 
 # A candidate is a true one if it and an annotated span have this share of their extent in common.
@@ -54,14 +54,15 @@ class Detector:
         Args:
             examples: ``text`` and ``spans``, an array of the ``start`` and ``end`` of all its personal data.
                 Null stands for no text or no spans.
-            max_examples: The most candidates to learn from, chosen by hash. A quarter of the texts are
+            max_examples: The most texts to learn from, chosen by hash. A quarter of them are
                 kept from the trees and set the thresholds.
             rounds: The number of trees.
             depth: The depth of each.
             miss_cost: How many needless redactions one missed span is worth.
         """
         each = F.explode(candidates("text")).alias("one")
-        proposed = examples.select("spans", F.xxhash64("text").alias("draw"), each)
+        texts = bounded_sample(examples, ["text"], max_examples)
+        proposed = texts.select("spans", F.xxhash64("text").alias("draw"), each).where("NOT one.is_base")
         start, end = F.col("one.start"), F.col("one.end")
 
         def is_same(span: Column) -> Column:
@@ -69,9 +70,7 @@ class Detector:
             return F.least(end, span["end"]) - F.greatest(start, span["start"]) >= MIN_OVERLAP * extent
 
         label = F.coalesce(F.exists("spans", is_same), F.lit(False)).cast("int").alias("label")
-        sample = proposed.where(~F.col("one.is_base")).select("draw", "one", label)
-        sample = sample.orderBy(F.xxhash64("draw", "one")).limit(max_examples)
-        rows = stored(sample.select("draw", "one.kind", "label", features(F.col("one")).alias("measures")))
+        rows = stored(proposed.select("draw", "one.kind", label, features(F.col("one")).alias("measures")))
         calibrates = F.pmod("draw", CALIBRATION_FOLDS) == 0
         training = rows.where(~calibrates).select("label", array_to_vector(F.col("measures")).alias("features"))
         if training.isEmpty():

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import threading
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from termwise.sources.scratch import materialize
 
@@ -45,6 +46,15 @@ def stored(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
+def bounded_sample(rows: DataFrame, keys: Sequence[str], most: int) -> DataFrame:
+    """At most so many rows, those whose keys have the lowest hashes.
+
+    Rows that are far from making it go first. Otherwise every task would send ``most`` rows to a single one.
+    """
+    draw = F.xxhash64(*keys)
+    return rows.where(draw / 2.0**64 + 0.5 <= 2 * most / max(rows.count(), 1)).orderBy(draw).limit(most)
+
+
 def unused_name(rows: DataFrame, name: str) -> str:
     """A name for a working column that none of the rows' own columns has, in any case."""
     taken = {column.lower() for column in rows.columns}

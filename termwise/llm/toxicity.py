@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from termwise.llm.columns import let
 from termwise.llm.label_model import LabelModel
-from termwise.llm.tables import stored
+from termwise.llm.tables import bounded_sample, stored
 from termwise.llm.toxicity_voters import VOTERS, Voter, lowered, mine_voters, terms_of, votes_of
 from termwise.sources.scratch import small_table
 
@@ -65,8 +65,8 @@ class ToxicityModel:
         if labels is None:
             labels = small_table(spark, [], "doc_id long, label int")
         agreed = labels.where("label IN (0, 1)").groupBy("doc_id").agg(F.avg("label").alias("label"))
-        known = stored(_some(agreed.where("label IN (0, 1)"), max_examples))
-        chosen = _some(documents.select("doc_id"), max_examples).union(known.select("doc_id"))
+        known = stored(bounded_sample(agreed.where("label IN (0, 1)"), ["doc_id"], max_examples))
+        chosen = bounded_sample(documents.select("doc_id"), ["doc_id"], max_examples).union(known.select("doc_id"))
         texts = texts.join(F.broadcast(known), "doc_id", "left")
         sample = texts.join(F.broadcast(chosen), "doc_id", "left_semi").withColumn("terms", terms_of(F.col("text")))
         sample = stored(sample)
@@ -98,10 +98,6 @@ class ToxicityModel:
         return 1 / (1 + F.exp(-F.aggregate(present, F.lit(self.intercept), lambda total, name: total + weights[name])))
 
 
-def _some(rows: DataFrame, most: int) -> DataFrame:
-    return rows.orderBy(F.xxhash64("doc_id")).limit(most)
-
-
 def _bits(patterns: np.ndarray, voters: Sequence[Voter]) -> np.ndarray:
     return patterns[:, None] >> np.arange(len(voters)) & 1
 
