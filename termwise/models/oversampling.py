@@ -8,6 +8,7 @@ The minority of a set is its rarer label, 0 on a tie.
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -31,7 +32,12 @@ def minority_neighbours(examples: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
     return measured.withColumn("neighbour_rank", F.row_number().over(by_distance)).drop("point")
 
 
-def synthetic_rows(examples: DataFrame, k: int = NEIGHBOURS, seed: int = SEED) -> DataFrame:
+def synthetic_rows(
+    examples: DataFrame,
+    k: int = NEIGHBOURS,
+    seed: int = SEED,
+    find_neighbours: Callable[[DataFrame, int], DataFrame] = nearest_neighbours,
+) -> DataFrame:
     """Just enough new minority examples to make both labels equally frequent.
 
     Each lies a uniform ``weight`` of the way from a parent to a ``neighbour`` drawn from the
@@ -41,7 +47,7 @@ def synthetic_rows(examples: DataFrame, k: int = NEIGHBOURS, seed: int = SEED) -
     classes = _minority_classes(examples)
     minority = _numbered_minority(examples, classes, seed)
     # Points are numbered at random, so giving the remainder to the first ones is a fair draw.
-    quotas = nearest_neighbours(minority, k).join(classes, "search").selectExpr(
+    quotas = find_neighbours(minority, k).join(classes, "search").selectExpr(
         *POINT, "neighbours", "shortfall DIV size + IF(point < shortfall % size, 1, 0) AS copies"
     )
     copy = ["point", "copy_number"]

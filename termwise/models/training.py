@@ -6,7 +6,7 @@ import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.ml.classification import ClassificationModel, GBTClassificationModel, GBTClassifier
 from pyspark.sql import Column, DataFrame
@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 from termwise.features.cohort import KEY
 from termwise.features.panel import LABEL
 from termwise.models.families import Candidate
+from termwise.models.fold_neighbours import fold_neighbours
 from termwise.models.oversampling import synthetic_rows
 from termwise.models.preparation import InputPreparer, PlacementScaler
 from termwise.models.scoring import RetentionModel
+from termwise.operators.neighbours import nearest_neighbours
 from termwise.operators.sampling import SEED
 from termwise.seasons import Season
 from termwise.session import together
@@ -78,11 +80,16 @@ def as_examples(rows: DataFrame, preparer: InputPreparer, search: int = 0) -> Da
     )
 
 
-def training_sets(rows: DataFrame, season: Season, subsets: Sequence[Column], seed: int = SEED) -> list[TrainingSet]:
+def training_sets(
+    rows: DataFrame, season: Season, subsets: Sequence[Column], seed: int = SEED, folds_of_first: bool = False
+) -> list[TrainingSet]:
     """One training set for each condition on stored, scaled feature rows.
 
     A set's fills, scales and synthetic rows come from its own rows alone, so nothing leaks in from
     the rows that it will be judged on. All sets share the Spark jobs that compute them.
+
+    If the later sets are ``folds_of_first``, they also share its search for neighbours. That only shortlists:
+    each fold still picks among its own rows, by its own fills.
     """
     memberships = F.array(*[F.when(condition, number) for number, condition in enumerate(subsets)])
     tagged = rows.withColumn("subset", F.explode(memberships)).where("subset IS NOT NULL")
@@ -97,7 +104,11 @@ def training_sets(rows: DataFrame, season: Season, subsets: Sequence[Column], se
     real = [as_examples(rows.where(condition), preparers[number], number) for number, condition in enumerate(subsets)]
     examples = [part.withColumn("copy_number", F.lit(0)) for part in real]
     if season.balance_classes:
-        synthetic = materialize(synthetic_rows(reduce(DataFrame.union, real), seed=seed).select(*examples[0].columns))
+        find = nearest_neighbours
+        if folds_of_first:
+            find = partial(fold_neighbours, students=rows.withColumn("id", F.struct(*KEY)), preparers=preparers)
+        made = synthetic_rows(reduce(DataFrame.union, real), seed=seed, find_neighbours=find)
+        synthetic = materialize(made.select(*examples[0].columns))
         examples = [part.union(synthetic.where(F.col("search") == number)) for number, part in enumerate(examples)]
     return [_laid_out(examples[number], preparers[number], size, positives) for number, size, positives in sizes]
 

@@ -39,7 +39,11 @@ TWINS = ("search", "digest", "second_digest")
 
 
 def nearest_neighbours(
-    points: DataFrame, k: int, cell_points: int = CELL_POINTS, cells_per_tree: int = CELLS_PER_TREE
+    points: DataFrame,
+    k: int,
+    cell_points: int = CELL_POINTS,
+    cells_per_tree: int = CELLS_PER_TREE,
+    asking: Column | bool = True,
 ) -> DataFrame:
     """Each point's ``k`` nearest other points by Euclidean distance, or all others if there are fewer.
 
@@ -49,11 +53,13 @@ def nearest_neighbours(
         k: How many neighbours to find.
         cell_points: About how many points a cell holds at most.
         cells_per_tree: About how many cells one level cuts a cell into at most.
+        asking: The points whose neighbours are wanted. Any point can be a neighbour.
 
     Returns:
-        One row per ``search`` and ``point``, with the numbers of its ``neighbours``, nearest first.
+        One row per ``search`` and asking ``point``, with the numbers of its ``neighbours``, nearest first.
     """
-    points = points.selectExpr("search", "bigint(point) AS point", "CAST(vector AS ARRAY<FLOAT>) AS vector")
+    points = points.withColumn("asks", F.lit(asking))
+    points = points.selectExpr("search", "bigint(point) AS point", "CAST(vector AS ARRAY<FLOAT>) AS vector", "asks")
     points = points.withColumns({"digest": F.xxhash64("vector"), "second_digest": F.hash("vector")})
     # No cut can separate identical points, and k + 1 of them are all that anyone can need.
     pool = materialize(top_rows(points, TWINS, ["point"], k + 1, "twin"))
@@ -61,7 +67,7 @@ def nearest_neighbours(
     largest, most_twins, dimensions = (max((row[column] for row in sizes), default=0) for column in (1, 2, 3))
 
     cell_sizes = _cell_sizes(largest, cell_points, cells_per_tree)
-    placed = pool.select(F.col("search").cast("string").alias("cell"), "point", "vector")
+    placed = pool.select(F.col("search").cast("string").alias("cell"), "point", "vector", "asks")
     placed = placed.withColumn("draw", uniform(["point"], 0, "cell"))
     for parent_size, child_size in zip(cell_sizes, cell_sizes[1:], strict=False):
         placed = materialize(_split_cells(placed, parent_size, child_size, k))
@@ -74,7 +80,7 @@ def nearest_neighbours(
     nearest = best_cells.groupBy(*POINT).agg(
         F.expr(f"slice(sort_array(flatten(collect_list(found))), 1, {k:d}).neighbour AS neighbours")
     )
-    return nearest.union(_neighbours_of_spare_twins(points, pool, k)) if most_twins > k else nearest
+    return nearest.union(_neighbours_of_spare_twins(points.where("asks"), pool, k)) if most_twins > k else nearest
 
 
 def _cell_sizes(points: int, cell_points: int, cells_per_tree: int) -> list[float]:
@@ -246,7 +252,8 @@ def _boxes_within_reach(points: pa.Table, boxes: pa.Table) -> tuple[np.ndarray,
 
 
 def _search_own_cell(members: pa.Table, k: int) -> pa.Table:
-    return members.append_column("found", _closest(members, members, np.full(members.num_rows, np.inf), k))
+    askers = members.filter(members["asks"])
+    return askers.append_column("found", _closest(askers, members, np.full(askers.num_rows, np.inf), k))
 
 
 def _search_other_cell(askers: pa.Table, members: pa.Table, k: int) -> pa.Table:

@@ -78,6 +78,17 @@ class TestPreparation:
         assert_same_rows(after, before)
         assert np.mean([row[0] for row in before]) == 0.5
 
+    def test_folds_that_share_a_neighbour_search_are_balanced_as_if_each_had_its_own(self, spark, sample_dir):
+        rows = ScaledPanel.build(Sources(spark, sample_dir), FALL).training_rows()
+        subsets = [F.lit(True), *all_but_each_fold(5, F.pmod(F.xxhash64("student_id"), 5))[:2]]
+
+        def examples(shared):
+            fold = training_sets(rows, FALL, subsets, folds_of_first=shared)[-1].examples
+            return np.array([(row.label, *row.features.toArray()) for row in fold.collect()])
+
+        shared, apart = concurrently(spark, examples, [True, False])
+        assert shared[:, 0].mean() == 0.5 and np.isclose(shared, apart).all(axis=1).mean() > 0.99
+
     def test_every_college_that_is_not_rare_has_a_flag_in_the_order_of_the_college_list(self, spark):
         large = [f"C{number:02d}" for number in range(15)]
         named = [(college,) for college in [*large * 100, "C07", "A STRAY REMARK", None]]

@@ -1,17 +1,22 @@
 """The neighbour search against brute force, and the synthetic students built on it."""
 
 from collections import Counter
+from dataclasses import replace
+from functools import reduce
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from termwise import FALL
+from termwise.models.fold_neighbours import fold_neighbours
 from termwise.models.oversampling import synthetic_rows
-from termwise.models.preparation import input_columns
+from termwise.models.preparation import InputPreparer, input_columns
 from termwise.operators import neighbours
 from termwise.plans import inputs, inputs_sql
 from termwise.session import together
-from termwise.sources.scratch import small_table
+from termwise.sources.scratch import materialize, small_table
 from tests.support import assert_same_rows, rearranged_copy, sql_frame
 
 KEY, NEIGHBOUR = ["student_id", "start_term"], ["neighbour_id", "neighbour_term"]
@@ -41,6 +46,44 @@ def test_the_search_is_exact_at_any_depth(spark, monkeypatch, cell_points, cells
             assert found[search, number] == [other for other in by_distance if other != number][:5]
 
 
+def test_only_the_asking_points_get_neighbours(spark):
+    vectors = np.random.default_rng(2).normal(size=(400, 3)).astype(np.float32).astype(float)
+    vectors[:20] = vectors[0]
+    rows = [(0, *point) for point in enumerate(vectors)]
+    points, askers = small_table(spark, rows, "search int, point int, vector array<double>"), [1, 15, 333]
+    found = neighbours.nearest_neighbours(points, 5, 50, asking=F.when(F.col("point").isin(askers), True)).collect()
+    assert sorted(row.point for row in found) == askers
+    for _, number, near in found:
+        by_distance = np.argsort(np.square(vectors - vectors[number]).sum(axis=1), kind="stable")
+        assert near == [other for other in by_distance if other != number][:5]
+
+
+def test_folds_find_their_own_true_neighbours_through_one_shared_search(spark):
+    values = np.random.default_rng(3).normal(size=(300, 2)).astype(np.float32).tolist()
+    rows = [(number, None if number % 7 == 0 else x, y) for number, (x, y) in enumerate(values)]
+    students, whole = small_table(spark, rows, "id int, x double, y double"), InputPreparer({"x": 0, "y": 0}, {}, {})
+    # The last three are too sparse for any list, or reach outside the first.
+    searches = {
+        "id < 290": whole,
+        "id < 290 AND id % 5 != 0": replace(whole, fills={"x": 0.0625, "y": 0}),
+        "id < 290 AND id % 5 != 1": replace(whole, scales={"x": 1.125, "y": 0.875}),
+        "id < 290 AND id % 6 = 0": whole,
+        "id < 3": whole,
+        "id >= 290": whole,
+    }
+    parts = [
+        students.where(condition).select(F.lit(search), "id", F.expr("999 - id") + search, preparer.numeric_array())
+        for search, (condition, preparer) in enumerate(searches.items())
+    ]
+    points = materialize(reduce(DataFrame.union, parts).toDF("search", "id", "point", "vector").coalesce(2))
+    shared, apart = together(
+        spark,
+        lambda: fold_neighbours(points, 5, students, list(searches.values())).collect(),
+        lambda: neighbours.nearest_neighbours(points, 5).collect(),
+    )
+    assert sorted(shared) == sorted(apart)
+
+
 def test_lone_tied_and_absent_minorities(spark):
     labels = {0: [1, 0, 0, 0], 1: [0, 1], 2: [1, 1], 3: [0, 0, *[1] * 7]}
     rows = [(search, n, label, [float(n)]) for search, group in labels.items() for n, label in enumerate(group)]
