@@ -2,7 +2,7 @@
 
 Voters give their opinions on every document. A generative label model works out from their agreement how
 accurate and how redundant each is, and turns each document's votes into a probability. A logistic regression
-on words, stems and votes is then trained on those probabilities, so it can pick up words that no voter lists.
+on words, stems, votes and length is trained on those probabilities, so it can pick up words that no voter lists.
 Hand labels are optional. They yield further voters and anchor the label model.
 """
 
@@ -20,12 +20,26 @@ from pyspark.sql import functions as F
 from termwise.llm.columns import let
 from termwise.llm.label_model import LabelModel
 from termwise.llm.tables import bounded_sample, stored
-from termwise.llm.toxicity_voters import VOTERS, Voter, lowered, mine_voters, terms_of, votes_of
+from termwise.llm.toxicity_voters import (
+    VOTERS,
+    Voter,
+    listed_terms,
+    lowered,
+    mine_voters,
+    sure_share,
+    terms_among,
+    terms_of,
+    votes_of,
+)
+from termwise.operators.skew import shuffle_partitions
 from termwise.sources.scratch import small_table
 
 # This bounds the patterns of votes, whose counts the label model holds in memory.
 MAX_VOTERS = 20
 FIT_TASKS = 2
+# The longer a text, the likelier a stray hit. These lengths in bytes let the classifier allow for that.
+LENGTH_STEPS = [1 << power for power in range(8, 18)]
+LENGTH_NAMES = [f"length:{length}" for length in LENGTH_STEPS]
 
 
 @dataclass(frozen=True)
@@ -57,7 +71,7 @@ class ToxicityModel:
             labels: ``doc_id`` and ``label``, 1 for toxic and 0 for clean.
             voters: The voters that need no labels.
             max_examples: The most labelled documents to learn from, and the most others, chosen by hash.
-            max_terms: The number of terms, those that vary most with the posterior, that the classifier may use.
+            max_terms: The most terms that the classifier may use, of those that surely double the odds of toxicity.
             penalty: The L1 penalty on a weight, in units of one document's log loss.
         """
         spark = documents.sparkSession
@@ -68,13 +82,13 @@ class ToxicityModel:
         known = stored(bounded_sample(agreed.where("label IN (0, 1)"), ["doc_id"], max_examples))
         chosen = bounded_sample(documents.select("doc_id"), ["doc_id"], max_examples).union(known.select("doc_id"))
         texts = texts.join(F.broadcast(known), "doc_id", "left")
-        sample = texts.join(F.broadcast(chosen), "doc_id", "left_semi").withColumn("terms", terms_of(F.col("text")))
-        sample = stored(sample)
+        sample = texts.join(F.broadcast(chosen), "doc_id", "left_semi")
+        sample = stored(sample.repartition(shuffle_partitions(sample), "doc_id"))
 
         voters = (*voters, *mine_voters(sample.where(F.col("label").isNotNull())))
         if len(voters) > MAX_VOTERS:
             raise ValueError(f"{len(voters)} voters, mined ones included, are more than {MAX_VOTERS}")
-        every_vote = let(F.col("text"), lambda text: votes_of(text, terms_of(text), voters)).alias("votes")
+        every_vote = let(F.col("text"), lambda text: votes_of(text, voters)).alias("votes")
         tally = texts.groupBy(every_vote, "label").count().toArrow().sort_by("label").sort_by("votes")
         patterns, known_labels, counts = (column.to_numpy() for column in tally.columns)
         votes_for = np.array([voter.votes_for for voter in voters])
@@ -87,14 +101,15 @@ class ToxicityModel:
         names = F.split(F.lit(" ".join(self.weights)), " ")
         values = F.from_json(F.lit(str(list(self.weights.values()) or [0.0])), "array<double>")
         weights = F.map_from_arrays(names, values)
+        wanted = sorted({*self.weights, *listed_terms(self.voters)} - {*_vote_names(self.voters), *LENGTH_NAMES})
 
         def features(lower_text: Column) -> Column:
-            def with_votes(terms: Column) -> Column:
-                return F.concat(terms, _vote_features(votes_of(lower_text, terms, self.voters), self.voters))
+            def of_terms(terms: Column) -> Column:
+                return _features(lower_text, terms, votes_of(lower_text, self.voters, terms), self.voters)
 
-            return let(terms_of(lower_text), with_votes)
+            return let(terms_among(lower_text, wanted), of_terms)
 
-        present = F.array_intersect(let(lowered(text), features), names)
+        present = F.array_intersect(names, let(lowered(text), features))
         return 1 / (1 + F.exp(-F.aggregate(present, F.lit(self.intercept), lambda total, name: total + weights[name])))
 
 
@@ -106,12 +121,15 @@ def _vote_names(voters: Sequence[Voter]) -> list[str]:
     return [f"vote:{number}" for number in range(len(voters))]
 
 
-def _vote_features(votes: Column, voters: Sequence[Voter]) -> Column:
-    return let(votes, lambda bits: F.filter(F.lit(_vote_names(voters)), lambda _, bit: F.getbit(bits, bit) == 1))
+def _features(text: Column, terms: Column, votes: Column, voters: Sequence[Voter]) -> Column:
+    """The terms, followed by the names of the votes that were cast and of the lengths that the text reaches."""
+    cast = let(votes, lambda bits: F.filter(F.lit(_vote_names(voters)), lambda _, bit: F.getbit(bits, bit) == 1))
+    reached = F.filter(F.lit(LENGTH_NAMES), lambda _, step: F.octet_length(text) >= F.lit(LENGTH_STEPS)[step])
+    return F.concat(terms, cast, reached)
 
 
 def _soft_labelled(sample: DataFrame, voters: Sequence[Voter], model: LabelModel, patterns: np.ndarray) -> DataFrame:
-    """Each example's ``terms``, its votes among them, and as ``target`` its hand label or else its posterior.
+    """Each example's ``text`` and ``votes``, and as ``target`` its hand label or else its posterior.
 
     Silence and each voter on its own are examples too, so that the classifier has met them all. A posterior
     follows from the votes alone, so half of those examples hide theirs and have to be explained by their words.
@@ -119,29 +137,34 @@ def _soft_labelled(sample: DataFrame, voters: Sequence[Voter], model: LabelModel
     spark, lone_votes = sample.sparkSession, [0, *(1 << bit for bit in range(len(voters)))]
     patterns = np.union1d(patterns, lone_votes)
     posteriors = zip(patterns.tolist(), model.posterior(_bits(patterns, voters)).tolist(), strict=True)
-    lone = small_table(spark, [(votes, []) for votes in lone_votes], "votes int, terms array<string>")
-    voted = sample.select("terms", "label", votes_of(F.col("text"), F.col("terms"), voters).alias("votes"))
+    lone = small_table(spark, [(votes, "") for votes in lone_votes], "votes int, text string")
+    voted = sample.select("text", "label", votes_of(F.col("text"), voters).alias("votes"))
     believed = voted.unionByName(lone, allowMissingColumns=True).join(
-        F.broadcast(small_table(spark, posteriors, "votes int, posterior double")), "votes"
+        F.broadcast(small_table(spark, posteriors, "votes int, posterior double")), "votes", "left"
+    )
+    return believed.selectExpr(
+        "text",
+        "IF(label IS NULL AND text != '' AND xxhash64(text) < 0, 0, votes) AS votes",
+        "coalesce(label, posterior) AS target",
     )
-    hides_votes = F.expr("label IS NULL AND size(terms) > 0 AND xxhash64(terms) < 0")
-    terms = F.concat("terms", _vote_features(F.when(hides_votes, 0).otherwise(F.col("votes")), voters))
-    return believed.select(terms.alias("terms"), F.coalesce("label", "posterior").alias("target"))
 
 
 def _fit_classifier(
     examples: DataFrame, voters: Sequence[Voter], max_terms: int, penalty: float
 ) -> tuple[float, dict[str, float]]:
     """Logistic regression on soft targets: each example enters as toxic and as clean, weighted by its ``target``."""
-    size, mean = examples.agg(F.count("*"), F.avg("target")).first()
-    by_term = examples.select(F.explode("terms").alias("term"), "target").groupBy("term")
-    deviation = F.round(F.abs(F.sum(F.col("target") - mean)) / F.sqrt(F.count("*")), 6).alias("deviation")
-    telling = by_term.agg(deviation).orderBy(F.desc("deviation"), "term").limit(max_terms).collect()
-    vocabulary = sorted({*(row.term for row in telling), *_vote_names(voters)})
-
-    vectors = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features").transform(examples)
+    text, (size, mean) = F.col("text"), examples.agg(F.count("*"), F.avg("target")).first()
+    by_term = examples.select(F.explode(terms_of(text)).alias("term"), "target").groupBy("term")
+    shares = by_term.agg(F.round(sure_share(F.sum("target"), F.count("*")), 6).alias("share"))
+    doubling = shares.where(F.col("share") > 2 * mean / (1 + mean))
+    telling = [row.term for row in doubling.orderBy(F.desc("share"), "term").take(max_terms)]
+    vocabulary = sorted([*telling, *_vote_names(voters), *LENGTH_NAMES])
+
+    names = _features(text, terms_among(text, telling), F.col("votes"), voters)
+    named = stored(examples.select(names.alias("names"), "target"))
+    vectors = CountVectorizerModel.from_vocabulary(vocabulary, "names", "features").transform(named)
     both = F.posexplode(F.array(1 - F.col("target"), "target")).alias("label", "weight")
-    rows = stored(vectors.select("features", both).where("weight > 0")).coalesce(FIT_TASKS)
+    rows = vectors.select("features", both).where("weight > 0").coalesce(FIT_TASKS)
     settings = {"regParam": penalty / size, "elasticNetParam": 1.0, "standardization": False, "tol": 1e-5}
     model = LogisticRegression(weightCol="weight", **settings).fit(rows)
     weights = zip(vocabulary, model.coefficients.toArray().tolist(), strict=True)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Sequence
+from itertools import groupby
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -11,10 +13,14 @@ from pyspark.sql import functions as F
 from termwise.llm.columns import let, text_or_empty
 
 TOXIC, CLEAN = 1, 0
-STEM_LETTERS = (4, 6)
+LETTER = r"[\p{L}\p{M}]"
+STEM_LETTERS = range(3, 9)
 STEM_MARK = "-"
-# A mined term joins the first list for which the share of toxic texts among its own is surely this high.
+# A mined term joins the first list for which the share of its uses that are in toxic texts is surely this high.
 MINED_LISTS = {"sure": 0.8, "likely": 0.6, "possible": 0.4}
+# Among so many terms, dozens would be sure to within two standard errors by chance.
+STANDARD_ERRORS = 3
+MIN_TOXIC_TEXTS = 3
 
 
 class Voter(NamedTuple):
@@ -50,54 +56,90 @@ def lowered(text: Column | str) -> Column:
 
 
 def terms_of(lower_text: Column) -> Column:
-    """The distinct words of a lowered text, in order, and then the stems of the longer ones."""
+    """The distinct words of a lowered text, in order, and then their stems of every length."""
+    return F.array_distinct(_with_stems(_words(lower_text)))
 
-    def stems(words: Column, letters: int) -> Column:
-        longer = F.filter(words, lambda word: F.length(word) > letters)
-        return F.array_distinct(F.transform(longer, lambda word: F.concat(word.substr(1, letters), F.lit(STEM_MARK))))
-
-    def with_stems(words: Column) -> Column:
-        return F.concat(words, *[stems(words, letters) for letters in STEM_LETTERS])
 
-    return let(F.array_distinct(F.regexp_extract_all(lower_text, F.lit(r"[\p{L}\p{M}]+"), 0)), with_stems)
+def terms_among(lower_text: Column, listed: Sequence[str]) -> Column:
+    """Those of the listed terms that a lowered text has. Only words that begin like one of them are cut out."""
+    if not listed:
+        return F.array().cast("array<string>")
+    beginning = _any_beginning(sorted({term.removesuffix(STEM_MARK)[: max(STEM_LETTERS)] for term in listed}))
+    return F.array_intersect(_array(listed), _with_stems(_words(lower_text, f"(?<!{LETTER}){beginning}{LETTER}*")))
 
 
-def votes_of(lower_text: Column, terms: Column, voters: Sequence[Voter]) -> Column:
-    """A number whose bit i is set if voter i fires."""
+def votes_of(lower_text: Column, voters: Sequence[Voter], terms: Column | None = None) -> Column:
+    """A number whose bit i is set if voter i fires. ``terms`` spares the search for those that the voters list."""
 
-    def fires(voter: Voter, listed: Column) -> Column:
+    def fires(voter: Voter, found: Column) -> Column:
         if voter.pattern:
             return lower_text.rlike(voter.pattern)
-        return F.size(F.array_intersect(listed, _array([voter]))) >= voter.min_hits
+        return F.size(F.array_intersect(_array(voter.terms.split()), found)) >= voter.min_hits
+
+    def votes(found: Column) -> Column:
+        return sum((F.when(fires(voter, found), 1 << bit).otherwise(0) for bit, voter in enumerate(voters)), F.lit(0))
+
+    return let(terms_among(lower_text, listed_terms(voters)) if terms is None else terms, votes)
 
-    def votes(listed: Column) -> Column:
-        return sum((F.when(fires(voter, listed), 1 << bit).otherwise(0) for bit, voter in enumerate(voters)), F.lit(0))
 
-    return let(F.array_intersect(terms, _array(voters)), votes)
+def listed_terms(voters: Iterable[Voter]) -> list[str]:
+    """Every term that one of the voters looks for."""
+    return sorted({term for voter in voters for term in voter.terms.split()})
 
 
 def mine_voters(labelled: DataFrame, max_terms: int = 1_000) -> list[Voter]:
-    """Lists of the words, and of the stems, that go with toxicity in rows of ``terms`` and a ``label``.
+    """Lists of the words, and of the stems, that go with toxicity in rows of a lowered ``text`` and a ``label``.
 
-    This finds abuse in languages and jargons that no built-in list knows. Near copies mostly share their
-    least hash of three consecutive terms and then count once, so one much-copied text cannot make a list.
+    This finds abuse in languages and jargons that no built-in list knows. A stem pools the evidence of a family
+    of words that are each too rare to tell. Near copies mostly share their least hash of three consecutive
+    words and then count once, so one much-copied text cannot make a list.
     """
-    terms = F.col("terms")
-    triples = F.transform(terms, lambda term, at: F.xxhash64(term, F.get(terms, at + 1), F.get(terms, at + 2)))
-    originals = labelled.groupBy(F.array_min(triples), "label").agg(F.min_by(terms, F.xxhash64(terms)).alias("terms"))
-    counts = originals.select(F.explode(terms).alias("term"), "label").groupBy("term")
-    counts = counts.agg(F.sum("label").alias("toxic"), F.count("*").alias("texts"))
-    # Wilson's lower bound at two standard errors.
-    sure_share = F.expr("(toxic + 2 - 2 * sqrt(toxic * (texts - toxic) / texts + 1)) / (texts + 4)").alias("share")
-    best = counts.select("term", sure_share).where(F.col("share") >= min(MINED_LISTS.values()))
+    words = F.col("words")
+    worded = labelled.select(_words(F.col("text")).alias("words"), "label")
+    triples = F.transform(words, lambda word, at: F.xxhash64(word, F.get(words, at + 1), F.get(words, at + 2)))
+    originals = worded.groupBy(F.array_min(triples), "label").agg(F.min_by(words, F.xxhash64(words)).alias("words"))
+    counts = originals.select(F.explode(_with_stems(words)).alias("term"), "label").groupBy("term")
+    shares = counts.agg(sure_share(F.sum("label"), F.count("*")).alias("share"))
+    in_toxic = originals.where("label = 1").select(F.explode(F.array_distinct(_with_stems(words))).alias("term"))
+    widespread = in_toxic.groupBy("term").count().where(F.col("count") >= MIN_TOXIC_TEXTS)
+    best = shares.where(F.col("share") >= min(MINED_LISTS.values())).join(widespread, "term", "left_semi")
     lists: dict[str, list[str]] = {}
     for term, share in best.orderBy(F.desc("share"), "term").limit(max_terms).collect():
         grade = next(grade for grade, least in MINED_LISTS.items() if share >= least)
         lists.setdefault(f"{grade}_stems" if term.endswith(STEM_MARK) else f"{grade}_words", []).append(term)
     mined = [Voter(name, TOXIC, " ".join(members)) for name, members in lists.items()]
-    words = " ".join(voter.terms for voter in mined if voter.name.endswith("_words"))
-    return [*mined, Voter("several_words", TOXIC, words, min_hits=2)] if words else mined
+    all_words = " ".join(voter.terms for voter in mined if voter.name.endswith("_words"))
+    return [*mined, Voter("several_words", TOXIC, all_words, min_hits=2)] if all_words else mined
+
+
+def sure_share(hits: Column, trials: Column) -> Column:
+    """Wilson's lower bound on the share of hits, at ``STANDARD_ERRORS``."""
+    z = STANDARD_ERRORS
+    return (hits + z**2 / 2 - z * F.sqrt(hits * (trials - hits) / trials + z**2 / 4)) / (trials + z**2)
+
+
+def _words(lower_text: Column, pattern: str = f"{LETTER}+") -> Column:
+    return F.array_distinct(F.regexp_extract_all(lower_text, F.lit(pattern), 0))
+
+
+def _with_stems(words: Column) -> Column:
+    """The words, and each stem once for every word that has it."""
+
+    def stems(words: Column, letters: int) -> Column:
+        longer = F.filter(words, lambda word: F.length(word) > letters)
+        return F.transform(longer, lambda word: F.concat(word.substr(1, letters), F.lit(STEM_MARK)))
+
+    return let(words, lambda whole: F.concat(whole, *[stems(whole, letters) for letters in STEM_LETTERS]))
+
+
+def _any_beginning(ascending: Sequence[str]) -> str:
+    """A pattern for any of the strings, nested like a trie so that no letter is tried twice."""
+    if not ascending[0]:
+        return ""
+    by_letter = groupby(ascending, key=lambda string: string[0])
+    branches = [re.escape(first) + _any_beginning([string[1:] for string in rest]) for first, rest in by_letter]
+    return branches[0] if len(branches) == 1 else f"(?:{'|'.join(branches)})"
 
 
-def _array(voters: Iterable[Voter]) -> Column:
-    return F.split(F.lit(" ".join(voter.terms for voter in voters)), " +")
+def _array(terms: Iterable[str]) -> Column:
+    return F.split(F.lit(" ".join(terms)), " ")

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from termwise.llm.label_model import LabelModel
 from termwise.llm.toxicity import ToxicityModel
+from termwise.llm.toxicity_voters import lowered, mine_voters, terms_among, terms_of
 from termwise.session import together
 from termwise.sources.scratch import small_table
-from tests.llm.corpus import documents, prose
+from tests.llm.corpus import ODD_TEXTS, documents, prose
 
 
 def test_accuracies_and_a_copying_voter_are_found_without_labels():
@@ -46,3 +47,21 @@ def test_the_classifier_learns_a_word_that_no_voter_lists_from_votes_or_from_lab
     from_votes, from_labels = together(spark, lambda: scores(voted, None), lambda: scores(unvoted, labels))
     for found in (from_votes, from_labels):
         assert found[0] > 0.5 and max(found[1:]) < 0.1
+
+
+def test_searching_for_listed_terms_equals_cutting_out_all_of_them(spark):
+    listed = ["so", "abc-", "abc", "abca", "bcabcabc-", "cabcabcabca", "é", "課程", "a.c", "x)"]
+    texts = [*ODD_TEXTS, "ABC1abca_cabc, éabc bcabcabca cabcabcabca", *[prose(seed, 300, "abc") for seed in range(20)]]
+    text = lowered("text")
+    found = documents(spark, enumerate(texts)).select(terms_of(text), terms_among(text, listed), terms_among(text, []))
+    for everything, among, none in found.collect():
+        assert sorted(among) == sorted({*everything} & {*listed}) and none == []
+
+
+def test_a_family_of_rare_words_is_mined_by_its_stem_but_one_copied_text_is_not(spark):
+    family = [f"{prose(-seed, 12)} gronk{prose(seed, 3).replace(' ', ' gronk')}" for seed in range(1, 16)]
+    rant = f"zzyzx{prose('rant', 60).replace(' ', ' zzyzx')}"
+    rows = [*[(text, 1) for text in [*family, *[rant] * 50]], *[(prose(seed, 12), 0) for seed in range(200)], ("", 1)]
+    voters = mine_voters(small_table(spark, rows, "text string, label int"))
+    mined = {term: voter.name for voter in voters for term in voter.terms.split()}
+    assert mined["gronk-"] == "sure_stems" and all(term.startswith("gro") for term in mined)
