@@ -68,3 +68,13 @@ def test_other_settings_are_still_honoured(spark):
     training, candidate = made_up_set(spark, 500), Candidate("boosted_trees", {"maxIter": 2, "subsamplingRate": 0.5})
     alone = candidate.estimator().fit(training.examples)
     np.testing.assert_allclose(scores(training.fit(candidate), training), scores(alone, training), atol=1e-9)
+
+
+def test_the_settings_of_a_search_share_their_passes(spark):
+    training = made_up_set(spark, 500)
+    candidates = [Candidate("boosted_trees", {"maxIter": 12, "stepSize": step}) for step in (0.2, 0.3, 0.5)]
+    (models,), jobs = jobs_of(spark, lambda: boost_together([training], candidates))
+    assert len(jobs) < len(candidates) * 12 * 2
+    assert [model.treeWeights[1] for model in models] == [0.2, 0.3, 0.5]
+    alone = candidates[1].estimator().fit(training.examples)
+    np.testing.assert_allclose(scores(models[1], training), scores(alone, training), atol=1e-9)
