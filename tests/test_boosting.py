@@ -78,3 +78,14 @@ def test_the_settings_of_a_search_share_their_passes(spark):
     assert [model.treeWeights[1] for model in models] == [0.2, 0.3, 0.5]
     alone = candidates[1].estimator().fit(training.examples)
     np.testing.assert_allclose(scores(models[1], training), scores(alone, training), atol=1e-9)
+
+
+def test_a_linear_learner_merges_small_partitions_and_finds_the_same_weights(spark):
+    training, candidate = made_up_set(spark, 2_000, partitions=20), Candidate("logistic")
+    tracker = spark.sparkContext.statusTracker()
+    model, jobs = jobs_of(spark, lambda: training.fit(candidate))
+    reading, summing = map(tracker.getStageInfo, sorted(tracker.getJobInfo(max(jobs)).stageIds))
+    assert (reading.numTasks, summing.numTasks) == (2, 1)
+    unmerged = candidate.estimator().fit(training.examples)
+    np.testing.assert_allclose(model.coefficients.toArray(), unmerged.coefficients.toArray(), atol=1e-8)
+    assert training.tasks(Candidate("random_forest")) == 20
