@@ -137,21 +137,32 @@ def feature_panel(
 
     def known_on_each_eve(rows: DataFrame, student: str, came: Column) -> DataFrame:
         """Every term sees its own copy of a student, whose id starts with the term."""
-        copies = [F.when(came <= season.eve_of(term), F.concat(F.lit(term), student)) for term in terms]
+
+        def seen_by(term: str) -> Column:
+            # A registration bears on its own term alone, so no other term needs a copy of it.
+            bears_on_term = in_terms("term", [term]) if student == "colleague_id" else F.lit(True)
+            return bears_on_term & (came <= season.eve_of(term))
+
+        copies = [F.when(seen_by(term), F.concat(F.lit(term), student)) for term in terms]
         return rows.withColumn(student, F.explode(F.array_compact(F.array(*copies).cast("array<string>"))))
 
     features = list(dict.fromkeys(name for name in (*KEY, "term_order", *columns) if name != LABEL))
-    copies = _panel(PastSources(sources, known_on_each_eve), season, terms, features, quarantine)
-    own_copies = copies.where(F.col("student_id").startswith(F.col("start_term")))
+    in_own_term = F.col("student_id").startswith(F.col("start_term"))
+    own_copies = _panel(PastSources(sources, known_on_each_eve), season, terms, features, quarantine, in_own_term)
     rows = own_copies.withColumn("student_id", F.expr("substring(student_id, length(start_term) + 1)"))
     return with_history(rows, sources, {LABEL} & set(columns), [season]).select(*columns)
 
 
 def _panel(
-    sources: Sources, season: Season, terms: Sequence[str], columns: Sequence[str], quarantine: Workspace | None
+    sources: Sources,
+    season: Season,
+    terms: Sequence[str],
+    columns: Sequence[str],
+    quarantine: Workspace | None,
+    wanted: Column | bool = True,
 ) -> DataFrame:
     """Everything but the credit row itself comes from the timeline, so the wide rows are shuffled only for that."""
-    members = with_flags(eligible_rows(_records(sources, [season], terms, quarantine), [season]))
+    members = with_flags(eligible_rows(_records(sources, [season], terms, quarantine).where(F.lit(wanted)), [season]))
     carried = {*KEY, "term_order", "home_college", "new_student", *columns}
     needed = members.select(*[name for name in members.columns if name in carried])
     described = with_history(needed, sources, [*columns, "graduated"], [season], terms)

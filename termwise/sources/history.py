@@ -6,6 +6,7 @@ class sections and programme markers carry no such time, so they are always thos
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from datetime import date
 
@@ -18,6 +19,8 @@ from termwise.sources.schemas import LOAD_LOGS, SCHEMAS
 from termwise.sources.scratch import materialize
 from termwise.sources.tables import Sources
 
+LOADS_PER_TASK = 200_000
+
 # Picks the known rows of a table, given the name of its student id and the day on which each row came.
 Known = Callable[[DataFrame, str, Column], DataFrame]
 
@@ -62,6 +65,13 @@ class PastSources(Sources):
 
 
 def _latest_versions(loads: DataFrame) -> DataFrame:
-    """Each record's rows of its latest load. Spark drops older ones in every task before the shuffle."""
-    record = Window.partitionBy("student_id", code("term"), code("instructional_area"))
-    return loads.withColumn("age", F.rank().over(record.orderBy(F.desc("loaded_at")))).where("age = 1")
+    """Each record's rows of its latest load.
+
+    A log compresses so well that sorting one file split takes gigabytes. So the rows are dealt
+    out unsorted, to as many tasks as their number calls for.
+    """
+    keyed = loads.withColumns({"_term": code("term"), "_area": code("instructional_area")})
+    record = ("student_id", "_term", "_area")
+    tasks = max(math.ceil(loads.count() / LOADS_PER_TASK), loads.sparkSession.sparkContext.defaultParallelism)
+    newest_first = Window.partitionBy(*record).orderBy(F.desc("loaded_at"))
+    return keyed.repartition(tasks, *record).withColumn("age", F.rank().over(newest_first)).where("age = 1")

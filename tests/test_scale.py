@@ -10,6 +10,7 @@ from termwise import SPRING, Sources
 from termwise.features.panel import feature_panel
 from termwise.operators import ranking, skew
 from termwise.plans import features, tiers
+from termwise.sources import history
 from termwise.sources.scratch import materialize, small_table
 from tests.support import executed_plan, settings
 
@@ -69,6 +70,20 @@ def test_the_copies_of_one_row_are_made_on_many_tasks(spark):
     assert largest_task_share(copies) < 0.3
 
 
+def test_a_load_log_is_sorted_only_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(history, "LOADS_PER_TASK", 1_000)
+    loads = spark.range(0, 40_000, 1, 1).selectExpr(
+        "string(id % 10000) AS student_id",
+        "IF(id < 20000, '2020fa ', '2020FA') AS term",
+        "IF(id % 2 = 0, 'credit', NULL) AS instructional_area",
+        "id DIV 20000 AS loaded_at",
+    )
+    latest = history._latest_versions(loads)
+    assert "Sort" not in executed_plan(latest).partition("Exchange")[2]
+    assert largest_task_share(latest) < 0.05
+    assert latest.agg(F.count("*"), F.min("loaded_at")).first() == (20_000, 1)
+
+
 def test_the_feature_plan_stays_in_the_jvm_and_pushes_terms_to_the_scans(spark, tiny_dir):
     with settings(spark, AS_IF_LARGE | {"spark.sql.maxMetadataStringLength": "2000"}):
         plan = executed_plan(feature_panel(Sources(spark, tiny_dir), SPRING))
