@@ -31,6 +31,7 @@ CELL_POINTS = 4_096
 CELLS_PER_TREE = 512
 SAMPLE_PER_CELL = 64
 POINTS_PER_SHARD = 100_000
+ASKERS_PER_BATCH = 4_096
 ASKERS_PER_BLOCK = 32
 ROUNDING = 1e-12
 
@@ -156,7 +157,8 @@ def _route(
 ) -> DataFrame:
     """Send points from their cell to the child cells that ``choose`` picks from the cell's guide rows.
 
-    A large cell is handled in shards, each with its own copy of the guide.
+    A large cell is handled in shards, each with its own copy of the guide. Python only lists a point's
+    cells. Spark makes the copies, as a stream, however many there are.
     """
     shards = math.ceil(cell_size / POINTS_PER_SHARD)
     partitions = shuffle_partitions(points)
@@ -164,16 +166,32 @@ def _route(
     def sharded(rows: DataFrame) -> GroupedData:
         return rows.repartition(partitions, "cell", "shard").groupBy("cell", "shard")
 
-    def send(rows: pa.Table, guide: pa.Table) -> pa.Table:
-        senders, nodes = choose(rows, guide.sort_by("node")) if rows.num_rows else ([], [])
-        return rows.take(pa.array(senders, pa.int64())).append_column("node", pa.array(nodes, pa.int32()))
-
     spread = points.withColumn("shard", F.floor(F.col("draw") * shards).cast("int"))
     copies = guides.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
-    routed = sharded(spread).cogroup(sharded(copies)).applyInArrow(send, f"{_columns(spread)}, node int")
+    listed = sharded(spread).cogroup(sharded(copies)).applyInArrow(
+        lambda rows, guide: _with_nodes(rows, guide, choose), f"{_columns(spread)}, nodes array<int>"
+    )
+    routed = listed.withColumn("node", F.explode("nodes"))
     return routed.withColumn("cell", F.concat_ws(".", "cell", "node")).select(*points.columns)
 
 
+def _with_nodes(
+    rows: pa.Table, guide: pa.Table, choose: Callable[[pa.Table, pa.Table], tuple[np.ndarray, np.ndarray]]
+) -> pa.Table:
+    """Add the list of the ``nodes`` that are chosen for each row."""
+    guide, lists = guide.sort_by("node"), []
+    for batch in _batches(rows):
+        senders, nodes = choose(batch, guide)
+        order = np.argsort(senders, kind="stable")
+        starts = np.searchsorted(senders[order], np.arange(batch.num_rows + 1))
+        lists.append(pa.ListArray.from_arrays(starts.astype(np.int32), nodes[order].astype(np.int32)))
+    return rows.append_column("nodes", pa.chunked_array(lists, pa.list_(pa.int32()))).combine_chunks()
+
+
+def _batches(rows: pa.Table) -> Iterator[pa.Table]:
+    return (rows.slice(start, ASKERS_PER_BATCH) for start in range(0, rows.num_rows, ASKERS_PER_BATCH))
+
+
 def _neighbours_of_spare_twins(points: DataFrame, pool: DataFrame, k: int) -> DataFrame:
     """Give the identical points that stayed out of the search ``k`` of their twins."""
     crowds = pool.groupBy(*TWINS).agg(F.sort_array(F.collect_list("point")).alias("twins")).where(F.size("twins") > k)
@@ -237,17 +255,17 @@ def _boxes_within_reach(points: pa.Table, boxes: pa.Table) -> tuple[np.ndarray,
     vectors, reach = _matrix(points), points["reach"].to_numpy() * (1 + ROUNDING)
     low, high, nodes = _matrix(boxes, "low"), _matrix(boxes, "high"), boxes["node"].to_numpy()
 
-    def visit(askers: np.ndarray, start: int, end: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    senders, targets, runs = [], [], [(np.arange(points.num_rows), 0, boxes.num_rows)]
+    while runs:
+        askers, start, end = runs.pop()
         gap = vectors[askers]
         gap -= gap.clip(low[start:end].min(axis=0), high[start:end].max(axis=0))
         askers = askers[np.einsum("ij,ij->i", gap, gap) <= reach[askers]]
         if end - start == 1 or not len(askers):
-            yield askers, np.full(len(askers), nodes[start])
+            senders.append(askers)
+            targets.append(np.full(len(askers), nodes[start]))
         else:
-            yield from visit(askers, start, (start + end) // 2)
-            yield from visit(askers, (start + end) // 2, end)
-
-    senders, targets = zip(*visit(np.arange(points.num_rows), 0, boxes.num_rows), strict=True)
+            runs += [(askers, (start + end) // 2, end), (askers, start, (start + end) // 2)]
     return np.concatenate(senders), np.concatenate(targets)
 
 
@@ -257,7 +275,8 @@ def _search_own_cell(members: pa.Table, k: int) -> pa.Table:
 
 
 def _search_other_cell(askers: pa.Table, members: pa.Table, k: int) -> pa.Table:
-    found = _closest(askers, members, askers["reach"].to_numpy(), k)
+    batches = list(_batches(askers)) or [askers]
+    found = pa.concat_arrays([_closest(batch, members, batch["reach"].to_numpy(), k) for batch in batches])
     finds = askers.select(["cell", "point"]).append_column("found", found)
     return finds.filter(found.value_lengths().to_numpy() > 0)
 
@@ -293,6 +312,9 @@ def _shortlist(own: np.ndarray, theirs: np.ndarray, reach: np.ndarray, count: in
     for start in range(0, len(own), ASKERS_PER_BLOCK):
         block = slice(start, start + ASKERS_PER_BLOCK)
         rough = left[block] @ right
-        limit = np.minimum(np.partition(rough, last, axis=1)[:, last], reach[block]) + slack[block]
-        hits.append(start * len(theirs) + np.flatnonzero(rough <= limit[:, None]))
+        near = rough <= (reach[block] + slack[block])[:, None]
+        # Ranking costs more than the product, and a visitor's reach seldom leaves enough to need it.
+        if np.count_nonzero(near) > 4 * count * len(rough):
+            near &= rough <= (np.partition(rough, last, axis=1)[:, last] + slack[block])[:, None]
+        hits.append(start * len(theirs) + np.flatnonzero(near))
     return np.divmod(np.concatenate(hits), len(theirs))

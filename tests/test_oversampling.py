@@ -1,10 +1,12 @@
 """The neighbour search against brute force, and the synthetic students built on it."""
 
+import tracemalloc
 from collections import Counter
 from dataclasses import replace
 from functools import reduce
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -46,6 +48,25 @@ def test_the_search_is_exact_at_any_depth(spark, monkeypatch, cell_points, cells
             assert found[search, number] == [other for other in by_distance if other != number][:5]
 
 
+def test_a_shard_of_visitors_needs_less_working_memory_than_its_vectors_take():
+    def lists(vectors):
+        return pa.FixedSizeListArray.from_arrays(vectors.ravel(), 28).cast(pa.list_(pa.float32()))
+
+    vectors = np.random.default_rng(1).random((neighbours.POINTS_PER_SHARD, 28))
+    numbers = np.arange(len(vectors))
+    visitors = pa.table({"cell": 0 * numbers, "point": numbers, "vector": lists(vectors), "reach": 0 * numbers + 99.0})
+    boxes = pa.table({"node": np.arange(8), "low": lists(np.zeros((8, 28))), "high": lists(np.ones((8, 28)))})
+    tracemalloc.start()
+    try:
+        routed = neighbours._with_nodes(visitors, boxes, neighbours._boxes_within_reach)
+        found = neighbours._search_other_cell(visitors, visitors.slice(0, 50), 1)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < vectors.nbytes
+    assert found.num_rows == len(vectors) and routed["nodes"].to_pylist() == [list(range(8))] * len(vectors)
+
+
 def test_only_the_asking_points_get_neighbours(spark):
     vectors = np.random.default_rng(2).normal(size=(400, 3)).astype(np.float32).astype(float)
     vectors[:20] = vectors[0]
