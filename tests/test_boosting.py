@@ -1,12 +1,16 @@
 """Boosting in shared passes, against Spark ML's own boosted trees."""
 
 import uuid
+from threading import Barrier
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
+from termwise import FALL
+from termwise.jobs.train import Search, _compare_and_tune
 from termwise.models import boosting
 from termwise.models.families import Candidate
 from termwise.models.scoring import with_probability
@@ -89,3 +93,35 @@ def test_a_linear_learner_merges_small_partitions_and_finds_the_same_weights(spa
     unmerged = candidate.estimator().fit(training.examples)
     np.testing.assert_allclose(model.coefficients.toArray(), unmerged.coefficients.toArray(), atol=1e-8)
     assert training.tasks(Candidate("random_forest")) == 20
+
+
+def test_a_dozen_flags_share_one_code():
+    values = np.random.default_rng(0).integers(0, 2, (500, 24)).astype(float)
+    batch = pa.record_batch([pa.array(values.tolist()), pa.array(values[:, 0])], ["features", "label"])
+    (encoded,) = boosting._encode(iter([batch]), [[0.5]] * 24)
+    codes = np.frombuffer(encoded[0][0].as_py(), np.uint16).reshape(-1, len(values))
+    assert len(codes) == 2
+    (counts,) = boosting._per_bin(boosting._layout([[0.5]] * 24), codes, [None])
+    assert counts[:, :2].tolist() == [[len(values) - ones, ones] for ones in values.sum(axis=0)]
+
+
+def test_settings_share_their_sums_until_their_trees_differ(spark, monkeypatch):
+    answers, learn = [], boosting._Fit.learn
+    monkeypatch.setattr(boosting._Fit, "learn", lambda fit, loss, sums: answers.append(sums) or learn(fit, loss, sums))
+    training = made_up_set(spark, 500)
+    candidates = [Candidate("boosted_trees", {"maxIter": 9, "minInstancesPerNode": least}) for least in (1, 2, 60)]
+    (models,) = boost_together([training], candidates)
+    assert answers[0] is answers[1] is answers[2] and answers[-1] is not answers[-2]
+    for model, candidate in zip(models, candidates, strict=True):
+        alone = candidate.estimator().fit(training.examples)
+        np.testing.assert_allclose(scores(model, training), scores(alone, training), atol=1e-9)
+
+
+def test_tuning_a_given_family_does_not_wait_for_the_leaderboard(spark):
+    both_begun = Barrier(2, timeout=10)
+
+    def compare(candidates, folds):
+        both_begun.wait()
+        return len(candidates), folds
+
+    assert _compare_and_tune(spark, compare, FALL, Search()) == [(2, 10), (11, 5)]
