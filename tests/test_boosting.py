@@ -6,6 +6,7 @@ from threading import Barrier
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import RDD
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
@@ -125,3 +126,11 @@ def test_tuning_a_given_family_does_not_wait_for_the_leaderboard(spark):
         return len(candidates), folds
 
     assert _compare_and_tune(spark, compare, FALL, Search()) == [(2, 10), (11, 5)]
+
+
+def test_a_pass_over_many_small_folds_has_no_more_tasks_than_cores(spark, monkeypatch):
+    cores, tasks, reduce = spark.sparkContext.defaultParallelism, [], RDD.reduce
+    monkeypatch.setattr(RDD, "reduce", lambda sums, add: tasks.append(sums.getNumPartitions()) or reduce(sums, add))
+    folds = [made_up_set(spark, 100, seed, partitions=1) for seed in range(cores + 1)]
+    assert len(boost_together(folds, [Candidate("boosted_trees", {"maxIter": 1})])) == len(folds)
+    assert max(tasks) <= cores
