@@ -15,6 +15,7 @@ from termwise.jobs.train import Search, _compare_and_tune
 from termwise.models import boosting
 from termwise.models.families import Candidate
 from termwise.models.scoring import with_probability
+from termwise.models.selection import _fit_all
 from termwise.models.training import TWO_CLASSES, TrainingSet, _boost_to_tolerance, boost_together
 
 
@@ -134,3 +135,14 @@ def test_a_pass_over_many_small_folds_has_no_more_tasks_than_cores(spark, monkey
     folds = [made_up_set(spark, 100, seed, partitions=1) for seed in range(cores + 1)]
     assert len(boost_together(folds, [Candidate("boosted_trees", {"maxIter": 1})])) == len(folds)
     assert max(tasks) <= cores
+
+
+def test_a_fold_is_built_once_for_boosted_and_other_families(spark):
+    built, examples = spark.sparkContext.accumulator(0), made_up_set(spark, 200).examples
+    counted = F.udf(lambda: built.add(1) or True, "boolean").asNondeterministic()
+    fold = TrainingSet(None, examples.where(counted()), 3, has_both_outcomes=True)
+    candidates = [Candidate("decision_tree"), Candidate("boosted_trees", {"maxIter": 2})]
+    cached_before = set(spark.sparkContext._jsc.getPersistentRDDs())
+    assert set(_fit_all([fold], candidates, 1, None)) == {(0, 0), (1, 0)}
+    assert built.value == 200
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached_before
