@@ -33,6 +33,7 @@ SAMPLE_PER_CELL = 64
 POINTS_PER_SHARD = 100_000
 ASKERS_PER_BATCH = 4_096
 ASKERS_PER_BLOCK = 32
+GROUPS_PER_NEIGHBOUR = 16
 ROUNDING = 1e-12
 
 POINT = ("search", "point")
@@ -306,15 +307,27 @@ def _shortlist(own: np.ndarray, theirs: np.ndarray, reach: np.ndarray, count: in
     own_norms, their_norms = np.square(own).sum(axis=1), np.square(theirs).sum(axis=1)
     left = np.column_stack([own, own_norms, np.ones(len(own))])
     right = np.vstack([-2 * theirs.T, np.ones(len(theirs)), their_norms])
-    slack, last = ROUNDING * (own_norms + their_norms.max()), min(count, len(theirs)) - 1
+    slack = ROUNDING * (own_norms + their_norms.max())
 
     hits = [np.empty(0, dtype=np.int64)]
     for start in range(0, len(own), ASKERS_PER_BLOCK):
         block = slice(start, start + ASKERS_PER_BLOCK)
         rough = left[block] @ right
         near = rough <= (reach[block] + slack[block])[:, None]
-        # Ranking costs more than the product, and a visitor's reach seldom leaves enough to need it.
+        # A visitor's reach seldom leaves enough to need a tighter bound.
         if np.count_nonzero(near) > 4 * count * len(rough):
-            near &= rough <= (np.partition(rough, last, axis=1)[:, last] + slack[block])[:, None]
+            near &= rough <= (_covering_distance(rough, count) + slack[block])[:, None]
         hits.append(start * len(theirs) + np.flatnonzero(near))
     return np.divmod(np.concatenate(hits), len(theirs))
+
+
+def _covering_distance(distances: np.ndarray, count: int) -> np.ndarray:
+    """Per row, a distance that takes in its ``count`` least and seldom any more.
+
+    Ranking a whole row costs more than computing it. The least of each group are few, and all belong to the row.
+    """
+    groups = GROUPS_PER_NEIGHBOUR * count
+    if size := distances.shape[1] // groups:
+        distances = distances[:, : size * groups].reshape(len(distances), size, groups).min(axis=1)
+    last = min(count, distances.shape[1]) - 1
+    return np.partition(distances, last, axis=1)[:, last]

@@ -67,6 +67,18 @@ def test_a_shard_of_visitors_needs_less_working_memory_than_its_vectors_take():
     assert found.num_rows == len(vectors) and routed["nodes"].to_pylist() == [list(range(8))] * len(vectors)
 
 
+@pytest.mark.parametrize("count", [6, 21])
+def test_a_cell_is_searched_exactly_without_ranking_all_its_distances(monkeypatch, count):
+    ranked, partition = [], np.partition
+    monkeypatch.setattr(np, "partition", lambda rows, nth, axis: ranked.append(rows.size) or partition(rows, nth, axis))
+    vectors = np.random.default_rng(4).integers(0, 12, (3_000, 4)).astype(float)
+    askers, members = neighbours._shortlist(vectors[-100:], vectors, np.full(100, np.inf), count)
+    distances = np.square(vectors[-100:, None] - vectors).sum(axis=2)
+    nearest = np.nonzero(distances <= np.sort(distances)[:, [count - 1]])
+    assert set(zip(*nearest, strict=True)) <= set(zip(askers, members, strict=True))
+    assert len(askers) < 2 * len(nearest[0]) and sum(ranked) < distances.size / 8
+
+
 def test_only_the_asking_points_get_neighbours(spark):
     vectors = np.random.default_rng(2).normal(size=(400, 3)).astype(np.float32).astype(float)
     vectors[:20] = vectors[0]
