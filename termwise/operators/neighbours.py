@@ -100,7 +100,7 @@ def _split_cells(points: DataFrame, parent_size: float, child_size: float, k: in
     trees = sample.groupBy("cell").applyInArrow(
         lambda rows: _grow_tree(rows, sample_per_cell, k + 1), "cell string, node int, axis int, cut float, right int"
     )
-    return _route(points, trees, parent_size, _descend)
+    return _in_listed_cells(_route(points, trees, parent_size, _descend))
 
 
 def _search_cells(points: DataFrame, cell_sizes: list[float], dimensions: int, k: int) -> DataFrame:
@@ -131,9 +131,10 @@ def _search_cells(points: DataFrame, cell_sizes: list[float], dimensions: int, k
         boxes = boxes.selectExpr(
             f"substring_index(path, '.', {level}) AS cell", "int(substring_index(path, '.', -1)) AS node", "low", "high"
         )
-        visitors = _route(visitors, boxes, parent_size, _boxes_within_reach)
+        # A point visits more cells the more there are, so it is stored once, with their list.
+        visitors = _in_listed_cells(materialize(_route(visitors, boxes, parent_size, _boxes_within_reach)))
 
-    visits = materialize(visitors.where("cell != home").drop("home"))
+    visits = visitors.where("cell != home").drop("home")
     crowded = visits.groupBy("cell").agg(F.ceil(F.count("*") / POINTS_PER_SHARD).cast("int").alias("shards"))
     crowded, shards = materialize(crowded.where("shards > 1")), F.coalesce("shards", F.lit(1))
 
@@ -156,10 +157,9 @@ def _route(
     cell_size: float,
     choose: Callable[[pa.Table, pa.Table], tuple[np.ndarray, np.ndarray]],
 ) -> DataFrame:
-    """Send points from their cell to the child cells that ``choose`` picks from the cell's guide rows.
+    """Add each point's ``nodes``: the child cells that ``choose`` picks from its cell's guide rows.
 
-    A large cell is handled in shards, each with its own copy of the guide. Python only lists a point's
-    cells. Spark makes the copies, as a stream, however many there are.
+    A large cell is handled in shards, each with its own copy of the guide.
     """
     shards = math.ceil(cell_size / POINTS_PER_SHARD)
     partitions = shuffle_partitions(points)
@@ -172,8 +172,13 @@ def _route(
     listed = sharded(spread).cogroup(sharded(copies)).applyInArrow(
         lambda rows, guide: _with_nodes(rows, guide, choose), f"{_columns(spread)}, nodes array<int>"
     )
+    return listed.drop("shard")
+
+
+def _in_listed_cells(listed: DataFrame) -> DataFrame:
+    """Copy each point into its ``nodes``. Spark makes the copies as a stream, however many there are."""
     routed = listed.withColumn("node", F.explode("nodes"))
-    return routed.withColumn("cell", F.concat_ws(".", "cell", "node")).select(*points.columns)
+    return routed.withColumn("cell", F.concat_ws(".", "cell", "node")).drop("nodes", "node")
 
 
 def _with_nodes(

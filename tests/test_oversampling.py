@@ -79,6 +79,15 @@ def test_a_cell_is_searched_exactly_without_ranking_all_its_distances(monkeypatc
     assert len(askers) < 2 * len(nearest[0]) and sum(ranked) < distances.size / 8
 
 
+def test_a_point_is_stored_once_however_many_cells_it_visits(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(neighbours, "materialize", lambda rows: stored.append(materialize(rows)) or stored[-1])
+    rows = [(0, *point) for point in enumerate(np.random.default_rng(6).normal(size=(400, 10)))]
+    points = small_table(spark, rows, "search int, point int, vector array<double>")
+    assert neighbours.nearest_neighbours(points, 5, 50).count() == len(rows)
+    assert max(table.count() for table in stored) == len(rows)
+
+
 def test_only_the_asking_points_get_neighbours(spark):
     vectors = np.random.default_rng(2).normal(size=(400, 3)).astype(np.float32).astype(float)
     vectors[:20] = vectors[0]
