@@ -172,7 +172,7 @@ def _panel(
 def _records(
     sources: Sources, seasons: Sequence[Season], terms: Iterable[str], quarantine: Workspace | None
 ) -> DataFrame:
-    records = credit_records(sources["student_terms"], terms)
+    records = credit_records(sources.student_terms_to_group(), terms)
     if quarantine:
         records, name = materialize(records), "_".join(season.name for season in seasons)
         quarantine.quarantine(f"conflicts/{name}", conflicting_records(records))

@@ -114,12 +114,14 @@ def training_beside_production(
     )
 
 
-def evaluate_posted_outcomes(scores: DataFrame, sources: Sources, workspace: Workspace) -> DataFrame:
+def evaluate_posted_outcomes(
+    scores: DataFrame, sources: Sources, workspace: Workspace, known: PastSources | None = None
+) -> DataFrame:
     """Judge each main term's stored first scores by the enrolments loaded by the run date, and write that report.
 
-    A term that is still waiting has no figures.
+    A term that is still waiting has no figures. ``known`` is the run date's view of the sources, if it is at hand.
     """
-    known = PastSources.on(sources, workspace.run_date, with_degrees=True)
+    known = known or PastSources.on(sources, workspace.run_date, with_degrees=True)
     seen = scores.where((F.col("run_date") <= workspace.run_date) & next_main_term(F.col("start_term")).isNotNull())
     figures = {
         "unmatched": F.count_if(F.col("in_cohort") == 0),

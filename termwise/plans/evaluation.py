@@ -20,6 +20,7 @@ from termwise.operators.tiering import first_scores, tier_outcomes
 from termwise.plans.tiers import tiered_with_override
 from termwise.seasons import FALL, SPRING, Season
 from termwise.session import concurrently
+from termwise.sources.history import PastSources
 from termwise.sources.scratch import materialize
 from termwise.sources.tables import Sources
 from termwise.sources.workspace import Workspace
@@ -68,11 +69,12 @@ def evaluate_as_outcomes_post(
     """Each scored term as some days saw it: still waiting for next-term enrolments, or judged by those posted."""
     sources, scores = _stored_scores(spark, data_dir)
     scores, workspace = materialize(scores), workspace or Workspace(spark)
+    known = PastSources.on_each(sources, days, with_degrees=True)
 
     def report_on(day: date) -> DataFrame:
-        return evaluate.evaluate_posted_outcomes(scores, sources, workspace.on(day))
+        return evaluate.evaluate_posted_outcomes(scores, sources, workspace.on(day), known[day])
 
-    return reduce(DataFrame.union, concurrently(spark, report_on, sorted(set(days))))
+    return reduce(DataFrame.union, concurrently(spark, report_on, sorted(known)))
 
 
 def rescore_past_runs(

@@ -7,7 +7,7 @@ class sections and programme markers carry no such time, so they are always thos
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -20,6 +20,7 @@ from termwise.sources.scratch import materialize
 from termwise.sources.tables import Sources
 
 LOADS_PER_TASK = 200_000
+RECORD = ("student_id", "_term", "_area")
 
 # Picks the known rows of a table, given the name of its student id and the day on which each row came.
 Known = Callable[[DataFrame, str, Column], DataFrame]
@@ -40,6 +41,16 @@ class PastSources(Sources):
         """All students as one day knew them."""
         return cls(today, lambda rows, _, came: rows.where(came <= day), with_degrees)
 
+    @classmethod
+    def on_each(cls, today: Sources, days: Sequence[date], with_degrees: bool = False) -> dict[date, PastSources]:
+        """Like :meth:`on` for each of a few days, from one sort of the ``student_terms`` log."""
+        views = {day: cls.on(today, day, with_degrees) for day in days}
+        flags = {day: f"_latest_{number}" for number, day in enumerate(views)}
+        versions = materialize(_versions_on(today[LOAD_LOGS["student_terms"]], flags))
+        for day, view in views.items():
+            view._opened["student_terms"] = versions.where(flags[day]).select(*SCHEMAS["student_terms"].names)
+        return views
+
     @classmethod
     def on_own_days(cls, today: Sources, days: DataFrame) -> PastSources:
         """The students in a stored table of one ``day`` per ``student_id``, each as that day knew them."""
@@ -50,6 +61,11 @@ class PastSources(Sources):
 
         return cls(today, known)
 
+    def student_terms_to_group(self) -> DataFrame:
+        """``student_terms`` by student and term, in as many tasks as the number of rows calls for."""
+        rows = self["student_terms"]
+        return rows.repartition(_tasks_for(rows), "student_id", code("term"))
+
     def _read(self, name: str) -> DataFrame:
         if name in LOAD_LOGS:
             rows = self._known(self._today[LOAD_LOGS[name]], "student_id", F.to_date("loaded_at"))
@@ -65,13 +81,29 @@ class PastSources(Sources):
 
 
 def _latest_versions(loads: DataFrame) -> DataFrame:
-    """Each record's rows of its latest load.
+    """Each record's rows of its latest load."""
+    newest_first = Window.partitionBy(*RECORD).orderBy(F.desc("loaded_at"))
+    return _by_record(loads).withColumn("age", F.rank().over(newest_first)).where("age = 1")
+
+
+def _versions_on(loads: DataFrame, flags: dict[date, str]) -> DataFrame:
+    """The rows that were their record's latest load on any of some days, with each day's flag column."""
+    loaded_at, came = F.col("loaded_at"), F.to_date("loaded_at")
+    record = Window.partitionBy(*RECORD)
+    latest = {name: loaded_at == F.max(F.when(came <= day, loaded_at)).over(record) for day, name in flags.items()}
+    flagged = _by_record(loads.where(came <= max(flags))).withColumns(latest)
+    return flagged.where(" OR ".join(latest)).select(*loads.columns, *latest)
+
+
+def _by_record(loads: DataFrame) -> DataFrame:
+    """The log with all loads of a record in one task.
 
     A log compresses so well that sorting one file split takes gigabytes. So the rows are dealt
     out unsorted, to as many tasks as their number calls for.
     """
     keyed = loads.withColumns({"_term": code("term"), "_area": code("instructional_area")})
-    record = ("student_id", "_term", "_area")
-    tasks = max(math.ceil(loads.count() / LOADS_PER_TASK), loads.sparkSession.sparkContext.defaultParallelism)
-    newest_first = Window.partitionBy(*record).orderBy(F.desc("loaded_at"))
-    return keyed.repartition(tasks, *record).withColumn("age", F.rank().over(newest_first)).where("age = 1")
+    return keyed.repartition(_tasks_for(loads), *RECORD)
+
+
+def _tasks_for(rows: DataFrame) -> int:
+    return max(math.ceil(rows.count() / LOADS_PER_TASK), rows.sparkSession.sparkContext.defaultParallelism)

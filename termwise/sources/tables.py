@@ -40,6 +40,10 @@ class Sources:
         """Open several tables at once, stopping on a missing or mistyped column."""
         concurrently(self.spark, self.__getitem__, sorted(set(names) - set(self._opened)))
 
+    def student_terms_to_group(self) -> DataFrame:
+        """``student_terms`` for grouping by student and term. A view may lay its rows out for that."""
+        return self["student_terms"]
+
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream that picks up new files as they land in its folder."""
         self.check([name])

@@ -1,13 +1,14 @@
 """The plans that matter on a cluster: what is read, what is broadcast and where hot keys end up."""
 
 import re
+from datetime import date
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from termwise import SPRING, Sources
-from termwise.features.panel import feature_panel
+from termwise.features.panel import _records, feature_panel
 from termwise.operators import ranking, skew
 from termwise.plans import features, tiers
 from termwise.sources import history
@@ -84,6 +85,23 @@ def test_a_load_log_is_sorted_only_in_tasks_of_bounded_size(spark, monkeypatch):
     assert latest.agg(F.count("*"), F.min("loaded_at")).first() == (20_000, 1)
 
 
+def test_several_days_are_rebuilt_from_one_sort_of_the_log(spark, messy_dir, monkeypatch):
+    today, days, stored = Sources(spark, messy_dir), [date(1990, 1, 1), date(2021, 1, 10), date(2023, 7, 1)], []
+    monkeypatch.setattr(history, "materialize", lambda rows: stored.append(rows) or materialize(rows))
+    known = {day: view["student_terms"] for day, view in history.PastSources.on_each(today, days).items()}
+    assert len(stored) == 1 and known[days[0]].isEmpty() and not known[days[-1]].isEmpty()
+    for day in days:
+        assert_equal_tables(known[day], history.PastSources.on(today, day)["student_terms"])
+
+
+def test_a_past_cohort_is_sorted_only_in_tasks_of_bounded_size(spark, messy_dir, monkeypatch):
+    known = history.PastSources.on(Sources(spark, messy_dir), date(2023, 7, 1))
+    monkeypatch.setattr(history, "LOADS_PER_TASK", known["student_terms"].count() // 40)
+    records = _records(known, [SPRING], SPRING.terms, None)
+    assert "Sort" not in executed_plan(records).partition("Exchange")[2]
+    assert records.rdd.getNumPartitions() >= 40
+
+
 def test_the_feature_plan_stays_in_the_jvm_and_pushes_terms_to_the_scans(spark, tiny_dir):
     with settings(spark, AS_IF_LARGE | {"spark.sql.maxMetadataStringLength": "2000"}):
         plan = executed_plan(feature_panel(Sources(spark, tiny_dir), SPRING))
