@@ -37,9 +37,8 @@ def credit_records(student_terms: DataFrame, terms: Iterable[str]) -> DataFrame:
     """
     rows = credit_rows(student_terms.where(in_terms("term", terms)))
     version = F.struct(*[name for name in rows.columns if name not in ("student_id", "term")])
-    return rows.groupBy("student_id", F.col("term").alias("start_term")).agg(
-        F.min(version).alias("version"), F.max(version).alias("other_version")
-    )
+    versions = rows.select("student_id", F.col("term").alias("start_term"), version.alias("version"))
+    return versions.groupBy(*KEY).agg(F.min("version").alias("version"), F.max("version").alias("other_version"))
 
 
 def conflicting_records(records: DataFrame) -> DataFrame:

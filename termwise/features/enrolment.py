@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termwise.features.cohort import credit_rows, is_credit_row
 from termwise.functions.codes import code, flag
-from termwise.functions.terms import FALL_TO_SPRING, SPRING_TO_FALL, by_season, is_main_term, main_term_number
+from termwise.functions.terms import FALL_TO_SPRING, SPRING_TO_FALL, by_season, in_terms, is_main_term, main_term_number
 from termwise.operators.timeline import all_terms, earlier_terms, own, term_range, terms_to_date
 
+MOST_LISTED_ORDERS = 1_000
+
 
 def credit_terms(student_terms: DataFrame) -> DataFrame:
     """Every ``student_id`` and ``term_order`` with a credit row, once."""
@@ -22,6 +26,11 @@ def main_term_enrolments(student_terms: DataFrame) -> DataFrame:
     return rows.select("student_id", F.col("term").alias("start_term"), "term_order").distinct()
 
 
+def is_early_college_row() -> Column:
+    """Whether a ``student_terms`` row is an enrolment of someone still at school."""
+    return (code("early_college") == "YES") & (code("enrolled") == "YES")
+
+
 def enrolment_facts(student_terms: DataFrame) -> DataFrame:
     """Per student and term: the ``credit`` enrolment, if any, and whether they were in early college."""
     marked = student_terms.select(
@@ -29,7 +38,7 @@ def enrolment_facts(student_terms: DataFrame) -> DataFrame:
         "term_order",
         F.expr("nanvl(gpa_cumulative, NULL) AS gpa"),
         is_credit_row().alias("credit"),
-        ((code("enrolled") == "YES") & (code("early_college") == "YES")).alias("early_college"),
+        is_early_college_row().alias("early_college"),
     )
     return marked.where("credit OR early_college").groupBy("student_id", "term_order").agg(
         F.expr("IF(bool_or(credit), struct(term_order, max(IF(credit, gpa, NULL)) AS gpa), NULL) AS credit"),
@@ -37,6 +46,21 @@ def enrolment_facts(student_terms: DataFrame) -> DataFrame:
     )
 
 
+def follows_terms(student_terms: DataFrame, terms: Sequence[str]) -> Column:
+    """Whether a row could decide :func:`retained` for a row of one of the terms.
+
+    The term orders are read from the table, since they need not agree with the codes.
+    If there are too many to list, any row could.
+    """
+    distance = by_season(code("term"), F.lit(SPRING_TO_FALL), F.lit(FALL_TO_SPRING))
+    calendar = student_terms.where(in_terms("term", terms)).select("term", "term_order").distinct()
+    following = calendar.select(F.col("term_order").cast("long") + distance).distinct()
+    orders = [order for (order,) in following.limit(MOST_LISTED_ORDERS + 1).collect()]
+    if len(orders) > MOST_LISTED_ORDERS:
+        return F.lit(True)
+    return F.col("term_order").isNull() | F.col("term_order").isin(sorted(set(orders) - {None}))
+
+
 def retained() -> Column:
     """1 if the student takes credit in exactly the next main term; 0 until that term has rows."""
 

@@ -20,6 +20,7 @@ from termwise.features.cohort import (
     eligible_rows,
     graduated,
 )
+from termwise.functions.codes import tidy
 from termwise.functions.terms import in_aid_years, in_terms, term_codes
 from termwise.operators.timeline import along_timeline, own
 from termwise.seasons import SEASONS, Season
@@ -104,7 +105,7 @@ def with_history(
 
     Naming the ``terms`` that the rows belong to lets some scans skip other years.
     """
-    histories = _histories_for(names, seasons)
+    histories = _histories_for(sources, names, seasons)
     if not histories:
         return rows
     sources.check(name for history in histories for name in (history.table, *history.side_tables))
@@ -179,7 +180,7 @@ def _records(
     return records
 
 
-def _histories_for(names: Collection[str], seasons: Sequence[Season]) -> list[_History]:
+def _histories_for(sources: Sources, names: Collection[str], seasons: Sequence[Season]) -> list[_History]:
     hindsight = all(season.hindsight for season in seasons)
 
     def gateway_bridge_in_term() -> Column:
@@ -191,8 +192,18 @@ def _histories_for(names: Collection[str], seasons: Sequence[Season]) -> list[_H
     def in_own_or_current_term(terms: Sequence[str]) -> Column:
         return in_terms("term", [*terms, *[season.current_term for season in seasons]])
 
+    def tells_of_enrolment(terms: Sequence[str]) -> Column:
+        """A grade average can come from any earlier term. The other features need far fewer rows."""
+        if "gpa_at_start" in names:
+            return F.lit(True)
+        decides_outcome = enrolment.follows_terms(sources["student_terms"], terms) if LABEL in names else F.lit(False)
+        if {"early_college_to_date", "ever_early_college"}.isdisjoint(names):
+            return decides_outcome
+        return decides_outcome | enrolment.is_early_college_row()
+
     def earliest(log: DataFrame, sections: DataFrame) -> DataFrame:
-        offsets = registration.registration_offsets(registration.credit_registrations(log), sections)
+        # A section that is hot among the credit entries is hot in the log, which is cheaper to sample.
+        offsets = registration.registration_offsets(registration.credit_registrations(log), sections, tidy(log))
         return registration.first_registrations(offsets)
 
     from_terms = {
@@ -216,7 +227,7 @@ def _histories_for(names: Collection[str], seasons: Sequence[Season]) -> list[_H
     histories = [
         _History("award", "student_degrees", award_facts, {"graduated": graduated}),
         _History("registration", "registrations", earliest, from_log, partial(in_terms, "term"), ("class_sections",)),
-        _History("enrolment", "student_terms", enrolment.enrolment_facts, from_terms),
+        _History("enrolment", "student_terms", enrolment.enrolment_facts, from_terms, tells_of_enrolment),
         _History("placement", "student_tests", placement.placement_facts, from_tests),
         _History("aid", "financial_aid", support.aid_facts, from_aid, partial(in_aid_years, "aid_year")),
         _History("programme", "service_indicators", support.programme_facts, from_markers, in_own_or_current_term),

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from termwise.features.cohort import KEY, credit_rows
 from termwise.features.panel import LABEL, cohort_rows, with_history
+from termwise.functions.codes import code
 from termwise.functions.scores import predicted_label
 from termwise.functions.terms import next_main_term
 from termwise.jobs.train import model_and_current_features
@@ -45,7 +46,11 @@ def outcome_status(rows: DataFrame, sources: Sources) -> DataFrame:
     While there are none, the term is ``waiting``, and its outcomes read as if everyone had left.
     """
     terms = rows.select("start_term").distinct().withColumn("term", next_main_term(F.col("start_term")))
-    enrolled = credit_rows(sources["student_terms"]).groupBy("term").agg(F.count_distinct("student_id").alias("posted"))
+    # Only a well-formed spring or fall has a next term, so the calendar bounds this list.
+    following = [row.term for row in terms.select("term").dropna().distinct().collect()]
+    since = sources["student_terms"].where(F.col("term") >= min(following, default="")[:4])
+    enrolments = credit_rows(since.where(code("term").isin(following)))
+    enrolled = enrolments.groupBy("term").agg(F.count_distinct("student_id").alias("posted"))
     posted = F.coalesce("posted", F.lit(0))
     status = F.when(posted > 0, POSTING).otherwise(WAITING).alias("status")
     return terms.join(enrolled, "term", "left").select("start_term", status, posted.alias("next_term_students"))

@@ -43,6 +43,8 @@ LEAST_PER_TASK, MOST_PER_TASK = 200_000, 4_000_000
 PASSES_PER_ODDS = 8
 # Rebuilding the odds from the blocks now and then keeps their lineage short.
 PASSES_PER_LINEAGE = 96
+# Every pass reads every block, and a serialized cache would be decompressed each time.
+UNCOMPRESSED = StorageLevel.MEMORY_AND_DISK_DESER
 
 # However many rows there are, a tree that lowers the loss by a smaller share ends boosting.
 LEAST_RELATIVE_GAIN = 1e-4
@@ -86,7 +88,7 @@ class BinnedExamples:
         arrays = examples.select(vector_to_array("features"), "label")
         arrays = arrays.coalesce(tasks * math.ceil(rows / tasks / LEAST_PER_TASK))
         encoded = arrays.mapInArrow(partial(_encode, thresholds=thresholds), "codes binary, labels binary")
-        blocks = encoded.rdd.map(partial(_block, layout=_layout(thresholds))).persist(StorageLevel.MEMORY_AND_DISK)
+        blocks = encoded.rdd.map(partial(_block, layout=_layout(thresholds))).persist(UNCOMPRESSED)
         # Otherwise every task of every pass would carry the whole plan that made the examples.
         enable_checkpoints(examples.sparkSession)
         blocks.checkpoint()
@@ -123,7 +125,7 @@ def boost(
                     fit.cache_slot, fit.cached_trees = None, 0
             if turn % PASSES_PER_ODDS == 0:
                 news = _alike(growing, _Fit.news)
-                state = state.map(partial(_with_odds, news=list(news))).persist(StorageLevel.MEMORY_AND_DISK)
+                state = state.map(partial(_with_odds, news=list(news))).persist(UNCOMPRESSED)
                 caches.append(state)
                 for slot, alike in enumerate(news.values()):
                     for fit in alike:

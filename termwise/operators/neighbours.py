@@ -122,12 +122,13 @@ def _search_cells(points: DataFrame, cell_sizes: list[float], dimensions: int, k
         "vector",
         f"coalesce(get(found, {k - 1}).squared_distance, double('inf')) AS reach",
     ).where("reach > 0")
+    leaves = materialize(cells.groupBy("cell").applyInArrow(_box, "cell string, low array<float>, high array<float>"))
     corners = [
-        F.expr(f"array({', '.join(f'{pick}(vector[{axis}])' for axis in range(dimensions))}) AS {name}")
+        F.expr(f"array({', '.join(f'{pick}({name}[{axis}])' for axis in range(dimensions))}) AS {name}")
         for pick, name in (("min", "low"), ("max", "high"))
     ]
     for level, parent_size in enumerate(cell_sizes[:-1], start=1):
-        boxes = points.groupBy(F.substring_index("cell", ".", level + 1).alias("path")).agg(*corners)
+        boxes = leaves.groupBy(F.substring_index("cell", ".", level + 1).alias("path")).agg(*corners)
         boxes = boxes.selectExpr(
             f"substring_index(path, '.', {level}) AS cell", "int(substring_index(path, '.', -1)) AS node", "low", "high"
         )
@@ -159,7 +160,8 @@ def _route(
 ) -> DataFrame:
     """Add each point's ``nodes``: the child cells that ``choose`` picks from its cell's guide rows.
 
-    A large cell is handled in shards, each with its own copy of the guide.
+    A large cell is handled in shards, each with its own copy of the guide. Vectors come back packed into bytes,
+    which Spark stores and shuffles whole instead of number by number.
     """
     shards = math.ceil(cell_size / POINTS_PER_SHARD)
     partitions = shuffle_partitions(points)
@@ -169,8 +171,9 @@ def _route(
 
     spread = points.withColumn("shard", F.floor(F.col("draw") * shards).cast("int"))
     copies = guides.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
+    packed = _columns(spread.withColumn("vector", F.lit(b"")))
     listed = sharded(spread).cogroup(sharded(copies)).applyInArrow(
-        lambda rows, guide: _with_nodes(rows, guide, choose), f"{_columns(spread)}, nodes array<int>"
+        lambda rows, guide: _with_nodes(_packed(rows), guide, choose), f"{packed}, nodes array<int>"
     )
     return listed.drop("shard")
 
@@ -211,7 +214,29 @@ def _columns(rows: DataFrame) -> str:
 
 
 def _matrix(rows: pa.Table, column: str = "vector") -> np.ndarray:
-    return rows[column].combine_chunks().flatten().to_numpy().reshape(rows.num_rows, -1).astype(np.float64)
+    vectors = rows[column].combine_chunks()
+    if isinstance(vectors, pa.ListArray | pa.LargeListArray):
+        values = vectors.flatten().to_numpy()
+    else:
+        values = np.frombuffer(b"".join(vectors.to_numpy(zero_copy_only=False)), np.float32)
+    return values.reshape(rows.num_rows, -1).astype(np.float64)
+
+
+def _packed(rows: pa.Table) -> pa.Table:
+    """The rows with each vector as the bytes of its numbers."""
+    vectors = rows["vector"].combine_chunks()
+    if not isinstance(vectors, pa.ListArray | pa.LargeListArray):
+        return rows
+    values, starts = vectors.flatten().to_numpy(), np.append(0, vectors.value_lengths().to_numpy().cumsum())
+    buffers = [None, pa.py_buffer((starts * values.itemsize).astype(np.int32)), pa.py_buffer(values)]
+    packed = pa.Array.from_buffers(pa.binary(), len(vectors), buffers)
+    return rows.set_column(rows.column_names.index("vector"), "vector", packed)
+
+
+def _box(members: pa.Table) -> pa.Table:
+    """A cell with the lowest and the highest corner of its bounding box."""
+    vectors = _matrix(members).astype(np.float32)
+    return pa.table({"cell": members["cell"][:1], "low": [vectors.min(axis=0)], "high": [vectors.max(axis=0)]})
 
 
 def _grow_tree(sample: pa.Table, leaf_points: float, fewest: int) -> pa.Table:

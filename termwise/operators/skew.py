@@ -13,6 +13,8 @@ HOT_KEY_ROWS = 10_000
 HOT_KEY_SAMPLE = 0.01
 MOST_HOT_KEYS = 1_000
 COPIES_PER_CHUNK = 10_000
+# By the planner's estimate, which for a stored table is its compressed size.
+HASHED_BYTES_PER_TASK = 4 * 2**20
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -22,8 +24,7 @@ def shuffle_partitions(rows: DataFrame) -> int:
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the planner's size for the rows is within the session's broadcast threshold."""
-    size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return _planned_size(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
@@ -49,17 +50,23 @@ def lookup(
 
     A small table is broadcast. Otherwise the rows of hot keys, null included, are salted by the
     ``spread_by`` columns, and the table's rows for just those keys are copied to every salt.
+    Where a task's share of the table is small, it is hashed, so that the rows need no sort.
     A stream cannot be sampled for hot keys, so it needs ``typical_rows`` to stand in for it.
     """
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(keys), "left")
     is_hot = hot_key_test(rows if typical_rows is None else typical_rows, keys)
+    hashed = _planned_size(table) <= HASHED_BYTES_PER_TASK * shuffle_partitions(table)
+
+    def joined(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
+        return left.join(right.hint("shuffle_hash") if hashed else right, on, "left")
+
     if is_hot is None:
-        return rows.join(table, list(keys), "left")
+        return joined(rows, table, list(keys))
     salts = 4 * shuffle_partitions(table)
     salt = F.when(is_hot, F.pmod(F.xxhash64(*spread_by), salts).cast("int")).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-    salted = rows.withColumn("_salt", salt).join(table.withColumn("_salt", every_salt), [*keys, "_salt"], "left")
+    salted = joined(rows.withColumn("_salt", salt), table.withColumn("_salt", every_salt), [*keys, "_salt"])
     return salted.drop("_salt")
 
 
@@ -86,3 +93,7 @@ def repeat_rows(rows: DataFrame, times: str, number: str) -> DataFrame:
     spread = chunks.repartition(shuffle_partitions(rows), *chunks.columns)
     copies = F.sequence(first, F.least(first + (COPIES_PER_CHUNK - 1), total))
     return spread.withColumn(number, F.explode(copies)).drop("_first_copy")
+
+
+def _planned_size(rows: DataFrame) -> int:
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -146,3 +146,10 @@ def test_a_fold_is_built_once_for_boosted_and_other_families(spark):
     assert set(_fit_all([fold], candidates, 1, None)) == {(0, 0), (1, 0)}
     assert built.value == 200
     assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached_before
+
+
+def test_the_passes_read_blocks_that_need_no_decompressing(spark, monkeypatch):
+    levels, persist = [], RDD.persist
+    monkeypatch.setattr(RDD, "persist", lambda blocks, level: levels.append(level) or persist(blocks, level))
+    made_up_set(spark, 200).fit(Candidate("boosted_trees", {"maxIter": 2}))
+    assert levels and all(level.deserialized and level.useDisk for level in levels)

@@ -88,6 +88,14 @@ def test_a_point_is_stored_once_however_many_cells_it_visits(spark, monkeypatch)
     assert max(table.count() for table in stored) == len(rows)
 
 
+def test_vectors_travel_between_cells_as_single_values(spark, monkeypatch):
+    kinds = []
+    monkeypatch.setattr(neighbours, "materialize", lambda rows: kinds.extend(rows.dtypes) or materialize(rows))
+    rows = [(0, *point) for point in enumerate(np.random.default_rng(7).normal(size=(200, 4)))]
+    neighbours.nearest_neighbours(small_table(spark, rows, "search int, point int, vector array<double>"), 5, 50)
+    assert [kind for name, kind in kinds if name == "vector"] == ["array<float>", "binary", "binary", "binary"]
+
+
 def test_only_the_asking_points_get_neighbours(spark):
     vectors = np.random.default_rng(2).normal(size=(400, 3)).astype(np.float32).astype(float)
     vectors[:20] = vectors[0]

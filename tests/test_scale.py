@@ -7,13 +7,15 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from termwise import SPRING, Sources
+from termwise import FALL, SPRING, Sources
+from termwise.features import panel
 from termwise.features.panel import _records, feature_panel
+from termwise.jobs.evaluate import outcome_status
 from termwise.operators import ranking, skew
 from termwise.plans import features, tiers
 from termwise.sources import history
 from termwise.sources.scratch import materialize, small_table
-from tests.support import executed_plan, settings
+from tests.support import enrolment, executed_plan, settings, write_tables
 
 # A session in which nothing is small enough to broadcast and partitions stay apart.
 AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -127,3 +129,47 @@ def test_scaling_within_terms_does_not_shuffle_the_enrolments(spark, sample_dir)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
         scaled = features.best_placement_score(spark, sample_dir)
         assert "Exchange hashpartitioning" not in scaled._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_lookup_sorts_its_rows_only_if_the_table_is_too_large_to_hash(spark, skewed, monkeypatch):
+    table = spark.range(900).selectExpr("id AS key", "id * 2 AS value")
+    with settings(spark, AS_IF_LARGE):
+        assert "Sort" not in executed_plan(skew.lookup(skewed, table, ["key"], ["id"]))
+        monkeypatch.setattr(skew, "HASHED_BYTES_PER_TASK", 1)
+        assert "SortMergeJoin" in executed_plan(skew.lookup(skewed, table, ["key"], ["id"]))
+
+
+def test_the_fall_timeline_holds_only_the_enrolments_that_decide_a_feature(spark, tmp_path, monkeypatch):
+    rows = [
+        *[enrolment("1", term) for term in ("2017FA", "2021SP", "2021FA", "2022SP", "2022SU")],
+        enrolment("2", "2017FA", early_college="yes "),
+        enrolment("2", "2021FA"),
+        # Made up for the test: orders that disagree with their codes.
+        enrolment("3", "2021FA") | {"term_order": 7},
+        enrolment("3", "2016SU") | {"term_order": 8},
+    ]
+    sources, sizes, along = Sources(spark, write_tables(tmp_path, student_terms=rows)), [], panel.along_timeline
+
+    def counting(members, facts, wanted):
+        sizes.append(facts["enrolment"].count())
+        return along(members, facts, wanted)
+
+    def described():
+        return sorted(feature_panel(sources, FALL, columns=["student_id", "retained", "ever_early_college"]).collect())
+
+    monkeypatch.setattr(panel, "along_timeline", counting)
+    expected = [("1", 1, 0), ("2", 0, 1), ("3", 1, 0)]
+    assert described() == expected and sizes == [3]
+    monkeypatch.setattr(panel.enrolment, "MOST_LISTED_ORDERS", 1)
+    assert described() == expected and sizes == [3, len(rows)]
+
+
+def test_the_outcome_status_counts_only_the_terms_that_follow(spark, tmp_path):
+    rows = [enrolment("1", "2021FA"), enrolment("1", "2023SP"), *[enrolment("2", "2023SP") | {"term": "2023sp "}] * 2]
+    sources = Sources(spark, write_tables(tmp_path, student_terms=rows))
+    terms = small_table(spark, [("2022FA",), ("2023SP",), ("2022SU",)], "start_term string")
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        status = outcome_status(terms, sources)
+        assert "GreaterThanOrEqual(term,2023)" in executed_plan(status)
+    assert sorted(status.collect()) == [("2022FA", "posting", 2), ("2022SU", "waiting", 0), ("2023SP", "waiting", 0)]
+    assert outcome_status(terms.where("start_term = '2022SU'"), sources).collect() == [("2022SU", "waiting", 0)]
