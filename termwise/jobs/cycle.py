@@ -85,7 +85,8 @@ class TermCycle:
 
     def evaluate(self) -> None:
         """Report against the outcomes that the sources show now. A waiting term gets no metrics."""
-        tiered = materialize(with_actuals(self._stored("tiers"), actual_outcomes(self.sources, [self.season])))
+        outcomes = actual_outcomes(self.sources, [self.season], terms=[self.season.current_term])
+        tiered = materialize(with_actuals(self._stored("tiers"), outcomes))
         reports = {"colleges": _college_summary(tiered), "status": outcome_status(tiered, self.sources)}
         self.workspace.write_reports(self._topic, reports)
         if not self._is_waiting():

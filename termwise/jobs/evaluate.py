@@ -34,10 +34,18 @@ OBSERVED_RANGE_BINS = 9
 WAITING, POSTING = "waiting", "posting"
 
 
-def actual_outcomes(sources: Sources, seasons: Sequence[Season] = SEASONS, attributes: Sequence[str] = ()) -> DataFrame:
-    """Each cohort row's ``retained`` as the sources show it today, with some columns of its credit row."""
-    members = cohort_rows(sources, seasons).select(*KEY, "term_order", *attributes)
-    return with_history(members, sources, [LABEL], seasons).drop("term_order")
+def actual_outcomes(
+    sources: Sources,
+    seasons: Sequence[Season] = SEASONS,
+    attributes: Sequence[str] = (),
+    terms: Sequence[str] | None = None,
+) -> DataFrame:
+    """Each cohort row's ``retained`` as the sources show it today, with some columns of its credit row.
+
+    ``terms`` picks some of the seasons' terms, which saves rebuilding the cohorts of the others.
+    """
+    members = cohort_rows(sources, seasons, terms).select(*KEY, "term_order", *attributes)
+    return with_history(members, sources, [LABEL], seasons, terms).drop("term_order")
 
 
 def outcome_status(rows: DataFrame, sources: Sources) -> DataFrame:

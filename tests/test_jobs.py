@@ -10,6 +10,7 @@ from termwise import FALL, SPRING, Sources, Workspace
 from termwise.functions.tiers import MIXED_POLICY, PERCENTILE_POLICY
 from termwise.jobs import snapshot
 from termwise.jobs.cycle import TermCycle
+from termwise.jobs.evaluate import with_actuals
 from termwise.models.families import Candidate
 from termwise.models.preparation import ScaledPanel
 from termwise.models.scoring import save_model
@@ -272,6 +273,19 @@ def test_a_cycle_keeps_its_evaluation_open_until_outcomes_post(spark, tmp_path,
     assert workspace.report("cycle/2023SP/metrics").first().positives == 1
 
 
+def test_a_cycle_rebuilds_the_outcomes_of_its_own_term_alone(spark, tmp_path, workspace, monkeypatch):
+    rows, rebuilt = [enrolment("1", "2022SP"), enrolment("2", "2023SP"), enrolment("2", "2023FA")], []
+
+    def recording(scores, outcomes):
+        rebuilt.extend(outcomes.collect())
+        return with_actuals(scores, outcomes)
+
+    monkeypatch.setattr("termwise.jobs.cycle.with_actuals", recording)
+    data_dir = write_tables(tmp_path / "data", student_terms=rows)
+    assert publishing.term_cycle_job(spark, data_dir, workspace=workspace).first().retained_count == 1
+    assert rebuilt == [("2", "2023SP", 1)]
+
+
 def test_replacing_one_term_first_does_not_hide_the_earlier_rows_of_another(spark, tiny_dir, workspace):
     publishing.term_cycle_job(spark, tiny_dir, workspace=workspace)
     falls = Sources(spark, tiny_dir)["published_scores"].where("upper(rtrim(term)) = '2022FA'")
